@@ -5,11 +5,14 @@ value, and reads any value into a text field; `to_json` cuts instants to millise
 input must be told from good input here, so these helpers close those gaps.
 """
 
-from pyspark.sql import Column
+import operator
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructField, StructType, VariantType
+from pyspark.sql.types import ArrayType, DataType, StructType, VariantType
 
-from quoteloom.schemas import INSTANT, INT, TEXT, json_name, layout
+from quoteloom.schemas import INT, TEXT, json_name, layout
 
 WRITE_OPTIONS = {
     "timeZone": "UTC",
@@ -18,16 +21,21 @@ WRITE_OPTIONS = {
 }
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_WHITE_SPACE = r"[ \t\r\n]*+"
-_ISO_INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d(?::?\d\d)?)\z"
-_NUMBER_TYPES = "^(BIGINT|DECIMAL|DOUBLE)"
+_WHITE_SPACE = " \t\r\n"
 # Text fields that some producers write as bare numbers.
 _DIGIT_FIELDS = {"id"}
+# How values of other JSON types look once they have been read into a text field.
+_LIKE_OTHER_TYPE = r"""[\[{"]|true$|false$"""
+_LIKE_NUMBER = r"-?\d[\d.eE+-]*+$"
 
 
 def is_blank(text: Column) -> Column:
     """Whether a text is null or holds nothing but white space."""
-    return text.isNull() | text.rlike(rf"\A{_WHITE_SPACE}\z")
+    return text.isNull() | text.rlike(rf"\A[{_WHITE_SPACE}]*+\z")
+
+
+def starts_object(text: Column) -> Column:
+    return F.ltrim(text, F.lit(_WHITE_SPACE)).startswith("{")
 
 
 def as_array_text(text: Column) -> Column:
@@ -35,10 +43,6 @@ def as_array_text(text: Column) -> Column:
     return F.when(starts_object(text), F.concat(F.lit("["), text, F.lit("]"))).otherwise(text)
 
 
-def starts_object(text: Column) -> Column:
-    return F.ltrim(text, F.lit(" \t\r\n")).startswith("{")
-
-
 def parse_whole(text: Column, shape: DataType) -> Column:
     """Parse a text that is exactly one JSON value of the given shape; null for any other text.
 
@@ -57,34 +61,28 @@ def evaluated_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def raw_layout(record: StructType) -> StructType:
-    """The shape in which to parse a record so that `typed_field` can check its JSON types."""
-    return layout(
-        **{
-            json_name(field.name): VariantType() if _is_quoted(field) else field.dataType
-            for field in record
-        }
+def with_records(rows: DataFrame, text: Column, record: StructType) -> DataFrame:
+    """Add `records`: the elements of a `text` that is one object or one array of objects and nulls.
+
+    It is null for any other text. Fields keep their JSON names; absent and mistyped ones are null.
+    """
+    listed, records = as_array_text(text), F.col("records")
+    well_formed = F.is_valid_utf8(text) & ((F.size(records) == 1) | ~starts_object(text))
+    checked = F.when(well_formed, _without_mistyped_texts(records, listed, record))
+    parsed = parse_whole(listed, ArrayType(json_layout(record)))
+    return rows.withColumn("records", evaluated_once(parsed)).withColumn(
+        "records", evaluated_once(checked)
     )
 
 
-def typed_field(raw: Column, field: StructField) -> Column:
-    """One field of a record parsed with `raw_layout`; null if absent or of another JSON type."""
-    value = raw[json_name(field.name)]
-    if not _is_quoted(field):
-        return value
-    json_type = F.schema_of_variant(value)
-    fits = json_type == "STRING"
-    if field.name in _DIGIT_FIELDS:
-        fits |= json_type.rlike(_NUMBER_TYPES)
-    text = F.when(fits, value.cast(TEXT))
-    if field.dataType == INSTANT:
-        return F.when(text.rlike(_ISO_INSTANT), text.try_cast(INSTANT))
-    return text
+def json_layout(record: StructType) -> StructType:
+    """A layout with its fields under their JSON names."""
+    return layout(**{json_name(field.name): field.dataType for field in record})
 
 
-def typed_fields(raw: Column, record: StructType) -> list[Column]:
-    """Every `typed_field` of a record, under its column name."""
-    return [typed_field(raw, field).alias(field.name) for field in record]
+def record_fields(parsed: Column, record: StructType) -> list[Column]:
+    """The fields of a struct in `json_layout`, under their column names."""
+    return [parsed[json_name(name)].alias(name) for name in record.names]
 
 
 def json_record(columns: list[str]) -> Column:
@@ -97,5 +95,26 @@ def to_json(value: Column, keep_nulls: bool = False) -> Column:
     return F.to_json(value, {**WRITE_OPTIONS, "ignoreNullFields": str(not keep_nulls).lower()})
 
 
-def _is_quoted(field: StructField) -> bool:
-    return field.dataType in (TEXT, INSTANT)
+def _without_mistyped_texts(records: Column, text: Column, record: StructType) -> Column:
+    """Null the text fields that `text` does not write as strings.
+
+    Learning a value's JSON type costs more than all the rest of parsing, so only a text in which
+    some value looks like another type is parsed a second time for it.
+    """
+    names = [json_name(field.name) for field in record if field.dataType == TEXT]
+
+    def looks_mistyped(name: str) -> Column:
+        number = "" if name in _DIGIT_FIELDS else f"|{_LIKE_NUMBER}"
+        return F.array_join(records[name], "\n").rlike(f"(?m)^(?:{_LIKE_OTHER_TYPE}{number})")
+
+    def corrected(element: Column, as_written: Column) -> Column:
+        result = element
+        for name in names:
+            allowed = "^(STRING|BIGINT|DECIMAL|DOUBLE)" if name in _DIGIT_FIELDS else "^STRING"
+            fits = F.schema_of_variant(as_written[name]).rlike(allowed)
+            result = result.withField(name, F.when(fits, element[name]))
+        return result
+
+    written = F.from_json(text, ArrayType(layout(**dict.fromkeys(names, VariantType()))))
+    suspect = reduce(operator.or_, map(looks_mistyped, names))
+    return F.when(suspect, F.zip_with(records, written, corrected)).otherwise(records)

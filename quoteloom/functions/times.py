@@ -23,6 +23,7 @@ OPENING_MINUTE = SESSIONS["morning"][0]
 _FRIDAY = 4
 _DAY_PATTERN = r"(?!0000)\d{4}-\d\d-\d\d"
 _CLOCK_PATTERN = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
+_ZONE_PATTERN = r"Z|[+-]\d\d(?::?\d\d)?"
 
 
 class DateRange(NamedTuple):
@@ -92,6 +93,12 @@ def bar_instant(text: Column) -> Column:
     return utc_instant(bar_date(text), second_of_day(text.substr(12, 8)))
 
 
+def iso_instant(text: Column) -> Column:
+    """The instant of an ISO 8601 text that ends in `Z` or an offset, otherwise null."""
+    fits = text.rlike(rf"\A{_DAY_PATTERN}T{_CLOCK_PATTERN}(?:\.\d+)?(?:{_ZONE_PATTERN})\z")
+    return F.when(fits, text.try_cast("timestamp"))
+
+
 def full_bar_time(text: Column) -> Column:
     """A valid day, or day and time, written as `yyyy-MM-dd HH:mm:ss`; otherwise null."""
     full = F.when(F.length(text) == 10, F.concat(text, F.lit(" 00:00:00"))).otherwise(text)

@@ -5,9 +5,9 @@ objects and nulls. Any other value holds no records, not even those before the d
 Decoding is a projection, so it works alike on tables and streams.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import StructType
 
 from quoteloom.functions import json_text
 from quoteloom.operators.dedup import last_per_key
@@ -33,19 +33,8 @@ def encode_messages(records: DataFrame, record: StructType) -> DataFrame:
 
 
 def parse_messages(messages: DataFrame, record: StructType) -> DataFrame:
-    """Add `records`: the raw elements of a well-formed value, null for any other value."""
-    text = F.col("value").cast("string")
-    shape = ArrayType(json_text.raw_layout(record))
-    elements = json_text.parse_whole(F.col("_text"), shape)
-    records = F.col("records")
-    return (
-        messages.withColumn("_text", F.when(F.is_valid_utf8(text), json_text.as_array_text(text)))
-        .withColumn("records", json_text.evaluated_once(elements))
-        .withColumn(
-            "records", F.when((F.size(records) == 1) | ~json_text.starts_object(text), records)
-        )
-        .drop("_text")
-    )
+    """Add `records`: the elements of a well-formed value, null for any other value."""
+    return json_text.with_records(messages, F.col("value").cast("string"), record)
 
 
 def unpack_records(parsed: DataFrame, record: StructType, *carried: str) -> DataFrame:
@@ -55,10 +44,12 @@ def unpack_records(parsed: DataFrame, record: StructType, *carried: str) -> Data
     other `carried` columns.
     """
     origin = ["kafka_ts", "msg_offset", *carried]
-    elements = parsed.select(*origin, F.posexplode("records").alias("at", "raw"))
-    return elements.select(
-        *json_text.typed_fields(F.col("raw"), record), *origin, (F.col("at") + 1).alias("record_no")
-    ).where(F.col("ticker").isNotNull())
+    fields = json_text.record_fields(F.col("element"), record)
+    return (
+        parsed.select(*origin, F.posexplode("records").alias("at", "element"))
+        .select(*fields, *origin, (F.col("at") + 1).alias("record_no"))
+        .where(F.col("ticker").isNotNull())
+    )
 
 
 def decode_messages(messages: DataFrame, record: StructType, *carried: str) -> DataFrame:
@@ -68,16 +59,12 @@ def decode_messages(messages: DataFrame, record: StructType, *carried: str) -> D
 
 def rejected_messages(parsed: DataFrame) -> DataFrame:
     """The parsed messages that give no records or lose some, untouched, with the `reason`."""
-
-    def lacks_ticker(raw: Column) -> Column:
-        return json_text.typed_field(raw, TICKER_ONLY["ticker"]).isNull()
-
     records = F.col("records")
     is_blank = json_text.is_blank(F.col("value").cast("string"))
     reason = (
         F.when(records.isNull(), F.when(is_blank, "no_value").otherwise("malformed"))
         .when(F.size(records) == 0, "no_records")
-        .when(F.exists(records, lacks_ticker), "missing_ticker")
+        .when(F.exists(records["ticker"], F.isnull), "missing_ticker")
     )
     return parsed.select(*MESSAGE.names, reason.alias("reason")).where("reason IS NOT NULL")
 

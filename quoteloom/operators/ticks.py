@@ -5,6 +5,7 @@ Each message repeats its symbol's day so far, so one tick has many deliveries.
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quoteloom.functions import times
 from quoteloom.operators.messages import decode_messages
@@ -25,18 +26,23 @@ def with_event_time(ticks: DataFrame, trade_date: Column | None = None) -> DataF
     return ticks.withColumn("event_ts", F.when(times.is_clock_time(time), instant))
 
 
-def tick_deliveries(messages: DataFrame) -> DataFrame:
-    """Every tick record of the messages, repeats included, with its `event_ts`."""
-    return with_event_time(decode_messages(messages, TICK))
+def tick_deliveries(messages: DataFrame, *fields: str) -> DataFrame:
+    """Every tick record of the messages, repeats included, with its `event_ts`.
+
+    Naming `fields` saves decoding the others; `ticker` and `time` are always decoded.
+    """
+    wanted = {"ticker", "time", *(fields or TICK.names)}
+    record = StructType([field for field in TICK if field.name in wanted])
+    return with_event_time(decode_messages(messages, record))
 
 
-def timed_deliveries(messages: DataFrame) -> DataFrame:
-    """The deliveries that have an event time."""
-    return tick_deliveries(messages).where(F.col("event_ts").isNotNull())
+def timed_deliveries(messages: DataFrame, *fields: str) -> DataFrame:
+    """The `tick_deliveries` that have an event time."""
+    return tick_deliveries(messages, *fields).where(times.is_clock_time(F.col("time")))
 
 
-def live_deliveries(messages: DataFrame) -> DataFrame:
+def live_deliveries(messages: DataFrame, *fields: str) -> DataFrame:
     """The deliveries fit for live views: a positive price, and not dated after their message."""
-    return tick_deliveries(messages).where(
+    return tick_deliveries(messages, "price", *fields).where(
         (F.col("price") > 0) & (F.col("event_ts") <= F.col("kafka_ts"))
     )

@@ -10,23 +10,23 @@ from pyspark.sql.types import MapType, VariantType
 
 from quoteloom.functions import json_text, times
 from quoteloom.operators.bars import BAR_KEY
-from quoteloom.schemas import BAR_VALUES, DATE, LANDED_BAR, LONG, TEXT, TEXT_LINE, layout
+from quoteloom.schemas import BAR, BAR_VALUES, DATE, LANDED_BAR, LONG, TEXT, TEXT_LINE, layout
 from quoteloom.session import cached, checkpointed
 from quoteloom.sinks.tables import PartitionedTable, overwrite
 
+_LINE = layout(BAR, kafka_ts=TEXT)
+
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Each non-blank line with `readable` and its bar fields, which are all null if it is not."""
-    text, raw = F.col("line_text"), F.col("raw")
-    record = json_text.parse_whole(text, json_text.raw_layout(LANDED_BAR))
-    return (
-        lines.where(~json_text.is_blank(text))
-        .withColumn("raw", json_text.evaluated_once(record))
-        .select(
-            *TEXT_LINE.names,
-            raw.isNotNull().alias("readable"),
-            *json_text.typed_fields(raw, LANDED_BAR),
-        )
+    text, record = F.col("line_text"), F.get("records", 0)
+    return json_text.with_records(
+        lines.where(~json_text.is_blank(text)), F.when(json_text.starts_object(text), text), _LINE
+    ).select(
+        *TEXT_LINE.names,
+        record.isNotNull().alias("readable"),
+        *json_text.record_fields(record, BAR),
+        times.iso_instant(record["kafka_ts"]).alias("kafka_ts"),
     )
 
 

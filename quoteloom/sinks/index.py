@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from quoteloom.folders import Folder
 from quoteloom.functions import json_text
 from quoteloom.operators.dedup import last_per_key
-from quoteloom.schemas import TEXT, json_name, layout
+from quoteloom.schemas import TEXT, layout
 from quoteloom.sinks.bulk_client import Transport, send_bulk
 from quoteloom.sinks.tables import SEGMENT, partition_writer
 from quoteloom.sources.tables import no_rows
@@ -24,6 +24,9 @@ from quoteloom.sources.tables import no_rows
 # A few megabytes per request.
 DOCUMENTS_PER_REQUEST = 10_000
 
+# Opens every action line. No document has such a field, and inside a text the quotes are escaped.
+_ACTION_START = '{"index":'
+
 
 @dataclass(frozen=True)
 class DocumentKind:
@@ -43,8 +46,7 @@ class DocumentKind:
 
     def parsed(self, document: Column) -> Column:
         """A document's text as a struct with this kind's columns."""
-        fields = layout(**{json_name(field.name): field.dataType for field in self.schema})
-        return F.from_json(document, fields).cast(self.schema)
+        return F.from_json(document, json_text.json_layout(self.schema)).cast(self.schema)
 
 
 class SearchIndex(Protocol):
@@ -99,7 +101,7 @@ class FolderIndex:
         if not segments:
             return no_rows(self._spark, layout(doc_id=TEXT, index_name=TEXT, document=TEXT))
         reader = self._spark.read.schema(layout(value=TEXT, **{SEGMENT: TEXT}))
-        entries = _split_requests(reader.text(folder.path, wholetext=True))
+        entries = _split_pairs(reader.text(folder.path, lineSep=_ACTION_START))
         if len(segments) > 1:
             entries = last_per_key(entries, ["doc_id"], [SEGMENT])
         return entries.drop(SEGMENT)
@@ -110,17 +112,13 @@ class FolderIndex:
         return documents.select(kind.parsed(F.col("document")).alias("row")).select("row.*")
 
 
-def _split_requests(requests: DataFrame) -> DataFrame:
-    lines = F.col("lines")
-    pairs = F.transform(
-        F.sequence(F.lit(0), F.size(lines) - 2, F.lit(2)),
-        lambda at: F.struct(lines[at].alias("action"), lines[at + 1].alias("document")),
-    )
-    target = F.from_json("action", "index struct<_index: string, _id: string>")["index"]
-    return (
-        requests.select(SEGMENT, F.split("value", "\n").alias("lines"))
-        .select(SEGMENT, F.inline(pairs))
-        .select(
-            target["_id"].alias("doc_id"), target["_index"].alias("index_name"), "document", SEGMENT
-        )
+def _split_pairs(pieces: DataFrame) -> DataFrame:
+    """Take apart the pieces of requests that were cut at every `_ACTION_START`."""
+    lines = F.split("value", "\n")
+    target = F.from_json(lines[0], "_index string, _id string")
+    return pieces.where(F.col("value") != "").select(
+        target["_id"].alias("doc_id"),
+        target["_index"].alias("index_name"),
+        lines[1].alias("document"),
+        SEGMENT,
     )

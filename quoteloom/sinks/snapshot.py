@@ -23,8 +23,7 @@ def write_snapshot(latest: DataFrame, path: str) -> None:
 
 def read_snapshot(spark: SparkSession, path: str, record: StructType) -> DataFrame:
     """A snapshot as `symbol`, `kafka_ts` and an array of `records`."""
-    schema = layout(symbol=TEXT, kafka_ts=INSTANT, records=ArrayType(json_text.raw_layout(record)))
-    typed = F.transform(
-        F.array_compact("records"), lambda raw: F.struct(*json_text.typed_fields(raw, record))
-    )
-    return spark.read.schema(schema).json(path).withColumn("records", typed)
+    lines = spark.read.schema(layout(symbol=TEXT, kafka_ts=INSTANT, records=TEXT)).json(path)
+    parsed = json_text.with_records(lines.withColumnRenamed("records", "text"), F.col("text"), record)
+    records = F.array_compact("records").cast(ArrayType(record))
+    return parsed.select("symbol", "kafka_ts", records.alias("records"))

@@ -64,7 +64,8 @@ def start_tick_dedup(
     topic: Topic, output: SegmentedTable, progress: str, interval: str | None = WITHOUT_PAUSE
 ) -> StreamingQuery:
     """Append each tick's first delivery to a table. Later copies add nothing, even if revised."""
-    deliveries = timed_deliveries(topic.stream()).select(*DISTINCT_TICK.names, "record_no")
+    columns = [*DISTINCT_TICK.names, "record_no"]
+    deliveries = timed_deliveries(topic.stream(), *columns).select(*columns)
     new_ticks = earliest_copies(deliveries, DELIVERY_ORDER).where("is_new")
 
     def append(ticks: DataFrame, batch_id: int) -> None:

@@ -62,4 +62,5 @@ class TickLedger(Ledger):
     def admit_messages(self, messages: DataFrame, batch_id: int) -> DataFrame:
         """Record a batch of realtime messages and return the ticks that are new."""
         trade_date = times.local_date(F.col("event_ts"))
-        return self.admit(live_deliveries(messages).withColumn("trade_date", trade_date), batch_id)
+        deliveries = live_deliveries(messages, "id", "volume")
+        return self.admit(deliveries.withColumn("trade_date", trade_date), batch_id)

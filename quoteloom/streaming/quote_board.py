@@ -44,7 +44,8 @@ def start_quote_board(
     shard = F.pmod(F.xxhash64("ticker"), _SHARDS).cast("int")
 
     def upsert(messages: DataFrame, _: int) -> None:
-        quotes = live_deliveries(messages).withColumn("shard", shard).select(*_BOARD.names)
+        ticks = live_deliveries(messages, *QUOTE.names)
+        quotes = ticks.withColumn("shard", shard).select(*_BOARD.names)
         output.merge(latest_quotes(quotes), lambda board, new: latest_quotes(board.union(new)))
 
     return start_stream(topic.stream(), upsert, progress, interval)
