@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quoteloom.analytics import basket, feed_size, indicators, intraday, market, series, tape
 from quoteloom.operators.bars import daily_bars
 from quoteloom.operators.quotes import in_trading_hours, only_watched
+from quoteloom.operators.sequences import crowded_values
 from quoteloom.operators.trades import distinct_trades, priced_trades
 from quoteloom.schemas import BAR_VALUES, HISTORICAL
 from quoteloom.sources.tables import read_table
@@ -82,14 +83,14 @@ def watchlist_betas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trading_session_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fetched trades within trading hours, with their session and event time."""
-    return in_trading_hours(_quotes(spark, data_dir)).select(
-        "symbol", "fetched_at", "row_no", "id", "price", "volume", "trade_date", "event_ts", "session"
-    )
+    fetched = ("symbol", "fetched_at", "row_no", "id", "price", "volume", "time")
+    return in_trading_hours(_quotes(spark, data_dir).select(*fetched)).drop("time")
 
 
 def trade_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct trade's minutes since the open and change from the trade before."""
-    return tape.price_changes(distinct_trades(_quotes(spark, data_dir)))
+    quotes = _quotes(spark, data_dir)
+    return tape.price_changes(distinct_trades(quotes), crowded_values(quotes, "symbol"))
 
 
 def first_trade_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +100,8 @@ def first_trade_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def running_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The day's cumulative volume, average price, high and low at every trade."""
-    return tape.running_day_figures(_trades(spark, data_dir))
+    quotes = _quotes(spark, data_dir)
+    return tape.running_day_figures(priced_trades(quotes), crowded_values(quotes, "symbol"))
 
 
 def trade_markouts(spark: SparkSession, data_dir: str) -> DataFrame:

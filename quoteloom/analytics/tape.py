@@ -1,16 +1,19 @@
 """Figures for single trades that depend on the trades before or after them.
 
-The functions take trades from `operators.trades`. None sorts a symbol's whole day in one task:
-they work block by block, or on one row per second of the day.
+The functions take trades from `operators.trades`. None sorts a busy symbol's day in one task: they
+work on one row per second or minute of the day, or block by block for the `crowded` symbols that
+`operators.sequences.crowded_values` finds in the fetched quotes.
 """
 
+from collections.abc import Collection
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quoteloom.functions import prices, times
 from quoteloom.operators import sequences
 from quoteloom.operators.trades import (
-    BLOCK_SECONDS,
     SYMBOL_DAY,
     TRADE_ORDER,
     last_price,
@@ -25,16 +28,20 @@ _SYMBOL_SECOND = [*SYMBOL_DAY, "second"]
 _BASIS_POINTS = 10_000
 
 
-def price_changes(trades: DataFrame, block_seconds: int = BLOCK_SECONDS) -> DataFrame:
+def price_changes(trades: DataFrame, crowded: Collection[str]) -> DataFrame:
     """Each trade's price in currency units, its change, and the minutes since the open."""
     price = F.col("price")
 
     def change(window: WindowSpec) -> dict[str, Column]:
         return {"prev_price_change": prices.change_or_zero(F.lag(price).over(window), price)}
 
-    scaled = trades.withColumn("price", prices.in_units(price))
+    changes = sequences.by_group_size(
+        trades.withColumn("price", prices.in_units(price)),
+        trading_day_order(),
+        crowded,
+        lambda rows, order: sequences.with_neighbours(rows, order, 1, change),
+    )
     minutes = times.minutes_since_open(F.col("second")).alias("total_minutes")
-    changes = sequences.with_neighbours(scaled, trading_day_order(block_seconds), 1, change)
     return changes.select(*_TRADE, minutes, "prev_price_change")
 
 
@@ -63,16 +70,16 @@ def first_of_each_minute(trades: DataFrame) -> DataFrame:
     )
 
 
-def running_day_figures(trades: DataFrame, block_seconds: int = BLOCK_SECONDS) -> DataFrame:
+def running_day_figures(trades: DataFrame, crowded: Collection[str]) -> DataFrame:
     """The day's volume, volume-weighted average price, high and low up to each trade."""
-    running = sequences.with_running(
-        trades,
-        trading_day_order(block_seconds),
+    totals = partial(
+        sequences.with_running,
         cum_volume=sequences.running_sum(F.col("volume")),
         cum_turnover=sequences.running_sum(turnover()),
         day_high=sequences.running_max(F.col("price")),
         day_low=sequences.running_min(F.col("price")),
     )
+    running = sequences.by_group_size(trades, trading_day_order(), crowded, totals)
     vwap = (F.col("cum_turnover") / F.col("cum_volume")).alias("vwap")
     return running.select(*_TRADE, "cum_volume", vwap, "day_high", "day_low")
 
@@ -106,7 +113,11 @@ def around_block_trades(
         figures[f"vwap_{side}"] = F.sum("turnover").over(window) / volume
     context = (
         trades.groupBy(*_SYMBOL_SECOND)
-        .agg(F.sum("volume").alias("volume"), F.sum(turnover()).alias("turnover"), F.max("volume").alias("largest"))
+        .agg(
+            F.sum("volume").alias("volume"),
+            F.sum(turnover()).alias("turnover"),
+            F.max("volume").alias("largest"),
+        )
         .withColumns(figures)
         .where(F.col("largest") >= min_volume)
         .select(*_SYMBOL_SECOND, *figures)

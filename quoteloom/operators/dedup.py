@@ -1,28 +1,29 @@
 """Deterministic choice of one row per key.
 
-The choice is an aggregate, so copies collapse before the shuffle however many a key has. The
-whole row travels in one struct: select the columns you need first.
+Spark plans `row_number() = 1` as a group limit on both sides of the shuffle, so each task sends
+one row per key however many copies the key has. The remaining columns settle ties, which means
+all of them are read: select the columns you need first.
 """
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's row with the least `order`, nulls being least. Null keys are equal."""
-    return _pick(rows, keys, order, F.min)
+    return _pick(rows, keys, order, F.asc)
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's row with the greatest `order`, nulls being least. Null keys are equal."""
-    return _pick(rows, keys, order, F.max)
+    return _pick(rows, keys, order, F.desc)
 
 
 def _pick(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], extreme: Callable[[Column], Column]
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], direction: Callable[[str], Column]
 ) -> DataFrame:
     others = [name for name in rows.columns if name not in {*keys, *order}]
-    chosen = rows.groupBy(*keys).agg(extreme(F.struct(*order, *others)).alias("_row"))
-    return chosen.select(*(name if name in keys else f"_row.{name}" for name in rows.columns))
+    copies = Window.partitionBy(*keys).orderBy(*map(direction, [*order, *others]))
+    return rows.withColumn("_copy", F.row_number().over(copies)).where("_copy = 1").drop("_copy")

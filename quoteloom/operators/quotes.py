@@ -4,15 +4,15 @@ A fetch is the rows sharing `symbol` and `fetched_at`; `row_no` is a row's posit
 equal in these three are copies of one another and count once.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from quoteloom.functions import prices, times
+from quoteloom.operators import sequences
 from quoteloom.operators.dedup import first_per_key
-from quoteloom.operators.sequences import BlockedOrder, with_neighbours
 from quoteloom.schemas import BAR_PRICES
 
-_ROWS_PER_BLOCK = 50_000
+_ROWS_PER_BLOCK = sequences.CROWD_ROWS // 2
 _MESSAGE_NAMES = {"symbol": "ticker", "fetched_at": "kafka_ts"}
 
 
@@ -43,22 +43,29 @@ def tick_records(intraday_quotes: DataFrame, rows_per_block: int = _ROWS_PER_BLO
     `prev_price_change` is taken against the fetch's preceding trade before the minutes are
     thinned out. Rows without a valid time are dropped first.
     """
-    fetch = ["symbol", "fetched_at"]
-    price = F.col("price")
-    trades = (
-        intraday_quotes.where(times.is_clock_time(F.col("time")))
-        .distinct()
-        .withColumn("price", prices.in_units(price))
+    fetch, price, row_no = ["symbol", "fetched_at"], F.col("price"), F.col("row_no")
+
+    def preceding(window: WindowSpec) -> dict[str, Column]:
+        return {
+            "previous_price": F.lag(price).over(window),
+            "is_copy": row_no.eqNullSafe(F.lag(row_no).over(window)),
+        }
+
+    def thinned(trades: DataFrame, order: sequences.GroupOrder) -> DataFrame:
+        # Copies of one row would share a block, so in a crowd they are collapsed beforehand.
+        trades = trades if order.block is None else trades.distinct()
+        compared = sequences.with_neighbours(trades, order, 1, preceding).where("NOT is_copy")
+        return first_per_key(compared.drop("is_copy"), [*fetch, "total_minutes"], ["row_no"])
+
+    minutes = times.minutes_since_open(times.second_of_day(F.col("time")))
+    timed = intraday_quotes.where(times.is_clock_time(F.col("time"))).withColumns(
+        {"price": prices.in_units(price), "total_minutes": minutes}
     )
-    compared = with_neighbours(
-        trades,
-        BlockedOrder(fetch, ["row_no"], F.floor(F.col("row_no") / rows_per_block)),
-        reach=1,
-        columns=lambda window: {"previous_price": F.lag(price).over(window)},
-    ).withColumn("total_minutes", times.minutes_since_open(times.second_of_day(F.col("time"))))
+    in_fetch = sequences.GroupOrder(fetch, ["row_no"], F.floor(row_no / rows_per_block))
+    crowded = sequences.crowded_values(intraday_quotes, "symbol", 2 * rows_per_block)
     change = prices.change_or_zero(F.col("previous_price"), price)
     return (
-        first_per_key(compared, [*fetch, "total_minutes"], ["row_no"])
+        sequences.by_group_size(timed, in_fetch, crowded, thinned)
         .withColumns({"price": prices.rounded(price), "prev_price_change": prices.rounded(change)})
         .drop("previous_price")
         .withColumnsRenamed(_MESSAGE_NAMES)

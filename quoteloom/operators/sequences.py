@@ -1,28 +1,36 @@
 """Ordered computations over groups that may be too large for one task.
 
-A plain window sorts a whole group, such as one symbol's day of trades, in a single task. Here a
-group is cut into consecutive blocks that are processed side by side, and only a few rows per
-block meet again to carry information across the cuts. Results equal those of the plain window.
+A plain window sorts a whole group, such as one symbol's day of trades, in a single task. That is
+the cheapest plan for ordinary groups. Crowded ones are cut into consecutive blocks that are
+processed side by side, and only a few rows per block meet again to carry information across the
+cuts. Results are the same either way.
 """
 
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+# Fewer rows than this are not worth cutting up.
+CROWD_ROWS = 100_000
+_MOST_CROWDS = 4096
+
 
 @dataclass(frozen=True)
-class BlockedOrder:
+class GroupOrder:
     """Rows grouped by `keys` and totally ordered by `order`.
 
-    `block` must be non-null and must never decrease along `order`.
+    `block`, if given, cuts the groups up. It must be non-null and never decrease along `order`.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
-    block: Column
+    block: Column | None = None
+
+    def window(self, *finer: str) -> WindowSpec:
+        return Window.partitionBy(*self.keys, *finer).orderBy(*self.order)
 
 
 class Running(NamedTuple):
@@ -45,41 +53,61 @@ def running_min(value: Column) -> Running:
     return Running(value, F.min, F.least)
 
 
-def with_running(rows: DataFrame, sequence: BlockedOrder, **totals: Running) -> DataFrame:
+def crowded_values(rows: DataFrame, column: str, crowd_rows: int = CROWD_ROWS) -> list:
+    """The commonest values of `column` that have over `crowd_rows` rows; reads that column only.
+
+    The list is bounded, and any value left out holds less than a 4096th of all rows.
+    """
+    counts = rows.where(F.col(column).isNotNull()).groupBy(column).count()
+    largest = counts.where(F.col("count") > crowd_rows).orderBy(F.desc("count"))
+    return [row[column] for row in largest.take(_MOST_CROWDS)]
+
+
+def by_group_size(
+    rows: DataFrame,
+    sequence: GroupOrder,
+    crowded: Collection,
+    compute: Callable[[DataFrame, GroupOrder], DataFrame],
+) -> DataFrame:
+    """`compute` in blocks for groups whose first key is `crowded`, and without for the others."""
+    whole = replace(sequence, block=None)
+    if not crowded:
+        return compute(rows, whole)
+    key = F.col(sequence.keys[0])
+    is_crowded = key.isin(list(crowded))
+    ordinary = compute(rows.where(key.isNull() | ~is_crowded), whole)
+    return ordinary.unionByName(compute(rows.where(is_crowded), sequence))
+
+
+def with_running(rows: DataFrame, sequence: GroupOrder, **totals: Running) -> DataFrame:
     """Add aggregates over each row and all the rows before it in its group."""
-    block_keys = [*sequence.keys, "_block"]
-    blocked = rows.withColumn("_block", sequence.block)
+
+    def so_far(window: WindowSpec) -> dict[str, Column]:
+        frame = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return {name: total.aggregate(total.value).over(frame) for name, total in totals.items()}
+
+    if sequence.block is None:
+        return rows.withColumns(so_far(sequence.window()))
+    placed = rows.withColumn("_place", F.struct(*sequence.keys, sequence.block.alias("block")))
     earlier_blocks = (
-        Window.partitionBy(*sequence.keys)
-        .orderBy("_block")
+        Window.partitionBy(*(f"_place.{key}" for key in sequence.keys))
+        .orderBy("_place.block")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    before = (total.aggregate(F.col(n)).over(earlier_blocks).alias(n) for n, total in totals.items())
+    before = (t.aggregate(F.col(name)).over(earlier_blocks).alias(name) for name, t in totals.items())
     carried = (
-        blocked.groupBy(*block_keys)
+        placed.groupBy("_place")
         .agg(*(total.aggregate(total.value).alias(name) for name, total in totals.items()))
-        .select(F.struct(*block_keys).alias("_place"), F.struct(*before).alias("_before"))
-    )
-    so_far = (
-        Window.partitionBy("_place")
-        .orderBy(*sequence.order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    results = {
-        name: total.combine(F.col("_before")[name], total.aggregate(total.value).over(so_far))
-        for name, total in totals.items()
-    }
-    return (
-        blocked.withColumn("_place", F.struct(*block_keys))
-        .join(carried, "_place")
-        .withColumns(results)
-        .drop("_block", "_place", "_before")
+        .select("_place", F.struct(*before).alias("_before"))
     )
+    in_block = so_far(Window.partitionBy("_place").orderBy(*sequence.order))
+    results = {n: total.combine(F.col("_before")[n], in_block[n]) for n, total in totals.items()}
+    return placed.join(carried, "_place").withColumns(results).drop("_place", "_before")
 
 
 def with_neighbours(
     rows: DataFrame,
-    sequence: BlockedOrder,
+    sequence: GroupOrder,
     reach: int,
     columns: Callable[[WindowSpec], Mapping[str, Column]],
 ) -> DataFrame:
@@ -88,19 +116,20 @@ def with_neighbours(
     Rows deeper than `reach` inside their block find all neighbours there. The others are answered
     from a second window that holds only the `2 * reach` rows at both ends of every block.
     """
-    in_block = Window.partitionBy(*sequence.keys, "_block").orderBy(*sequence.order)
-    in_group = Window.partitionBy(*sequence.keys).orderBy(*sequence.order)
+    in_group, in_block = sequence.window(), sequence.window("_block")
+    if sequence.block is None:
+        return rows.withColumns(dict(columns(in_group)))
 
     def within(steps: int) -> Column:
         back, ahead = F.lag("_block", steps), F.lead("_block", steps)
         return back.over(in_block).isNull() | ahead.over(in_block).isNull()
 
     blocked = rows.withColumn("_block", sequence.block)
-    inner = blocked.withColumns({"_at_end": within(reach), **columns(in_block)}).where("NOT _at_end")
+    inner = blocked.withColumns({"_at_end": within(reach), **columns(in_block)})
     ends = (
         blocked.withColumns({"_at_end": within(reach), "_near_end": within(2 * reach)})
         .where("_near_end")
         .withColumns(dict(columns(in_group)))
-        .where("_at_end")
+        .drop("_near_end")
     )
-    return inner.unionByName(ends.drop("_near_end")).drop("_block", "_at_end")
+    return inner.where("NOT _at_end").unionByName(ends.where("_at_end")).drop("_block", "_at_end")

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from quoteloom.functions import times
 from quoteloom.operators.dedup import first_per_key
-from quoteloom.operators.sequences import BlockedOrder
+from quoteloom.operators.sequences import GroupOrder
 
 SYMBOL_DAY = ("symbol", "trade_date")
 # Many trades share a second; their ids, compared as text, settle the order.
 TRADE_ORDER = ("second", "id")
-BLOCK_SECONDS = 60
+_BLOCK_SECONDS = 10
 
 
 def distinct_trades(intraday_quotes: DataFrame, *values: str) -> DataFrame:
@@ -40,9 +40,9 @@ def priced_trades(intraday_quotes: DataFrame, *values: str) -> DataFrame:
     return trades.where((F.col("price") > 0) & (F.col("volume") > 0))
 
 
-def trading_day_order(block_seconds: int = BLOCK_SECONDS) -> BlockedOrder:
-    """A symbol's day of trades, cut into blocks so that a busy symbol spreads over many tasks."""
-    return BlockedOrder(SYMBOL_DAY, TRADE_ORDER, times.slot_of(F.col("second"), block_seconds))
+def trading_day_order() -> GroupOrder:
+    """A symbol's day of trades, with blocks that spread a busy symbol over many tasks."""
+    return GroupOrder(SYMBOL_DAY, TRADE_ORDER, times.slot_of(F.col("second"), _BLOCK_SECONDS))
 
 
 def first_price() -> Column:

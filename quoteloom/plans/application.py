@@ -5,17 +5,17 @@ import threading
 from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from quoteloom.deployment import Deployment
 from quoteloom.folders import Folder
 from quoteloom.plans.weekly import run_weekly_batch
+from quoteloom.schemas import HISTORICAL, REALTIME
 from quoteloom.sinks.documents import RANKED_BARS, TICK_DELIVERIES
-from quoteloom.sinks.index import FolderIndex, SearchIndex
-from quoteloom.sinks.store import BarStore
-from quoteloom.sources.topics import Topic
-from quoteloom.streaming.landing import LANDING_INTERVAL, quarantine_table, start_landing
+from quoteloom.streaming.landing import LANDING_INTERVAL, start_landing
 from quoteloom.streaming.runner import UNTIL_DRAINED, WITHOUT_PAUSE
 from quoteloom.streaming.tick_index import start_tick_index, wait_for_trading_hours
 
@@ -26,77 +26,72 @@ class JobFailed(RuntimeError):
     """One of the application's jobs failed; the others have been stopped."""
 
 
-class MarketApplication:
-    """Both paths from the topics to the search index, keeping their files under `home`."""
-
-    def __init__(
-        self, spark: SparkSession, bar_topic: Topic, tick_topic: Topic, index: SearchIndex, home: str
-    ):
-        self._spark = spark
-        self._bar_topic = bar_topic
-        self._tick_topic = tick_topic
-        self._index = index
-        self._home = home
-        self.store = BarStore(spark, f"{home}/store")
-
-    def run(
-        self, as_of: date | None = None, drain: bool = False, hold_until_open: bool = False
-    ) -> None:
-        """Run both streams side by side, and the weekly batch once landing has caught up.
-
-        With `drain` the streams end after what the topics hold now; otherwise they keep running.
-        If any job fails, the others are stopped and `JobFailed` is raised. A later run resumes
-        from the saved progress.
-        """
-        self._prepare()
-        streams = _Streams()
-        with ThreadPoolExecutor(max_workers=2) as pool:
-            jobs = {
-                "historical": pool.submit(self._historical_path, streams, drain, as_of),
-                "realtime": pool.submit(self._realtime_path, streams, drain, hold_until_open),
-            }
-            try:
-                ended, _ = wait(jobs.values(), return_when=FIRST_EXCEPTION)
-            finally:
-                streams.stop()
-        for name, job in jobs.items():
-            if job in ended and (error := job.exception()):
-                raise JobFailed(f"the {name} path failed: {error}") from error
-
-    def _prepare(self) -> None:
-        for name in ("store", "quarantine", "reports", "progress"):
-            Folder(self._spark, f"{self._home}/{name}").create()
-        state = "is empty" if self.store.read().isEmpty() else "has data"
-        log.info("the store at %s %s", self.store.folder.path, state)
-
-    def _historical_path(self, streams: "_Streams", drain: bool, as_of: date | None) -> None:
-        landing = start_landing(
-            self._bar_topic,
-            self.store,
-            quarantine_table(self._spark, f"{self._home}/quarantine"),
-            f"{self._home}/progress/landing",
-            UNTIL_DRAINED if drain else LANDING_INTERVAL,
-        )
-        streams.add(landing)
-        if drain:
-            landing.awaitTermination()
-        else:
-            landing.processAllAvailable()
-        if not streams.stopping.is_set():
-            run_weekly_batch(self.store, self._index, f"{self._home}/reports", as_of)
-        landing.awaitTermination()
-
-    def _realtime_path(self, streams: "_Streams", drain: bool, hold_until_open: bool) -> None:
-        if hold_until_open and not wait_for_trading_hours(streams.stopping):
-            return
-        ticks = start_tick_index(
-            self._tick_topic,
-            self._index,
-            f"{self._home}/progress/ticks",
-            UNTIL_DRAINED if drain else WITHOUT_PAUSE,
-        )
-        streams.add(ticks)
-        ticks.awaitTermination()
+def run_application(
+    site: Deployment, as_of: date | None = None, drain: bool = False, hold_until_open: bool = False
+) -> None:
+    """Run both streams side by side, and the weekly batch once landing has caught up.
+
+    With `drain` the streams end after what the topics hold now; otherwise they keep running. If any
+    job fails, the others are stopped and `JobFailed` is raised. A later run resumes from the saved
+    progress.
+    """
+    _prepare(site)
+    streams = _Streams()
+
+    def historical_path() -> None:
+        if streams.finish(land_bars(site, UNTIL_DRAINED)):
+            run_weekly_batch(site.store, site.index, site.reports, as_of)
+            if not drain:
+                streams.finish(land_bars(site))
+
+    def realtime_path() -> None:
+        if not hold_until_open or wait_for_trading_hours(streams.stopping):
+            streams.finish(index_ticks(site, UNTIL_DRAINED if drain else WITHOUT_PAUSE))
+
+    paths = {HISTORICAL.name: historical_path, REALTIME.name: realtime_path}
+    in_session = inheritable_thread_target(site.spark)
+    with ThreadPoolExecutor(len(paths)) as pool:
+        jobs = {pool.submit(in_session(path)): name for name, path in paths.items()}
+        try:
+            ended, _ = wait(jobs, return_when=FIRST_EXCEPTION)
+        finally:
+            streams.stop()
+    for job in ended:
+        if error := job.exception():
+            raise JobFailed(f"the {jobs[job]} path failed: {error}") from error
+
+
+def land_bars(site: Deployment, interval: str | None = LANDING_INTERVAL) -> StreamingQuery:
+    """Start landing a deployment's historical topic in its store."""
+    topic, progress = site.topic(HISTORICAL), site.progress("landing")
+    return start_landing(topic, site.store, site.quarantine, progress, interval)
+
+
+def index_ticks(site: Deployment, interval: str | None = WITHOUT_PAUSE) -> StreamingQuery:
+    """Start sending every record of a deployment's realtime topic to its index."""
+    return start_tick_index(site.topic(REALTIME), site.index, site.progress("ticks"), interval)
+
+
+def target_counts(site: Deployment) -> DataFrame:
+    """The rows per ticker in the store and in both indexes of the index folder."""
+
+    def tickers(target: str, rows: DataFrame) -> DataFrame:
+        return rows.select(F.lit(target).alias("target"), "ticker")
+
+    held = tickers("store", site.store.read())
+    for kind in (RANKED_BARS, TICK_DELIVERIES):
+        held = held.union(tickers(kind.index, site.index_folder.read(kind, "ticker")))
+    counts = held.groupBy("target", "ticker").agg(F.count("ticker").alias("row_count"))
+    return counts.where(F.col("row_count") > 0)
+
+
+def _prepare(site: Deployment) -> None:
+    store = site.store
+    progress = (site.progress(job) for job in ("landing", "ticks"))
+    for path in (store.folder.path, site.quarantine.folder.path, site.reports, *progress):
+        Folder(site.spark, path).create()
+    state = "is empty" if store.read().isEmpty() else "has data"
+    log.info("the store at %s %s", store.folder.path, state)
 
 
 class _Streams:
@@ -106,25 +101,15 @@ class _Streams:
         self.stopping = threading.Event()
         self._queries: list[StreamingQuery] = []
 
-    def add(self, query: StreamingQuery) -> None:
+    def finish(self, query: StreamingQuery) -> bool:
+        """Wait until a stream ends, and tell whether the run goes on."""
         self._queries.append(query)
         if self.stopping.is_set():
             query.stop()
+        query.awaitTermination()
+        return not self.stopping.is_set()
 
     def stop(self) -> None:
         self.stopping.set()
         for query in self._queries:
             query.stop()
-
-
-def target_counts(store: BarStore, index: FolderIndex) -> DataFrame:
-    """The rows per ticker in the store and in both indexes."""
-
-    def tickers(target: str, rows: DataFrame) -> DataFrame:
-        return rows.select(F.lit(target).alias("target"), "ticker")
-
-    held = tickers("store", store.read())
-    for kind in (RANKED_BARS, TICK_DELIVERIES):
-        held = held.union(tickers(kind.index, index.read(kind)))
-    counts = held.groupBy("target", "ticker").agg(F.count("ticker").alias("row_count"))
-    return counts.where(F.col("row_count") > 0)

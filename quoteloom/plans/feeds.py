@@ -1,50 +1,44 @@
 """The feeder: fetched quotes go out as one keyed message per fetch."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quoteloom.deployment import Deployment
 from quoteloom.operators import quotes
 from quoteloom.operators.dedup import last_per_key
 from quoteloom.operators.messages import encode_messages, latest_messages
 from quoteloom.schemas import HISTORICAL, REALTIME, Feed
 from quoteloom.session import cached, checkpointed
 from quoteloom.sinks.snapshot import read_snapshot, write_snapshot
-from quoteloom.sources.topics import Topic
 
-_RECORDS_OF = {HISTORICAL.name: quotes.bar_records, REALTIME.name: quotes.tick_records}
+_RECORDS_OF = {HISTORICAL: quotes.bar_records, REALTIME: quotes.tick_records}
 
 
-@dataclass(frozen=True)
-class Outlet:
-    """Where a feed is published: its topic, and the path of its snapshot."""
-
-    feed: Feed
-    topic: Topic
-    snapshot: str
-
-
-def publish(fetched: DataFrame, outlet: Outlet) -> None:
+def publish(site: Deployment, feed: Feed, fetched: DataFrame) -> None:
     """Publish every fetch that has records, and overwrite the snapshot with each symbol's last."""
-    records = _RECORDS_OF[outlet.feed.name](fetched)
-    with cached(encode_messages(records, outlet.feed.record)) as messages:
-        outlet.topic.publish(messages)
-        write_snapshot(last_per_key(messages, ["key"], ["kafka_ts"]), outlet.snapshot)
+    with cached(encode_messages(_RECORDS_OF[feed](fetched), feed.record)) as messages:
+        site.topic(feed).publish(messages)
+        write_snapshot(last_per_key(messages, ["key"], ["kafka_ts"]), site.snapshot(feed))
 
 
-def publish_watched(watchlists: DataFrame, *feeds: tuple[DataFrame, Outlet]) -> DataFrame:
+def publish_watched(
+    site: Deployment, fetched_by_feed: Mapping[Feed, DataFrame], watchlists: DataFrame
+) -> DataFrame:
     """Publish each feed's fetches for its listed symbols only; return the `delivery_summary`."""
-    for fetched, outlet in feeds:
-        publish(quotes.only_watched(fetched, "symbol", watchlists, outlet.feed.name), outlet)
-    return reduce(DataFrame.union, (delivery_summary(outlet, watchlists) for _, outlet in feeds))
+    for feed, fetched in fetched_by_feed.items():
+        publish(site, feed, quotes.only_watched(fetched, "symbol", watchlists, feed.name))
+    summaries = (delivery_summary(site, feed, watchlists) for feed in fetched_by_feed)
+    return reduce(DataFrame.union, summaries)
 
 
-def delivery_summary(outlet: Outlet, watchlists: DataFrame) -> DataFrame:
+def delivery_summary(site: Deployment, feed: Feed, watchlists: DataFrame) -> DataFrame:
     """What the topic and the snapshot hold for every listed symbol; zeros if nothing."""
     sent = (
-        outlet.topic.read()
+        site.topic(feed)
+        .read()
         .groupBy(F.col("key").alias("symbol"))
         .agg(
             F.count("*").alias("messages"),
@@ -52,24 +46,24 @@ def delivery_summary(outlet: Outlet, watchlists: DataFrame) -> DataFrame:
             F.max("kafka_ts").alias("last_fetched_at"),
         )
     )
-    held = read_snapshot(watchlists.sparkSession, outlet.snapshot, outlet.feed.record).select(
+    held = read_snapshot(site.spark, site.snapshot(feed), feed.record).select(
         "symbol", F.size("records").cast("long").alias("snapshot_records")
     )
     return (
-        quotes.watched_symbols(watchlists, outlet.feed.name)
+        quotes.watched_symbols(watchlists, feed.name)
         .join(sent, "symbol", "left")
         .join(held, "symbol", "left")
         .fillna(0)
-        .select(F.lit(outlet.feed.name).alias("feed"), "*")
+        .select(F.lit(feed.name).alias("feed"), "*")
     )
 
 
-def rebuild_snapshot(outlet: Outlet) -> DataFrame:
+def rebuild_snapshot(site: Deployment, feed: Feed) -> DataFrame:
     """Restore a snapshot from its topic and return the messages that it now holds."""
-    latest = checkpointed(latest_messages(outlet.topic.read()))
-    write_snapshot(latest, outlet.snapshot)
+    latest = checkpointed(latest_messages(site.topic(feed).read()))
+    write_snapshot(latest, site.snapshot(feed))
     return latest.select(
-        F.lit(outlet.feed.name).alias("feed"),
+        F.lit(feed.name).alias("feed"),
         F.col("key").alias("symbol"),
         "msg_offset",
         "kafka_ts",

@@ -1,10 +1,11 @@
 """Audits of the bar store: broken rules, missing days and revisions."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from quoteloom.functions.times import bar_date
+from quoteloom.operators import sequences
 from quoteloom.operators.bars import (
     BAR_KEY,
     dated_bars,
@@ -19,7 +20,7 @@ from quoteloom.sinks.tables import PartitionedTable
 CLEAN = "clean"
 QUARANTINE = "quarantine"
 
-_REVISION_BLOCK_SECONDS = 3600
+_REVISION_BLOCK_SECONDS = 600
 
 
 def broken_rules() -> Column:
@@ -81,38 +82,46 @@ def missing_gaps(bars: DataFrame) -> DataFrame:
     )
 
 
-def revision_history(stored: DataFrame) -> DataFrame:
+def revision_history(stored: DataFrame, crowd_rows: int = sequences.CROWD_ROWS) -> DataFrame:
     """Every version of each bar, known from `valid_from` until `valid_to` (null if current).
 
-    A version begins wherever a delivery differs from the one before. Repeats are collapsed hour by
-    hour first, so a bar that is redelivered without end does not gather in one task.
+    A version begins wherever a delivery differs from the one before. Tickers with over
+    `crowd_rows` rows are followed in blocks, so a bar redelivered without end fills no one task.
     """
-    order = landing_order(stored)
-    copies = dated_bars(stored).select(*BAR_KEY, *order, F.struct(*BAR_VALUES).alias("values"))
-    deliveries = last_per_key(copies, [*BAR_KEY, "kafka_ts"], order[1:]).select(
-        *BAR_KEY,
-        "values",
-        F.col("kafka_ts").alias("valid_from"),
-        F.lit(1).alias("deliveries"),
-        F.floor(F.unix_seconds("kafka_ts") / _REVISION_BLOCK_SECONDS).alias("block"),
-    )
-    versions = _collapse_repeats(_collapse_repeats(deliveries, *BAR_KEY, "block"), *BAR_KEY)
-    successor = F.lead("valid_from").over(Window.partitionBy(*BAR_KEY).orderBy("version"))
-    return versions.select(
-        *BAR_KEY, "version", "values.*", "valid_from", successor.alias("valid_to"), "deliveries"
-    )
-
-
-def _collapse_repeats(deliveries: DataFrame, *keys: str) -> DataFrame:
-    """Merge consecutive rows with equal `values`, and number what remains as `version`."""
-    in_order = Window.partitionBy(*keys).orderBy("valid_from")
-    differs = ~F.col("values").eqNullSafe(F.lag("values").over(in_order))
-    return (
-        deliveries.withColumn("differs", differs)
-        .withColumn("version", F.count_if("differs").over(in_order).cast("int"))
-        .groupBy(*keys, "version", "values")
-        .agg(F.min("valid_from").alias("valid_from"), F.sum("deliveries").alias("deliveries"))
+    order, landed = landing_order(stored), F.col("kafka_ts")
+
+    def comparison(window: WindowSpec) -> dict[str, Column]:
+        return {
+            "differs": ~F.col("values").eqNullSafe(F.lag("values").over(window)),
+            "next_landed": F.lead(landed).over(window),
+        }
+
+    def versions(copies: DataFrame, sequence: sequences.GroupOrder) -> DataFrame:
+        if sequence.block is None:
+            # No bar is crowded here, so one shuffle can serve all the steps.
+            copies = copies.repartition(*BAR_KEY)
+        deliveries = last_per_key(copies, [*BAR_KEY, "kafka_ts"], order[1:])
+        compared = sequences.with_neighbours(deliveries, sequence, 1, comparison)
+        changes = sequences.running_sum(F.col("differs").cast("int"))
+        return (
+            sequences.with_running(compared, sequence, version=changes)
+            .groupBy(*BAR_KEY, "version", "values")
+            .agg(
+                F.min(landed).alias("valid_from"),
+                F.max_by("next_landed", landed).alias("valid_to"),
+                F.count("*").alias("deliveries"),
+            )
+        )
+
+    block = F.floor(F.unix_seconds(landed) / _REVISION_BLOCK_SECONDS)
+    history = sequences.by_group_size(
+        dated_bars(stored).select(*BAR_KEY, *order, F.struct(*BAR_VALUES).alias("values")),
+        sequences.GroupOrder(BAR_KEY, ["kafka_ts"], block),
+        sequences.crowded_values(stored, "ticker", crowd_rows),
+        versions,
     )
+    version = F.col("version").cast("int")
+    return history.select(*BAR_KEY, version, "values.*", "valid_from", "valid_to", "deliveries")
 
 
 def _fingerprint(rows: DataFrame) -> dict:

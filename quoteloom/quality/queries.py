@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quoteloom.functions.times import last_week
 from quoteloom.operators.bars import daily_bars
+from quoteloom.operators.sequences import crowded_values
 from quoteloom.operators.trades import priced_trades
 from quoteloom.quality import bar_checks, counts, message_checks, trade_checks
 from quoteloom.schemas import HISTORICAL, REALTIME
@@ -55,8 +56,8 @@ def tick_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bad_trade_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trades whose price stands far from the trades around them."""
-    trades = priced_trades(read_table(spark, data_dir, "intraday_quotes"))
-    return trade_checks.misprinted_prices(trades)
+    quotes = read_table(spark, data_dir, "intraday_quotes")
+    return trade_checks.misprinted_prices(priced_trades(quotes), crowded_values(quotes, "symbol"))
 
 
 def reconcile_trades_with_bars(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,36 +1,42 @@
 """Audits of intraday trades: misprinted prices, and agreement with the daily bars."""
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from quoteloom.functions import prices
-from quoteloom.operators.sequences import with_neighbours
-from quoteloom.operators.trades import BLOCK_SECONDS, SYMBOL_DAY, trading_day_order
+from quoteloom.operators.sequences import GroupOrder, by_group_size, with_neighbours
+from quoteloom.operators.trades import SYMBOL_DAY, trading_day_order
 
 _RANGE_DECIMALS = 6
 
 
 def misprinted_prices(
     trades: DataFrame,
+    crowded: Collection[str],
     reach: int = 5,
     min_neighbours: int = 4,
     factor: float = 2,
-    block_seconds: int = BLOCK_SECONDS,
 ) -> DataFrame:
     """The trades priced more than `factor` times above or below the median of their neighbours.
 
-    A trade's neighbours are up to `reach` trades on each side of it in its symbol's day.
+    A trade's neighbours are up to `reach` trades on each side of it in its symbol's day. The days
+    of `crowded` symbols are examined block by block.
     """
 
     def neighbours(window: WindowSpec) -> dict[str, Column]:
         steps = (step for step in range(-reach, reach + 1) if step)
         return {"nearby": F.array(*(F.lag("price", step).over(window) for step in steps))}
 
+    def with_nearby(rows: DataFrame, order: GroupOrder) -> DataFrame:
+        return with_neighbours(rows, order, reach, neighbours)
+
     price, nearby, median = F.col("price"), F.col("nearby"), F.col("neighbour_median")
     # The median lies between the extremes, which clears nearly every trade without sorting.
     suspect = (price > factor * F.array_min(nearby)) | (price < F.array_max(nearby) / factor)
     return (
-        with_neighbours(trades, trading_day_order(block_seconds), reach, neighbours)
+        by_group_size(trades, trading_day_order(), crowded, with_nearby)
         .where(suspect)
         .withColumn("nearby", F.sort_array(F.array_compact(nearby)))
         .where(F.size(nearby) >= min_neighbours)
