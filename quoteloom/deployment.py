@@ -1,15 +1,16 @@
 """Where one installation keeps its topics, files and search index."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import SparkSession
 
-from quoteloom.schemas import MESSAGE, TEXT, Feed, layout
+from quoteloom.schemas import FEEDS, MESSAGE, TEXT, Feed, layout
+from quoteloom.session import new_workspace
 from quoteloom.sinks.index import FolderIndex, SearchIndex
 from quoteloom.sinks.store import BarStore
 from quoteloom.sinks.tables import SegmentedTable
-from quoteloom.sources.topics import FolderTopic, Topic
+from quoteloom.sources.topics import FolderTopic, Topic, captured_topic
 
 REJECTED_MESSAGE = layout(MESSAGE, reason=TEXT)
 
@@ -61,3 +62,14 @@ class Deployment:
     @property
     def index(self) -> SearchIndex:
         return self.cluster or self.index_folder
+
+
+def new_deployment(spark: SparkSession) -> Deployment:
+    """An empty deployment in a workspace of its own."""
+    return Deployment(spark, new_workspace(spark, "site"))
+
+
+def captured_deployment(spark: SparkSession, data_dir: str) -> Deployment:
+    """A `new_deployment` that reads the topics captured in a data folder."""
+    topics = {feed.name: captured_topic(spark, data_dir, feed) for feed in FEEDS}
+    return replace(new_deployment(spark), topics=topics)

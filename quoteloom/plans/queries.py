@@ -9,65 +9,56 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quoteloom.deployment import captured_deployment, new_deployment
 from quoteloom.functions.times import last_week
 from quoteloom.operators.messages import decode_messages
-from quoteloom.plans import feeds, history, landing_folder, weekly
-from quoteloom.plans.application import MarketApplication, target_counts
-from quoteloom.schemas import HISTORICAL, REALTIME, Feed
+from quoteloom.plans import application, feeds, history, landing_folder, weekly
+from quoteloom.schemas import FEEDS, HISTORICAL, REALTIME, Feed
 from quoteloom.session import new_workspace
 from quoteloom.sinks.documents import DISTINCT_TICKS, PLAIN_BARS, RANKED_BARS
 from quoteloom.sinks.index import FolderIndex
-from quoteloom.sinks.store import BarStore, captured_store
+from quoteloom.sinks.store import captured_store
 from quoteloom.sources.tables import DEFAULT_AS_OF, read_table
 from quoteloom.sources.text_lines import captured_lines
-from quoteloom.sources.topics import FolderTopic, captured_topic
-from quoteloom.streaming.landing import quarantine_table, start_landing
+from quoteloom.sources.topics import captured_topic
 from quoteloom.streaming.runner import UNTIL_DRAINED
 from quoteloom.streaming.tick_index import start_distinct_tick_index
 
 
 def publish_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records on the historical topic after publishing every daily fetch."""
-    outlet = _outlet(spark, new_workspace(spark, "feed"), HISTORICAL)
-    feeds.publish(read_table(spark, data_dir, "daily_quotes"), outlet)
-    return _published_records(outlet)
+    return _published_records(HISTORICAL, read_table(spark, data_dir, "daily_quotes"))
 
 
 def publish_intraday_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-minute records on the realtime topic after publishing every intraday fetch."""
-    outlet = _outlet(spark, new_workspace(spark, "feed"), REALTIME)
-    feeds.publish(read_table(spark, data_dir, "intraday_quotes"), outlet)
-    return _published_records(outlet)
+    return _published_records(REALTIME, read_table(spark, data_dir, "intraday_quotes"))
 
 
 def run_watchlist_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """What went out for each watched symbol after publishing both feeds."""
-    work = new_workspace(spark, "feeds")
-    return feeds.publish_watched(
-        read_table(spark, data_dir, "watchlists"),
-        (read_table(spark, data_dir, "daily_quotes"), _outlet(spark, work, HISTORICAL)),
-        (read_table(spark, data_dir, "intraday_quotes"), _outlet(spark, work, REALTIME)),
-    )
+    fetched = {
+        HISTORICAL: read_table(spark, data_dir, "daily_quotes"),
+        REALTIME: read_table(spark, data_dir, "intraday_quotes"),
+    }
+    watchlists = read_table(spark, data_dir, "watchlists")
+    return feeds.publish_watched(new_deployment(spark), fetched, watchlists)
 
 
 def latest_message_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's latest good payload on both topics, as written to their snapshots."""
-    work = new_workspace(spark, "snapshots")
-    bars, ticks = (
-        feeds.Outlet(feed, captured_topic(spark, data_dir, feed), f"{work}/{feed.name}")
-        for feed in (HISTORICAL, REALTIME)
-    )
-    return feeds.rebuild_snapshot(bars).union(feeds.rebuild_snapshot(ticks))
+    site = captured_deployment(spark, data_dir)
+    bars, ticks = (feeds.rebuild_snapshot(site, feed) for feed in FEEDS)
+    return bars.union(ticks)
 
 
 def index_weekly_ranked_bars(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
     """Last week's bars with their daily changes and ranks, as the weekly batch indexes them."""
-    work = new_workspace(spark, "weekly")
-    index = FolderIndex(spark, f"{work}/index")
-    weekly.run_weekly_batch(captured_store(spark, data_dir), index, f"{work}/reports", as_of)
-    return index.read(RANKED_BARS)
+    site = new_deployment(spark)
+    weekly.run_weekly_batch(captured_store(spark, data_dir), site.index, site.reports, as_of)
+    return site.index_folder.read(RANKED_BARS)
 
 
 def watchlist_week_bars(
@@ -87,45 +78,30 @@ def run_market_application(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
     """Rows per ticker in the store and both indexes once the application has drained the topics."""
-    home = new_workspace(spark, "application")
-    index = FolderIndex(spark, f"{home}/index")
-    bar_topic, tick_topic = (captured_topic(spark, data_dir, f) for f in (HISTORICAL, REALTIME))
-    application = MarketApplication(spark, bar_topic, tick_topic, index, home)
-    application.store.import_history(read_table(spark, data_dir, "stored_bars"))
-    application.run(as_of, drain=True)
-    return target_counts(application.store, index)
+    site = captured_deployment(spark, data_dir)
+    site.store.import_history(read_table(spark, data_dir, "stored_bars"))
+    application.run_application(site, as_of, drain=True)
+    return application.target_counts(site)
 
 
 def daily_quotes_to_index(
-    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, home: str | None = None
-) -> DataFrame:
-    """Last week's ranked bars after daily quotes were published, landed and indexed.
-
-    Given the `home` of an earlier run, it carries on from there.
-    """
-    home = home or new_workspace(spark, "historical")
-    outlet, index = _outlet(spark, home, HISTORICAL), FolderIndex(spark, f"{home}/index")
-    store, rejects = BarStore(spark, f"{home}/store"), quarantine_table(spark, f"{home}/quarantine")
-    feeds.publish(read_table(spark, data_dir, "daily_quotes"), outlet)
-    progress = f"{home}/progress/landing"
-    start_landing(outlet.topic, store, rejects, progress, UNTIL_DRAINED).awaitTermination()
-    weekly.run_weekly_batch(store, index, f"{home}/reports", as_of)
-    return index.read(RANKED_BARS).drop("event_ts")
-
-
-def intraday_quotes_to_index(
-    spark: SparkSession, data_dir: str, home: str | None = None
+    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
-    """One index document per tick after intraday quotes were published and streamed.
+    """Last week's ranked bars after daily quotes were published, landed and indexed."""
+    site = new_deployment(spark)
+    feeds.publish(site, HISTORICAL, read_table(spark, data_dir, "daily_quotes"))
+    application.land_bars(site, UNTIL_DRAINED).awaitTermination()
+    weekly.run_weekly_batch(site.store, site.index, site.reports, as_of)
+    return site.index_folder.read(RANKED_BARS).drop("event_ts")
 
-    Given the `home` of an earlier run, it carries on from there.
-    """
-    home = home or new_workspace(spark, "realtime")
-    outlet, index = _outlet(spark, home, REALTIME), FolderIndex(spark, f"{home}/index")
-    feeds.publish(read_table(spark, data_dir, "intraday_quotes"), outlet)
-    progress = f"{home}/progress/distinct-ticks"
-    start_distinct_tick_index(outlet.topic, index, progress, UNTIL_DRAINED).awaitTermination()
-    return index.read(DISTINCT_TICKS)
+
+def intraday_quotes_to_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One index document per tick after intraday quotes were published and streamed."""
+    site = new_deployment(spark)
+    feeds.publish(site, REALTIME, read_table(spark, data_dir, "intraday_quotes"))
+    topic, progress = site.topic(REALTIME), site.progress("distinct-ticks")
+    start_distinct_tick_index(topic, site.index, progress, UNTIL_DRAINED).awaitTermination()
+    return site.index_folder.read(DISTINCT_TICKS)
 
 
 def bulk_index_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,13 +159,9 @@ def compact_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing_folder.compaction_summary(table)
 
 
-def _outlet(spark: SparkSession, home: str, feed: Feed) -> feeds.Outlet:
-    topic = FolderTopic(spark, f"{home}/topics/{feed.topic}")
-    return feeds.Outlet(feed, topic, f"{home}/snapshots/{feed.name}")
-
-
-def _published_records(outlet: feeds.Outlet) -> DataFrame:
-    record = outlet.feed.record
-    return decode_messages(outlet.topic.read(), record, "key").select(
-        F.col("key").alias("msg_key"), "kafka_ts", "record_no", *record.names
+def _published_records(feed: Feed, fetched: DataFrame) -> DataFrame:
+    site = new_deployment(fetched.sparkSession)
+    feeds.publish(site, feed, fetched)
+    return decode_messages(site.topic(feed).read(), feed.record, "key").select(
+        F.col("key").alias("msg_key"), "kafka_ts", "record_no", *feed.record.names
     )

@@ -25,11 +25,12 @@ _SUNDAY = 6
 
 @dataclass(frozen=True)
 class WeeklyReport:
-    """Totals before and after cleaning."""
+    """Rows before and after cleaning, in total and `per_ticker`."""
 
     week: times.DateRange
     raw_rows: int = 0
     clean_rows: int = 0
+    per_ticker: DataFrame | None = None
 
 
 def ranked_week(stored: DataFrame, week: times.DateRange) -> DataFrame:
@@ -53,9 +54,9 @@ def run_weekly_batch(
         return WeeklyReport(week)
     index.write(RANKED_BARS, ranked_week(store.read(week), week), f"week-{week.first}")
     per_ticker = overwrite(cleaning_counts(stored, week), f"{reports}/week={week.first}")
-    report = WeeklyReport(week, *per_ticker.agg(F.sum("raw_rows"), F.sum("clean_rows")).first())
-    log.info("%s to %s: %d stored rows, %d after cleaning", *week, report.raw_rows, report.clean_rows)
-    return report
+    totals = per_ticker.agg(F.sum("raw_rows"), F.sum("clean_rows")).first()
+    log.info("%s to %s: %d stored rows, %d after cleaning", *week, *totals)
+    return WeeklyReport(week, *totals, per_ticker)
 
 
 def watched_week(stored: DataFrame, watchlists: DataFrame, week: times.DateRange) -> DataFrame:

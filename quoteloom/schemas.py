@@ -69,3 +69,4 @@ class Feed:
 
 HISTORICAL = Feed("historical", "topic_stock_historical", "stock_historical", BAR)
 REALTIME = Feed("realtime", "topic_stock_realtime", "stock_realtime", TICK)
+FEEDS = (HISTORICAL, REALTIME)

@@ -5,7 +5,7 @@ replace documents instead of doubling them. Executors send their own partitions.
 """
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Protocol
 
 import pyarrow as pa
@@ -106,8 +106,10 @@ class FolderIndex:
             entries = last_per_key(entries, ["doc_id"], [SEGMENT])
         return entries.drop(SEGMENT)
 
-    def read(self, kind: DocumentKind) -> DataFrame:
-        """An index's documents as rows; fields that were left out are null."""
+    def read(self, kind: DocumentKind, *columns: str) -> DataFrame:
+        """An index's documents as rows, or only their `columns`. Fields left out are null."""
+        if columns:
+            kind = replace(kind, schema=StructType([kind.schema[name] for name in columns]))
         documents = self.entries(kind.index)
         return documents.select(kind.parsed(F.col("document")).alias("row")).select("row.*")
 

@@ -37,7 +37,7 @@ def partition_values(rows: DataFrame, partition: str) -> list:
     return [row[0] for row in rows.select(partition).distinct().collect()]
 
 
-class _Table:
+class Table:
     def __init__(
         self,
         spark: SparkSession,
@@ -86,7 +86,7 @@ class _Table:
         partition_writer(rows, *partitions).save(self.folder.path, self.file_format, **options)
 
 
-class SegmentedTable(_Table):
+class SegmentedTable(Table):
     """An append-only table. Each append is a named segment, so repeating it doubles nothing."""
 
     def __init__(
@@ -104,7 +104,7 @@ class SegmentedTable(_Table):
         self._write(rows.withColumn(SEGMENT, F.lit(segment)), *levels)
 
 
-class PartitionedTable(_Table):
+class PartitionedTable(Table):
     """A table that is updated by replacing whole partitions."""
 
     def replace(self, rows: DataFrame, partitions: Collection = ()) -> None:

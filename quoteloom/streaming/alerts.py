@@ -18,7 +18,7 @@ from quoteloom.streaming.tick_views import start_day_view
 ALERT_PERCENT = 3
 
 _PREVIOUS_CLOSE = layout(ticker=TEXT, trade_date=DATE, prev_close=DOUBLE)
-_ALERT = layout(
+ALERT = layout(
     ticker=TEXT, trade_date=DATE, direction=TEXT, event_ts=INSTANT, price=DOUBLE, prev_close=DOUBLE
 )
 
@@ -49,13 +49,13 @@ def price_alerts(ticks: DataFrame, closes: DataFrame, percent: float = ALERT_PER
         ticks.join(closes, ["ticker", "trade_date"])
         .withColumn("direction", direction)
         .where(F.col("direction").isNotNull())
-        .select(*_ALERT.names)
+        .select(*ALERT.names)
     )
     return first_per_key(moves, ["ticker", "trade_date", "direction"], ["event_ts", "price"])
 
 
 def alert_table(spark: SparkSession, path: str) -> PartitionedTable:
-    return PartitionedTable(spark, path, _ALERT, "trade_date")
+    return PartitionedTable(spark, path, ALERT, "trade_date")
 
 
 def start_price_alerts(

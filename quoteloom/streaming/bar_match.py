@@ -16,6 +16,8 @@ from quoteloom.streaming.ledger import Ledger, TickLedger
 from quoteloom.streaming.runner import WITHOUT_PAUSE, start_stream
 
 _RANGE = layout(ticker=TEXT, date_only=DATE, low=DOUBLE, high=DOUBLE)
+MATCH = layout(_RANGE, ticks=LONG, ticks_outside=LONG)
+
 # Sort order at one price, which leaves ticks on a bound inside the range.
 _LOW_BOUND, _TICKS, _HIGH_BOUND = range(3)
 
@@ -51,8 +53,7 @@ def ticks_against_ranges(ticks: DataFrame, ranges: DataFrame) -> DataFrame:
 
 
 def match_table(spark: SparkSession, path: str) -> PartitionedTable:
-    schema = layout(_RANGE, ticks=LONG, ticks_outside=LONG)
-    return PartitionedTable(spark, path, schema, "date_only")
+    return PartitionedTable(spark, path, MATCH, "date_only")
 
 
 def start_tick_bar_match(

@@ -1,10 +1,10 @@
 """Landing the historical topic in the bar store."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from quoteloom.operators.messages import parse_messages, rejected_messages, unpack_records
-from quoteloom.schemas import BAR, MESSAGE, TEXT, layout
+from quoteloom.schemas import BAR
 from quoteloom.session import cached
 from quoteloom.sinks.store import BarStore
 from quoteloom.sinks.tables import SegmentedTable
@@ -14,11 +14,6 @@ from quoteloom.streaming.runner import batch_segment, start_stream
 LANDING_INTERVAL = "1 minute"
 
 
-def quarantine_table(spark: SparkSession, path: str) -> SegmentedTable:
-    """Messages set aside while landing, untouched, each with its reason."""
-    return SegmentedTable(spark, path, layout(MESSAGE, reason=TEXT))
-
-
 def start_landing(
     topic: Topic,
     store: BarStore,

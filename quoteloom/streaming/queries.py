@@ -3,122 +3,77 @@
 Each function takes `(spark, data_dir)`, writes to a new workspace and returns the output table.
 """
 
-from collections.abc import Callable
-from typing import TypeVar
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
-from quoteloom.schemas import HISTORICAL, LANDED_BAR, REALTIME
-from quoteloom.session import new_workspace
+from quoteloom.deployment import captured_deployment
+from quoteloom.plans.application import index_ticks, land_bars
+from quoteloom.schemas import LANDED_BAR
 from quoteloom.sinks.documents import TICK_DELIVERIES
-from quoteloom.sinks.index import FolderIndex
-from quoteloom.sinks.store import BarStore, captured_store
-from quoteloom.sources.topics import captured_topic
-from quoteloom.streaming import (
-    alerts,
-    bar_match,
-    daily_ranks,
-    dedup,
-    feed_sessions,
-    landing,
-    quote_board,
-    tick_index,
-    tick_views,
-)
+from quoteloom.sinks.store import captured_store
 from quoteloom.streaming.runner import UNTIL_DRAINED
-
-Output = TypeVar("Output")
+from quoteloom.streaming.views import read_view, start_view
 
 
 def land_bar_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bar record of the historical topic, as landed in a JSON-lines store."""
-    work = new_workspace(spark, "landing")
-    store = BarStore(spark, f"{work}/store")
-    landing.start_landing(
-        captured_topic(spark, data_dir, HISTORICAL),
-        store,
-        landing.quarantine_table(spark, f"{work}/quarantine"),
-        f"{work}/progress",
-        UNTIL_DRAINED,
-    ).awaitTermination()
-    return store.read().select(*LANDED_BAR.names)
+    site = captured_deployment(spark, data_dir)
+    land_bars(site, UNTIL_DRAINED).awaitTermination()
+    return site.store.read().select(*LANDED_BAR.names)
 
 
 def index_tick_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every tick record of the realtime topic with its event time, as held by the index."""
-    topic = captured_topic(spark, data_dir, REALTIME)
-    return _drain(spark, tick_index.start_tick_index, FolderIndex, topic).read(TICK_DELIVERIES)
+    site = captured_deployment(spark, data_dir)
+    index_ticks(site, UNTIL_DRAINED).awaitTermination()
+    return site.index_folder.read(TICK_DELIVERIES)
 
 
 def stream_tick_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tick once, as first delivered."""
-    topic = captured_topic(spark, data_dir, REALTIME)
-    table = _drain(spark, dedup.start_tick_dedup, dedup.distinct_tick_table, topic)
-    return table.read().select(*dedup.DISTINCT_TICK.names)
+    return _drained_view(spark, data_dir, "tick_dedup")
 
 
 def stream_tick_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-minute candles per ticker."""
-    topic = captured_topic(spark, data_dir, REALTIME)
-    table = _drain(spark, tick_views.start_tick_candles, tick_views.candle_table, topic)
-    return table.read().drop("trade_date")
+    return _drained_view(spark, data_dir, "tick_candles")
 
 
 def stream_tick_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's price changes through the day, with its high and low so far."""
-    topic = captured_topic(spark, data_dir, REALTIME)
-    table = _drain(spark, tick_views.start_tick_changes, tick_views.change_table, topic)
-    return table.read().drop("trade_date")
+    return _drained_view(spark, data_dir, "tick_changes")
 
 
 def stream_sliding_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Market-wide activity over fifteen minutes, every five."""
-    topic = captured_topic(spark, data_dir, REALTIME)
-    table = _drain(spark, tick_views.start_sliding_turnover, tick_views.turnover_table, topic)
-    return table.read().drop("trade_date")
+    return _drained_view(spark, data_dir, "sliding_turnover")
 
 
 def stream_latest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quote board: each ticker's latest tick."""
-    topic = captured_topic(spark, data_dir, REALTIME)
-    table = _drain(spark, quote_board.start_quote_board, quote_board.board_table, topic)
-    return table.read().select(*quote_board.QUOTE.names)
+    return _drained_view(spark, data_dir, "latest_quotes")
 
 
 def stream_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first move of three percent from the previous close, per ticker, day and direction."""
-    topic, store = captured_topic(spark, data_dir, REALTIME), captured_store(spark, data_dir)
-    return _drain(spark, alerts.start_price_alerts, alerts.alert_table, topic, store).read()
+    return _drained_view(spark, data_dir, "price_alerts")
 
 
 def stream_feed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's spells of uninterrupted delivery, and the silence before each."""
-    topic = captured_topic(spark, data_dir, REALTIME)
-    table = _drain(spark, feed_sessions.start_feed_sessions, feed_sessions.session_table, topic)
-    return table.read().select(*feed_sessions.FEED_SESSION.names)
+    return _drained_view(spark, data_dir, "feed_sessions")
 
 
 def stream_daily_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest copy of every bar on the historical topic, ranked within its day."""
-    topic = captured_topic(spark, data_dir, HISTORICAL)
-    table = _drain(spark, daily_ranks.start_daily_ranks, daily_ranks.rank_table, topic)
-    return table.read().select(*daily_ranks.DAILY_RANK.names)
+    return _drained_view(spark, data_dir, "daily_ranks")
 
 
 def stream_tick_bar_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each delivered daily range, the day's ticks and how many lie outside it."""
-    topics = (captured_topic(spark, data_dir, feed) for feed in (REALTIME, HISTORICAL))
-    return _drain(spark, bar_match.start_tick_bar_match, bar_match.match_table, *topics).read()
-
-
-def _drain(
-    spark: SparkSession,
-    start: Callable[..., StreamingQuery],
-    open_output: Callable[[SparkSession, str], Output],
-    *inputs: object,
-) -> Output:
-    work = new_workspace(spark, "stream")
-    output = open_output(spark, f"{work}/output")
-    start(*inputs, output, f"{work}/progress", UNTIL_DRAINED).awaitTermination()
-    return output
+    return _drained_view(spark, data_dir, "tick_bar_match")
+
+
+def _drained_view(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    site = captured_deployment(spark, data_dir)
+    start_view(site, name, UNTIL_DRAINED, captured_store(spark, data_dir)).awaitTermination()
+    return read_view(site, name)

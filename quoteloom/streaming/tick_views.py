@@ -24,8 +24,8 @@ CANDLE_WIDTH = "5 minutes"
 TURNOVER_WIDTH = "15 minutes"
 TURNOVER_STEP = "5 minutes"
 
-_CANDLE = layout(layout(ticker=TEXT, window_start=INSTANT), OHLCV, ticks=LONG)
-_CHANGE = layout(
+CANDLE = layout(layout(ticker=TEXT, window_start=INSTANT), OHLCV, ticks=LONG)
+CHANGE = layout(
     ticker=TEXT,
     event_ts=INSTANT,
     price=DOUBLE,
@@ -33,7 +33,7 @@ _CHANGE = layout(
     day_high=DOUBLE,
     day_low=DOUBLE,
 )
-_TURNOVER = layout(
+TURNOVER = layout(
     window_start=INSTANT, window_end=INSTANT, ticks=LONG, tickers=LONG, volume=LONG, turnover=DOUBLE
 )
 
@@ -75,7 +75,7 @@ def tick_candles(ticks: DataFrame) -> DataFrame:
 
 
 def candle_table(spark: SparkSession, path: str) -> PartitionedTable:
-    return PartitionedTable(spark, path, layout(_CANDLE, trade_date=DATE), "trade_date")
+    return PartitionedTable(spark, path, layout(CANDLE, trade_date=DATE), "trade_date")
 
 
 def start_tick_candles(
@@ -106,7 +106,7 @@ def tick_changes(ticks: DataFrame) -> DataFrame:
 
 
 def change_table(spark: SparkSession, path: str) -> PartitionedTable:
-    return PartitionedTable(spark, path, layout(_CHANGE, trade_date=DATE), "trade_date")
+    return PartitionedTable(spark, path, layout(CHANGE, trade_date=DATE), "trade_date")
 
 
 def start_tick_changes(
@@ -144,7 +144,7 @@ def sliding_turnover(ticks: DataFrame) -> DataFrame:
 
 
 def turnover_table(spark: SparkSession, path: str) -> PartitionedTable:
-    return PartitionedTable(spark, path, layout(_TURNOVER, trade_date=DATE), "trade_date")
+    return PartitionedTable(spark, path, layout(TURNOVER, trade_date=DATE), "trade_date")
 
 
 def start_sliding_turnover(

@@ -5,6 +5,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from quoteloom.deployment import Deployment
 from quoteloom.schemas import HISTORICAL, REALTIME, Feed
@@ -27,21 +28,39 @@ class LiveView(NamedTuple):
 
     start: Callable[..., StreamingQuery]
     table: Callable[[SparkSession, str], Table]
+    shown: StructType
     feeds: tuple[Feed, ...] = (REALTIME,)
     needs_store: bool = False
 
 
 LIVE_VIEWS = {
-    "tick_dedup": LiveView(dedup.start_tick_dedup, dedup.distinct_tick_table),
-    "tick_candles": LiveView(tick_views.start_tick_candles, tick_views.candle_table),
-    "tick_changes": LiveView(tick_views.start_tick_changes, tick_views.change_table),
-    "sliding_turnover": LiveView(tick_views.start_sliding_turnover, tick_views.turnover_table),
-    "latest_quotes": LiveView(quote_board.start_quote_board, quote_board.board_table),
-    "price_alerts": LiveView(alerts.start_price_alerts, alerts.alert_table, needs_store=True),
-    "feed_sessions": LiveView(feed_sessions.start_feed_sessions, feed_sessions.session_table),
-    "daily_ranks": LiveView(daily_ranks.start_daily_ranks, daily_ranks.rank_table, (HISTORICAL,)),
+    "tick_dedup": LiveView(dedup.start_tick_dedup, dedup.distinct_tick_table, dedup.DISTINCT_TICK),
+    "tick_candles": LiveView(
+        tick_views.start_tick_candles, tick_views.candle_table, tick_views.CANDLE
+    ),
+    "tick_changes": LiveView(
+        tick_views.start_tick_changes, tick_views.change_table, tick_views.CHANGE
+    ),
+    "sliding_turnover": LiveView(
+        tick_views.start_sliding_turnover, tick_views.turnover_table, tick_views.TURNOVER
+    ),
+    "latest_quotes": LiveView(
+        quote_board.start_quote_board, quote_board.board_table, quote_board.QUOTE
+    ),
+    "price_alerts": LiveView(
+        alerts.start_price_alerts, alerts.alert_table, alerts.ALERT, needs_store=True
+    ),
+    "feed_sessions": LiveView(
+        feed_sessions.start_feed_sessions, feed_sessions.session_table, feed_sessions.FEED_SESSION
+    ),
+    "daily_ranks": LiveView(
+        daily_ranks.start_daily_ranks, daily_ranks.rank_table, daily_ranks.DAILY_RANK, (HISTORICAL,)
+    ),
     "tick_bar_match": LiveView(
-        bar_match.start_tick_bar_match, bar_match.match_table, (REALTIME, HISTORICAL)
+        bar_match.start_tick_bar_match,
+        bar_match.match_table,
+        bar_match.MATCH,
+        (REALTIME, HISTORICAL),
     ),
 }
 
@@ -60,4 +79,5 @@ def start_view(
 
 def read_view(site: Deployment, name: str) -> DataFrame:
     """What a live table holds now, without its bookkeeping columns."""
-    return LIVE_VIEWS[name].table(site.spark, site.table(name)).contents()
+    view = LIVE_VIEWS[name]
+    return view.table(site.spark, site.table(name)).read().select(*view.shown.names)
