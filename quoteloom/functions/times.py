@@ -4,7 +4,9 @@ Everything here is arithmetic on epoch days and seconds, so the session's time z
 changes a result. Time texts are read strictly; an invalid one gives null, not an error.
 """
 
+import operator
 from datetime import date, datetime, timedelta, timezone
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -13,12 +15,12 @@ from pyspark.sql import functions as F
 SECONDS_PER_DAY = 86_400
 
 # The exchange's zone (Asia/Ho_Chi_Minh, no summer time) and its sessions, Monday to Friday,
-# as first and last minute of the local day.
+# as first and last local second: the whole closing minute counts.
 UTC_OFFSET_SECONDS = 7 * 3600
-SESSIONS = {"morning": (9 * 60 + 15, 11 * 60 + 30), "afternoon": (13 * 60, 14 * 60 + 45)}
+SESSIONS = {"morning": ("09:15:00", "11:30:59"), "afternoon": ("13:00:00", "14:45:59")}
+OPENING_MINUTE = 9 * 60 + 15
 
 EXCHANGE_ZONE = timezone(timedelta(seconds=UTC_OFFSET_SECONDS))
-OPENING_MINUTE = SESSIONS["morning"][0]
 
 _FRIDAY = 4
 _DAY_PATTERN = r"(?!0000)\d{4}-\d\d-\d\d"
@@ -50,8 +52,7 @@ def last_week(as_of: date | None = None) -> DateRange:
 def market_is_open(moment: datetime) -> bool:
     """Whether an instant falls within a trading session."""
     local = moment.astimezone(EXCHANGE_ZONE)
-    minute = local.hour * 60 + local.minute
-    in_session = any(first <= minute <= last for first, last in SESSIONS.values())
+    in_session = any(first <= f"{local:%H:%M:%S}" <= last for first, last in SESSIONS.values())
     return in_session and local.weekday() <= _FRIDAY
 
 
@@ -135,8 +136,12 @@ def is_weekday(day: Column) -> Column:
     return F.weekday(day) <= _FRIDAY
 
 
-def trading_session(day: Column, second: Column) -> Column:
-    """The session in progress, or null. Its whole last minute counts; holidays are unknown."""
-    minute = slot_of(second, 60)
-    names = (F.when(minute.between(*minutes), name) for name, minutes in SESSIONS.items())
-    return F.when(is_weekday(day), F.coalesce(*names))
+def trading_session(clock_time: Column) -> Column:
+    """The session that a valid `HH:mm:ss` text falls in, or null."""
+    return F.coalesce(*(F.when(clock_time.between(*span), name) for name, span in SESSIONS.items()))
+
+
+def in_session(day: Column, clock_time: Column) -> Column:
+    """Whether the market is open, as text comparisons that file scans can use. Ignores holidays."""
+    in_hours = reduce(operator.or_, (clock_time.between(*span) for span in SESSIONS.values()))
+    return in_hours & is_weekday(day) & is_clock_time(clock_time)

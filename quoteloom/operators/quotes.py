@@ -74,12 +74,10 @@ def tick_records(intraday_quotes: DataFrame, rows_per_block: int = _ROWS_PER_BLO
 
 def in_trading_hours(intraday_quotes: DataFrame) -> DataFrame:
     """The fetched rows within a session, with `trade_date`, `event_ts` and `session`."""
-    day, second = times.local_date(F.col("fetched_at")), times.second_of_day(F.col("time"))
-    session = times.trading_session(day, second)
-    return (
-        intraday_quotes.where(times.is_clock_time(F.col("time")) & session.isNotNull())
-        .distinct()
-        .withColumns(
-            {"trade_date": day, "event_ts": times.local_instant(day, second), "session": session}
-        )
-    )
+    day, time = times.local_date(F.col("fetched_at")), F.col("time")
+    added = {
+        "trade_date": day,
+        "event_ts": times.local_instant(day, times.second_of_day(time)),
+        "session": times.trading_session(time),
+    }
+    return intraday_quotes.where(times.in_session(day, time)).distinct().withColumns(added)

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 # Fewer rows than this are not worth cutting up.
 CROWD_ROWS = 100_000
-_MOST_CROWDS = 4096
 
 
 @dataclass(frozen=True)
@@ -54,13 +53,16 @@ def running_min(value: Column) -> Running:
 
 
 def crowded_values(rows: DataFrame, column: str, crowd_rows: int = CROWD_ROWS) -> list:
-    """The commonest values of `column` that have over `crowd_rows` rows; reads that column only.
+    """The values of `column` whose rows would overload a task; reads that column only.
 
-    The list is bounded, and any value left out holds less than a 4096th of all rows.
+    Those have more than `crowd_rows` rows and more than half an even share of a shuffle, so there
+    are fewer than two for each shuffle partition.
     """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts = rows.where(F.col(column).isNotNull()).groupBy(column).count()
-    largest = counts.where(F.col("count") > crowd_rows).orderBy(F.desc("count"))
-    return [row[column] for row in largest.take(_MOST_CROWDS)]
+    even_share = counts.select(F.sum("count") / partitions).scalar()
+    crowds = counts.where((F.col("count") > crowd_rows) & (F.col("count") > even_share / 2))
+    return [row[column] for row in crowds.collect()]
 
 
 def by_group_size(

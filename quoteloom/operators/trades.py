@@ -73,5 +73,6 @@ def turnover() -> Column:
 
 def initiator() -> Column:
     """Who started a trade: 'buy', 'sell', or 'other' for auctions and unknown match types."""
-    side = F.lower(F.trim("match_type"))
-    return F.when(side.isin("buy", "sell"), side).otherwise("other")
+    match_type = F.col("match_type")
+    sides = (F.when(match_type.rlike(rf"(?i)\A *{side} *\z"), side) for side in ("buy", "sell"))
+    return F.coalesce(*sides, F.lit("other"))
