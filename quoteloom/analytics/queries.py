@@ -106,7 +106,8 @@ def running_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trade_markouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prices that prevailed one and five minutes after every trade."""
-    return tape.markouts(_trades(spark, data_dir))
+    quotes = _quotes(spark, data_dir)
+    return tape.markouts(priced_trades(quotes), crowded_values(quotes, "symbol"))
 
 
 def block_trade_context(spark: SparkSession, data_dir: str) -> DataFrame:

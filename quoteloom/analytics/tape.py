@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from quoteloom.functions import prices, times
 from quoteloom.operators import sequences
+from quoteloom.operators.dedup import last_per_key
 from quoteloom.operators.trades import (
     SYMBOL_DAY,
     TRADE_ORDER,
@@ -84,33 +85,46 @@ def running_day_figures(trades: DataFrame, crowded: Collection[str]) -> DataFram
     return running.select(*_TRADE, "cum_volume", vwap, "day_high", "day_low")
 
 
-def markouts(trades: DataFrame) -> DataFrame:
+def markouts(trades: DataFrame, crowded: Collection[str]) -> DataFrame:
     """The last price within one and within five minutes after each trade's own second."""
-    later_prices = (
-        trades.groupBy(*_SYMBOL_SECOND)
-        .agg(last_price().alias("last_price"))
-        .select(
-            *_SYMBOL_SECOND,
-            F.last("last_price").over(_seconds_away(1, 60)).alias("price_1m"),
-            F.last("last_price").over(_seconds_away(1, 300)).alias("price_5m"),
-        )
-    )
+
+    def price_within(seconds: int) -> Column:
+        latest = F.max(F.struct(*TRADE_ORDER, "price")).over(_day_until(seconds))
+        return F.when(latest["second"] > F.col("second"), latest["price"])
+
+    later = {"price_1m": price_within(60), "price_5m": price_within(300)}
+
+    def with_later_prices(rows: DataFrame, order: sequences.GroupOrder) -> DataFrame:
+        if order.block is None:
+            return rows.withColumns(later)
+        closing = last_per_key(rows, _SYMBOL_SECOND, ["id"]).withColumns(later)
+        return rows.join(closing.select(*_SYMBOL_SECOND, *later), _SYMBOL_SECOND)
+
     move = (F.col("price_5m") - F.col("price")) / F.col("price") * _BASIS_POINTS
-    return trades.join(later_prices, _SYMBOL_SECOND).select(
-        *_TRADE, "price_1m", "price_5m", move.alias("move_5m_bps")
-    )
+    marked = sequences.by_group_size(trades, trading_day_order(), crowded, with_later_prices)
+    return marked.select(*_TRADE, *later, move.alias("move_5m_bps"))
 
 
 def around_block_trades(
     trades: DataFrame, min_volume: int = BLOCK_TRADE_VOLUME, seconds: int = 300
 ) -> DataFrame:
-    """Volume and average price in the `seconds` before and after each very large trade."""
-    sides = {"before": _seconds_away(-seconds, -1), "after": _seconds_away(1, seconds)}
+    """Volume and average price in the `seconds` before and after each very large trade.
+
+    A side's sum is the difference of two running totals, which Spark updates row by row, whereas
+    it adds up a sliding frame anew for every row. Turnover runs as whole units and fractions, so
+    that a huge trade earlier in the day does not swallow the digits of a quiet spell.
+    """
+
+    def total(amount: Column, first: int, last: int) -> Column:
+        earlier = F.coalesce(F.sum(amount).over(_day_until(first - 1)), F.lit(0))
+        return F.coalesce(F.sum(amount).over(_day_until(last)), F.lit(0)) - earlier
+
+    whole, fraction = F.rint("turnover"), F.col("turnover") - F.rint("turnover")
     figures = {}
-    for side, window in sides.items():
-        volume = F.sum("volume").over(window)
-        figures[f"volume_{side}"] = F.coalesce(volume, F.lit(0))
-        figures[f"vwap_{side}"] = F.sum("turnover").over(window) / volume
+    for side, span in {"before": (-seconds, -1), "after": (1, seconds)}.items():
+        volume = total(F.col("volume"), *span)
+        figures[f"volume_{side}"] = volume
+        figures[f"vwap_{side}"] = F.try_divide(total(whole, *span) + total(fraction, *span), volume)
     context = (
         trades.groupBy(*_SYMBOL_SECOND)
         .agg(
@@ -126,5 +140,6 @@ def around_block_trades(
     return blocks.join(context, _SYMBOL_SECOND).select(*_TRADE, "volume", *figures)
 
 
-def _seconds_away(first: int, last: int) -> WindowSpec:
-    return Window.partitionBy(*SYMBOL_DAY).orderBy("second").rangeBetween(first, last)
+def _day_until(seconds_later: int) -> WindowSpec:
+    day = Window.partitionBy(*SYMBOL_DAY).orderBy("second")
+    return day.rangeBetween(Window.unboundedPreceding, seconds_later)

@@ -3,30 +3,16 @@
 import argparse
 import inspect
 import logging
-import os
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
+from quoteloom import commands
 from quoteloom.catalog import QUERIES
-from quoteloom.deployment import Deployment
-from quoteloom.plans import application, feeds, history, weekly
-from quoteloom.schemas import DAILY_QUOTE, FEEDS, HISTORICAL, INTRADAY_QUOTE, REALTIME, WATCHLIST
-from quoteloom.session import build_session
-from quoteloom.sinks.bulk_client import http_transport
-from quoteloom.sinks.index import ClusterIndex
-from quoteloom.sources.topics import KafkaTopic
 from quoteloom.streaming.landing import LANDING_INTERVAL
 from quoteloom.streaming.runner import UNTIL_DRAINED, WITHOUT_PAUSE
-from quoteloom.streaming.tick_index import start_distinct_tick_index, wait_for_trading_hours
-from quoteloom.streaming.views import LIVE_VIEWS, start_view
-
-# Holds the search cluster's `Authorization` header, which keeps it off the command line.
-AUTHORIZATION_VARIABLE = "QUOTELOOM_INDEX_AUTHORIZATION"
+from quoteloom.streaming.views import LIVE_VIEWS
 
-Options = argparse.Namespace
+Parser = argparse.ArgumentParser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -36,152 +22,57 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options.run(options)
 
 
-def list_queries(_: Options) -> None:
-    """List the ready-made queries."""
-    for name, query in sorted(QUERIES.items()):
-        print(f"{name:30}{_summary(query)}")
+def _parser() -> Parser:
+    parser = Parser("quoteloom", description="Market-data jobs on Apache Spark.")
+    choices = parser.add_subparsers(required=True, metavar="COMMAND")
 
-
-def run_query(options: Options) -> None:
-    """Run a ready-made query over a data folder, and show or save its result."""
-    result = QUERIES[options.name](build_session(), options.data_dir)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show(options.rows, truncate=False)
-
-
-def publish(options: Options) -> None:
-    """Publish fetched quotes to the topics and refresh the snapshots."""
-    site = _deployment(options)
-    sources = {
-        HISTORICAL: _read(site.spark, DAILY_QUOTE, options.daily_quotes),
-        REALTIME: _read(site.spark, INTRADAY_QUOTE, options.intraday_quotes),
-    }
-    fetched = {feed: rows for feed, rows in sources.items() if rows is not None}
-    if not fetched:
-        raise SystemExit("give --daily-quotes, --intraday-quotes or both")
-    if options.watchlists:
-        watchlists = _read(site.spark, WATCHLIST, options.watchlists)
-        summary = feeds.publish_watched(site, fetched, watchlists)
-        summary.orderBy("feed", "symbol").show(options.rows, truncate=False)
-    else:
-        for feed, rows in fetched.items():
-            feeds.publish(site, feed, rows)
-
-
-def land(options: Options) -> None:
-    """Land the historical topic in the bar store."""
-    application.land_bars(_deployment(options), options.interval).awaitTermination()
-
-
-def index_ticks(options: Options) -> None:
-    """Send the realtime topic to the search index."""
-    site = _deployment(options)
-    if options.hold_until_open:
-        wait_for_trading_hours()
-    if options.distinct:
-        topic, progress = site.topic(REALTIME), site.progress("distinct-ticks")
-        stream = start_distinct_tick_index(topic, site.index, progress, options.interval)
-    else:
-        stream = application.index_ticks(site, options.interval)
-    stream.awaitTermination()
-
-
-def run_weekly(options: Options) -> None:
-    """Clean, rank and index last week's bars."""
-    site = _deployment(options)
-    report = weekly.run_weekly_batch(site.store, site.index, site.reports, options.as_of)
-    if report.per_ticker is None:
-        return
-    report.per_ticker.orderBy("ticker").show(options.rows, truncate=False)
-    if options.sample:
-        ranked = weekly.ranked_week(site.store.read(report.week), report.week)
-        sample = ranked.where(F.col("ticker") == options.sample)
-        sample.orderBy("time").show(options.rows, truncate=False)
-
-
-def run_application(options: Options) -> None:
-    """Land bars, index ticks and run the weekly batch in one application."""
-    site = _deployment(options)
-    application.run_application(site, options.as_of, options.drain, options.hold_until_open)
-    application.target_counts(site).orderBy("target", "ticker").show(options.rows, truncate=False)
-
-
-def keep_view(options: Options) -> None:
-    """Keep a live table current from the topics."""
-    stream, _ = start_view(_deployment(options), options.view, options.interval)
-    stream.awaitTermination()
-
-
-def reindex(options: Options) -> None:
-    """Index the current copy of every stored bar."""
-    site = _deployment(options)
-    history.export_history(site.store.read(), site.index)
-
-
-def _deployment(options: Options) -> Deployment:
-    spark = build_session()
-    topics, cluster = {}, None
-    if options.kafka:
-        extra = dict(option.split("=", 1) for option in options.kafka_option)
-        topics = {feed.name: KafkaTopic(spark, options.kafka, feed.topic, extra) for feed in FEEDS}
-    if options.index_url:
-        credentials = os.environ.get(AUTHORIZATION_VARIABLE)
-        headers = {"Authorization": credentials} if credentials else {}
-        cluster = ClusterIndex(http_transport(options.index_url, headers))
-    return Deployment(spark, options.home, topics, cluster, options.store_format)
-
-
-def _read(spark: SparkSession, schema, path: str | None) -> DataFrame | None:
-    return spark.read.schema(schema).parquet(path) if path else None
-
-
-def _summary(function: Callable) -> str:
-    return inspect.getdoc(function).splitlines()[0]
-
-
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("quoteloom", description="Market-data jobs on Apache Spark.")
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
-
-    def command(name: str, run: Callable[[Options], None], *shared: Callable):
-        added = commands.add_parser(name, help=_summary(run), description=_summary(run))
+    def command(name: str, run: Callable, *shared: Callable[[Parser], None]) -> Parser:
+        added = choices.add_parser(name, help=inspect.getdoc(run), description=inspect.getdoc(run))
         added.set_defaults(run=run)
         for add_options in shared:
             add_options(added)
         return added
 
-    command("list", list_queries)
-
-    query = command("query", run_query, _display_options)
-    query.add_argument("name", choices=QUERIES, metavar="NAME", help="see the list command")
-    query.add_argument("data_dir", help="a folder with one Parquet table per stage")
-    query.add_argument("--output", help="a new folder for the whole result, as Parquet")
-
-    feeder = command("publish", publish, _site_options, _display_options)
+    feeder = command("publish", commands.publish, _site, _rows)
     feeder.add_argument("--daily-quotes", help="Parquet table of fetched daily quotes")
     feeder.add_argument("--intraday-quotes", help="Parquet table of fetched trades")
     feeder.add_argument("--watchlists", help="Parquet table of the only symbols to publish")
 
-    _pace_options(command("land", land, _site_options), LANDING_INTERVAL)
+    everything = command("run", commands.run_application, _site, _rows, _as_of, _hold)
+    everything.add_argument("--drain", action="store_true", help="stop once the topics are read")
 
-    ticks = command("index-ticks", index_ticks, _site_options, _pace_options, _hold_option)
-    ticks.add_argument("--distinct", action="store_true", help="one document per tick, not per copy")
+    _pace(command("land", commands.land, _site), LANDING_INTERVAL)
 
-    batch = command("weekly", run_weekly, _site_options, _display_options, _as_of_option)
+    ticks = command("index-ticks", commands.index_ticks, _site, _pace, _hold)
+    ticks.add_argument("--distinct", action="store_true", help="one document per tick, not copy")
+
+    batch = command("weekly", commands.run_weekly, _site, _rows, _as_of)
     batch.add_argument("--sample", metavar="TICKER", help="also show this ticker's ranked bars")
 
-    shared = (_site_options, _display_options, _as_of_option, _hold_option)
-    everything = command("run", run_application, *shared)
-    everything.add_argument("--drain", action="store_true", help="stop once the topics are read")
+    command("view", commands.keep_view, _site, _pace).add_argument("view", choices=LIVE_VIEWS)
+    command("reindex", commands.reindex, _site, _dates)
+    command("export", commands.export, _site)
+    command("snapshot", commands.rebuild_snapshots, _site)
+    command("validate", commands.validate, _site, _rows)
+    command("backfill", commands.backfill, _site, _dates)
+    command("merge", commands.merge, _site)
 
-    command("view", keep_view, _site_options, _pace_options).add_argument("view", choices=LIVE_VIEWS)
-    command("reindex", reindex, _site_options)
+    serving = command("serve", commands.refresh_serving, _site, _dates)
+    serving.add_argument("--intraday-quotes", required=True, help="Parquet table of fetched trades")
+
+    compaction = command("compact", commands.compact, _site, _rows)
+    compaction.add_argument("folder", help="a landing folder of JSON-lines files")
+
+    command("list", commands.list_queries)
+
+    query = command("query", commands.run_query, _rows)
+    query.add_argument("name", choices=QUERIES, metavar="NAME", help="see the list command")
+    query.add_argument("data_dir", help="a folder with one Parquet table per stage")
+    query.add_argument("--output", help="a new folder for the whole result, as Parquet")
     return parser
 
 
-def _site_options(parser: argparse.ArgumentParser) -> None:
+def _site(parser: Parser) -> None:
     parser.add_argument("--home", required=True, help="shared folder for outputs and progress")
     parser.add_argument("--kafka", metavar="SERVERS", help="default: topics are folders in home")
     parser.add_argument("--kafka-option", action="append", default=[], metavar="NAME=VALUE")
@@ -189,7 +80,7 @@ def _site_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--store-format", choices=("json", "parquet"), default="json")
 
 
-def _pace_options(parser: argparse.ArgumentParser, interval: str = WITHOUT_PAUSE) -> None:
+def _pace(parser: Parser, interval: str = WITHOUT_PAUSE) -> None:
     pace = parser.add_mutually_exclusive_group()
     pace.add_argument("--interval", default=interval, help="between batches (default: %(default)s)")
     pace.add_argument(
@@ -201,13 +92,23 @@ def _pace_options(parser: argparse.ArgumentParser, interval: str = WITHOUT_PAUSE
     )
 
 
-def _display_options(parser: argparse.ArgumentParser) -> None:
+def _rows(parser: Parser) -> None:
     parser.add_argument("--rows", type=int, default=50, help="rows to show (default: %(default)s)")
 
 
-def _as_of_option(parser: argparse.ArgumentParser) -> None:
+def _as_of(parser: Parser) -> None:
     parser.add_argument("--as-of", type=date.fromisoformat, help="yyyy-MM-dd (default: today)")
 
 
-def _hold_option(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--hold-until-open", action="store_true", help="start ticks in trading hours")
+def _dates(parser: Parser) -> None:
+    parser.add_argument(
+        "--dates",
+        nargs=2,
+        type=date.fromisoformat,
+        metavar=("FIRST", "LAST"),
+        help="replace only these dates (default: all)",
+    )
+
+
+def _hold(parser: Parser) -> None:
+    parser.add_argument("--hold-until-open", action="store_true", help="wait for trading hours")

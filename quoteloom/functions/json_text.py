@@ -6,11 +6,12 @@ input must be told from good input here, so these helpers close those gaps.
 """
 
 import operator
+import uuid
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType, VariantType
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
 
 from quoteloom.schemas import INT, TEXT, json_name, layout
 
@@ -22,6 +23,8 @@ WRITE_OPTIONS = {
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _WHITE_SPACE = " \t\r\n"
+# A member name that no input can know.
+_MARK = f"m{uuid.uuid4().hex}"
 # Text fields that some producers write as bare numbers.
 _DIGIT_FIELDS = {"id"}
 # How values of other JSON types look once they have been read into a text field.
@@ -46,14 +49,21 @@ def as_array_text(text: Column) -> Column:
 def parse_whole(text: Column, shape: DataType) -> Column:
     """Parse a text that is exactly one JSON value of the given shape; null for any other text.
 
-    The text is tokenized once as an array element and parsed once as an object member. Only a
-    single complete value is valid in both places.
+    The text is parsed as the first of two members of an object, so whatever follows its first
+    value displaces the second member. The parser reports a mistyped field like broken syntax;
+    only after such a report is the text tokenized again to tell which it was.
     """
-    is_one_element = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
-    as_member = F.concat(F.lit('{"value":'), text, F.lit(',"end":0}'))
-    parsed = F.from_json(as_member, layout(value=shape, end=INT), _STRICT)
-    complete = F.filter(F.array(parsed), lambda member: member["end"].isNotNull())
-    return F.when(is_one_element, F.get(complete, 0)["value"])
+    framed = F.concat(F.lit(f'{{"{_MARK}":{{"":'), text, F.lit(f',"{_MARK}":null}}}}'))
+    is_valid_json = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
+
+    def unframed(parsed: Column) -> Column:
+        members = parsed[_MARK]
+        is_whole = F.map_keys(members) == F.lit(["", _MARK])
+        return F.when(is_whole & (parsed["fault"].isNull() | is_valid_json), members[""])
+
+    frame = layout(**{_MARK: MapType(TEXT, shape)}, fault=TEXT)
+    parsed = F.from_json(framed, frame, {**_STRICT, "columnNameOfCorruptRecord": "fault"})
+    return F.transform(F.array(parsed), unframed)[0]
 
 
 def evaluated_once(value: Column) -> Column:

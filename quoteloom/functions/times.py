@@ -83,10 +83,19 @@ def clock_label(second: Column) -> Column:
     return F.concat_ws(":", *(F.lpad(part.cast("string"), 2, "0") for part in parts))
 
 
+def fits_bar_time(text: Column) -> Column:
+    """Whether a text has the form `yyyy-MM-dd HH:mm:ss`; its date may still not exist."""
+    return text.rlike(rf"\A{_DAY_PATTERN} {_CLOCK_PATTERN}\z")
+
+
+def leading_date(bar_time: Column) -> Column:
+    """The date of a text that `fits_bar_time`; null if there is no such day."""
+    return bar_time.substr(1, 10).try_cast("date")
+
+
 def bar_date(text: Column) -> Column:
     """The date of a valid `yyyy-MM-dd HH:mm:ss` text, otherwise null."""
-    fits = text.rlike(rf"\A{_DAY_PATTERN} {_CLOCK_PATTERN}\z")
-    return F.when(fits, text.substr(1, 10).try_cast("date"))
+    return F.when(fits_bar_time(text), leading_date(text))
 
 
 def bar_instant(text: Column) -> Column:

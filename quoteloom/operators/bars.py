@@ -25,10 +25,11 @@ def landing_order(stored: DataFrame) -> list[str]:
 
 def dated_bars(bars: DataFrame, dates: times.DateRange | None = None) -> DataFrame:
     """The rows with a ticker and a valid time (within `dates`, if given), with `date_only`."""
+    time = F.col("time")
     if dates is not None:
-        bars = bars.where(dates.holds_text(F.col("time")))
-    return bars.withColumn("date_only", times.bar_date(F.col("time"))).where(
-        F.col("ticker").isNotNull() & F.col("date_only").isNotNull()
+        bars = bars.where(dates.holds_text(time))
+    return bars.withColumn("date_only", times.leading_date(time)).where(
+        F.col("ticker").isNotNull() & times.fits_bar_time(time) & F.col("date_only").isNotNull()
     )
 
 

@@ -17,7 +17,11 @@ from quoteloom.schemas import HISTORICAL, REALTIME
 from quoteloom.sinks.documents import RANKED_BARS, TICK_DELIVERIES
 from quoteloom.streaming.landing import LANDING_INTERVAL, start_landing
 from quoteloom.streaming.runner import UNTIL_DRAINED, WITHOUT_PAUSE
-from quoteloom.streaming.tick_index import start_tick_index, wait_for_trading_hours
+from quoteloom.streaming.tick_index import (
+    start_distinct_tick_index,
+    start_tick_index,
+    wait_for_trading_hours,
+)
 
 log = logging.getLogger(__name__)
 
@@ -67,9 +71,24 @@ def land_bars(site: Deployment, interval: str | None = LANDING_INTERVAL) -> Stre
     return start_landing(topic, site.store, site.quarantine, progress, interval)
 
 
-def index_ticks(site: Deployment, interval: str | None = WITHOUT_PAUSE) -> StreamingQuery:
-    """Start sending every record of a deployment's realtime topic to its index."""
-    return start_tick_index(site.topic(REALTIME), site.index, site.progress("ticks"), interval)
+def index_ticks(
+    site: Deployment,
+    interval: str | None = WITHOUT_PAUSE,
+    *,
+    distinct: bool = False,
+    hold_until_open: bool = False,
+) -> StreamingQuery:
+    """Start sending a deployment's realtime topic to its index.
+
+    It gets a document for every delivered record or, with `distinct`, one per tick. With
+    `hold_until_open` the call waits for trading hours first.
+    """
+    if hold_until_open:
+        wait_for_trading_hours()
+    topic = site.topic(REALTIME)
+    if distinct:
+        return start_distinct_tick_index(topic, site.index, site.progress("distinct"), interval)
+    return start_tick_index(topic, site.index, site.progress("ticks"), interval)
 
 
 def target_counts(site: Deployment) -> DataFrame:

@@ -58,6 +58,15 @@ def current_table(spark: SparkSession, path: str) -> PartitionedTable:
     return PartitionedTable(spark, path, _CURRENT, "week")
 
 
+def keep_current(stored: DataFrame, messages: DataFrame, table: PartitionedTable) -> None:
+    """Fill the current table from the store unless that is done, then merge the messages."""
+    loaded = table.folder / "_loaded"
+    if not loaded.exists():
+        load_current_bars(stored, table)
+        loaded.create()
+    merge_messages(messages, table)
+
+
 def load_current_bars(stored: DataFrame, table: PartitionedTable) -> None:
     """Fill the current table from the store."""
     bars = _by_week(current_bars(stored)).withColumn("action", F.lit("kept"))

@@ -51,14 +51,19 @@ def schema_profile(lines: DataFrame) -> DataFrame:
             member["key"].alias("field"), _json_type(member["value"], spelling).alias("json_type")
         ),
     )
-    # One nameless entry per line counts the lines in the same pass.
-    entries = F.array_append(F.array_distinct(described), None)
-    counts = checkpointed(
+    # Most lines of a file have the same form, so only each file's distinct forms are taken apart.
+    forms = (
         lines.withColumn("members", json_text.evaluated_once(members))
         .where(F.col("members").isNotNull())
-        .select("file_name", F.inline(entries))
+        .groupBy("file_name", described.alias("form"))
+        .count()
+    )
+    # One nameless entry per line counts the lines in the same pass.
+    entries = F.array_append(F.array_distinct("form"), None)
+    counts = checkpointed(
+        forms.select("file_name", "count", F.inline(entries))
         .groupBy("field", "json_type")
-        .agg(F.count("*").alias("line_count"), F.count_distinct("file_name").alias("file_count"))
+        .agg(F.sum("count").alias("line_count"), F.count_distinct("file_name").alias("file_count"))
     )
     all_lines = counts.where(F.col("field").isNull()).select("line_count").scalar()
     return counts.where(F.col("field").isNotNull()).withColumn(
@@ -109,13 +114,12 @@ def compaction_summary(table: PartitionedTable) -> DataFrame:
 
 def _json_type(value: Column, spelling: Column) -> Column:
     """The JSON type of a parsed value. Only its spelling tells 5.0 from 5."""
-    kind = F.schema_of_variant(value)
     return (
         F.when(spelling.isNull(), "null")
-        .when(kind == "STRING", "string")
-        .when(kind == "BOOLEAN", "boolean")
-        .when(kind.startswith("ARRAY"), "array")
-        .when(kind.startswith("OBJECT"), "object")
+        .when(F.schema_of_variant(value) == "STRING", "string")
+        .when(spelling.isin("true", "false"), "boolean")
+        .when(spelling.startswith("["), "array")
+        .when(spelling.startswith("{"), "object")
         .when(spelling.rlike(r"\A-?\d+\z"), "integer")
         .otherwise("decimal")
     )

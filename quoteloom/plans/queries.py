@@ -22,7 +22,6 @@ from quoteloom.sources.tables import DEFAULT_AS_OF, read_table
 from quoteloom.sources.text_lines import captured_lines
 from quoteloom.sources.topics import captured_topic
 from quoteloom.streaming.runner import UNTIL_DRAINED
-from quoteloom.streaming.tick_index import start_distinct_tick_index
 
 
 def publish_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,6 +73,11 @@ def replay_weekly_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return weekly.replayed_runs(read_table(spark, data_dir, "stored_bars"))
 
 
+def outdated_weekly_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published ranks that later landings have made wrong: the documents to index again."""
+    return weekly.outdated_ranks(read_table(spark, data_dir, "stored_bars"))
+
+
 def run_market_application(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
@@ -99,8 +103,7 @@ def intraday_quotes_to_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """One index document per tick after intraday quotes were published and streamed."""
     site = new_deployment(spark)
     feeds.publish(site, REALTIME, read_table(spark, data_dir, "intraday_quotes"))
-    topic, progress = site.topic(REALTIME), site.progress("distinct-ticks")
-    start_distinct_tick_index(topic, site.index, progress, UNTIL_DRAINED).awaitTermination()
+    application.index_ticks(site, UNTIL_DRAINED, distinct=True).awaitTermination()
     return site.index_folder.read(DISTINCT_TICKS)
 
 
@@ -127,8 +130,8 @@ def rank_bar_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_bar_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current bars after the historical topic was merged into those of the store."""
     table = history.current_table(spark, new_workspace(spark, "bars"))
-    history.load_current_bars(read_table(spark, data_dir, "stored_bars"), table)
-    history.merge_messages(captured_topic(spark, data_dir, HISTORICAL).read(), table)
+    messages = captured_topic(spark, data_dir, HISTORICAL).read()
+    history.keep_current(read_table(spark, data_dir, "stored_bars"), messages, table)
     return table.read().drop("week")
 
 

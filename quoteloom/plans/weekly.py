@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quoteloom.functions import times
-from quoteloom.operators.bars import current_bars, dated_bars, ranked_bars
+from quoteloom.operators.bars import BAR_KEY, current_bars, dated_bars, ranked_bars
 from quoteloom.quality.counts import cleaning_counts
 from quoteloom.schemas import BAR_VALUES
 from quoteloom.sinks.documents import RANKED_BARS
@@ -21,6 +21,7 @@ log = logging.getLogger(__name__)
 # The batch is due on Mondays at 01:00 UTC.
 _RUN_SECOND = 3600
 _SUNDAY = 6
+_PUBLISHED = ("published_pct_change", "published_rank")
 
 
 @dataclass(frozen=True)
@@ -33,12 +34,18 @@ class WeeklyReport:
     per_ticker: DataFrame | None = None
 
 
-def ranked_week(stored: DataFrame, week: times.DateRange) -> DataFrame:
-    """The week's current bars with `event_ts`, the daily changes and `rank_in_day`."""
-    bars = current_bars(stored, week).withColumn("event_ts", times.bar_instant(F.col("time")))
+def ranked_documents(stored: DataFrame, dates: times.DateRange | None) -> DataFrame:
+    """The current bars of `dates`, or of all, with `event_ts`, daily changes and `rank_in_day`."""
+    bars = current_bars(stored, dates).withColumn("event_ts", times.bar_instant(F.col("time")))
     return ranked_bars(bars).select(*RANKED_BARS.schema.names)
 
 
+def index_ranked_bars(store: BarStore, index: SearchIndex, dates: times.DateRange | None) -> None:
+    """Index the `ranked_documents` of `dates`, or of all, replacing what earlier runs indexed."""
+    segment = "all-dates" if dates is None else f"{dates.first}-to-{dates.last}"
+    index.write(RANKED_BARS, ranked_documents(store.read(dates), dates), segment)
+
+
 def run_weekly_batch(
     store: BarStore, index: SearchIndex, reports: str, as_of: date | None = None
 ) -> WeeklyReport:
@@ -52,7 +59,7 @@ def run_weekly_batch(
     if stored.isEmpty():
         log.info("the store at %s holds no bars; nothing to index", store.folder.path)
         return WeeklyReport(week)
-    index.write(RANKED_BARS, ranked_week(store.read(week), week), f"week-{week.first}")
+    index_ranked_bars(store, index, week)
     per_ticker = overwrite(cleaning_counts(stored, week), f"{reports}/week={week.first}")
     totals = per_ticker.agg(F.sum("raw_rows"), F.sum("clean_rows")).first()
     log.info("%s to %s: %d stored rows, %d after cleaning", *week, *totals)
@@ -72,11 +79,8 @@ def replayed_runs(stored: DataFrame) -> DataFrame:
     Each date belongs to exactly one run, and Sundays to none, so all runs are replayed in a single
     pass. Bars and corrections that landed after their run change nothing.
     """
-    day = F.col("date_only")
-    run_at = times.utc_instant(F.next_day(day, "Monday"), _RUN_SECOND)
-    in_time = dated_bars(stored.drop("high", "low", "volume")).where(
-        (F.weekday(day) != _SUNDAY) & (F.col("kafka_ts") < run_at)
-    )
+    run_at = times.utc_instant(F.next_day("date_only", "Monday"), _RUN_SECOND)
+    in_time = _due_in_a_run(stored).where(F.col("kafka_ts") < run_at)
     return ranked_bars(current_bars(in_time)).select(
         run_at.alias("run_at"),
         "ticker",
@@ -86,3 +90,29 @@ def replayed_runs(stored: DataFrame) -> DataFrame:
         "daily_pct_change",
         "rank_in_day",
     )
+
+
+def outdated_ranks(stored: DataFrame) -> DataFrame:
+    """The bars that a Monday run published wrongly or not at all, judged by the store as it is now.
+
+    `cause` is 'landed_late' for a bar that the run never saw, 'revised' if its own percentage
+    change has moved since, and 'displaced' if only other bars have moved its rank.
+    """
+    figures = ("daily_pct_change", "rank_in_day")
+    published = replayed_runs(stored).select(*BAR_KEY, *figures)
+    now = ranked_bars(current_bars(_due_in_a_run(stored))).select(*BAR_KEY, "date_only", *figures)
+    cause = (
+        F.when(F.col("published_rank").isNull(), "landed_late")
+        .when(~F.col("daily_pct_change").eqNullSafe(F.col("published_pct_change")), "revised")
+        .when(F.col("rank_in_day") != F.col("published_rank"), "displaced")
+    )
+    return (
+        now.join(published.toDF(*BAR_KEY, *_PUBLISHED), list(BAR_KEY), "left")
+        .withColumn("cause", cause)
+        .where(F.col("cause").isNotNull())
+    )
+
+
+def _due_in_a_run(stored: DataFrame) -> DataFrame:
+    bars = dated_bars(stored.drop("high", "low", "volume"))
+    return bars.where(F.weekday("date_only") != _SUNDAY)

@@ -42,7 +42,7 @@ def broken_rules() -> Column:
 def verdict_table(spark: SparkSession, path: str) -> PartitionedTable:
     """Checked rows. `verdict=clean` and `verdict=quarantine` are each a table of their own."""
     schema = layout(STORED_BAR, rules=ArrayType(TEXT), verdict=TEXT)
-    return PartitionedTable(spark, path, schema, "verdict")
+    return PartitionedTable(spark, path, schema, "verdict", regroup=False)
 
 
 def separate_bad_rows(stored: DataFrame, table: PartitionedTable) -> None:

@@ -77,8 +77,7 @@ class ClusterIndex:
 class FolderIndex:
     """Indexes kept as files: `<index>/segment=<name>/`, each file one complete bulk request.
 
-    The files can be posted to a cluster as they are. As there, the last write of an id wins;
-    segments count as written in the order of their names.
+    The files can be posted to a cluster as they are. As there, the last write of an id wins.
     """
 
     def __init__(
@@ -103,8 +102,8 @@ class FolderIndex:
         reader = self._spark.read.schema(layout(value=TEXT, **{SEGMENT: TEXT}))
         entries = _split_pairs(reader.text(folder.path, lineSep=_ACTION_START))
         if len(segments) > 1:
-            entries = last_per_key(entries, ["doc_id"], [SEGMENT])
-        return entries.drop(SEGMENT)
+            entries = last_per_key(entries, ["doc_id"], ["written", SEGMENT])
+        return entries.drop("written", SEGMENT)
 
     def read(self, kind: DocumentKind, *columns: str) -> DataFrame:
         """An index's documents as rows, or only their `columns`. Fields left out are null."""
@@ -122,5 +121,6 @@ def _split_pairs(pieces: DataFrame) -> DataFrame:
         target["_id"].alias("doc_id"),
         target["_index"].alias("index_name"),
         lines[1].alias("document"),
+        F.col("_metadata.file_modification_time").alias("written"),
         SEGMENT,
     )

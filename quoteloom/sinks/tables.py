@@ -38,6 +38,12 @@ def partition_values(rows: DataFrame, partition: str) -> list:
 
 
 class Table:
+    """A folder of files with a declared schema, stored by the column `partition` if one is given.
+
+    With `regroup`, rows are shuffled to their partitions first. That keeps files few, while a
+    large partition is still written by many tasks. A table of very few partitions can do without.
+    """
+
     def __init__(
         self,
         spark: SparkSession,
@@ -45,12 +51,14 @@ class Table:
         schema: StructType,
         partition: str | None,
         file_format: str = "parquet",
+        regroup: bool = True,
     ):
         self.spark = spark
         self.folder = Folder(spark, path)
         self.schema = schema
         self.partition = partition
         self.file_format = file_format
+        self._regroup = regroup
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """The whole table, or the given partitions without listing the files of the others."""
@@ -79,8 +87,7 @@ class Table:
 
     def _write(self, rows: DataFrame, *partitions: str) -> None:
         rows = rows.select(*self.schema.names)
-        if self.partition:
-            # Few files per partition, while a large partition is still written by many tasks.
+        if self.partition and self._regroup:
             rows = rows.hint("rebalance", self.partition)
         options = WRITE_OPTIONS if self.file_format == "json" else {}
         partition_writer(rows, *partitions).save(self.folder.path, self.file_format, **options)

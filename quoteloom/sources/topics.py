@@ -88,7 +88,9 @@ class FolderTopic:
 
     def stream(self) -> DataFrame:
         path = self._folder.path
-        if self._folder.is_file():
+        if not self._folder.exists():
+            self._folder.create()
+        elif self._folder.is_file():
             # File streams accept folders and patterns, but not the name of a single file.
             parent, slash, name = path.rpartition("/")
             path = f"{parent}{slash}{{{name}}}"

@@ -71,9 +71,9 @@ def start_tick_bar_match(
     by_week = SegmentedTable(output.spark, f"{progress}/ranges", layout(_RANGE, week=DATE), "week")
     ranges = Ledger(by_week, _RANGE.names)
 
-    def refresh(messages: DataFrame, batch_id: int) -> None:
-        new_ticks = ticks.admit_messages(messages.where("has_ticks"), batch_id)
-        new_ranges = ranges.admit(_delivered_ranges(messages.where("NOT has_ticks")), batch_id)
+    def refresh(messages: DataFrame, batch: str) -> None:
+        new_ticks = ticks.admit_messages(messages.where("has_ticks"), batch)
+        new_ranges = ranges.admit(_delivered_ranges(messages.where("NOT has_ticks")), batch)
         changed = new_ranges.select("date_only").union(new_ticks.select("trade_date"))
         if days := ticks.stored(partition_values(changed, "date_only")):
             weeks = {day - timedelta(days=day.weekday()) for day in days}

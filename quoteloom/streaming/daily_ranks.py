@@ -34,7 +34,7 @@ def start_daily_ranks(
         copies = stored.select(*columns).union(arrived)
         return ranked_bars(last_per_key(copies, BAR_KEY, SENDING_ORDER))
 
-    def upsert(messages: DataFrame, _: int) -> None:
+    def upsert(messages: DataFrame, _: str) -> None:
         bars = dated_bars(decode_messages(messages, BAR))
         week = times.week_start(F.col("date_only"))
         output.merge(bars.withColumn("week", week).select(*columns), rerank)

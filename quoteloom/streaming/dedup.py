@@ -11,7 +11,7 @@ from quoteloom.operators.ticks import timed_deliveries
 from quoteloom.schemas import DOUBLE, INSTANT, LONG, TEXT, layout
 from quoteloom.sinks.tables import SegmentedTable
 from quoteloom.sources.topics import Topic
-from quoteloom.streaming.runner import WITHOUT_PAUSE, batch_segment, start_stream
+from quoteloom.streaming.runner import WITHOUT_PAUSE, start_stream
 
 DISTINCT_TICK = layout(
     ticker=TEXT,
@@ -68,7 +68,7 @@ def start_tick_dedup(
     deliveries = timed_deliveries(topic.stream(), *columns).select(*columns)
     new_ticks = earliest_copies(deliveries, DELIVERY_ORDER).where("is_new")
 
-    def append(ticks: DataFrame, batch_id: int) -> None:
-        output.append(ticks, batch_segment("ticks", batch_id))
+    def append(ticks: DataFrame, batch: str) -> None:
+        output.append(ticks, batch)
 
     return start_stream(new_ticks, append, progress, interval)

@@ -20,10 +20,10 @@ FEED_SESSION = layout(
     symbol=TEXT, session_start=INSTANT, session_end=INSTANT, messages=LONG, silence_seconds=DOUBLE
 )
 
-# `batch_messages` of a session's messages came with batch `batch_id`. A replay of that batch
-# takes them out before it adds them again.
+# `batch_messages` of a session's messages came with `batch`. A replay of that batch takes them
+# out before it adds them again.
 _STORED = layout(
-    FEED_SESSION, previous_end=INSTANT, batch_id=LONG, batch_messages=LONG, end_date=DATE
+    FEED_SESSION, previous_end=INSTANT, batch=TEXT, batch_messages=LONG, end_date=DATE
 )
 
 
@@ -45,7 +45,7 @@ def start_feed_sessions(
     batch rewrites only the sessions that ended on or after the day of its oldest message.
     """
 
-    def extend(messages: DataFrame, batch_id: int) -> None:
+    def extend(messages: DataFrame, batch: str) -> None:
         with cached(_arrival_spans(messages, gap_seconds)) as arrived:
             reach = F.min("session_start") - timedelta(seconds=gap_seconds)
             first_day = arrived.select(times.local_date(reach)).first()[0]
@@ -56,12 +56,12 @@ def start_feed_sessions(
             closed_days = {day for day in days if date.fromisoformat(day) < first_day}
 
             def merge(stored: DataFrame) -> DataFrame:
-                spans = _stored_spans(stored, batch_id, first_day).unionByName(
+                spans = _stored_spans(stored, batch, first_day).unionByName(
                     arrived, allowMissingColumns=True
                 )
                 if closed_days:
                     spans = _linked_to_history(spans, output, closed_days)
-                return _join_spans(spans, gap_seconds).withColumn("batch_id", F.lit(batch_id).cast(LONG))
+                return _join_spans(spans, gap_seconds).withColumn("batch", F.lit(batch))
 
             output.rewrite(days - closed_days, merge)
 
@@ -87,9 +87,9 @@ def _arrival_spans(messages: DataFrame, gap_seconds: int) -> DataFrame:
     )
 
 
-def _stored_spans(stored: DataFrame, batch_id: int, first_day: date) -> DataFrame:
+def _stored_spans(stored: DataFrame, batch: str, first_day: date) -> DataFrame:
     """Stored sessions without this batch's messages, keeping only links to closed days."""
-    replayed = F.when(F.col("batch_id") == batch_id, F.col("batch_messages")).otherwise(0)
+    replayed = F.when(F.col("batch") == batch, F.col("batch_messages")).otherwise(0)
     previous_end = F.col("previous_end")
     return stored.select(
         "symbol",
@@ -106,7 +106,8 @@ def _linked_to_history(spans: DataFrame, table: PartitionedTable, closed_days: s
     unlinked = spans.groupBy("symbol").agg(F.count("closed_end").alias("links")).where("links = 0")
     if unlinked.isEmpty():
         return spans
-    last_ends = table.read(closed_days).groupBy("symbol").agg(F.max("session_end").alias("closed_end"))
+    closed = table.read(closed_days)
+    last_ends = closed.groupBy("symbol").agg(F.max("session_end").alias("closed_end"))
     return spans.drop("closed_end").join(last_ends, "symbol", "left")
 
 

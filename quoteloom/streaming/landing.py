@@ -9,7 +9,7 @@ from quoteloom.session import cached
 from quoteloom.sinks.store import BarStore
 from quoteloom.sinks.tables import SegmentedTable
 from quoteloom.sources.topics import Topic
-from quoteloom.streaming.runner import batch_segment, start_stream
+from quoteloom.streaming.runner import start_stream
 
 LANDING_INTERVAL = "1 minute"
 
@@ -27,10 +27,9 @@ def start_landing(
     lose some go to the quarantine. Both outputs come from one parse of the batch.
     """
 
-    def land(messages: DataFrame, batch_id: int) -> None:
-        segment = batch_segment("landing", batch_id)
+    def land(messages: DataFrame, batch: str) -> None:
         with cached(parse_messages(messages, BAR)) as parsed:
-            store.append_records(unpack_records(parsed, BAR), segment)
-            quarantine.append(rejected_messages(parsed).hint("rebalance"), segment)
+            store.append_records(unpack_records(parsed, BAR), batch)
+            quarantine.append(rejected_messages(parsed).hint("rebalance"), batch)
 
     return start_stream(topic.stream(), land, progress, interval)

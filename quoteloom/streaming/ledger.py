@@ -18,7 +18,6 @@ from quoteloom.operators.ticks import TICK_KEY, live_deliveries
 from quoteloom.schemas import DATE, DOUBLE, INSTANT, LONG, TEXT, layout
 from quoteloom.session import cached
 from quoteloom.sinks.tables import SEGMENT, SegmentedTable, partition_values
-from quoteloom.streaming.runner import batch_segment
 
 _LIVE_TICK = layout(
     ticker=TEXT, id=TEXT, event_ts=INSTANT, price=DOUBLE, volume=LONG, trade_date=DATE
@@ -33,16 +32,15 @@ class Ledger:
         self._keys = [*keys, table.partition]
         self._columns = [name for name in table.schema.names if name != SEGMENT]
 
-    def admit(self, deliveries: DataFrame, batch_id: int) -> DataFrame:
+    def admit(self, deliveries: DataFrame, batch: str) -> DataFrame:
         """Record the keys that no earlier batch had and return their rows, alike on a replay."""
-        segment = batch_segment("batch", batch_id)
         needed = deliveries.select(*self._columns, *DELIVERY_ORDER)
         with cached(first_per_key(needed, self._keys, DELIVERY_ORDER)) as firsts:
             touched = partition_values(firsts, self._table.partition)
-            earlier = self._table.read(touched).where(F.col(SEGMENT) != segment)
+            earlier = self._table.read(touched).where(F.col(SEGMENT) != batch)
             same = [firsts[name].eqNullSafe(earlier[name]) for name in self._keys]
-            self._table.append(firsts.join(earlier, same, "left_anti"), segment)
-        return self._table.read(touched).where(F.col(SEGMENT) == segment).drop(SEGMENT)
+            self._table.append(firsts.join(earlier, same, "left_anti"), batch)
+        return self._table.read(touched).where(F.col(SEGMENT) == batch).drop(SEGMENT)
 
     def read(self, partitions: Collection) -> DataFrame:
         return self._table.read(partitions).drop(SEGMENT)
@@ -59,8 +57,8 @@ class TickLedger(Ledger):
         table = SegmentedTable(spark, f"{progress}/ticks", _LIVE_TICK, "trade_date")
         super().__init__(table, TICK_KEY)
 
-    def admit_messages(self, messages: DataFrame, batch_id: int) -> DataFrame:
+    def admit_messages(self, messages: DataFrame, batch: str) -> DataFrame:
         """Record a batch of realtime messages and return the ticks that are new."""
         trade_date = times.local_date(F.col("event_ts"))
         deliveries = live_deliveries(messages, "id", "volume")
-        return self.admit(deliveries.withColumn("trade_date", trade_date), batch_id)
+        return self.admit(deliveries.withColumn("trade_date", trade_date), batch)

@@ -43,7 +43,7 @@ def start_quote_board(
     """Upsert `latest_quotes` after each batch; late or repeated messages never turn it back."""
     shard = F.pmod(F.xxhash64("ticker"), _SHARDS).cast("int")
 
-    def upsert(messages: DataFrame, _: int) -> None:
+    def upsert(messages: DataFrame, _: str) -> None:
         ticks = live_deliveries(messages, *QUOTE.names)
         quotes = ticks.withColumn("shard", shard).select(*_BOARD.names)
         output.merge(latest_quotes(quotes), lambda board, new: latest_quotes(board.union(new)))

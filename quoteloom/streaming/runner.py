@@ -1,7 +1,7 @@
 """Starting streams.
 
 Every stream saves its progress and hands each micro-batch to a function. After a stop Spark
-delivers the unfinished batch again under the same number, so those functions are idempotent.
+delivers the unfinished batch again under the same name, so those functions are idempotent.
 """
 
 from collections.abc import Callable
@@ -13,23 +13,27 @@ from pyspark.sql.streaming import StreamingQuery
 WITHOUT_PAUSE = "0 seconds"
 UNTIL_DRAINED = None
 
-BatchHandler = Callable[[DataFrame, int], None]
+BatchHandler = Callable[[DataFrame, str], None]
 
 
 def start_stream(
     stream: DataFrame, handle: BatchHandler, progress: str, interval: str | None
 ) -> StreamingQuery:
-    """Call `handle(rows, batch number)` for each batch of new or changed rows of `stream`."""
+    """Call `handle(rows, batch name)` for each batch of new or changed rows of `stream`.
+
+    Later batches have names that sort later. A name includes the id saved in `progress`, so a
+    stream that starts afresh never overwrites what an earlier one wrote under the same number.
+    """
+
+    def named(rows: DataFrame, number: int) -> None:
+        stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        handle(rows, f"batch-{number:012d}-{stream_id}")
+
     trigger = {"availableNow": True} if interval is UNTIL_DRAINED else {"processingTime": interval}
     return (
         stream.writeStream.outputMode("update")
-        .foreachBatch(handle)
+        .foreachBatch(named)
         .option("checkpointLocation", f"{progress}/stream")
         .trigger(**trigger)
         .start()
     )
-
-
-def batch_segment(job: str, batch_id: int) -> str:
-    """The name under which a job writes a batch. Later batches sort later."""
-    return f"{job}-{batch_id:012d}"

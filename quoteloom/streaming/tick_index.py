@@ -15,7 +15,7 @@ from quoteloom.sinks.documents import DISTINCT_TICKS, TICK_DELIVERIES
 from quoteloom.sinks.index import SearchIndex
 from quoteloom.sources.topics import Topic
 from quoteloom.streaming.dedup import earliest_copies
-from quoteloom.streaming.runner import WITHOUT_PAUSE, batch_segment, start_stream
+from quoteloom.streaming.runner import WITHOUT_PAUSE, start_stream
 
 log = logging.getLogger(__name__)
 
@@ -37,22 +37,16 @@ def wait_for_trading_hours(
 
 
 def start_tick_index(
-    topic: Topic,
-    index: SearchIndex,
-    progress: str,
-    interval: str | None = WITHOUT_PAUSE,
-    hold_until_open: bool = False,
+    topic: Topic, index: SearchIndex, progress: str, interval: str | None = WITHOUT_PAUSE
 ) -> StreamingQuery:
     """Index every delivered tick record with its event time, and show each batch's first rows.
 
     Both outputs belong to one query, so they share its progress and either one can fail it.
     """
-    if hold_until_open:
-        wait_for_trading_hours()
 
-    def send(ticks: DataFrame, batch_id: int) -> None:
-        index.write(TICK_DELIVERIES, ticks, batch_segment("deliveries", batch_id))
-        print(f"Tick batch {batch_id}")
+    def send(ticks: DataFrame, batch: str) -> None:
+        index.write(TICK_DELIVERIES, ticks, batch)
+        print(f"Ticks of {batch}")
         ticks.select(*TICK_DELIVERIES.schema.names).show(CONSOLE_ROWS, truncate=False)
 
     return start_stream(tick_deliveries(topic.stream()), send, progress, interval)
@@ -66,8 +60,8 @@ def start_distinct_tick_index(
     Resent ticks cost the index nothing. A late message with an older copy replaces the document.
     """
 
-    def send(ticks: DataFrame, batch_id: int) -> None:
-        index.write(DISTINCT_TICKS, ticks, batch_segment("ticks", batch_id))
+    def send(ticks: DataFrame, batch: str) -> None:
+        index.write(DISTINCT_TICKS, ticks, batch)
 
     changed = earliest_copies(timed_deliveries(topic.stream()), SENDING_ORDER)
     return start_stream(changed, send, progress, interval)

@@ -48,8 +48,8 @@ def start_day_view(
     """Keep `derive(ticks of some days, those days)` current in a table stored by `trade_date`."""
     ledger = TickLedger(output.spark, progress)
 
-    def refresh(messages: DataFrame, batch_id: int) -> None:
-        days = partition_values(ledger.admit_messages(messages, batch_id), "trade_date")
+    def refresh(messages: DataFrame, batch: str) -> None:
+        days = partition_values(ledger.admit_messages(messages, batch), "trade_date")
         if days:
             output.replace(derive(ledger.read(days), days), days)
 
@@ -153,8 +153,8 @@ def start_sliding_turnover(
     """Keep live `sliding_turnover`, including the windows that reach across midnight."""
     ledger = TickLedger(output.spark, progress)
 
-    def refresh(messages: DataFrame, batch_id: int) -> None:
-        new_ticks = ledger.admit_messages(messages, batch_id)
+    def refresh(messages: DataFrame, batch: str) -> None:
+        new_ticks = ledger.admit_messages(messages, batch)
         days = partition_values(_in_turnover_windows(new_ticks), "trade_date")
         if days:
             ticks = ledger.read({*days, *(day + timedelta(days=1) for day in days)})
