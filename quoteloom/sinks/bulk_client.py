@@ -38,15 +38,19 @@ def send_bulk(
 ) -> None:
     """Send action-and-document pairs until all are accepted.
 
-    Pairs that a busy cluster turns away are sent again after a growing pause. Any other refusal
-    raises, which fails the task and in the end the job.
+    Pairs that a busy cluster turns away or a broken connection loses are sent again after a growing
+    pause. Any other refusal raises, which fails the task and in the end the job.
     """
     for attempt in range(attempts):
         if not pairs:
             break
         if attempt:
             time.sleep(pause_seconds * 2 ** (attempt - 1))
-        pairs = _turned_away(transport, pairs)
+        try:
+            pairs = _turned_away(transport, pairs)
+        except OSError:
+            if attempt + 1 == attempts:
+                raise
     if pairs:
         raise RuntimeError(f"the index stayed busy; {len(pairs)} documents were not accepted")
 

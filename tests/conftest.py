@@ -2,7 +2,9 @@ import os
 
 import pytest
 
+from quoteloom.deployment import Deployment
 from quoteloom.session import SHARED_FOLDER_SETTING, build_session
+from tests.market import Market, write_tables
 
 pytest.register_assert_rewrite("tests.comparison")
 
@@ -15,6 +17,7 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[4]",
             "spark.driver.memory": "4g",
+            "spark.buffer.pageSize": "1m",
             "spark.sql.shuffle.partitions": "3",
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.ui.showConsoleProgress": "false",
@@ -29,3 +32,23 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def dirty_tables() -> dict[str, list]:
+    return Market().tables()
+
+
+@pytest.fixture(scope="session")
+def dirty_dir(tmp_path_factory, dirty_tables) -> str:
+    return write_tables(tmp_path_factory.mktemp("dirty"), dirty_tables)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture
+def site(spark, tmp_path) -> Deployment:
+    return Deployment(spark, str(tmp_path / "home"))
