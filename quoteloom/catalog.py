@@ -33,9 +33,11 @@ def equivalent_sql(query: Query) -> str | None:
     """A self-contained DuckDB statement that returns what `query` returns, if there is one."""
     package = query.__module__.rpartition(".")[0]
     source = files(package) / "sql" / f"{query.__name__}.sql"
-    if not source.is_file():
-        return None
-    statement = source.read_text(encoding="utf-8")
+    return with_shared_steps(source.read_text(encoding="utf-8")) if source.is_file() else None
+
+
+def with_shared_steps(statement: str) -> str:
+    """A statement preceded by the cleaning steps that it reads from, such as `daily_bars`."""
     steps = ",\n".join(f"{name} AS (\n{text})" for name, text in _shared_steps(statement).items())
     return f"WITH {steps}\nSELECT * FROM (\n{statement})" if steps else statement
 

@@ -3,8 +3,6 @@
 All three work on `return_vectors`, whose dot product is the correlation of two tickers' returns.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -12,7 +10,8 @@ from pyspark.sql import functions as F
 
 from quoteloom.operators.bars import MIN_RETURNS, daily_returns, ticker_history
 from quoteloom.operators.components import connected_components
-from quoteloom.operators.similarity import as_matrix, closest_peers, spanning_links
+from quoteloom.operators.similarity import closest_peers, spanning_links
+from quoteloom.operators.vectors import as_matrix, matrix_sum
 from quoteloom.schemas import DOUBLE, INT, TEXT, layout
 from quoteloom.session import checkpointed, ship_with_tasks
 from quoteloom.sources.tables import no_rows
@@ -82,7 +81,7 @@ def factor_loadings(vectors: DataFrame, factors: int = 3) -> DataFrame:
     Tasks sum a date-by-date moment matrix, and only that is decomposed. Each factor is signed so
     that its loadings do not sum below zero; there are fewer factors if the rank is lower.
     """
-    moments = _moment_matrix(vectors)
+    moments = matrix_sum(vectors, _moments)
     if not moments.size:
         return no_rows(vectors.sparkSession, _LOADING)
     products, sums, count = moments[:-1, :-1], moments[-1, :-1], moments[-1, -1]
@@ -99,22 +98,7 @@ def factor_loadings(vectors: DataFrame, factors: int = 3) -> DataFrame:
     return loadings.select("id", F.col("at") + 1, "loading", share).toDF(*_LOADING.names)
 
 
-def _moment_matrix(vectors: DataFrame) -> np.ndarray:
-    """The sum of outer products of the vectors, each extended by a 1 to give sums and count too."""
-
-    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        matrices = (as_matrix(batch["extended"]) for batch in batches)
-        moments = sum(matrix.T @ matrix for matrix in matrices)
-        if isinstance(moments, np.ndarray):
-            yield pa.record_batch({"entry": np.arange(moments.size), "value": moments.ravel()})
-
-    entries = (
-        vectors.select(F.array_append("vector", 1.0).alias("extended"))
-        .mapInArrow(partial_sums, "entry long, value double")
-        .groupBy("entry")
-        .agg(F.sum("value").alias("value"))
-        .toArrow()
-        .sort_by("entry")
-    )
-    side = round(entries.num_rows**0.5)
-    return entries["value"].to_numpy().reshape(side, side)
+def _moments(matrix: np.ndarray) -> np.ndarray:
+    """The sum of outer products of the rows, each extended by a 1 to give sums and count too."""
+    extended = np.column_stack([matrix, np.ones(len(matrix))])
+    return extended.T @ extended

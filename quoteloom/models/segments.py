@@ -33,7 +33,7 @@ def ticker_traits(bars: DataFrame, min_returns: int = MIN_RETURNS) -> DataFrame:
 def segment_tickers(bars: DataFrame, segments: int = 5) -> DataFrame:
     """`ticker_traits` with the k-means `segment`, from 0, of the standardized traits."""
     traits = checkpointed(ticker_traits(bars))
-    if traits.isEmpty():
+    if len(traits.select(TRAITS).distinct().take(2)) < 2:
         return traits.withColumn("segment", F.lit(0))
     steps = [
         VectorAssembler(inputCols=TRAITS, outputCol="traits"),

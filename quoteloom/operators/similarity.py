@@ -13,13 +13,12 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from quoteloom.operators.vectors import as_matrix, matrix_sum
 from quoteloom.schemas import DOUBLE, TEXT, layout
 from quoteloom.session import checkpointed, ship_with_tasks
 
@@ -29,7 +28,7 @@ TILE_SIZE = 2048
 
 _MAX_CELLS = 4096
 _TRAINING_VECTORS_PER_CELL = 64
-_TRAINING_STEPS = 4
+_TRAINING_STEPS = 3
 _AUDITED_VECTORS = 400
 _SEED = 7
 # Widens geometric bounds so that floating-point error cannot hide a partner.
@@ -41,13 +40,6 @@ Route = Callable[[np.ndarray], np.ndarray]
 Reduce = Callable[[np.ndarray, np.ndarray, np.ndarray], pa.Table]
 
 
-def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """A non-empty Arrow column of equally long lists as the rows of a matrix."""
-    if isinstance(vectors, pa.ChunkedArray):
-        vectors = vectors.combine_chunks()
-    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
-
-
 def spanning_links(vectors: DataFrame, threshold: float, tile_size: int = TILE_SIZE) -> DataFrame:
     """Links (`a`, `b`) that connect exactly what the pairs of similarity >= `threshold` connect.
 
@@ -108,20 +100,31 @@ def closest_peers(
 
 
 def _train_centres(vectors: DataFrame, total: int) -> np.ndarray:
-    """About sqrt(total) unit centres. They decide only how the work is split, not what is found."""
+    """About sqrt(total) unit centres. They decide how the work is split, not what is found."""
     cells = min(math.isqrt(total), _MAX_CELLS)
+    centres = np.array([row.vector for row in vectors.orderBy(F.xxhash64("id")).take(cells)])
     if cells < 2:
-        return np.array([row.vector for row in vectors.take(1)])
+        return centres
     training = vectors.sample(min(1.0, cells * _TRAINING_VECTORS_PER_CELL / total), _SEED)
-    means = KMeans(k=cells, initMode="random", maxIter=_TRAINING_STEPS, seed=_SEED).fit(
-        training.select(array_to_vector("vector").alias("features"))
-    )
-    centres = np.array([c / np.linalg.norm(c) for c in means.clusterCenters() if c.any()])
+    for _ in range(_TRAINING_STEPS):
+        centres = _moved_to_residents(centres, training)
     # A mass of copies attracts many centres; one is enough, and makes them a single core.
     repeats = np.triu(centres @ centres.T > 0.98, k=1).any(axis=0)
     return centres[~repeats]
 
 
+def _moved_to_residents(centres: np.ndarray, vectors: DataFrame) -> np.ndarray:
+    """One step of spherical k-means. A centre without residents stays where it is."""
+
+    def sums_per_cell(matrix: np.ndarray) -> np.ndarray:
+        sums = np.zeros_like(centres)
+        np.add.at(sums, (matrix @ centres.T).argmax(axis=1), matrix)
+        return sums
+
+    moved = matrix_sum(vectors, sums_per_cell) + _SLACK * centres
+    return moved / np.linalg.norm(moved, axis=1, keepdims=True)
+
+
 def _audit(
     vectors: DataFrame, total: int, centres: np.ndarray, tolerance: float, coverage: float
 ) -> tuple[np.ndarray, int]:
