@@ -1,11 +1,10 @@
 """Figures for single trades that depend on the trades before or after them.
 
 The functions take trades from `operators.trades`. None sorts a busy symbol's day in one task: they
-work on one row per second or minute of the day, or block by block for the `crowded` symbols that
-`operators.sequences.crowded_values` finds in the fetched quotes.
+work on one row per second or minute of the day, or block by block for the `crowds` that
+`operators.sequences.find_crowds` finds in the fetched quotes.
 """
 
-from collections.abc import Collection
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -14,13 +13,7 @@ from pyspark.sql import functions as F
 from quoteloom.functions import prices, times
 from quoteloom.operators import sequences
 from quoteloom.operators.dedup import last_per_key
-from quoteloom.operators.trades import (
-    SYMBOL_DAY,
-    TRADE_ORDER,
-    last_price,
-    trading_day_order,
-    turnover,
-)
+from quoteloom.operators.trades import SYMBOL_DAY, TRADE_ORDER, TRADING_DAY, last_price, turnover
 
 BLOCK_TRADE_VOLUME = 20_000
 
@@ -29,7 +22,7 @@ _SYMBOL_SECOND = [*SYMBOL_DAY, "second"]
 _BASIS_POINTS = 10_000
 
 
-def price_changes(trades: DataFrame, crowded: Collection[str]) -> DataFrame:
+def price_changes(trades: DataFrame, crowds: sequences.Crowds) -> DataFrame:
     """Each trade's price in currency units, its change, and the minutes since the open."""
     price = F.col("price")
 
@@ -38,8 +31,8 @@ def price_changes(trades: DataFrame, crowded: Collection[str]) -> DataFrame:
 
     changes = sequences.by_group_size(
         trades.withColumn("price", prices.in_units(price)),
-        trading_day_order(),
-        crowded,
+        TRADING_DAY,
+        crowds,
         lambda rows, order: sequences.with_neighbours(rows, order, 1, change),
     )
     minutes = times.minutes_since_open(F.col("second")).alias("total_minutes")
@@ -71,7 +64,7 @@ def first_of_each_minute(trades: DataFrame) -> DataFrame:
     )
 
 
-def running_day_figures(trades: DataFrame, crowded: Collection[str]) -> DataFrame:
+def running_day_figures(trades: DataFrame, crowds: sequences.Crowds) -> DataFrame:
     """The day's volume, volume-weighted average price, high and low up to each trade."""
     totals = partial(
         sequences.with_running,
@@ -80,12 +73,12 @@ def running_day_figures(trades: DataFrame, crowded: Collection[str]) -> DataFram
         day_high=sequences.running_max(F.col("price")),
         day_low=sequences.running_min(F.col("price")),
     )
-    running = sequences.by_group_size(trades, trading_day_order(), crowded, totals)
+    running = sequences.by_group_size(trades, TRADING_DAY, crowds, totals)
     vwap = (F.col("cum_turnover") / F.col("cum_volume")).alias("vwap")
     return running.select(*_TRADE, "cum_volume", vwap, "day_high", "day_low")
 
 
-def markouts(trades: DataFrame, crowded: Collection[str]) -> DataFrame:
+def markouts(trades: DataFrame, crowds: sequences.Crowds) -> DataFrame:
     """The last price within one and within five minutes after each trade's own second."""
 
     def price_within(seconds: int) -> Column:
@@ -95,13 +88,13 @@ def markouts(trades: DataFrame, crowded: Collection[str]) -> DataFrame:
     later = {"price_1m": price_within(60), "price_5m": price_within(300)}
 
     def with_later_prices(rows: DataFrame, order: sequences.GroupOrder) -> DataFrame:
-        if order.block is None:
+        if order.block_rows is None:
             return rows.withColumns(later)
         closing = last_per_key(rows, _SYMBOL_SECOND, ["id"]).withColumns(later)
         return rows.join(closing.select(*_SYMBOL_SECOND, *later), _SYMBOL_SECOND)
 
     move = (F.col("price_5m") - F.col("price")) / F.col("price") * _BASIS_POINTS
-    marked = sequences.by_group_size(trades, trading_day_order(), crowded, with_later_prices)
+    marked = sequences.by_group_size(trades, TRADING_DAY, crowds, with_later_prices)
     return marked.select(*_TRADE, *later, move.alias("move_5m_bps"))
 
 

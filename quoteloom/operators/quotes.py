@@ -12,7 +12,6 @@ from quoteloom.operators import sequences
 from quoteloom.operators.dedup import first_per_key
 from quoteloom.schemas import BAR_PRICES
 
-_ROWS_PER_BLOCK = sequences.CROWD_ROWS // 2
 _MESSAGE_NAMES = {"symbol": "ticker", "fetched_at": "kafka_ts"}
 
 
@@ -37,7 +36,7 @@ def bar_records(daily_quotes: DataFrame) -> DataFrame:
     )
 
 
-def tick_records(intraday_quotes: DataFrame, rows_per_block: int = _ROWS_PER_BLOCK) -> DataFrame:
+def tick_records(intraday_quotes: DataFrame, crowds: sequences.Crowds | None = None) -> DataFrame:
     """The first trade of every minute of each fetch, so at most 1,440 records per message.
 
     `prev_price_change` is taken against the fetch's preceding trade before the minutes are
@@ -52,8 +51,8 @@ def tick_records(intraday_quotes: DataFrame, rows_per_block: int = _ROWS_PER_BLO
         }
 
     def thinned(trades: DataFrame, order: sequences.GroupOrder) -> DataFrame:
-        # Copies of one row would share a block, so in a crowd they are collapsed beforehand.
-        trades = trades if order.block is None else trades.distinct()
+        # Copies of one row would be sorted by one task, so in a crowd they are collapsed first.
+        trades = trades if order.block_rows is None else trades.distinct()
         compared = sequences.with_neighbours(trades, order, 1, preceding).where("NOT is_copy")
         return first_per_key(compared.drop("is_copy"), [*fetch, "total_minutes"], ["row_no"])
 
@@ -61,11 +60,10 @@ def tick_records(intraday_quotes: DataFrame, rows_per_block: int = _ROWS_PER_BLO
     timed = intraday_quotes.where(times.is_clock_time(F.col("time"))).withColumns(
         {"price": prices.in_units(price), "total_minutes": minutes}
     )
-    in_fetch = sequences.GroupOrder(fetch, ["row_no"], F.floor(row_no / rows_per_block))
-    crowded = sequences.crowded_values(intraday_quotes, "symbol", 2 * rows_per_block)
+    crowds = crowds or sequences.find_crowds(intraday_quotes, "symbol")
     change = prices.change_or_zero(F.col("previous_price"), price)
     return (
-        sequences.by_group_size(timed, in_fetch, crowded, thinned)
+        sequences.by_group_size(timed, sequences.GroupOrder(fetch, ["row_no"]), crowds, thinned)
         .withColumns({"price": prices.rounded(price), "prev_price_change": prices.rounded(change)})
         .drop("previous_price")
         .withColumnsRenamed(_MESSAGE_NAMES)

@@ -1,9 +1,9 @@
 """Ordered computations over groups that may be too large for one task.
 
 A plain window sorts a whole group, such as one symbol's day of trades, in a single task. That is
-the cheapest plan for ordinary groups. Crowded ones are cut into consecutive blocks that are
-processed side by side, and only a few rows per block meet again to carry information across the
-cuts. Results are the same either way.
+the cheapest plan for ordinary groups. Crowded ones are sorted across the cluster instead and cut
+into blocks of equally many rows, even if all fall into the same second. The blocks are processed
+side by side, with a few rows or totals carried over each cut. Results are the same either way.
 """
 
 from collections.abc import Callable, Collection, Mapping, Sequence
@@ -13,25 +13,32 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from quoteloom.session import checkpointed
+
 # Fewer rows than this are not worth cutting up.
 CROWD_ROWS = 100_000
 
 
 @dataclass(frozen=True)
 class GroupOrder:
-    """Rows grouped by `keys` and totally ordered by `order`.
-
-    `block`, if given, cuts the groups up. It must be non-null and never decrease along `order`.
-    """
+    """Rows grouped by `keys` and totally ordered by `order`, cut up if `block_rows` is given."""
 
     keys: Sequence[str]
     order: Sequence[str]
-    block: Column | None = None
+    block_rows: int | None = None
 
     def window(self, *finer: str) -> WindowSpec:
         return Window.partitionBy(*self.keys, *finer).orderBy(*self.order)
 
 
+class Crowds(NamedTuple):
+    """The `values` of a `column` whose groups are to be cut into blocks of `block_rows`."""
+
+    column: str
+    values: Collection
+    block_rows: int = CROWD_ROWS // 10
+
+
 class Running(NamedTuple):
     """A running aggregate of `value`; `combine` joins two partial results and skips nulls."""
 
@@ -52,33 +59,33 @@ def running_min(value: Column) -> Running:
     return Running(value, F.min, F.least)
 
 
-def crowded_values(rows: DataFrame, column: str, crowd_rows: int = CROWD_ROWS) -> list:
+def find_crowds(rows: DataFrame, column: str, crowd_rows: int = CROWD_ROWS) -> Crowds:
     """The values of `column` whose rows would overload a task; reads that column only.
 
-    Those have more than `crowd_rows` rows and more than half an even share of a shuffle, so there
-    are fewer than two for each shuffle partition.
+    Those have more than `crowd_rows` rows and more than an even share of a shuffle, so there are
+    fewer of them than shuffle partitions.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts = rows.where(F.col(column).isNotNull()).groupBy(column).count()
     even_share = counts.select(F.sum("count") / partitions).scalar()
-    crowds = counts.where((F.col("count") > crowd_rows) & (F.col("count") > even_share / 2))
-    return [row[column] for row in crowds.collect()]
+    crowded = counts.where(F.col("count") > F.greatest(even_share, F.lit(crowd_rows)))
+    return Crowds(column, [row[column] for row in crowded.collect()])
 
 
 def by_group_size(
     rows: DataFrame,
     sequence: GroupOrder,
-    crowded: Collection,
+    crowds: Crowds,
     compute: Callable[[DataFrame, GroupOrder], DataFrame],
 ) -> DataFrame:
-    """`compute` in blocks for groups whose first key is `crowded`, and without for the others."""
-    whole = replace(sequence, block=None)
-    if not crowded:
-        return compute(rows, whole)
-    key = F.col(sequence.keys[0])
-    is_crowded = key.isin(list(crowded))
-    ordinary = compute(rows.where(key.isNull() | ~is_crowded), whole)
-    return ordinary.unionByName(compute(rows.where(is_crowded), sequence))
+    """`compute` in blocks for the groups of `crowds`, and in one piece for each other group."""
+    if not crowds.values:
+        return compute(rows, sequence)
+    key = F.col(crowds.column)
+    is_crowded = key.isin(list(crowds.values))
+    ordinary = compute(rows.where(key.isNull() | ~is_crowded), sequence)
+    crowded = compute(rows.where(is_crowded), replace(sequence, block_rows=crowds.block_rows))
+    return ordinary.unionByName(crowded)
 
 
 def with_running(rows: DataFrame, sequence: GroupOrder, **totals: Running) -> DataFrame:
@@ -88,23 +95,24 @@ def with_running(rows: DataFrame, sequence: GroupOrder, **totals: Running) -> Da
         frame = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         return {name: total.aggregate(total.value).over(frame) for name, total in totals.items()}
 
-    if sequence.block is None:
+    if sequence.block_rows is None:
         return rows.withColumns(so_far(sequence.window()))
-    placed = rows.withColumn("_place", F.struct(*sequence.keys, sequence.block.alias("block")))
-    earlier_blocks = (
+    place = F.struct(*sequence.keys, _block_of(F.col("_row"), sequence).alias("block"))
+    placed = _numbered(rows, sequence).withColumn("_place", place)
+    earlier = (
         Window.partitionBy(*(f"_place.{key}" for key in sequence.keys))
         .orderBy("_place.block")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    before = (t.aggregate(F.col(name)).over(earlier_blocks).alias(name) for name, t in totals.items())
+    before = (total.aggregate(F.col(n)).over(earlier).alias(n) for n, total in totals.items())
     carried = (
         placed.groupBy("_place")
         .agg(*(total.aggregate(total.value).alias(name) for name, total in totals.items()))
         .select("_place", F.struct(*before).alias("_before"))
     )
-    in_block = so_far(Window.partitionBy("_place").orderBy(*sequence.order))
+    in_block = so_far(Window.partitionBy("_place").orderBy("_row"))
     results = {n: total.combine(F.col("_before")[n], in_block[n]) for n, total in totals.items()}
-    return placed.join(carried, "_place").withColumns(results).drop("_place", "_before")
+    return placed.join(carried, "_place").withColumns(results).drop("_row", "_place", "_before")
 
 
 def with_neighbours(
@@ -115,23 +123,44 @@ def with_neighbours(
 ) -> DataFrame:
     """Add window `columns` that look at most `reach` rows back or ahead.
 
-    Rows deeper than `reach` inside their block find all neighbours there. The others are answered
-    from a second window that holds only the `2 * reach` rows at both ends of every block.
+    Rows within `reach` of a cut are lent to the block beyond it, and dropped from it afterwards.
     """
-    in_group, in_block = sequence.window(), sequence.window("_block")
-    if sequence.block is None:
-        return rows.withColumns(dict(columns(in_group)))
-
-    def within(steps: int) -> Column:
-        back, ahead = F.lag("_block", steps), F.lead("_block", steps)
-        return back.over(in_block).isNull() | ahead.over(in_block).isNull()
-
-    blocked = rows.withColumn("_block", sequence.block)
-    inner = blocked.withColumns({"_at_end": within(reach), **columns(in_block)})
-    ends = (
-        blocked.withColumns({"_at_end": within(reach), "_near_end": within(2 * reach)})
-        .where("_near_end")
-        .withColumns(dict(columns(in_group)))
-        .drop("_near_end")
+    if sequence.block_rows is None:
+        return rows.withColumns(dict(columns(sequence.window())))
+    first, own, last = (_block_of(F.col("_row") + step, sequence) for step in (-reach, 0, reach))
+    return (
+        _numbered(rows, sequence)
+        .withColumn("_block", F.explode(F.sequence(first, last)))
+        .withColumns(dict(columns(sequence.window("_block"))))
+        .where(F.col("_block") == own)
+        .drop("_row", "_block")
+    )
+
+
+def _block_of(row: Column, sequence: GroupOrder) -> Column:
+    return F.floor(row / sequence.block_rows)
+
+
+def _numbered(rows: DataFrame, sequence: GroupOrder) -> DataFrame:
+    """Add `_row`, the position among all rows by keys and order.
+
+    Spark chooses the ranges of a sort by sampling, so the sorted rows are written once to make
+    every reader see the same ranges.
+    """
+    columns = [*sequence.keys, *sequence.order]
+    ranged = checkpointed(
+        rows.repartitionByRange(*columns)
+        .sortWithinPartitions(*columns)
+        .withColumns({"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
+    )
+    rows_through = F.sum("rows").over(Window.orderBy("_range"))
+    one_row_per_range = (
+        ranged.groupBy("_range")
+        .agg(F.count("*").alias("rows"), F.max("_row").alias("last"))
+        .select("_range", (rows_through - F.col("last")).alias("_shift"))
+    )
+    return (
+        ranged.join(F.broadcast(one_row_per_range), "_range")
+        .withColumn("_row", F.col("_row") + F.col("_shift"))
+        .drop("_range", "_shift")
     )
-    return inner.where("NOT _at_end").unionByName(ends.where("_at_end")).drop("_block", "_at_end")

@@ -10,7 +10,7 @@ from quoteloom.operators.sequences import GroupOrder
 SYMBOL_DAY = ("symbol", "trade_date")
 # Many trades share a second; their ids, compared as text, settle the order.
 TRADE_ORDER = ("second", "id")
-_BLOCK_SECONDS = 10
+TRADING_DAY = GroupOrder(SYMBOL_DAY, TRADE_ORDER)
 
 
 def distinct_trades(intraday_quotes: DataFrame, *values: str) -> DataFrame:
@@ -40,11 +40,6 @@ def priced_trades(intraday_quotes: DataFrame, *values: str) -> DataFrame:
     return trades.where((F.col("price") > 0) & (F.col("volume") > 0))
 
 
-def trading_day_order() -> GroupOrder:
-    """A symbol's day of trades, with blocks that spread a busy symbol over many tasks."""
-    return GroupOrder(SYMBOL_DAY, TRADE_ORDER, times.slot_of(F.col("second"), _BLOCK_SECONDS))
-
-
 def first_price() -> Column:
     """Aggregate: the price of the earliest trade."""
     return F.min(F.struct(*TRADE_ORDER, "price"))["price"]

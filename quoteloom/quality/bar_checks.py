@@ -20,8 +20,6 @@ from quoteloom.sinks.tables import PartitionedTable
 CLEAN = "clean"
 QUARANTINE = "quarantine"
 
-_REVISION_BLOCK_SECONDS = 600
-
 
 def broken_rules() -> Column:
     """The names of the rules that a stored row breaks. A comparison with null breaks nothing."""
@@ -82,11 +80,11 @@ def missing_gaps(bars: DataFrame) -> DataFrame:
     )
 
 
-def revision_history(stored: DataFrame, crowd_rows: int = sequences.CROWD_ROWS) -> DataFrame:
+def revision_history(stored: DataFrame, crowds: sequences.Crowds | None = None) -> DataFrame:
     """Every version of each bar, known from `valid_from` until `valid_to` (null if current).
 
-    A version begins wherever a delivery differs from the one before. Tickers with over
-    `crowd_rows` rows are followed in blocks, so a bar redelivered without end fills no one task.
+    A version begins wherever a delivery differs from the one before. Crowded tickers are
+    followed in blocks, so a bar redelivered without end fills no one task.
     """
     order, landed = landing_order(stored), F.col("kafka_ts")
 
@@ -97,7 +95,7 @@ def revision_history(stored: DataFrame, crowd_rows: int = sequences.CROWD_ROWS)
         }
 
     def versions(copies: DataFrame, sequence: sequences.GroupOrder) -> DataFrame:
-        if sequence.block is None:
+        if sequence.block_rows is None:
             # No bar is crowded here, so one shuffle can serve all the steps.
             copies = copies.repartition(*BAR_KEY)
         deliveries = last_per_key(copies, [*BAR_KEY, "kafka_ts"], order[1:])
@@ -113,11 +111,10 @@ def revision_history(stored: DataFrame, crowd_rows: int = sequences.CROWD_ROWS)
             )
         )
 
-    block = F.floor(F.unix_seconds(landed) / _REVISION_BLOCK_SECONDS)
     history = sequences.by_group_size(
         dated_bars(stored).select(*BAR_KEY, *order, F.struct(*BAR_VALUES).alias("values")),
-        sequences.GroupOrder(BAR_KEY, ["kafka_ts"], block),
-        sequences.crowded_values(stored, "ticker", crowd_rows),
+        sequences.GroupOrder(BAR_KEY, ["kafka_ts"]),
+        crowds or sequences.find_crowds(stored, "ticker"),
         versions,
     )
     version = F.col("version").cast("int")

@@ -1,20 +1,18 @@
 """Audits of intraday trades: misprinted prices, and agreement with the daily bars."""
 
-from collections.abc import Collection
-
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from quoteloom.functions import prices
-from quoteloom.operators.sequences import GroupOrder, by_group_size, with_neighbours
-from quoteloom.operators.trades import SYMBOL_DAY, trading_day_order
+from quoteloom.operators.sequences import Crowds, GroupOrder, by_group_size, with_neighbours
+from quoteloom.operators.trades import SYMBOL_DAY, TRADING_DAY
 
 _RANGE_DECIMALS = 6
 
 
 def misprinted_prices(
     trades: DataFrame,
-    crowded: Collection[str],
+    crowds: Crowds,
     reach: int = 5,
     min_neighbours: int = 4,
     factor: float = 2,
@@ -22,7 +20,7 @@ def misprinted_prices(
     """The trades priced more than `factor` times above or below the median of their neighbours.
 
     A trade's neighbours are up to `reach` trades on each side of it in its symbol's day. The days
-    of `crowded` symbols are examined block by block.
+    of the symbols in `crowds` are examined block by block.
     """
 
     def neighbours(window: WindowSpec) -> dict[str, Column]:
@@ -36,7 +34,7 @@ def misprinted_prices(
     # The median lies between the extremes, which clears nearly every trade without sorting.
     suspect = (price > factor * F.array_min(nearby)) | (price < F.array_max(nearby) / factor)
     return (
-        by_group_size(trades, trading_day_order(), crowded, with_nearby)
+        by_group_size(trades, TRADING_DAY, crowds, with_nearby)
         .where(suspect)
         .withColumn("nearby", F.sort_array(F.array_compact(nearby)))
         .where(F.size(nearby) >= min_neighbours)

@@ -14,6 +14,11 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Keeps the state of streams off the heap, and saves only its changes after a batch.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Streams run the same plans in every batch; this keeps all their generated code compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression slows down building plans.
@@ -32,14 +37,11 @@ def build_session(
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
     context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if not folder:
+    if not (spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()):
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="quoteloom-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="quoteloom-"))
+    return (spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()).rstrip("/")
 
 
 def new_workspace(spark: SparkSession, name: str) -> str:
@@ -48,9 +50,13 @@ def new_workspace(spark: SparkSession, name: str) -> str:
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into the shared folder, where they outlive any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute `rows` once into the shared folder, where they outlive any executor.
+
+    As Parquet they can be read by column, and the optimizer knows their size.
+    """
+    path = new_workspace(rows.sparkSession, "checkpoint")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager

@@ -34,8 +34,12 @@ def values() -> list[tuple]:
     return [*rows, ("lone", 0, 1.0), ("pair", 0, -5.0), ("pair", 299, 9.0), ("void", 0, None)]
 
 
+def crowds(column: str) -> sequences.Crowds:
+    return sequences.Crowds(column, ["AAA", "aaa"], block_rows=4)
+
+
 def in_blocks(width: int | None) -> sequences.GroupOrder:
-    return sequences.GroupOrder(["key"], ["at"], F.floor(F.col("at") / width) if width else None)
+    return sequences.GroupOrder(["key"], ["at"], width)
 
 
 @pytest.mark.parametrize("width", [1, 7, 1000])
@@ -62,9 +66,9 @@ def test_neighbours_are_found_across_blocks(spark, values, width):
 
 def test_a_crowd_is_large_both_in_itself_and_as_a_share(spark, values):
     rows = frame(spark, ROW, values)
-    assert sequences.crowded_values(rows, "key", crowd_rows=100) == ["hot"]
-    assert sequences.crowded_values(rows, "key") == []
-    assert sequences.crowded_values(rows, "at", crowd_rows=0) == []
+    assert sequences.find_crowds(rows, "key", crowd_rows=100).values == ["hot"]
+    assert sequences.find_crowds(rows, "key").values == []
+    assert sequences.find_crowds(rows, "at", crowd_rows=0).values == []
 
 
 def test_ranks_from_value_counts_equal_a_window_rank(spark, values):
@@ -101,24 +105,24 @@ def test_the_surviving_copy_does_not_depend_on_the_input_order(spark, partitions
     ],
 )
 def test_crowded_symbols_get_the_same_figures(spark, dirty_dir, name, operator, trades):
-    result = operator(trades(read_table(spark, dirty_dir, "intraday_quotes")), ["AAA", "aaa"])
+    result = operator(trades(read_table(spark, dirty_dir, "intraday_quotes")), crowds("symbol"))
     assert_matches_sql(result, QUERIES[name], dirty_dir)
 
 
 def test_a_crowded_fetch_gives_the_same_records(spark, dirty_dir):
     fetched = read_table(spark, dirty_dir, "intraday_quotes")
-    whole, cut = quotes.tick_records(fetched), quotes.tick_records(fetched, rows_per_block=4)
+    whole, cut = quotes.tick_records(fetched), quotes.tick_records(fetched, crowds("symbol"))
     assert rows_of(cut) == rows_of(whole)
 
 
 def test_a_crowded_bar_has_the_same_versions(spark, dirty_dir):
-    history = revision_history(read_table(spark, dirty_dir, "stored_bars"), crowd_rows=10)
+    history = revision_history(read_table(spark, dirty_dir, "stored_bars"), crowds("ticker"))
     assert_matches_sql(history, QUERIES["bar_revision_history"], dirty_dir)
 
 
-def test_lateness_carries_across_blocks_of_offsets(spark, dirty_dir):
+def test_lateness_carries_across_blocks(spark, dirty_dir):
     messages = {feed.name: captured_topic(spark, dirty_dir, feed).read() for feed in FEEDS}
-    profile = lateness_profile(messages, offsets_per_block=10)
+    profile = lateness_profile(messages, block_rows=10)
     assert_matches_sql(profile, QUERIES["message_lateness"], dirty_dir)
 
 
