@@ -138,8 +138,8 @@ def compact(options: Namespace) -> None:
     """Compact a landing folder into a typed table by date, setting unusable lines aside."""
     site = _deployment(options)
     table = landing_folder.compacted_table(site.spark, site.table("compacted_bars"))
-    lines = read_text_lines(site.spark, options.folder)
-    landing_folder.compact_lines(lines, table, site.table("unusable_lines"))
+    quarantine = landing_folder.line_quarantine(site.spark, site.table("unusable_lines"))
+    landing_folder.compact_lines(read_text_lines(site.spark, options.folder), table, quarantine)
     _show(landing_folder.compaction_summary(table).orderBy("date_only"), options)
 
 

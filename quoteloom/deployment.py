@@ -5,15 +5,14 @@ from dataclasses import dataclass, field, replace
 
 from pyspark.sql import SparkSession
 
-from quoteloom.schemas import FEEDS, MESSAGE, TEXT, Feed, layout
+from quoteloom.schemas import FEEDS, REJECTED_MESSAGE, Feed
 from quoteloom.session import new_workspace
 from quoteloom.sinks.index import FolderIndex, SearchIndex
+from quoteloom.sinks.snapshot import Snapshots
 from quoteloom.sinks.store import BarStore
 from quoteloom.sinks.tables import SegmentedTable
 from quoteloom.sources.topics import FolderTopic, Topic, captured_topic
 
-REJECTED_MESSAGE = layout(MESSAGE, reason=TEXT)
-
 
 @dataclass(frozen=True)
 class Deployment:
@@ -32,9 +31,6 @@ class Deployment:
         given = self.topics.get(feed.name)
         return given or FolderTopic(self.spark, f"{self.home}/topics/{feed.topic}")
 
-    def snapshot(self, feed: Feed) -> str:
-        return f"{self.home}/snapshots/{feed.name}"
-
     def progress(self, job: str) -> str:
         """Where a stream saves how far it has come. Keep or drop it together with its outputs."""
         return f"{self.home}/progress/{job}"
@@ -42,6 +38,10 @@ class Deployment:
     def table(self, name: str) -> str:
         return f"{self.home}/tables/{name}"
 
+    @property
+    def snapshots(self) -> Snapshots:
+        return Snapshots(self.spark, f"{self.home}/snapshots")
+
     @property
     def store(self) -> BarStore:
         return BarStore(self.spark, f"{self.home}/store", self.store_format)

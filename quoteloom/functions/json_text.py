@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
 
-from quoteloom.schemas import INT, TEXT, json_name, layout
+from quoteloom.schemas import TEXT, json_name, layout
 
 WRITE_OPTIONS = {
     "timeZone": "UTC",
@@ -32,9 +32,9 @@ _LIKE_OTHER_TYPE = r"""[\[{"]|true$|false$"""
 _LIKE_NUMBER = r"-?\d[\d.eE+-]*+$"
 
 
-def is_blank(text: Column) -> Column:
+def is_blank(text: Column, white_space: str = _WHITE_SPACE) -> Column:
     """Whether a text is null or holds nothing but white space."""
-    return text.isNull() | text.rlike(rf"\A[{_WHITE_SPACE}]*+\z")
+    return text.isNull() | text.rlike(rf"\A[{white_space}]*+\z")
 
 
 def starts_object(text: Column) -> Column:

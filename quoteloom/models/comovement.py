@@ -5,13 +5,13 @@ All three work on `return_vectors`, whose dot product is the correlation of two
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quoteloom.operators.bars import MIN_RETURNS, daily_returns, ticker_history
+from quoteloom.operators.bars import MIN_RETURNS, daily_returns
 from quoteloom.operators.components import connected_components
 from quoteloom.operators.similarity import closest_peers, spanning_links
-from quoteloom.operators.vectors import as_matrix, matrix_sum
+from quoteloom.operators.vectors import as_lists, as_matrix, matrix_sum
 from quoteloom.schemas import DOUBLE, INT, TEXT, layout
 from quoteloom.session import checkpointed, ship_with_tasks
 from quoteloom.sources.tables import no_rows
@@ -38,29 +38,17 @@ def return_vectors(bars: DataFrame, min_returns: int = MIN_RETURNS) -> DataFrame
         F.count("*").over(Window.partitionBy()).cast("int").alias("days"),
     )
     value = F.col("daily_return")
-    skipped = F.col("day_no") - F.lag("day_no", 1, 0).over(ticker_history()) - 1
     histories = (
         daily_returns(bars)
         .join(F.broadcast(calendar), "date_only")
-        .withColumn("skipped", skipped)
-        .groupBy("ticker")
+        .groupBy("ticker", "days")
         .agg(
-            F.sort_array(F.collect_list(F.struct("day_no", "skipped", value))).alias("entries"),
-            F.min(F.col("days") - F.col("day_no")).alias("days_after"),
-            F.avg(value).alias("mean"),
-            F.sqrt(F.var_pop(value) * F.count("*")).alias("length"),
+            F.collect_list(F.struct("day_no", value)).alias("returns"),
             (F.min(value) < F.max(value)).alias("varies"),
         )
-        .where(F.col("varies") & (F.size("entries") >= min_returns))
-    )
-
-    def padded(entry: Column) -> Column:
-        scaled = (entry["daily_return"] - F.col("mean")) / F.col("length")
-        return F.array_append(F.array_repeat(F.lit(0.0), entry["skipped"]), scaled)
-
-    vector = F.concat(
-        F.flatten(F.transform("entries", padded)), F.array_repeat(F.lit(0.0), "days_after")
+        .where(F.col("varies") & (F.size("returns") >= min_returns))
     )
+    vector = F.arrow_udf(_unit_vectors, "array<double>")("returns", "days")
     return checkpointed(histories.select(F.col("ticker").alias("id"), vector.alias("vector")))
 
 
@@ -72,7 +60,7 @@ def ticker_peers(vectors: DataFrame) -> DataFrame:
 def linked_groups(vectors: DataFrame, similarity: float = LINK_SIMILARITY) -> DataFrame:
     """Group the tickers that are linked, directly or through others, by at least `similarity`."""
     groups = connected_components(vectors, spanning_links(vectors, similarity))
-    return groups.withColumnsRenamed({"id": "ticker", "component": "group_id", "size": "group_size"})
+    return groups.select("id", "component", "size").toDF("ticker", "group_id", "group_size")
 
 
 def factor_loadings(vectors: DataFrame, factors: int = 3) -> DataFrame:
@@ -91,13 +79,22 @@ def factor_loadings(vectors: DataFrame, factors: int = 3) -> DataFrame:
 
     @F.arrow_udf("array<double>")
     def project(batch: pa.Array) -> pa.Array:
-        return pa.array((as_matrix(batch) @ basis).tolist())
+        return as_lists(as_matrix(batch) @ basis)
 
     loadings = vectors.select("id", F.posexplode(project("vector")).alias("at", "loading"))
     share = F.get(F.lit(shares[leading].tolist()), "at")
     return loadings.select("id", F.col("at") + 1, "loading", share).toDF(*_LOADING.names)
 
 
+def _unit_vectors(returns: pa.Array, days: pa.Array) -> pa.Array:
+    width, entries = days[0].as_py(), returns.flatten()
+    rows = np.repeat(np.arange(len(returns)), returns.value_lengths())
+    matrix = np.full((len(returns), width), np.nan)
+    matrix[rows, entries.field("day_no").to_numpy() - 1] = entries.field("daily_return")
+    centred = np.nan_to_num(matrix - np.nanmean(matrix, axis=1, keepdims=True))
+    return as_lists(centred / np.linalg.norm(centred, axis=1, keepdims=True))
+
+
 def _moments(matrix: np.ndarray) -> np.ndarray:
     """The sum of outer products of the rows, each extended by a 1 to give sums and count too."""
     extended = np.column_stack([matrix, np.ones(len(matrix))])

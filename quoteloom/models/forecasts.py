@@ -62,9 +62,10 @@ def forecast_direction(bars: DataFrame, split: date) -> Forecast:
     ).first()
     if has_both_outcomes:
         model = LogisticRegression(regParam=_RIDGE, tol=1e-4).fit(training)
-        scored = model.transform(later).withColumn("p_up", vector_to_array("probability")[1])
+        later = model.transform(later).withColumn("p_up", vector_to_array("probability")[1])
     else:
-        scored = later.withColumn("p_up", F.lit(share))
+        later = later.withColumn("p_up", F.lit(share))
+    scored = checkpointed(later.select("ticker", "date_only", label, "last_return", "p_up"))
     errors = scored.agg(
         F.count("*").alias("examples"),
         F.avg((F.col("p_up") - label) ** 2).alias("squared_error"),

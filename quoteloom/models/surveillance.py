@@ -72,7 +72,7 @@ def day_signals(trades: DataFrame, bars: DataFrame) -> DataFrame:
 
 
 def _trading_days(trades: DataFrame) -> DataFrame:
-    """Daily totals. Prices come from five-minute slots, leaving out misprints far off the median."""
+    """Daily totals. Prices come from five-minute slots, without misprints far off the median."""
     volume, side = F.col("volume").cast("double"), F.col("side")
     slot = times.slot_of(F.col("second"), _SLOT_SECONDS).alias("slot")
     price, median = F.col("price"), F.median("price").over(Window.partitionBy(*SYMBOL_DAY))

@@ -66,7 +66,7 @@ def rejected_messages(parsed: DataFrame) -> DataFrame:
         .when(F.size(records) == 0, "no_records")
         .when(F.exists(records["ticker"], F.isnull), "missing_ticker")
     )
-    return parsed.select(*MESSAGE.names, reason.alias("reason")).where("reason IS NOT NULL")
+    return parsed.withColumn("reason", reason).where("reason IS NOT NULL").drop("records")
 
 
 def latest_messages(messages: DataFrame) -> DataFrame:

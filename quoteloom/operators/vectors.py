@@ -19,6 +19,12 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return vectors.flatten().to_numpy().reshape(len(vectors), -1)
 
 
+def as_lists(matrix: np.ndarray) -> pa.Array:
+    """The rows of a matrix as an Arrow column."""
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
+    return pa.ListArray.from_arrays(offsets, matrix.ravel())
+
+
 def matrix_sum(vectors: DataFrame, summand: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
     """Add up `summand(matrix of some vectors)`, of one fixed shape, over all vectors.
 

@@ -12,7 +12,6 @@ from quoteloom.operators.dedup import last_per_key
 from quoteloom.operators.messages import encode_messages, latest_messages
 from quoteloom.schemas import HISTORICAL, REALTIME, Feed
 from quoteloom.session import cached, checkpointed
-from quoteloom.sinks.snapshot import read_snapshot, write_snapshot
 
 _RECORDS_OF = {HISTORICAL: quotes.bar_records, REALTIME: quotes.tick_records}
 
@@ -21,7 +20,7 @@ def publish(site: Deployment, feed: Feed, fetched: DataFrame) -> None:
     """Publish every fetch that has records, and overwrite the snapshot with each symbol's last."""
     with cached(encode_messages(_RECORDS_OF[feed](fetched), feed.record)) as messages:
         site.topic(feed).publish(messages)
-        write_snapshot(last_per_key(messages, ["key"], ["kafka_ts"]), site.snapshot(feed))
+        site.snapshots.write(feed, last_per_key(messages, ["key"], ["kafka_ts"]))
 
 
 def publish_watched(
@@ -46,7 +45,7 @@ def delivery_summary(site: Deployment, feed: Feed, watchlists: DataFrame) -> Dat
             F.max("kafka_ts").alias("last_fetched_at"),
         )
     )
-    held = read_snapshot(site.spark, site.snapshot(feed), feed.record).select(
+    held = site.snapshots.read(feed).select(
         "symbol", F.size("records").cast("long").alias("snapshot_records")
     )
     return (
@@ -61,7 +60,7 @@ def delivery_summary(site: Deployment, feed: Feed, watchlists: DataFrame) -> Dat
 def rebuild_snapshot(site: Deployment, feed: Feed) -> DataFrame:
     """Restore a snapshot from its topic and return the messages that it now holds."""
     latest = checkpointed(latest_messages(site.topic(feed).read()))
-    write_snapshot(latest, site.snapshot(feed))
+    site.snapshots.write(feed, latest)
     return latest.select(
         F.lit(feed.name).alias("feed"),
         F.col("key").alias("symbol"),

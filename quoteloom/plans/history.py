@@ -47,7 +47,7 @@ def backfill_ranks(
     stored: DataFrame, table: PartitionedTable, dates: times.DateRange | None = None
 ) -> None:
     """Rank all dates into `table`, or replace only `dates` and leave the others untouched."""
-    table.replace(ranked_bars(current_bars(stored, dates)), _scope(table, dates))
+    _replace_dates(table, ranked_bars(current_bars(stored, dates)), dates)
 
 
 def current_table(spark: SparkSession, path: str) -> PartitionedTable:
@@ -70,7 +70,7 @@ def keep_current(stored: DataFrame, messages: DataFrame, table: PartitionedTable
 def load_current_bars(stored: DataFrame, table: PartitionedTable) -> None:
     """Fill the current table from the store."""
     bars = _by_week(current_bars(stored)).withColumn("action", F.lit("kept"))
-    table.replace(bars, table.partitions())
+    table.replace_all(bars)
 
 
 def merge_messages(messages: DataFrame, table: PartitionedTable) -> None:
@@ -94,9 +94,7 @@ def refresh_serving_view(
 ) -> None:
     """Write `combined_history` for all dates or for `dates`; landed bars oust provisional ones."""
     history = combined_history(daily_bars(stored, *BAR_VALUES), priced_trades(intraday_quotes))
-    if dates is not None:
-        history = history.where(F.col("date_only").between(*dates))
-    table.replace(history, _scope(table, dates))
+    _replace_dates(table, history, dates)
 
 
 def combined_history(bars: DataFrame, trades: DataFrame) -> DataFrame:
@@ -111,8 +109,11 @@ def combined_history(bars: DataFrame, trades: DataFrame) -> DataFrame:
     return bars.withColumn("source", F.lit("batch")).unionByName(provisional)
 
 
-def _scope(table: PartitionedTable, dates: times.DateRange | None) -> list:
-    return list(table.partitions()) if dates is None else dates.dates()
+def _replace_dates(table: PartitionedTable, rows: DataFrame, dates: times.DateRange | None) -> None:
+    if dates is None:
+        table.replace_all(rows)
+    else:
+        table.replace(rows.where(F.col("date_only").between(*dates)), dates.dates())
 
 
 def _by_week(bars: DataFrame) -> DataFrame:

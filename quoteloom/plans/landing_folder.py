@@ -12,7 +12,7 @@ from quoteloom.functions import json_text, times
 from quoteloom.operators.bars import BAR_KEY
 from quoteloom.schemas import BAR, BAR_VALUES, DATE, LANDED_BAR, LONG, TEXT, TEXT_LINE, layout
 from quoteloom.session import cached, checkpointed
-from quoteloom.sinks.tables import PartitionedTable, overwrite
+from quoteloom.sinks.tables import PartitionedTable
 
 _LINE = layout(BAR, kafka_ts=TEXT)
 
@@ -20,9 +20,9 @@ _LINE = layout(BAR, kafka_ts=TEXT)
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Each non-blank line with `readable` and its bar fields, which are all null if it is not."""
     text, record = F.col("line_text"), F.get("records", 0)
-    return json_text.with_records(
-        lines.where(~json_text.is_blank(text)), F.when(json_text.starts_object(text), text), _LINE
-    ).select(
+    written = lines.where(~json_text.is_blank(text, " \t"))
+    parsed = json_text.with_records(written, F.when(json_text.starts_object(text), text), _LINE)
+    return parsed.select(
         *TEXT_LINE.names,
         record.isNotNull().alias("readable"),
         *json_text.record_fields(record, BAR),
@@ -30,12 +30,17 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def read_lines(lines: DataFrame, quarantine: str) -> DataFrame:
+def line_quarantine(spark: SparkSession, path: str) -> PartitionedTable:
+    """Lines that were set aside, with their file and line number, by reason."""
+    return PartitionedTable(spark, path, layout(TEXT_LINE, reason=TEXT), "reason")
+
+
+def read_lines(lines: DataFrame, quarantine: PartitionedTable) -> DataFrame:
     """Return `parse_lines` without the text, and write the unreadable lines to a quarantine."""
     readable = F.col("readable")
     only_bad_text = F.when(~readable, F.col("line_text"))
     parsed = checkpointed(parse_lines(lines).withColumn("line_text", only_bad_text))
-    overwrite(parsed.where(~readable).select(*TEXT_LINE.names).hint("rebalance"), quarantine)
+    quarantine.replace_all(parsed.where(~readable).withColumn("reason", F.lit("unreadable")))
     return parsed.drop("line_text")
 
 
@@ -77,7 +82,7 @@ def compacted_table(spark: SparkSession, path: str) -> PartitionedTable:
     return PartitionedTable(spark, path, schema, "date_only")
 
 
-def compact_lines(lines: DataFrame, table: PartitionedTable, quarantine: str) -> None:
+def compact_lines(lines: DataFrame, table: PartitionedTable, quarantine: PartitionedTable) -> None:
     """Replace the table's rows by the last landed copy of each bar; quarantine unusable lines."""
     reason = (
         F.when(~F.col("readable"), "unreadable")
@@ -92,9 +97,8 @@ def compact_lines(lines: DataFrame, table: PartitionedTable, quarantine: str) ->
             .groupBy(*BAR_KEY, "date_only")
             .agg(last_copy.alias("bar"), F.count("*").alias("source_lines"))
         )
-        table.replace(bars.select("*", "bar.*"), table.partitions())
-        unusable = checked.where("reason IS NOT NULL").select(*TEXT_LINE.names, "reason")
-        overwrite(unusable.hint("rebalance"), quarantine)
+        table.replace_all(bars.select("*", "bar.*"))
+        quarantine.replace_all(checked.where("reason IS NOT NULL"))
 
 
 def compaction_summary(table: PartitionedTable) -> DataFrame:

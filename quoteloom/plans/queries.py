@@ -145,7 +145,7 @@ def serving_daily_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every non-blank line of the landing folder as a bar, or marked as unreadable."""
-    quarantine = new_workspace(spark, "quarantine")
+    quarantine = landing_folder.line_quarantine(spark, new_workspace(spark, "quarantine"))
     return landing_folder.read_lines(captured_lines(spark, data_dir), quarantine)
 
 
@@ -158,7 +158,8 @@ def compact_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """A summary per date of the landing folder once compacted into a typed table."""
     work = new_workspace(spark, "compaction")
     table = landing_folder.compacted_table(spark, f"{work}/bars")
-    landing_folder.compact_lines(captured_lines(spark, data_dir), table, f"{work}/quarantine")
+    quarantine = landing_folder.line_quarantine(spark, f"{work}/quarantine")
+    landing_folder.compact_lines(captured_lines(spark, data_dir), table, quarantine)
     return landing_folder.compaction_summary(table)
 
 

@@ -10,17 +10,18 @@ from pyspark.sql import functions as F
 from quoteloom.functions import times
 from quoteloom.operators.bars import BAR_KEY, current_bars, dated_bars, ranked_bars
 from quoteloom.quality.counts import cleaning_counts
-from quoteloom.schemas import BAR_VALUES
+from quoteloom.schemas import BAR_VALUES, DATE, LONG, TEXT, layout
 from quoteloom.sinks.documents import RANKED_BARS
 from quoteloom.sinks.index import SearchIndex
 from quoteloom.sinks.store import BarStore
-from quoteloom.sinks.tables import overwrite
+from quoteloom.sinks.tables import PartitionedTable
 
 log = logging.getLogger(__name__)
 
 # The batch is due on Mondays at 01:00 UTC.
 _RUN_SECOND = 3600
 _SUNDAY = 6
+_COUNTS = layout(ticker=TEXT, raw_rows=LONG, clean_rows=LONG, week=DATE)
 _PUBLISHED = ("published_pct_change", "published_rank")
 
 
@@ -60,7 +61,9 @@ def run_weekly_batch(
         log.info("the store at %s holds no bars; nothing to index", store.folder.path)
         return WeeklyReport(week)
     index_ranked_bars(store, index, week)
-    per_ticker = overwrite(cleaning_counts(stored, week), f"{reports}/week={week.first}")
+    counts = PartitionedTable(stored.sparkSession, reports, _COUNTS, "week", regroup=False)
+    counts.replace(cleaning_counts(stored, week).withColumn("week", F.lit(week.first)))
+    per_ticker = counts.read([week.first]).drop("week")
     totals = per_ticker.agg(F.sum("raw_rows"), F.sum("clean_rows")).first()
     log.info("%s to %s: %d stored rows, %d after cleaning", *week, *totals)
     return WeeklyReport(week, *totals, per_ticker)

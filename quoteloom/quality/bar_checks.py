@@ -50,7 +50,7 @@ def separate_bad_rows(stored: DataFrame, table: PartitionedTable) -> None:
     """
     verdict = F.when(F.size("rules") == 0, CLEAN).otherwise(QUARANTINE)
     checked = stored.withColumn("rules", broken_rules()).withColumn("verdict", verdict)
-    table.replace(checked, [CLEAN, QUARANTINE])
+    table.replace_all(checked)
     given, written = _fingerprint(stored), _fingerprint(table.read())
     if given != written:
         raise RuntimeError(f"validation lost or doubled rows: read {given}, wrote {written}")

@@ -9,10 +9,10 @@ from quoteloom.operators.bars import daily_bars
 from quoteloom.operators.sequences import find_crowds
 from quoteloom.operators.trades import priced_trades
 from quoteloom.quality import bar_checks, counts, message_checks, trade_checks
-from quoteloom.schemas import FEEDS, REALTIME
+from quoteloom.schemas import REALTIME
 from quoteloom.session import new_workspace
 from quoteloom.sources.tables import DEFAULT_AS_OF, read_table
-from quoteloom.sources.topics import captured_topic
+from quoteloom.sources.topics import captured_messages, captured_topic
 
 
 def stage_counts(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
@@ -45,13 +45,13 @@ def bar_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages of both topics that give no records or lose some, with the reason."""
-    quarantine = new_workspace(spark, "quarantine")
-    return message_checks.quarantine_messages(_messages_by_feed(spark, data_dir), quarantine)
+    quarantine = message_checks.message_quarantine(spark, new_workspace(spark, "quarantine"))
+    return message_checks.quarantine_messages(captured_messages(spark, data_dir), quarantine)
 
 
 def message_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many messages of each topic a watermark could drop, for delays of up to a week."""
-    return message_checks.lateness_profile(_messages_by_feed(spark, data_dir))
+    return message_checks.lateness_profile(captured_messages(spark, data_dir))
 
 
 def tick_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +70,3 @@ def reconcile_trades_with_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     trades = priced_trades(read_table(spark, data_dir, "intraday_quotes"))
     bars = daily_bars(read_table(spark, data_dir, "stored_bars"), "low", "high")
     return trade_checks.reconcile_with_bars(trades, bars)
-
-
-def _messages_by_feed(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return {feed.name: captured_topic(spark, data_dir, feed).read() for feed in FEEDS}

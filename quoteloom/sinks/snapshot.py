@@ -1,29 +1,43 @@
 """Snapshots that map each symbol to the records of its latest message.
 
-A snapshot is a folder of JSON lines, one per symbol, so that no single task has to hold all of it:
-`{"symbol": ..., "kafka_ts": ..., "records": [...]}`.
+A feed's snapshot is a folder of JSON lines, one per symbol, so that no single task has to hold all
+of it: `{"symbol": ..., "kafka_ts": ..., "records": [...]}`.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType
 
 from quoteloom.functions import json_text
-from quoteloom.schemas import INSTANT, TEXT, layout
+from quoteloom.schemas import INSTANT, TEXT, Feed, layout
+from quoteloom.sinks.tables import PartitionedTable
 
 
-def write_snapshot(latest: DataFrame, path: str) -> None:
-    """Overwrite a snapshot with well-formed messages, one per key."""
-    head = json_text.to_json(F.struct(F.col("key").alias("symbol"), "kafka_ts"))
-    # In valid JSON a raw line break can only stand between tokens, so blanking it is lossless.
-    records = F.translate(json_text.as_array_text(F.col("value").cast("string")), "\r\n", "  ")
-    line = F.concat(F.rtrim(head, F.lit("}")), F.lit(',"records":'), records, F.lit("}"))
-    latest.select(line).write.mode("overwrite").text(path)
+class Snapshots:
+    """One snapshot per feed, under `feed=<name>`. A write that fails leaves the previous one."""
 
+    def __init__(self, spark: SparkSession, path: str):
+        lines = layout(value=TEXT, feed=TEXT)
+        self._table = PartitionedTable(spark, path, lines, "feed", "text", regroup=False)
 
-def read_snapshot(spark: SparkSession, path: str, record: StructType) -> DataFrame:
-    """A snapshot as `symbol`, `kafka_ts` and an array of `records`."""
-    lines = spark.read.schema(layout(symbol=TEXT, kafka_ts=INSTANT, records=TEXT)).json(path)
-    parsed = json_text.with_records(lines.withColumnRenamed("records", "text"), F.col("text"), record)
-    records = F.array_compact("records").cast(ArrayType(record))
-    return parsed.select("symbol", "kafka_ts", records.alias("records"))
+    def write(self, feed: Feed, latest: DataFrame) -> None:
+        """Replace a feed's snapshot by well-formed messages, one per key."""
+        head = json_text.to_json(F.struct(F.col("key").alias("symbol"), "kafka_ts"))
+        # In valid JSON a raw line break can only stand between tokens, so dropping it is lossless.
+        records = F.regexp_replace(F.col("value").cast("string"), r"[\r\n]", "")
+        line = F.concat(
+            F.rtrim(head, F.lit("}")),
+            F.lit(',"records":'),
+            json_text.as_array_text(records),
+            F.lit("}"),
+        )
+        lines = latest.select(line.alias("value"), F.lit(feed.name).alias("feed"))
+        self._table.replace(lines, [feed.name])
+
+    def read(self, feed: Feed) -> DataFrame:
+        """A feed's snapshot as `symbol`, `kafka_ts` and an array of `records`."""
+        records = ArrayType(json_text.json_layout(feed.record))
+        entry = F.from_json("value", layout(symbol=TEXT, kafka_ts=INSTANT, records=records))
+        entries = self._table.read([feed.name]).select(F.inline(F.array(entry)))
+        by_column_name = F.array_compact("records").cast(ArrayType(feed.record))
+        return entries.withColumn("records", by_column_name)

@@ -1,7 +1,7 @@
 """Output tables: plain partitioned folders that any Spark session can read.
 
 Both kinds rest on Spark's dynamic partition overwrite, so a write touches only the partitions
-it has rows for. A table has one writer at a time.
+it has rows for, and only once all their new files are complete. A table has one writer at a time.
 """
 
 import uuid
@@ -20,12 +20,6 @@ from quoteloom.sources.tables import no_rows
 SEGMENT = "segment"
 
 
-def overwrite(rows: DataFrame, path: str) -> DataFrame:
-    """Replace an unpartitioned Parquet table and return it as written."""
-    rows.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def partition_writer(rows: DataFrame, *partitions: str) -> DataFrameWriter:
     """A writer that replaces the partitions occurring in `rows` and leaves all others."""
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -122,6 +116,11 @@ class PartitionedTable(Table):
         self.recover()
         self._replace(rows, partitions)
 
+    def replace_all(self, rows: DataFrame) -> None:
+        """Make `rows` the table's only rows."""
+        self.recover()
+        self._replace(rows, self.partitions())
+
     def rewrite(self, partitions: Collection, change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace `partitions` by `change` applied to their rows.
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quoteloom.folders import Folder
-from quoteloom.schemas import HISTORICAL, MESSAGE, REALTIME, Feed
+from quoteloom.schemas import FEEDS, HISTORICAL, MESSAGE, REALTIME, Feed
 from quoteloom.sources.tables import no_rows, spread_if_small, table_path
 
 _CAPTURED_TOPICS = {HISTORICAL.name: "bar_messages", REALTIME.name: "tick_messages"}
@@ -113,3 +113,12 @@ class FolderTopic:
 def captured_topic(spark: SparkSession, data_dir: str, feed: Feed) -> FolderTopic:
     """A feed's topic as captured in a data folder."""
     return FolderTopic(spark, table_path(data_dir, _CAPTURED_TOPICS[feed.name]))
+
+
+def captured_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The messages of both topics of a data folder, each with the name of its `feed`."""
+    bars, ticks = (
+        captured_topic(spark, data_dir, feed).read().withColumn("feed", F.lit(feed.name))
+        for feed in FEEDS
+    )
+    return bars.union(ticks)

@@ -11,10 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from quoteloom.schemas import DATE, DOUBLE, LONG, TEXT, layout
-
-DAILY_BAR = layout(ticker=TEXT, date_only=DATE, close=DOUBLE, volume=LONG)
-
 
 def utc(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=timezone.utc)

@@ -99,7 +99,8 @@ class Market:
         messages = []
         for offset in range(0, 120, 2):
             key = self._chance.choice(SYMBOLS)
-            records = [self._mostly(self._bar(key, self._day_in_january()), [None]) for _ in "12345"]
+            days = (self._day_in_january() for _ in range(5))
+            records = [self._mostly(self._bar(key, day), [None]) for day in days]
             sent = f"2024-01-{self._chance.randint(28, 30)} 00:30:00"
             messages.append(message(offset, self._mostly(key, [None]), sent, self._text(records)))
         return messages
@@ -111,7 +112,8 @@ class Market:
         messages = []
         for offset in range(0, 270, 3):
             key = self._chance.choice(SYMBOLS)
-            sent = utc(self._chance.choice(starts)) + timedelta(seconds=self._chance.randrange(9) * 75)
+            sent = utc(self._chance.choice(starts))
+            sent += timedelta(seconds=self._chance.randrange(9) * 75)
             numbers = self._chance.sample(range(len(seconds)), 5)
             records = [{"ticker": key, **self._trade(n, seconds[n], 1000)} for n in numbers]
             messages.append(message(offset, self._mostly(key, [None]), sent, self._text(records)))
@@ -123,7 +125,8 @@ class Market:
             for ticker in self._chance.sample(SYMBOLS, 7):
                 monday = utc(f"{day + timedelta(days=7 - day.weekday())} 00:30:00")
                 landed = monday + timedelta(minutes=self._mostly(0, [30, 20_000], 0.3))
-                rows.append({**self._bar(ticker, day), "line_id": 2 * len(rows), "kafka_ts": landed})
+                origin = {"line_id": 2 * len(rows), "kafka_ts": landed}
+                rows.append(self._bar(ticker, day) | origin)
         return rows
 
     def _file_lines(self) -> list[tuple]:
@@ -134,4 +137,4 @@ class Market:
             record["kafka_ts"] = self._chance.choice(instants)
             record["note"] = self._chance.choice([True, "true", [1], {"a": 1}, "{", 1.0, 1, None])
             lines.append((f"part-{number % 7}.json", number // 7 + 1, self._text(record)))
-        return lines
+        return [*lines, ("blanks.json", 1, " \t"), ("blanks.json", 2, "\r")]

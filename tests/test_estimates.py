@@ -30,8 +30,8 @@ def data_dir(request, tmp_path_factory, dirty_tables) -> str:
         return request.getfixturevalue("sample_dir")
     chance, days = random.Random(2), [utc("2024-01-25 08:00"), utc("2024-01-25 17:00")]
     busy = [
-        ("HOT", chance.choice(days), no, "10:00:00", 1.0, chance.randrange(2**34), None, str(no // 2))
-        for no in range(60_000)
+        ("HOT", chance.choice(days), no, "10:00:00", 1.0, volume, None, str(no // 2))
+        for no, volume in enumerate(chance.choices(range(2**34), k=60_000))
     ]
     rows = [*dirty_tables["intraday_quotes"], *busy]
     return write_tables(tmp_path_factory.mktemp("busy"), {"intraday_quotes": rows})

@@ -54,7 +54,7 @@ def assert_whole_requests(files, most_pairs: int) -> None:
         for action, document in zip(lines[::2], lines[1::2], strict=True):
             target = json.loads(action)["index"]
             documents[target["_index"], target["_id"]] = json.loads(document)
-    fields = {"time": "2024-01-22 00:00:00", "close": 1.5, "kafka_ts": "2024-01-29T00:00:00.000001Z"}
+    fields = dict(time="2024-01-22 00:00:00", close=1.5, kafka_ts="2024-01-29T00:00:00.000001Z")
     assert documents == {
         ("stock_historical", f"{ticker}|2024-01-22 00:00:00"): {"ticker": ticker, **fields}
         for ticker in TICKERS

@@ -8,6 +8,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from quoteloom.catalog import QUERIES
 from quoteloom.functions.times import DateRange
@@ -39,8 +40,8 @@ def store_of(spark, *records):
     return frame(spark, STORED_BAR, [stored(n, LANDED, record) for n, record in enumerate(records)])
 
 
-def json_lines(folder: str) -> list:
-    files = Path(folder).rglob("part-*")
+def snapshot_lines(site, feed) -> list:
+    files = Path(site.home, "snapshots", f"feed={feed.name}").glob("part-*")
     return [json.loads(line) for path in files for line in path.read_bytes().splitlines()]
 
 
@@ -116,7 +117,7 @@ def test_publishing_again_adds_no_message_and_the_snapshot_holds_the_last_fetch(
     for _ in range(2):
         feeds.publish(site, HISTORICAL, frame(spark, DAILY_QUOTE, rows))
     assert site.topic(HISTORICAL).read().count() == 2
-    (entry,) = json_lines(site.snapshot(HISTORICAL))
+    (entry,) = snapshot_lines(site, HISTORICAL)
     assert entry["symbol"] == "A"
     assert [list(record.values()) for record in entry["records"]] == [
         ["A", "2024-01-22 00:00:00", 16100.0, 17000.0, 16000.0, 16500.0, 2**33],
@@ -128,10 +129,20 @@ def test_a_rebuilt_snapshot_has_one_line_per_symbol(site):
     values = {"A": '{\n"ticker": "A"\r\n}', "B}": [{"ticker": "B"}, None]}
     deliver(site, REALTIME, [message(len(key), key, LANDED, v) for key, v in values.items()])
     feeds.rebuild_snapshot(site, REALTIME)
-    snapshot = {line["symbol"]: line["records"] for line in json_lines(site.snapshot(REALTIME))}
+    snapshot = {line["symbol"]: line["records"] for line in snapshot_lines(site, REALTIME)}
     assert snapshot == {"A": [{"ticker": "A"}], "B}": [{"ticker": "B"}, None]}
 
 
+def test_a_failed_write_leaves_the_previous_snapshot(spark, site):
+    latest = frame(spark, MESSAGE, [message(1, "A", LANDED, [{"ticker": "A"}])]).repartition(2)
+    site.snapshots.write(REALTIME, latest)
+    with pytest.raises(Exception, match=CRASH):
+        site.snapshots.write(REALTIME, latest.where(F.assert_true(F.rand() > 1, CRASH).isNull()))
+    assert rows_of(site.snapshots.read(REALTIME), "symbol") == [("A",)]
+    site.snapshots.write(REALTIME, latest.limit(0))
+    assert snapshot_lines(site, REALTIME) == []
+
+
 def test_fetches_can_reach_the_tick_index_newest_first(spark, site, dirty_tables, dirty_dir):
     rows = dirty_tables["intraday_quotes"]
     for fetches in thirds(sorted({row["fetched_at"] for row in rows}, reverse=True)):
@@ -183,25 +194,25 @@ def landed_lines(spark, tmp_path):
 
 
 def test_unreadable_lines_are_quarantined_with_their_place(spark, tmp_path, landed_lines):
-    quarantine = str(tmp_path / "quarantine")
+    quarantine = landing_folder.line_quarantine(spark, str(tmp_path / "quarantine"))
     assert landing_folder.read_lines(landed_lines, quarantine).count() == 4
-    ((file_name, line_no, text),) = rows_of(spark.read.parquet(quarantine))
+    ((file_name, line_no, text, _),) = rows_of(quarantine.read())
     assert (file_name.endswith("a.json"), line_no, len(text)) == (True, 3, 30)
 
 
 def test_compacting_again_replaces_the_table(spark, tmp_path, landed_lines):
     table = landing_folder.compacted_table(spark, str(tmp_path / "bars"))
-    quarantine = str(tmp_path / "quarantine")
+    quarantine = landing_folder.line_quarantine(spark, str(tmp_path / "quarantine"))
     for _ in range(2):
         landing_folder.compact_lines(landed_lines, table, quarantine)
     assert rows_of(table.read(), "close", "source_lines") == [(3.0, 2)]
     assert len(list((tmp_path / "bars").rglob("part-*"))) == 1
-    assert rows_of(spark.read.parquet(quarantine), "reason") == [("bad_time",), ("unreadable",)]
+    assert rows_of(quarantine.read(), "reason") == [("bad_time",), ("unreadable",)]
 
 
 def test_validation_notices_a_lost_row(spark, tmp_path, dirty_dir, monkeypatch):
     table = bar_checks.verdict_table(spark, str(tmp_path))
-    write = table.replace
-    monkeypatch.setattr(table, "replace", lambda rows, scope: write(rows.where("line_id > 0"), scope))
+    write = table.replace_all
+    monkeypatch.setattr(table, "replace_all", lambda rows: write(rows.where("line_id > 0")))
     with pytest.raises(RuntimeError, match="lost or doubled"):
         bar_checks.separate_bad_rows(read_table(spark, dirty_dir, "stored_bars"), table)

@@ -35,9 +35,9 @@ def planted_bars() -> list[dict]:
     closes["HALTED"] = np.where(position % 5 == 3, 0.0, closes["T01"])
     closes["LATE"] = np.where(position < 85, 0.0, closes["T02"])
     records = [
-        bar(ticker, str(day), None, float(close), volume=int(size * chance.lognormal(0, 0.5) * boost))
+        bar(ticker, str(day), None, float(close), volume=int(size * factor))
         for (ticker, series), size in zip(closes.items(), chance.lognormal(10, 2, len(closes)))
-        for day, close, boost in zip(DAYS, series, storm)
+        for day, close, factor in zip(DAYS, series, storm * chance.lognormal(0, 0.5, len(DAYS)))
     ]
     for at, volume in zip(range(0, len(records), 97), [None, 0, -5] * 30):
         records[at]["volume"] = volume
@@ -105,21 +105,23 @@ def test_factors_are_the_leading_singular_vectors(spark, data_dir, vectors):
     matrix = np.array([vectors[ticker] for ticker in sorted(vectors)])
     loadings = matrix @ np.linalg.svd(matrix, full_matrices=False).Vh[:3].T
     loadings *= np.sign(loadings.sum(axis=0))
-    found = as_pandas(queries.return_factors(spark, data_dir)).pivot(index="ticker", columns="factor")
+    found = as_pandas(queries.return_factors(spark, data_dir))
+    found = found.pivot(index="ticker", columns="factor")
     assert np.allclose(found["loading"], loadings, atol=1e-6)
     assert np.allclose(found["explained_share"], (loadings**2).mean(axis=0), atol=1e-6)
 
 
 def test_volatility_models_beat_the_grid(spark, data_dir, bars):
     series = bars.dropna(subset="daily_return").groupby("ticker")["daily_return"].agg(list)
-    series = {ticker: values for ticker, values in series.items() if len(values) >= 60 and any(values)}
+    series = dict(series[(series.map(len) >= 60) & series.map(any)])
     grid = [(a / 20, b / 20) for a, b in product(range(20), repeat=2) if a + b < 20]
     found = rows_of(queries.volatility_models(spark, data_dir))
     assert {row[0]: row[1] for row in found} == {name: len(series[name]) for name in series}
     for ticker, _, alpha, beta, *figures in found:
         assert min(alpha, beta) >= 0 and alpha + beta <= 0.999
         assert figures == pytest.approx(brute_force.garch(series[ticker], alpha, beta), rel=1e-9)
-        assert figures[0] >= max(brute_force.garch(series[ticker], *pair)[0] for pair in grid) - 1e-9
+        best = max(brute_force.garch(series[ticker], *pair)[0] for pair in grid)
+        assert figures[0] >= best - 1e-9
 
 
 def test_segments_are_tighter_than_a_cut_by_volatility(spark, data_dir, bars):

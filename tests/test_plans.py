@@ -46,7 +46,8 @@ def test_trading_hours_reach_the_file_scan(spark, dirty_dir, plan_of):
 
 
 @pytest.mark.parametrize(
-    ("query", "unused"), [(analytics.max_drawdown, "volume"), (analytics.minute_candles, "match_type")]
+    ("query", "unused"),
+    [(analytics.max_drawdown, "volume"), (analytics.minute_candles, "match_type")],
 )
 def test_copies_and_unused_columns_go_before_the_shuffle(spark, dirty_dir, plan_of, query, unused):
     plan = plan_of(query(spark, dirty_dir))

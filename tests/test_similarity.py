@@ -65,4 +65,4 @@ def test_components_of_a_chain_a_hub_and_lone_nodes(spark):
     found = connected_components(nodes, frame(spark, layout(a=TEXT, b=TEXT), links))
     least = least_connected(names, links)
     groups = list(least.values())
-    assert rows_of(found) == sorted((name, least[name], groups.count(least[name])) for name in names)
+    assert rows_of(found) == sorted((n, least[n], groups.count(least[n])) for n in names)

@@ -16,9 +16,9 @@ from quoteloom.operators.trades import distinct_trades, priced_trades
 from quoteloom.quality.bar_checks import revision_history
 from quoteloom.quality.message_checks import lateness_profile
 from quoteloom.quality.trade_checks import misprinted_prices
-from quoteloom.schemas import DOUBLE, FEEDS, INT, INTRADAY_QUOTE, LONG, TEXT, layout
+from quoteloom.schemas import DOUBLE, INT, INTRADAY_QUOTE, LONG, TEXT, layout
 from quoteloom.sources.tables import read_table
-from quoteloom.sources.topics import captured_topic
+from quoteloom.sources.topics import captured_messages
 from tests.builders import frame, rows_of, utc
 from tests.comparison import assert_matches_sql
 
@@ -60,7 +60,8 @@ def test_neighbours_are_found_across_blocks(spark, values, width):
         return {f"step_{step + 3}": F.lag("at", step).over(window) for step in (-3, -1, 1, 3)}
 
     rows = frame(spark, ROW, values)
-    whole, cut = (sequences.with_neighbours(rows, in_blocks(w), 3, neighbours) for w in (None, width))
+    whole = sequences.with_neighbours(rows, in_blocks(None), 3, neighbours)
+    cut = sequences.with_neighbours(rows, in_blocks(width), 3, neighbours)
     assert rows_of(cut) == rows_of(whole)
 
 
@@ -83,7 +84,7 @@ def test_the_median_is_exact(spark, values):
         if key and value is not None:
             groups[key].append(value)
     medians = exact_median(frame(spark, ROW, values), "key", "value", "median")
-    assert dict(rows_of(medians)) == {key: statistics.median(group) for key, group in groups.items()}
+    assert dict(rows_of(medians)) == {key: statistics.median(groups[key]) for key in groups}
 
 
 @pytest.mark.parametrize("partitions", [1, 3])
@@ -121,8 +122,7 @@ def test_a_crowded_bar_has_the_same_versions(spark, dirty_dir):
 
 
 def test_lateness_carries_across_blocks(spark, dirty_dir):
-    messages = {feed.name: captured_topic(spark, dirty_dir, feed).read() for feed in FEEDS}
-    profile = lateness_profile(messages, block_rows=10)
+    profile = lateness_profile(captured_messages(spark, dirty_dir), block_rows=10)
     assert_matches_sql(profile, QUERIES["message_lateness"], dirty_dir)
 
 

@@ -94,7 +94,8 @@ def test_a_stream_started_afresh_overwrites_nothing(site):
         topic = FolderTopic(site.spark, f"{site.home}/topic-{offset}")
         topic.publish(site.spark.createDataFrame([message(0, "A", "2024-01-29", records)]))
         progress = site.progress(f"landing-{offset}")
-        start_landing(topic, site.store, site.quarantine, progress, UNTIL_DRAINED).awaitTermination()
+        stream = start_landing(topic, site.store, site.quarantine, progress, UNTIL_DRAINED)
+        stream.awaitTermination()
     assert rows_of(site.store.read(), "close") == [(1.0,), (2.0,)]
 
 
