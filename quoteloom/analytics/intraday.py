@@ -1,13 +1,14 @@
 """Summaries of the trading day by time slot or by price.
 
 The functions take `operators.trades.priced_trades`. All aggregate before any window, so a busy
-symbol contributes no more rows to a window than a quiet one.
+symbol contributes no more slots to a window than a quiet one.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quoteloom.functions import prices, times
+from quoteloom.operators import sequences
 from quoteloom.operators.trades import (
     SYMBOL_DAY,
     candle_values,
@@ -16,6 +17,7 @@ from quoteloom.operators.trades import (
     last_price,
     turnover,
 )
+from quoteloom.session import checkpointed
 
 _MINUTE = 60
 _QUARTER_HOUR = 15 * _MINUTE
@@ -70,16 +72,30 @@ def volume_curve(trades: DataFrame, slot_minutes: int = 15) -> DataFrame:
     )
 
 
-def volume_profile(trades: DataFrame) -> DataFrame:
-    """The volume at each price of a symbol's day. The busiest price is the lowest on a tie."""
-    day = Window.partitionBy(*SYMBOL_DAY)
-    busiest = F.min(F.struct(-F.col("volume"), "price")).over(day)["price"]
-    up_to_price = F.sum("volume").over(day.orderBy("price"))
-    return (
-        trades.groupBy(*SYMBOL_DAY, "price")
-        .agg(F.count("*").alias("trades"), F.sum("volume").alias("volume"))
-        .withColumn("cum_share", up_to_price / F.sum("volume").over(day))
-        .withColumn("is_busiest", F.col("price") == busiest)
+def volume_profile(trades: DataFrame, crowds: sequences.Crowds | None = None) -> DataFrame:
+    """The volume at each price of a symbol's day. The busiest price is the lowest on a tie.
+
+    Unlike slots, prices have no fixed number, so a symbol with very many is accumulated in blocks.
+    """
+    volume = F.col("volume")
+    of_the_day = {"day_volume": F.sum(volume), "busiest": F.min(F.struct(-volume, "price"))}
+
+    def accumulated(levels: DataFrame, order: sequences.GroupOrder) -> DataFrame:
+        running = sequences.with_running(levels, order, so_far=sequences.running_sum(volume))
+        if order.block_rows is None:
+            day = Window.partitionBy(*SYMBOL_DAY)
+            return running.withColumns({n: figure.over(day) for n, figure in of_the_day.items()})
+        figures = (figure.alias(name) for name, figure in of_the_day.items())
+        return running.join(levels.groupBy(*SYMBOL_DAY).agg(*figures), list(SYMBOL_DAY))
+
+    per_price = F.count("*").alias("trades"), F.sum(volume).alias("volume")
+    levels = checkpointed(trades.groupBy(*SYMBOL_DAY, "price").agg(*per_price))
+    crowds = crowds or sequences.find_crowds(levels, "symbol")
+    by_price = sequences.GroupOrder(SYMBOL_DAY, ["price"])
+    return sequences.by_group_size(levels, by_price, crowds, accumulated).select(
+        *levels.columns,
+        (F.col("so_far") / F.col("day_volume")).alias("cum_share"),
+        (F.col("price") == F.col("busiest.price")).alias("is_busiest"),
     )
 
 

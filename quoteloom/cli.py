@@ -8,9 +8,10 @@ from datetime import date
 
 from quoteloom import commands
 from quoteloom.catalog import QUERIES
+from quoteloom.sources.tables import DEFAULT_AS_OF
 from quoteloom.streaming.landing import LANDING_INTERVAL
 from quoteloom.streaming.runner import UNTIL_DRAINED, WITHOUT_PAUSE
-from quoteloom.streaming.views import LIVE_VIEWS
+from quoteloom.streaming.views import LIVE_VIEWS, VIEW_INTERVAL
 
 Parser = argparse.ArgumentParser
 
@@ -43,13 +44,20 @@ def _parser() -> Parser:
 
     _pace(command("land", commands.land, _site), LANDING_INTERVAL)
 
+    takeover = command("import", commands.import_bars, _site)
+    takeover.add_argument("folder", help="bar records with their kafka_ts")
+    takeover.add_argument("--format", choices=("json", "parquet"), default="json")
+
     ticks = command("index-ticks", commands.index_ticks, _site, _pace, _hold)
     ticks.add_argument("--distinct", action="store_true", help="one document per tick, not copy")
 
     batch = command("weekly", commands.run_weekly, _site, _rows, _as_of)
     batch.add_argument("--sample", metavar="TICKER", help="also show this ticker's ranked bars")
 
-    command("view", commands.keep_view, _site, _pace).add_argument("view", choices=LIVE_VIEWS)
+    view = command("view", commands.keep_view, _site)
+    view.add_argument("view", choices=LIVE_VIEWS)
+    _pace(view, VIEW_INTERVAL)
+
     command("reindex", commands.reindex, _site, _dates)
     command("export", commands.export, _site)
     command("snapshot", commands.rebuild_snapshots, _site)
@@ -69,6 +77,9 @@ def _parser() -> Parser:
     query.add_argument("name", choices=QUERIES, metavar="NAME", help="see the list command")
     query.add_argument("data_dir", help="a folder with one Parquet table per stage")
     query.add_argument("--output", help="a new folder for the whole result, as Parquet")
+    query.add_argument(
+        "--as-of", type=date.fromisoformat, default=DEFAULT_AS_OF, help="default: %(default)s"
+    )
     return parser
 
 

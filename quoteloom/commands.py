@@ -2,6 +2,7 @@
 
 import inspect
 import os
+import uuid
 from argparse import Namespace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from quoteloom.schemas import DAILY_QUOTE, FEEDS, HISTORICAL, INTRADAY_QUOTE, RE
 from quoteloom.session import build_session
 from quoteloom.sinks.bulk_client import http_transport
 from quoteloom.sinks.index import ClusterIndex, FolderIndex
+from quoteloom.sinks.store import BarStore
 from quoteloom.sources.text_lines import read_text_lines
 from quoteloom.sources.topics import KafkaTopic
 from quoteloom.streaming.views import start_view
@@ -55,6 +57,16 @@ def land(options: Namespace) -> None:
     application.land_bars(_deployment(options), options.interval).awaitTermination()
 
 
+def import_bars(options: Namespace) -> None:
+    """Take an existing folder of landed bars over into the store."""
+    site = _deployment(options)
+    source = BarStore(site.spark, options.folder, options.format)
+    if not source.folder.exists():
+        raise SystemExit(f"there is no folder {options.folder}")
+    segment = f"import-{uuid.uuid5(uuid.NAMESPACE_URL, source.folder.path)}"
+    site.store.import_history(source.read(), segment)
+
+
 def index_ticks(options: Namespace) -> None:
     """Send the realtime topic to the search index."""
     stream = application.index_ticks(
@@ -151,7 +163,9 @@ def list_queries(_: Namespace) -> None:
 
 def run_query(options: Namespace) -> None:
     """Run a ready-made query over a data folder, and show or save its result."""
-    result = QUERIES[options.name](_session(), options.data_dir)
+    query = QUERIES[options.name]
+    dated = {"as_of": options.as_of} if "as_of" in inspect.signature(query).parameters else {}
+    result = query(_session(), options.data_dir, **dated)
     if options.output:
         result.write.parquet(options.output)
     else:

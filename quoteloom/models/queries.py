@@ -9,9 +9,6 @@ from quoteloom.operators.bars import daily_bars
 from quoteloom.operators.trades import priced_trades
 from quoteloom.sources.tables import DEFAULT_AS_OF, read_table
 
-# Forecasts are scored on the current month and trained on everything before it.
-DEFAULT_SPLIT = DEFAULT_AS_OF.replace(day=1)
-
 
 def approx_closest_peer(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every ticker, another whose daily returns move most like its own."""
@@ -29,15 +26,17 @@ def return_factors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def next_day_direction(
-    spark: SparkSession, data_dir: str, split: date = DEFAULT_SPLIT
+    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
-    """The predicted chance of a higher close for each bar from `split` on; prints its quality."""
-    return _reported("Direction", forecasts.forecast_direction(_bars(spark, data_dir), split))
+    """Each bar's chance of a higher close in the month of `as_of`, learned from earlier months."""
+    bars = _bars(spark, data_dir)
+    return _reported("Direction", forecasts.forecast_direction(bars, as_of.replace(day=1)))
 
 
-def next_day_volume(spark: SparkSession, data_dir: str, split: date = DEFAULT_SPLIT) -> DataFrame:
-    """The predicted log volume of each bar from `split` on; prints its quality."""
-    return _reported("Volume", forecasts.forecast_volume(_bars(spark, data_dir, "volume"), split))
+def next_day_volume(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Each bar's predicted log volume in the month of `as_of`, learned from earlier months."""
+    bars = _bars(spark, data_dir, "volume")
+    return _reported("Volume", forecasts.forecast_volume(bars, as_of.replace(day=1)))
 
 
 def ticker_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -99,14 +99,22 @@ def refresh_serving_view(
 
 def combined_history(bars: DataFrame, trades: DataFrame) -> DataFrame:
     """Daily bars where they exist (source 'batch'), else bars built from trades ('speed')."""
+    day = ["ticker", "date_only"]
+
+    def layer(rows: DataFrame, source: str) -> DataFrame:
+        return rows.select(*day, F.struct(*BAR_VALUES, F.lit(source).alias("source")).alias(source))
+
     provisional = (
         trades.groupBy(F.col("symbol").alias("ticker"), F.col("trade_date").alias("date_only"))
         .agg(*candle_values())
         .withColumns({name: prices.in_units(F.col(name)) for name in BAR_PRICES})
-        .join(bars, ["ticker", "date_only"], "left_anti")
-        .withColumn("source", F.lit("speed"))
     )
-    return bars.withColumn("source", F.lit("batch")).unionByName(provisional)
+    return (
+        layer(bars, "batch")
+        .join(layer(provisional, "speed"), day, "full")
+        .select(*day, F.coalesce("batch", "speed").alias("bar"))
+        .select(*day, "bar.*")
+    )
 
 
 def _replace_dates(table: PartitionedTable, rows: DataFrame, dates: times.DateRange | None) -> None:

@@ -68,5 +68,4 @@ def bad_trade_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_trades_with_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trades outside their day's price range, and days that one of the two sources lacks."""
     trades = priced_trades(read_table(spark, data_dir, "intraday_quotes"))
-    bars = daily_bars(read_table(spark, data_dir, "stored_bars"), "low", "high")
-    return trade_checks.reconcile_with_bars(trades, bars)
+    return trade_checks.reconcile_with_bars(trades, read_table(spark, data_dir, "stored_bars"))

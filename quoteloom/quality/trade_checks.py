@@ -4,8 +4,12 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from quoteloom.functions import prices
+from quoteloom.functions.times import DateRange
+from quoteloom.operators.bars import daily_bars, dated_bars
 from quoteloom.operators.sequences import Crowds, GroupOrder, by_group_size, with_neighbours
 from quoteloom.operators.trades import SYMBOL_DAY, TRADING_DAY
+from quoteloom.session import checkpointed
+from quoteloom.sinks.tables import partition_values
 
 _RANGE_DECIMALS = 6
 
@@ -44,20 +48,17 @@ def misprinted_prices(
     )
 
 
-def reconcile_with_bars(trades: DataFrame, bars: DataFrame) -> DataFrame:
+def reconcile_with_bars(trades: DataFrame, stored: DataFrame) -> DataFrame:
     """Compare each symbol's trades with its daily bar, on every date that has any trades.
 
     `status` is 'no_bar', 'no_trades', 'mismatch' (trades outside the bar's range) or 'ok'. Trades
     are counted per price first, so a busy symbol brings only its price levels to the join.
     """
-    levels = trades.groupBy(*SYMBOL_DAY, "price").count()
-    ranges = bars.select(
-        F.col("ticker").alias("symbol"),
-        F.col("date_only").alias("trade_date"),
-        "low",
-        "high",
-        F.lit(True).alias("has_bar"),
-    ).join(levels.select("trade_date").distinct(), "trade_date", "left_semi")
+    levels = checkpointed(trades.groupBy(*SYMBOL_DAY, "price").count())
+    days = partition_values(levels, "trade_date")
+    span = DateRange(min(days), max(days)) if days else None
+    bars = daily_bars(dated_bars(stored, span).where(F.col("date_only").isin(days)), "low", "high")
+    ranges = bars.select("ticker", "date_only", "low", "high").toDF(*SYMBOL_DAY, "low", "high")
     price = prices.rounded(prices.in_units(F.col("price")), _RANGE_DECIMALS)
     outside = prices.sum_where((price < F.col("low")) | (price > F.col("high")), F.col("count"))
     status = (
@@ -66,12 +67,14 @@ def reconcile_with_bars(trades: DataFrame, bars: DataFrame) -> DataFrame:
         .when(F.col("outside_range") > 0, "mismatch")
         .otherwise("ok")
     )
+    # Spark can split a hot key of a left join, but not of a full one.
     return (
-        levels.join(ranges, list(SYMBOL_DAY), "full")
+        levels.join(ranges, list(SYMBOL_DAY), "left")
+        .unionByName(ranges.withColumn("is_bar", F.lit(True)), allowMissingColumns=True)
         .groupBy(*SYMBOL_DAY)
         .agg(
             F.coalesce(F.sum("count"), F.lit(0)).alias("trades"),
-            F.when(F.bool_or("has_bar"), outside).alias("outside_range"),
+            F.when(F.bool_or("is_bar"), outside).alias("outside_range"),
         )
         .withColumn("status", status)
     )

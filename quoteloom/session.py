@@ -11,18 +11,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_START_UP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Streams run the same plans in every batch; this keeps all their generated code compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording a Python call site for every column expression slows down building plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+# Used unless the cluster or the caller says otherwise.
 _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.ui.enabled": "false",
     # Keeps the state of streams off the heap, and saves only its changes after a batch.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Streams run the same plans in every batch; this keeps all their generated code compiled.
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    # Recording a Python call site for every column expression slows down building plans.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -30,8 +33,12 @@ def build_session(
     app_name: str = "quoteloom", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session. No result depends on its time zone or ANSI mode."""
-    builder = SparkSession.builder.appName(app_name).config(map={**_DEFAULTS, **(settings or {})})
-    return builder.getOrCreate()
+    chosen = {**_START_UP_SETTINGS, **(settings or {})}
+    spark = SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
+    for name, value in _DEFAULTS.items():
+        if name not in chosen and not spark.sparkContext.getConf().contains(name):
+            spark.conf.set(name, value)
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -58,10 +58,18 @@ class KafkaTopic:
 
     def publish(self, messages: DataFrame) -> None:
         """Send each message at least once. Kafka stamps it with the time of sending."""
-        writer = messages.select("key", "value").write
+        writer = to_kafka(messages).write
         writer.save(format="kafka", mode="append", topic=self._name, **self._options)
 
 
+def to_kafka(messages: DataFrame) -> DataFrame:
+    """Messages as the Kafka connector's rows, each key's from one task and oldest first.
+
+    Readers let the last sent copy of a bar win, so the order of sending must be that of fetching.
+    """
+    return messages.repartition("key").sortWithinPartitions("kafka_ts").select("key", "value")
+
+
 def from_kafka(records: DataFrame) -> DataFrame:
     """The Kafka connector's rows as messages."""
     return records.select(

@@ -20,7 +20,9 @@ from quoteloom.streaming import (
     quote_board,
     tick_views,
 )
-from quoteloom.streaming.runner import WITHOUT_PAUSE
+
+# The feed is polled once a minute; shorter batches would only revisit the same days more often.
+VIEW_INTERVAL = "1 minute"
 
 
 class LiveView(NamedTuple):
@@ -66,7 +68,7 @@ LIVE_VIEWS = {
 
 
 def start_view(
-    site: Deployment, name: str, interval: str | None = WITHOUT_PAUSE, store: BarStore | None = None
+    site: Deployment, name: str, interval: str | None = VIEW_INTERVAL, store: BarStore | None = None
 ) -> StreamingQuery:
     """Start or resume a live table of a deployment. `store` stands in for the deployment's own."""
     view = LIVE_VIEWS[name]

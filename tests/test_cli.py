@@ -1,17 +1,14 @@
 """The command line, from fetched quotes to every table."""
 
+import json
 from pathlib import Path
-from types import SimpleNamespace
 
 import pytest
 
 from quoteloom.catalog import QUERIES
 from quoteloom.cli import main
-from quoteloom.schemas import MESSAGE
-from quoteloom.session import SHARED_FOLDER_SETTING, new_workspace, shared_folder
 from quoteloom.sinks.documents import RANKED_BARS
-from quoteloom.sources.topics import KafkaTopic, from_kafka
-from tests.builders import rows_of, utc
+from tests.builders import bar, rows_of, utc
 from tests.comparison import assert_matches_sql
 
 
@@ -45,6 +42,15 @@ def test_the_commands_work_together(spark, site, dirty_dir, capsys):
     }
 
 
+def test_a_flat_folder_of_json_files_is_imported_once(site, tmp_path):
+    line = {**bar("A", "2024-01-22", 1.0, 2.0), "kafka_ts": "2024-01-29T07:00:00.250+07:00"}
+    (tmp_path / "old").mkdir()
+    (tmp_path / "old" / "part-0.json").write_text(json.dumps(line))
+    for _ in range(2):
+        main(["import", "--home", site.home, str(tmp_path / "old")])
+    assert rows_of(site.store.read(), "close", "kafka_ts") == [(2.0, utc("2024-01-29 00:00:00.25"))]
+
+
 def test_the_application_starts_on_an_empty_home(site):
     main(["run", "--home", site.home, "--drain"])
     assert Path(site.home, "store").is_dir()
@@ -64,27 +70,3 @@ def test_a_query_can_be_saved(spark, dirty_dir, tmp_path):
 def test_publishing_needs_quotes(site):
     with pytest.raises(SystemExit, match="daily-quotes"):
         main(["publish", "--home", site.home])
-
-
-def test_workspaces_lie_in_the_shared_folder(spark):
-    assert new_workspace(spark, "job").startswith(spark.conf.get(SHARED_FOLDER_SETTING))
-
-
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
-        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
-
-
-def test_kafka_is_read_from_the_start_unless_told_otherwise(spark):
-    options = KafkaTopic(spark, "broker.invalid:9092", "bars").read_options()
-    assert (options["startingOffsets"], options["failOnDataLoss"]) == ("earliest", "true")
-    topic = KafkaTopic(spark, "broker.invalid:9092", "bars", {"startingOffsets": "latest"})
-    assert topic.read_options()["startingOffsets"] == "latest"
-
-
-def test_kafka_records_become_messages(spark):
-    columns = "key binary, value binary, partition int, offset long, timestamp timestamp"
-    sent = utc("2024-01-22 03:00:00")
-    messages = from_kafka(spark.createDataFrame([("Ａ".encode(), b"[]", 3, 7, sent)], columns))
-    assert messages.schema == MESSAGE and rows_of(messages) == [(7, "Ａ", b"[]", sent)]

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from quoteloom.analytics import tape
+from quoteloom.analytics import intraday, tape
 from quoteloom.catalog import QUERIES
 from quoteloom.operators import quotes, sequences
 from quoteloom.operators.dedup import first_per_key, last_per_key
@@ -25,6 +25,14 @@ from tests.comparison import assert_matches_sql
 ROW = layout(key=TEXT, at=INT, value=DOUBLE)
 
 
+@pytest.fixture(scope="module", autouse=True)
+def several_partitions(spark):
+    """Keep Spark from merging these few rows into one partition, which would hide faulty seams."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 @pytest.fixture(scope="module")
 def values() -> list[tuple]:
     chance = random.Random(3)
@@ -102,6 +110,7 @@ def test_the_surviving_copy_does_not_depend_on_the_input_order(spark, partitions
         ("trade_price_changes", tape.price_changes, distinct_trades),
         ("running_vwap", tape.running_day_figures, priced_trades),
         ("trade_markouts", tape.markouts, priced_trades),
+        ("volume_at_price", intraday.volume_profile, priced_trades),
         ("bad_trade_prices", misprinted_prices, priced_trades),
     ],
 )
