@@ -1,5 +1,7 @@
 """Every ready-made query against the SQL that restates it, and on tables without rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from quoteloom.catalog import QUERIES, equivalent_sql
@@ -9,11 +11,16 @@ WITH_SQL = [name for name, query in QUERIES.items() if equivalent_sql(query)]
 WITHOUT_SQL = [name for name in QUERIES if name not in WITH_SQL]
 
 
-@pytest.mark.parametrize("folder", ["sample_dir", "dirty_dir", "empty_dir"])
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_query_returns_what_its_sql_returns(spark, request, name, folder):
-    data_dir, query = request.getfixturevalue(folder), QUERIES[name]
-    assert_matches_sql(query(spark, data_dir), query, data_dir)
+def test_query_returns_what_its_sql_returns(spark, sample_dir, dirty_dir, empty_dir, name):
+    query = QUERIES[name]
+
+    def compare(data_dir: str) -> None:
+        assert_matches_sql(query(spark, data_dir), query, data_dir)
+
+    # Small jobs mostly wait for planning, so the three run side by side.
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(compare, [sample_dir, dirty_dir, empty_dir]))
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
