@@ -27,6 +27,8 @@ ship_with_tasks(__name__)
 TILE_SIZE = 2048
 
 _MAX_CELLS = 4096
+# An exact search visits many cells per vector, so it gains from smaller ones.
+_EXACT_SEARCH_FINENESS = 4
 _TRAINING_VECTORS_PER_CELL = 64
 _TRAINING_STEPS = 3
 _AUDITED_VECTORS = 400
@@ -46,7 +48,7 @@ def spanning_links(vectors: DataFrame, threshold: float, tile_size: int = TILE_S
     No pair is missed: if partners reside in different cells, one of them is within half their
     distance of the plane between the two centres, and so visits the other's cell.
     """
-    centres = _train_centres(vectors, vectors.count())
+    centres = _train_centres(vectors, vectors.count(), _EXACT_SEARCH_FINENESS)
     half_distance = math.sqrt(2 - 2 * threshold) / 2
 
     def near_borders(to_centres: np.ndarray) -> np.ndarray:
@@ -99,9 +101,9 @@ def closest_peers(
     )
 
 
-def _train_centres(vectors: DataFrame, total: int) -> np.ndarray:
-    """About sqrt(total) unit centres. They decide how the work is split, not what is found."""
-    cells = min(math.isqrt(total), _MAX_CELLS)
+def _train_centres(vectors: DataFrame, total: int, fineness: int = 1) -> np.ndarray:
+    """About `fineness` * sqrt(total) unit centres, which split the work into cells."""
+    cells = min(fineness * math.isqrt(total), total, _MAX_CELLS)
     centres = np.array([row.vector for row in vectors.orderBy(F.xxhash64("id")).take(cells)])
     if cells < 2:
         return centres

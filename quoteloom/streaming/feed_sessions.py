@@ -22,9 +22,7 @@ FEED_SESSION = layout(
 
 # `batch_messages` of a session's messages came with `batch`. A replay of that batch takes them
 # out before it adds them again.
-_STORED = layout(
-    FEED_SESSION, previous_end=INSTANT, batch=TEXT, batch_messages=LONG, end_date=DATE
-)
+_STORED = layout(FEED_SESSION, previous_end=INSTANT, batch=TEXT, batch_messages=LONG, end_date=DATE)
 
 
 def session_table(spark: SparkSession, path: str) -> PartitionedTable:
