@@ -58,7 +58,9 @@ def reconcile_with_bars(trades: DataFrame, stored: DataFrame) -> DataFrame:
     days = partition_values(levels, "trade_date")
     span = DateRange(min(days), max(days)) if days else None
     bars = daily_bars(dated_bars(stored, span).where(F.col("date_only").isin(days)), "low", "high")
-    ranges = bars.select("ticker", "date_only", "low", "high").toDF(*SYMBOL_DAY, "low", "high")
+    ranges = checkpointed(
+        bars.select("ticker", "date_only", "low", "high").toDF(*SYMBOL_DAY, "low", "high")
+    )
     price = prices.rounded(prices.in_units(F.col("price")), _RANGE_DECIMALS)
     outside = prices.sum_where((price < F.col("low")) | (price > F.col("high")), F.col("count"))
     status = (
@@ -67,7 +69,7 @@ def reconcile_with_bars(trades: DataFrame, stored: DataFrame) -> DataFrame:
         .when(F.col("outside_range") > 0, "mismatch")
         .otherwise("ok")
     )
-    # Spark can split a hot key of a left join, but not of a full one.
+    # Spark can split a hot key of a left join between written tables, but not of a full one.
     return (
         levels.join(ranges, list(SYMBOL_DAY), "left")
         .unionByName(ranges.withColumn("is_bar", F.lit(True)), allowMissingColumns=True)
