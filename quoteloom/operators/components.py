@@ -1,51 +1,95 @@
 """Connected components by repeated contraction.
 
 Follows Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020): every
-node merges into its least neighbour under an order that is drawn anew as the graph shrinks, so
-chains of any length take a logarithmic number of passes. Hubs are handled by aggregates and
-joins, never by gathering their neighbours.
+node merges into the least node it sees under an order that is drawn anew as the graph shrinks, so
+chains of any length take a logarithmic number of passes. Links are dealt into hands of bounded
+size, and a node sees all that it reaches within a hand. A hub's links go to many hands.
 """
 
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quoteloom.session import checkpointed
+from quoteloom.session import checkpointed, ship_with_tasks
 
+ship_with_tasks(__name__)
 
-def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
+LINKS_PER_HAND = 500_000
+
+
+def connected_components(
+    nodes: DataFrame, links: DataFrame, links_per_hand: int = LINKS_PER_HAND
+) -> DataFrame:
     """Give every `id` of `nodes` its `component` (the least id in it) and that one's `size`.
 
     `links` has the columns `a` and `b`; their direction does not matter.
     """
-    merges = []
-    links = checkpointed(links.where(F.col("a") != F.col("b")))
-    for step in count():
-        if links.isEmpty():
-            break
-        merges.append(checkpointed(_least_neighbours(links, step)))
-        links = checkpointed(_contracted(links, merges[-1]))
     members = nodes.select("id", F.col("id").alias("into"))
-    if merges:
-        members = _renamed(members, "into", _composed(merges))
+    members = _renamed(members, "into", representatives(links, links_per_hand))
     components = members.groupBy("into").agg(
         F.min("id").alias("component"), F.count("*").alias("size")
     )
     return members.join(components, "into").drop("into")
 
 
-def _least_neighbours(links: DataFrame, step: int) -> DataFrame:
-    a, b = F.col("a"), F.col("b")
-    lesser = F.least(_priority(a, step), _priority(b, step))
-    ends = links.select(F.explode(F.array(a, b)).alias("id"), lesser.alias("lesser"))
-    return ends.groupBy("id").agg(F.min("lesser")["node"].alias("into"))
+def representatives(links: DataFrame, links_per_hand: int = LINKS_PER_HAND) -> DataFrame:
+    """For every linked `id`, the node `into` which its whole component merges."""
+    merges = []
+    links = checkpointed(links.select("a", "b").where(F.col("a") != F.col("b")))
+    for step in count():
+        hands = -(-links.count() // links_per_hand)
+        if not hands:
+            break
+        merges.append(checkpointed(_least_in_reach(links, hands, step)))
+        if hands == 1:
+            break
+        links = checkpointed(_contracted(links, merges[-1]))
+    return _composed(merges) if merges else links.toDF("id", "into")
+
+
+def least_connected(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each of the nodes 0 to `size` - 1, the least one that the links `a`-`b` lead to."""
+    least = np.arange(size)
+    while len(a):
+        np.minimum.at(least, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(further := least[least], least):
+            least = further
+        apart = least[a] != least[b]
+        a, b = least[a[apart]], least[b[apart]]
+    return least
+
+
+def _least_in_reach(links: DataFrame, hands: int, step: int) -> DataFrame:
+    ends = F.array(_priority(F.col("a"), step), _priority(F.col("b"), step))
+    node_type = links.schema["a"].dataType.simpleString()
+    return (
+        links.select(F.pmod(F.xxhash64("a", "b"), F.lit(hands)).alias("hand"), ends.alias("ends"))
+        .groupBy("hand")
+        .applyInArrow(_merge_hand, f"id {node_type}, least struct<lot: long, node: {node_type}>")
+        .groupBy("id")
+        .agg(F.min("least")["node"].alias("into"))
+    )
+
+
+def _merge_hand(hand: pa.Table) -> pa.Table:
+    lots, ends = hand["ends"].combine_chunks().flatten().flatten()
+    coded = ends.dictionary_encode()
+    code = coded.indices.to_numpy()
+    lot = lots.take(np.unique(code, return_index=True)[1])
+    nodes = pa.table({"lot": lot, "node": coded.dictionary, "code": np.arange(len(lot))})
+    nodes = nodes.sort_by([("lot", "ascending"), ("node", "ascending")])
+    rank = np.argsort(nodes["code"].to_numpy())[code]
+    least = nodes.select(["lot", "node"]).take(least_connected(len(nodes), rank[::2], rank[1::2]))
+    return pa.table({"id": nodes["node"], "least": least.to_struct_array()})
 
 
 def _priority(node: Column, step: int) -> Column:
     """Each order serves two passes, which is enough to collapse a star. The first is by id."""
     draw = step // 2
-    lot = F.xxhash64(node, F.lit(draw)) if draw else F.lit(0)
+    lot = F.xxhash64(node, F.lit(draw)) if draw else F.lit(0).cast("long")
     return F.struct(lot.alias("lot"), node.alias("node"))
 
 

@@ -1,12 +1,13 @@
 """Session set-up, and the shared folder in which jobs keep intermediate results."""
 
+import pickle
 import sys
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark import cloudpickle
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -68,6 +69,22 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def using_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` cached while several outputs are written from them."""
@@ -81,3 +98,18 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with tasks, so executors need not have it installed."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+def send_to_executors(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast a value of bounded size, with its class if that is shipped with tasks."""
+    return spark.sparkContext.broadcast(_Shipped(value))
+
+
+class _Shipped:
+    """Unpickles as the value that it wraps. Broadcasts do not use cloudpickle by themselves."""
+
+    def __init__(self, value: object):
+        self._value = value
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self._value),)
