@@ -32,6 +32,8 @@ _READS_FROM = re.compile(r"\b(?:FROM|JOIN)\s+(\w+)")
 def equivalent_sql(query: Query) -> str | None:
     """A self-contained DuckDB statement that returns what `query` returns, if there is one."""
     package = query.__module__.rpartition(".")[0]
+    if not package:
+        return None
     source = files(package) / "sql" / f"{query.__name__}.sql"
     return with_shared_steps(source.read_text(encoding="utf-8")) if source.is_file() else None
 
