@@ -51,3 +51,7 @@ class ScratchFolder(Folder):
     def discard(self) -> None:
         if not self._files.delete(self._location, True):
             raise OSError(f"cannot remove {self.path}")
+
+    def discard_at_exit(self) -> None:
+        """Remove the folder when the application ends in good order."""
+        self._files.deleteOnExit(self._location)

@@ -10,6 +10,8 @@ from contextlib import contextmanager
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
+from quoteloom.folders import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _START_UP_SETTINGS = {
@@ -62,11 +64,14 @@ def new_workspace(spark: SparkSession, name: str) -> str:
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, where they outlive any executor.
 
-    As Parquet they can be read by column, and the optimizer knows their size.
+    As Parquet they can be read by column, and the optimizer knows their size. The files are
+    removed when the application ends.
     """
-    path = new_workspace(rows.sparkSession, "checkpoint")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = rows.sparkSession
+    folder = Folder(spark, shared_folder(spark)).scratch(f"checkpoint-{uuid.uuid4().hex}")
+    folder.discard_at_exit()
+    rows.write.mode("append").parquet(folder.path)
+    return spark.read.schema(rows.schema).parquet(folder.path)
 
 
 @contextmanager
