@@ -1,35 +1,19 @@
 """A text quality classifier made of a few readable rules.
 
-Follows Friedman and Popescu, "Predictive learning via rule ensembles" (2008). Shallow trees are
-grown on statistics of the texts, and the path to each of their nodes becomes a rule. A logistic
-regression with a lasso penalty weighs the rules and discards most. What is left compiles into one
-column expression, so scoring needs no Python, no model file and no shuffle.
+Spark computes statistics of the whole texts, and a sparse rule ensemble (`rule_fit`) is fitted to
+those of a bounded sample of labelled documents. Its rules compile into one column expression, so
+scoring needs no Python, no model file and no shuffle.
 """
 
 import math
-import re
-from collections.abc import Iterator
 from dataclasses import dataclass
-from typing import NamedTuple
 
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
-from pyspark.ml.functions import array_to_vector
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quoteloom.llm.batches import text_or_empty
-from quoteloom.session import cached, checkpointed
-
-_BRANCH = re.compile(r"^( +)(?:If|Else) \(feature (\d+) (<=|>) (\S+)\)$", re.MULTILINE)
-
-
-class Condition(NamedTuple):
-    statistic: str
-    comparison: str
-    threshold: float
-
-
-Rule = tuple[Condition, ...]
+from quoteloom.llm.rule_fit import Rule, holds, lasso_logistic, tree_paths
 
 
 @dataclass(frozen=True)
@@ -48,9 +32,9 @@ class RuleModel:
 
 
 def with_statistics(docs: DataFrame) -> DataFrame:
-    """Add `statistics`, a struct of numbers about the whole text. All are 0 if it is null or empty."""
+    """Add `statistics`, a struct of numbers about the whole text; all 0 if it is null or empty."""
     text, words, lines = text_or_empty(), F.col("statistics.words"), F.col("statistics.lines")
-    chars = F.col("statistics.chars")
+    chars, vocabulary = F.col("statistics.chars"), F.size(F.array_distinct(words))
 
     def share(part: Column, whole: Column) -> Column:
         return part / F.greatest(whole, F.lit(1))
@@ -67,7 +51,8 @@ def with_statistics(docs: DataFrame) -> DataFrame:
         "words": F.size(words).cast("double"),
         "chars_per_word": share(chars, F.size(words)),
         "words_per_line": share(F.size(words), F.size(lines)),
-        "distinct_word_share": share(F.size(F.array_distinct(words)), F.size(words)),
+        "distinct_word_share": share(vocabulary, F.size(words)),
+        "vocabulary_growth": share(F.log1p(vocabulary), F.log1p(F.size(words))),
         "distinct_line_share": share(F.size(F.array_distinct(lines)), F.size(lines)),
         "capital_share": share(matches(r"\p{Lu}"), chars),
         "digit_share": share(matches(r"\p{N}"), chars),
@@ -92,31 +77,28 @@ def fit_quality(
 ) -> RuleModel:
     """Learn from at most `max_examples` of `labels` (`doc_id`, `quality`), drawn by a hash of ids.
 
-    Labels other than 0 and 1, or without a document, are ignored. Repeated rows count once, and of
-    contrary labels the 0. Without examples of both kinds the model has no rules, and gives every
-    text the smoothed share of good ones.
+    Labels other than 0 and 1, or without a document, are ignored. Rows that share an id are one
+    example, and of contrary labels the 0 counts. Without examples of both kinds the model has no
+    rules, and gives every text the smoothed share of good ones.
     """
     drawn = (
         labels.where(F.col("doc_id").isNotNull() & F.col("quality").isin(0, 1))
         .groupBy("doc_id")
-        .agg(F.min("quality").cast("double").alias("label"))
+        .agg((F.min("quality") == 1).alias("label"))
         .orderBy(F.xxhash64("doc_id"))
         .limit(max_examples)
     )
     examples = with_statistics(docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id"))
-    # One ordered partition makes the fit independent of how the input is stored.
-    examples = checkpointed(examples.drop("text")).coalesce(1).distinct()
-    with cached(examples.sortWithinPartitions("doc_id", "statistics")) as examples:
-        good, bad = examples.select(*(F.count_if(F.col("label") == kind) for kind in (1, 0))).first()
-        rules = _candidate_rules(examples, trees, depth) if good and bad else []
-        if not rules:
-            return RuleModel(math.log((good + 1) / (bad + 1)), {})
-        holding = ", ".join(f"DOUBLE({_rule_sql(rule, 'statistics')})" for rule in rules)
-        fitted = LogisticRegression(regParam=lasso, elasticNetParam=1.0, tol=1e-5).fit(
-            examples.withColumn("features", array_to_vector(F.expr(f"array({holding})")))
-        )
-    weights = zip(rules, fitted.coefficients.toArray().tolist())
-    return RuleModel(fitted.intercept, {rule: weight for rule, weight in weights if weight})
+    names = examples.schema["statistics"].dataType.names
+    examples = examples.groupBy("doc_id", "label").agg(F.min("statistics").alias("statistics"))
+    sample = examples.select("doc_id", "label", "statistics.*").toArrow().sort_by("doc_id")
+    statistics, good = {name: sample[name].to_numpy() for name in names}, sample["label"].to_numpy()
+    rules = tree_paths(statistics, good, trees, depth)
+    if not rules:
+        return RuleModel(math.log((good.sum() + 1) / ((~good).sum() + 1)), {})
+    holding = np.column_stack([holds(rule, statistics) for rule in rules])
+    intercept, *weights = lasso_logistic(holding, good, lasso).tolist()
+    return RuleModel(intercept, {rule: weight for rule, weight in zip(rules, weights) if weight})
 
 
 def with_quality(docs: DataFrame, model: RuleModel) -> DataFrame:
@@ -127,24 +109,6 @@ def with_quality(docs: DataFrame, model: RuleModel) -> DataFrame:
     return with_statistics(docs).withColumn("score", F.expr(model.sql()))
 
 
-def tree_paths(description: str, statistics: list[str]) -> Iterator[Rule]:
-    """The rule that leads to each node of a tree, from the text in which Spark describes it."""
-    path: list[tuple[int, Condition]] = []
-    for indent, feature, comparison, threshold in _BRANCH.findall(description):
-        path = [step for step in path if step[0] < len(indent)]
-        path.append((len(indent), Condition(statistics[int(feature)], comparison, float(threshold))))
-        # A later bound on the same side of a statistic is the tighter one.
-        yield tuple(sorted({condition[:2]: condition for _, condition in path}.values()))
-
-
-def _candidate_rules(examples: DataFrame, trees: int, depth: int) -> list[Rule]:
-    names = examples.schema["statistics"].dataType.names
-    forest = RandomForestClassifier(
-        numTrees=trees, maxDepth=depth, maxBins=128, minInstancesPerNode=2, seed=0
-    ).fit(examples.withColumn("features", array_to_vector(F.array("statistics.*"))))
-    return sorted(set(tree_paths(forest.toDebugString, names)))
-
-
 def _rule_sql(rule: Rule, statistics: str) -> str:
     return " AND ".join(f"{statistics}.{name} {sign} {bound!r}D" for name, sign, bound in rule)
 
