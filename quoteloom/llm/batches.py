@@ -68,6 +68,12 @@ def sorted_distinct(values: np.ndarray) -> np.ndarray:
     return ordered[run_starts(ordered)]
 
 
+def common_prefix(first: np.ndarray, second: np.ndarray) -> int:
+    """For how many values from the start two arrays are equal."""
+    size = min(len(first), len(second))
+    return int(np.append(first[:size] != second[:size], True).argmax())
+
+
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of texts without nulls, end to end, and the offsets of the texts in them."""
     texts = texts.cast(pa.large_binary())

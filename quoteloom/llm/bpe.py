@@ -22,7 +22,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from quoteloom.llm.batches import bounded_slices, map_texts, offsets_of, text_or_empty, text_slices
+from quoteloom.llm.batches import (
+    bounded_slices,
+    common_prefix,
+    map_texts,
+    offsets_of,
+    text_or_empty,
+    text_slices,
+)
 from quoteloom.session import send_to_executors
 
 LEAF_CHARS = 1 << 15
@@ -164,10 +171,10 @@ class Codec:
             before, after = left[start:], right[:stop]
             window, tail, head = map(self._encode_one, (before + after, before, after))
             # The window's two sides, encoded alone, show where its tokens stand in the halves.
-            same_start = _common_prefix(window, tail)
-            same_end = _common_prefix(window[same_start:][::-1], head[::-1])
-            left_run = same_start + _common_prefix(tail[::-1], left_ids[::-1]) - len(tail)
-            right_run = same_end + _common_prefix(head, right_ids) - len(head)
+            same_start = common_prefix(window, tail)
+            same_end = common_prefix(window[same_start:][::-1], head[::-1])
+            left_run = same_start + common_prefix(tail[::-1], left_ids[::-1]) - len(tail)
+            right_run = same_end + common_prefix(head, right_ids) - len(head)
             left_agrees = before == left or left_run >= self._agreeing_tokens
             if left_agrees and (after == right or right_run >= self._agreeing_tokens):
                 pieces = (
@@ -220,8 +227,3 @@ def _clear_of_marks(text: str, position: int) -> int:
             break
         position += 1
     return position
-
-
-def _common_prefix(first: np.ndarray, second: np.ndarray) -> int:
-    size = min(len(first), len(second))
-    return int(np.append(first[:size] != second[:size], True).argmax())

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quoteloom.llm import chat_template
-from quoteloom.llm.batches import text_or_empty, text_slices
+from quoteloom.llm.batches import common_prefix, text_or_empty, text_slices
 from quoteloom.llm.chat_template import Turn
 from quoteloom.operators.sequences import (
     GroupOrder,
@@ -177,9 +177,10 @@ def _locate_text(
     )
     if first == second:
         return None
-    points = (np.frombuffer(each.encode("utf-32-le"), np.uint32) for each in (first, second))
-    differing = np.flatnonzero(np.not_equal(*points))
-    before, after = first[: differing[0]], first[differing[-1] + 1 :]
+    one, other = (np.frombuffer(each.encode("utf-32-le"), np.uint32) for each in (first, second))
+    same_start = common_prefix(one, other)
+    same_end = common_prefix(one[same_start:][::-1], other[same_start:][::-1])
+    before, after = first[:same_start], first[len(first) - same_end :]
     if not (output.startswith(before) and output[len(before) :].endswith(after)):
         return None
     return len(before), len(output) - len(after)

@@ -125,7 +125,7 @@ def _tokenized(items: DataFrame) -> DataFrame:
     items = items.select(
         "item_id", F.size("question").alias("asked"), F.concat("question", "answer").alias("words")
     )
-    return checkpointed(items.distinct().withColumn("item", F.xxhash64("item_id", "asked", "words")))
+    return checkpointed(items.distinct().withColumn("item", F.xxhash64(*items.columns)))
 
 
 def _with_postings(items: DataFrame, entry_words: int) -> DataFrame:

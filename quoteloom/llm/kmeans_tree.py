@@ -73,7 +73,7 @@ class KMeansTree:
             return self.leaf_count - 1
         return _Node(
             np.array([cluster.mean(axis=0) for cluster in clusters]),
-            np.sqrt([2 * np.log(len(cluster)) * cluster.var(axis=0).mean() for cluster in clusters]),
+            np.sqrt([2 * np.log(len(each)) * each.var(axis=0).mean() for each in clusters]),
             [self._grow(cluster, random) for cluster in clusters],
         )
 

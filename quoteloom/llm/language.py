@@ -27,6 +27,8 @@ _GRAM_BITS = 20
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _TEXTS_PER_PRODUCT = 64
 _FITTING_TASKS = 8
+# The response of "none of these". A text in an unknown script responds less to every language.
+_DOUBT = 0.01
 
 
 @dataclass(frozen=True)
@@ -39,13 +41,13 @@ class LanguageModel:
     weights: np.ndarray
 
     def predict(self, texts: pa.Array) -> pa.StructArray:
-        """For a slice of texts, the best language and its share of all positive responses."""
+        """For a slice of texts, the best language and its share of the positive responses."""
         response = _presence_product(texts, self.longest_gram, self.grams, self.weights)
         names = np.array([*self.languages, UNDETERMINED], object)
         response = np.column_stack([response, np.full(len(texts), -np.inf)])
         best = np.where(np.isnan(response[:, 0]), -1, response.argmax(axis=1))
         support = np.fmax(response, 0)
-        score = support.max(axis=1) / np.maximum(support.sum(axis=1), np.finfo(float).tiny)
+        score = support.max(axis=1) / (support.sum(axis=1) + _DOUBT)
         return pa.StructArray.from_arrays(
             [pa.array(names[best], pa.string()), score.round(6)], ["lang_pred", "score"]
         )
@@ -53,18 +55,18 @@ class LanguageModel:
 
 def fit_languages(
     labelled: DataFrame,
-    examples_per_language: int = 1000,
+    max_examples: int = 4000,
     landmarks: int = 256,
     longest_gram: int = 4,
     ridge: float = 0.1,
 ) -> LanguageModel:
-    """Learn from the `text` and `lang` of at most `examples_per_language` documents a language.
+    """Learn from the `text` and `lang` of at most `max_examples` documents.
 
-    They are drawn by a hash of `doc_id`. Rows without an id, a language or a letter teach nothing,
-    and repeated rows count once. The `landmarks` are whole examples, shared evenly by languages.
-    Without examples the model knows no language.
+    The languages take turns in drawing them by a hash of `doc_id`, and the first `landmarks` of
+    them are the landmarks. Rows without an id, a language or a letter teach nothing, and repeated
+    rows count once. Without examples the model knows no language.
     """
-    examples = _examples(labelled, examples_per_language)
+    examples = _examples(labelled, max_examples)
     languages = sorted(row.lang for row in examples.select("lang").distinct().collect())
     if not languages:
         return LanguageModel([], longest_gram, np.zeros(0, np.uint32), np.zeros((0, 0)))
@@ -114,17 +116,23 @@ def is_recognised(min_score: float = 0.5, languages: Collection[str] | None = No
     return wanted & (F.col("score") >= min_score)
 
 
-def _examples(labelled: DataFrame, per_language: int) -> DataFrame:
-    """The drawn documents. The draw shuffles only ids, and few of them from each task."""
+def _examples(labelled: DataFrame, count: int) -> DataFrame:
+    """The drawn documents and their `turn`. The draw shuffles only a few ids from each task."""
     rows = labelled.select("doc_id", "lang", "text").where(has_letter()).dropna()
-    draw = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id")))
-    drawn = rows.select("doc_id", "lang", draw.alias("draw")).where(F.col("draw") <= per_language)
+    turn = F.dense_rank().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id")))
+    drawn = (
+        rows.select("doc_id", "lang", turn.alias("turn"))
+        .where(F.col("turn") <= count)
+        .distinct()
+        .orderBy("turn", "lang")
+        .limit(count)
+    )
     examples = (
-        rows.join(F.broadcast(drawn), ["doc_id", "lang"], "left_semi")
-        .groupBy("doc_id", "lang")
+        rows.join(F.broadcast(drawn), ["doc_id", "lang"])
+        .groupBy("turn", "lang")
         .agg(F.min("text").alias("text"))
     )
-    early_cut = {"spark.sql.optimizer.windowGroupLimitThreshold": str(per_language)}
+    early_cut = {"spark.sql.optimizer.windowGroupLimitThreshold": str(count)}
     with using_settings(labelled.sparkSession, early_cut):
         return checkpointed(examples)
 
@@ -137,8 +145,7 @@ def _landmarks(examples: DataFrame, count: int, longest_gram: int) -> tuple[np.n
         bounds = np.searchsorted(row, np.arange(len(texts) + 1))
         return pa.ListArray.from_arrays(bounds, gram.astype(np.int32))
 
-    turn = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id")))
-    chosen = examples.withColumn("turn", turn).orderBy("turn", "lang").limit(count)
+    chosen = examples.orderBy("turn", "lang").limit(count)
     lists = chosen.select(map_texts(gram_lists, "array<int>")).toArrow()[0].combine_chunks()
     grams, row = np.unique(lists.flatten().to_numpy(), return_inverse=True)
     presence = np.zeros((len(grams), len(lists)), bool)

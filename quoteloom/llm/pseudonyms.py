@@ -118,11 +118,17 @@ def _refilled(value: str, characters: Iterable[str], slots: str = "[0-9]") -> st
 
 def _scrambled(value: str, classes: tuple[str, ...], permutation: Permutation, tweak: str) -> str:
     """Permute the characters that are in one of `classes`, each within its own, keeping case."""
-    lowered = value.lower()
+    lowered = _lowered(value)
     domains = [next((each for each in classes if letter in each), letter) for letter in lowered]
     shape = "".join(domain[0] for domain in domains)
     image = permutation.choices(lowered, domains, f"{tweak}:{shape}")
-    return "".join(new.upper() if old.isupper() else new for old, new in zip(value, image))
+    cases = zip(value, lowered, image)
+    return "".join(new if old == small else new.upper() for old, small, new in cases)
+
+
+def _lowered(value: str) -> str:
+    """`value` in lower case, but for the few letters that would not come back from it."""
+    return "".join(each.lower() if each.lower().upper() == each else each for each in value)
 
 
 def _luhn_remainder(digits: str) -> int:
@@ -186,7 +192,7 @@ def _date(value: str, permutation: Permutation) -> str:
 def _email(value: str, permutation: Permutation) -> str:
     mailbox, _, domain = value.partition("@")
     tweak = f"email:{domain.lower()}"
-    scripts = tuple({_script_of(letter) for letter in mailbox.lower() if not letter.isascii()})
+    scripts = tuple({_script_of(letter) for letter in _lowered(mailbox) if not letter.isascii()})
     return f"{_scrambled(mailbox, _ALPHANUMERIC + scripts, permutation, tweak)}@{domain}"
 
 

@@ -6,7 +6,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quoteloom.llm import bpe, chat, decontamination, language, pseudonyms, quality_rules, url_filter
+from quoteloom.llm import bpe, decontamination, language, pseudonyms, quality_rules, url_filter
+from quoteloom.llm.chat import format_chats
 from quoteloom.llm.neighbours import nearest_neighbours
 from quoteloom.llm.repeats import remove_repeats
 from quoteloom.llm.simhash import near_duplicate_classes
@@ -111,7 +112,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every conversation as training text, with the spans of its turns and its loss mask."""
-    return chat.format_chats(read_table(spark, data_dir, "conversations"))
+    return format_chats(read_table(spark, data_dir, "conversations"))
 
 
 def _fold(folds: int) -> Column:

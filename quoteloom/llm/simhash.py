@@ -91,14 +91,16 @@ def fingerprint_classes(
     if not 0 <= max_distance < _BITS or cell_size < 2:
         raise ValueError("max_distance must be from 0 to 63, and cell_size at least 2")
     distinct = checkpointed(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least")))
-    cells = _small_cells(_candidate_cells(distinct, max_distance, cell_size), max_distance, cell_size)
+    candidates = _candidate_cells(distinct, max_distance, cell_size)
+    cells = _small_cells(candidates, max_distance, cell_size)
     links = cells.mapInArrow(partial(_spanning_links, max_distance=max_distance), "a long, b long")
     linked = distinct.join(representatives(links).toDF("fingerprint", "into"), "fingerprint")
     leaders = linked.groupBy("into").agg(F.min("least").alias("leader"))
     classes = distinct.join(linked.join(leaders, "into").drop("least"), "fingerprint", "left")
-    return prints.join(classes, "fingerprint").select(
-        "doc_id", "fingerprint", F.coalesce("leader", "least").alias("component_id")
-    )
+    classes = classes.select("fingerprint", F.coalesce("leader", "least").alias("component_id"))
+    # Between two stored tables, Spark can split the copies of one fingerprint over many tasks.
+    members = prints.join(checkpointed(classes), "fingerprint")
+    return members.select("doc_id", "fingerprint", "component_id")
 
 
 def _majority_bits(text: bytes, shingle_words: int) -> np.ndarray:

@@ -8,16 +8,16 @@ from quoteloom.sources.tables import table_path
 
 TABLES = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
-    "labels": "doc_id long, quality int, toxic int",
+    "labels": "doc_id long, quality long, toxic long",
     "benchmark": "item_id long, text string",
-    "embeddings": "vec_id long, embedding array<float>",
+    "embeddings": "vec_id long, embedding array<double>",
     "pages": "page_id long, url string, html string",
     "conversations": "conv_id long, turn long, role string, text string",
 }
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table of a corpus folder, with its declared schema."""
+    """One table of a corpus folder, with its declared schema. Narrower numbers are widened."""
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 

@@ -69,9 +69,10 @@ def with_verdicts(
         .withColumn("prefix", F.substring("digest", 1, prefix_bytes))
         .join(listed, "prefix")
         .select("host", "path", F.inline(confirmed))
-        .groupBy("host", "path")
+        # With a key of its own, this leaves Spark free to split a common URL in the next join.
+        .groupBy(F.struct("host", "path").alias("address"))
         .agg(F.max("precedence").alias("best"))
-        .select("host", "path", "best.rule", "best.verdict")
+        .select("address.*", "best.rule", "best.verdict")
     )
     return located.join(decisions, ["host", "path"], "left").withColumn(
         "verdict", F.coalesce("verdict", F.lit(default))
