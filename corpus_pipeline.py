@@ -1,4 +1,4 @@
-"""From raw documents to training tokens: filter, deduplicate, decontaminate, pseudonymize, encode."""
+"""Documents to training tokens: filter, deduplicate, decontaminate, pseudonymize, encode."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,7 +16,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a folder's documents. Each one's output is written as Parquet and reread."""
+    """Apply the stages to a folder's documents, writing each output as Parquet for the next."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = checkpointed(stage(spark, docs, sf_dir))
