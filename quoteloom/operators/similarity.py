@@ -1,244 +1,132 @@
-"""Similarity search among unit vectors (`id`, `vector`) without pairing all of them.
+"""Similarity search among unit vectors (`id`, `vector`), pruned only by exact bounds.
 
-K-means centres divide the sphere into cells. A vector resides in the cell of its nearest centre
-and visits the few cells in which a partner can be. A cell's residents and visitors are compared by
-matrix products in tiles of bounded size, and a tile emits at most one row per vector.
+A vector resides in one cell of a tree (`cells`) and visits the cells in which a partner can be.
+Visitors and residents are compared by matrix products in tiles of bounded size, and a tile emits
+at most one row per vector.
 
 Residents very close to their centre, the cell's core, are known to be partners of one another
 without comparing them. One of them visits the cell for all, so a mass of copies costs linear time.
 """
 
 import math
-from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from quoteloom.operators.vectors import as_matrix, matrix_sum
-from quoteloom.schemas import DOUBLE, TEXT, layout
+from quoteloom.operators.cells import SLACK, TILE_SIZE, TileWork, grow_cells, in_tiles
+from quoteloom.operators.components import least_connected
+from quoteloom.operators.dedup import first_per_key
+from quoteloom.operators.vectors import as_matrix
 from quoteloom.session import checkpointed, ship_with_tasks
 
 ship_with_tasks(__name__)
 
-TILE_SIZE = 2048
+_PEER = "id string, peer string, similarity double"
+# Pairs are first bounded in the leading principal directions: one in this many of all.
+_SHORTENING = 4
 
-_MAX_CELLS = 4096
-# An exact search visits many cells per vector, so it gains from smaller ones.
-_EXACT_SEARCH_FINENESS = 4
-_TRAINING_VECTORS_PER_CELL = 64
-_TRAINING_STEPS = 3
-_AUDITED_VECTORS = 400
-_SEED = 7
-# Widens geometric bounds so that floating-point error cannot hide a partner.
-_SLACK = 1e-6
 
-# Given each vector's similarity to each centre, marks the cells that it visits.
-Route = Callable[[np.ndarray], np.ndarray]
-# Reduces the similarities of a tile, given its visitors' (rows) and residents' (columns) ids.
-Reduce = Callable[[np.ndarray, np.ndarray, np.ndarray], pa.Table]
+def spanning_links(vectors: DataFrame, threshold: float, tile_size: int = TILE_SIZE) -> DataFrame:
+    """Links (`a`, `b`) that connect exactly what the pairs of similarity >= `threshold` connect."""
+
+    def stars(visitors: pa.Table, residents: pa.Table) -> pa.Table:
+        left, right = as_matrix(visitors["vector"]), as_matrix(residents["vector"])
+        linked = _within_bound(left, right, threshold)
+        for row in np.flatnonzero(linked.any(axis=1)):
+            columns = np.flatnonzero(linked[row])
+            linked[row, columns] = right[columns] @ left[row] >= threshold
+        ids, node = np.unique(np.append(visitors["id"], residents["id"]), return_inverse=True)
+        rows, columns = np.nonzero(linked)
+        root = least_connected(len(ids), node[rows], node[len(visitors) + columns])
+        joined = root != np.arange(len(ids))
+        return pa.table({"a": _texts(ids[joined]), "b": _texts(ids[root[joined]])})
 
+    return _on_link_tiles(vectors, threshold, tile_size, stars, "a string, b string")
 
-def spanning_links(vectors: DataFrame, threshold: float, tile_size: int = TILE_SIZE) -> DataFrame:
-    """Links (`a`, `b`) that connect exactly what the pairs of similarity >= `threshold` connect.
 
-    No pair is missed: if partners reside in different cells, one of them is within half their
-    distance of the plane between the two centres, and so visits the other's cell.
+def link_effort(vectors: DataFrame, threshold: float, tile_size: int = TILE_SIZE) -> DataFrame:
+    """What the tiles of `spanning_links` cost, as one row, for sizing a run.
+
+    It has the `copies` of vectors sent to them, the pairs `bounded` in the leading directions, and
+    the pairs `compared` in full.
     """
-    centres = _train_centres(vectors, vectors.count(), _EXACT_SEARCH_FINENESS)
-    half_distance = math.sqrt(2 - 2 * threshold) / 2
-
-    def near_borders(to_centres: np.ndarray) -> np.ndarray:
-        home = centres[to_centres.argmax(axis=1)]
-        apart = np.sqrt(np.maximum(2 - 2 * home @ centres.T, 0))
-        return to_centres.max(axis=1)[:, None] - to_centres <= half_distance * apart + _SLACK
-
-    def stars(similarity: np.ndarray, visitors: np.ndarray, residents: np.ndarray) -> pa.Table:
-        ids, node = np.unique(np.concatenate([visitors, residents]), return_inverse=True)
-        rows, columns = np.nonzero(similarity >= threshold)
-        root = _local_roots(len(ids), node[rows], node[len(visitors) + columns])
-        joined = root != np.arange(len(ids))
-        return pa.table({"a": _texts(ids[joined]), "b": _texts(ids[root[joined]])})
 
-    placed = _place(vectors, centres, near_borders, threshold)
-    return _compare_tiles(placed, stars, layout(a=TEXT, b=TEXT), tile_size)
+    def count(visitors: pa.Table, residents: pa.Table) -> pa.Table:
+        left, right = as_matrix(visitors["vector"]), as_matrix(residents["vector"])
+        hopeful = _within_bound(left, right, threshold)
+        return pa.table([[sum(hopeful.shape)], [hopeful.size], [hopeful.sum()]], names)
+
+    names = ["copies", "bounded", "compared"]
+    schema = ", ".join(f"{name} long" for name in names)
+    tiles = _on_link_tiles(vectors, threshold, tile_size, count, schema)
+    return tiles.select(*(F.sum(name).alias(name) for name in names))
 
 
 def closest_peers(
-    vectors: DataFrame, tolerance: float = 0.05, coverage: float = 0.98, tile_size: int = TILE_SIZE
+    vectors: DataFrame, tolerance: float = 0.05, tile_size: int = TILE_SIZE
 ) -> DataFrame:
-    """For each `id`, the most similar `peer` found and their exact `similarity`.
+    """For each `id`, a `peer` whose exact `similarity` is within `tolerance` of the greatest.
 
-    How many cells a vector visits is measured, not fixed: enough for a `coverage` share of an
-    audited sample to come within `tolerance` of their true best among all vectors.
+    A vector searches its own cell first. What it finds there bounds its own further search: it
+    visits just the cells that could hold a peer better by more than `tolerance`.
     """
-    total = vectors.count()
-    centres, depth = _train_centres(vectors, total), 1
-    if len(centres) > 1:
-        centres, depth = _audit(vectors, total, centres, tolerance, coverage)
-
-    def nearest_cells(to_centres: np.ndarray) -> np.ndarray:
-        return to_centres >= np.partition(to_centres, -depth, axis=1)[:, [-depth]]
-
-    def best(similarity: np.ndarray, visitors: np.ndarray, residents: np.ndarray) -> pa.Table:
-        _, rows, columns = np.intersect1d(visitors, residents, return_indices=True)
-        similarity[rows, columns] = -np.inf
-        peers = [residents[similarity.argmax(axis=1)], visitors[similarity.argmax(axis=0)]]
-        found = np.concatenate([similarity.max(axis=1), similarity.max(axis=0)])
-        ids = np.concatenate([visitors, residents])
-        table = {"id": _texts(ids), "peer": _texts(np.concatenate(peers)), "similarity": found}
-        return pa.table(table).filter(np.isfinite(found))
-
-    placed = _place(vectors, centres, nearest_cells, 1 - tolerance)
-    return (
-        _compare_tiles(placed, best, layout(id=TEXT, peer=TEXT, similarity=DOUBLE), tile_size)
-        .groupBy("id")
-        .agg(F.max(F.struct("similarity", "peer")).alias("best"))
-        .select("id", "best.peer", "best.similarity")
-    )
-
-
-def _train_centres(vectors: DataFrame, total: int, fineness: int = 1) -> np.ndarray:
-    """About `fineness` * sqrt(total) unit centres, which split the work into cells."""
-    cells = min(fineness * math.isqrt(total), total, _MAX_CELLS)
-    centres = np.array([row.vector for row in vectors.orderBy(F.xxhash64("id")).take(cells)])
-    if cells < 2:
-        return centres
-    training = vectors.sample(min(1.0, cells * _TRAINING_VECTORS_PER_CELL / total), _SEED)
-    for _ in range(_TRAINING_STEPS):
-        centres = _moved_to_residents(centres, training)
-    # A mass of copies attracts many centres; one is enough, and makes them a single core.
-    repeats = np.triu(centres @ centres.T > 0.98, k=1).any(axis=0)
-    return centres[~repeats]
-
-
-def _moved_to_residents(centres: np.ndarray, vectors: DataFrame) -> np.ndarray:
-    """One step of spherical k-means. A centre without residents stays where it is."""
-
-    def sums_per_cell(matrix: np.ndarray) -> np.ndarray:
-        sums = np.zeros_like(centres)
-        np.add.at(sums, (matrix @ centres.T).argmax(axis=1), matrix)
-        return sums
-
-    moved = matrix_sum(vectors, sums_per_cell) + _SLACK * centres
-    return moved / np.linalg.norm(moved, axis=1, keepdims=True)
-
-
-def _audit(
-    vectors: DataFrame, total: int, centres: np.ndarray, tolerance: float, coverage: float
-) -> tuple[np.ndarray, int]:
-    """The centres that have residents, and how many of them a vector should visit."""
-    sample = vectors.sample(min(1.0, _AUDITED_VECTORS / total), _SEED + 1).toArrow()
-    audited_ids, audited = sample["id"].to_numpy(), as_matrix(sample["vector"])
-
-    def best_per_cell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        best = np.full((len(centres), len(audited)), -np.inf)
-        for batch in batches:
-            matrix, ids = as_matrix(batch["vector"]), batch["id"].to_numpy(zero_copy_only=False)
-            similarity = matrix @ audited.T
-            _, rows, columns = np.intersect1d(ids, audited_ids, return_indices=True)
-            similarity[rows, columns] = -1
-            np.maximum.at(best, (matrix @ centres.T).argmax(axis=1), similarity)
-        cell, which = np.nonzero(np.isfinite(best))
-        yield pa.record_batch({"cell": cell, "which": which, "best": best[cell, which]})
-
-    found = (
-        vectors.mapInArrow(best_per_cell, "cell long, which long, best double")
-        .groupBy("cell", "which")
-        .agg(F.max("best").alias("best"))
-        .toArrow()
-    )
-    inhabited, cell = np.unique(found["cell"].to_numpy(), return_inverse=True)
-    best = np.empty((len(audited), len(inhabited)))
-    best[found["which"].to_numpy(), cell] = found["best"].to_numpy()
-    nearest_first = np.take_along_axis(best, np.argsort(-audited @ centres[inhabited].T), axis=1)
-    needed = (nearest_first >= best.max(axis=1)[:, None] - tolerance).argmax(axis=1) + 1
-    # With two inhabited cells to visit, even a cell's only resident finds a peer.
-    depth = max(2, int(np.quantile(needed, coverage, method="higher")))
-    return centres[inhabited], min(depth, len(inhabited))
-
-
-def _place(vectors: DataFrame, centres: np.ndarray, route: Route, enough: float) -> DataFrame:
-    """Add `home`, `visits` and `in_core`; two of one core have a similarity above `enough`."""
-    core_similarity = math.cos(math.acos(enough) / 2) + _SLACK
-
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            to_centres = as_matrix(batch["vector"]) @ centres.T
-            rows, cells = np.nonzero(route(to_centres))
-            offsets = np.searchsorted(rows, np.arange(batch.num_rows + 1)).astype(np.int32)
-            yield (
-                batch.append_column("home", pa.array(to_centres.argmax(axis=1)))
-                .append_column("visits", pa.ListArray.from_arrays(offsets, cells))
-                .append_column("in_core", pa.array(to_centres.max(axis=1) >= core_similarity))
-            )
-
-    schema = "id string, vector array<double>, home long, visits array<long>, in_core boolean"
-    return checkpointed(vectors.select("id", "vector").mapInArrow(place, schema))
-
-
-def _compare_tiles(
-    placed: DataFrame, reduce: Reduce, schema: StructType, tile_size: int
+    tree = grow_cells(vectors, tile_size)
+    at_home = _with_delegates(tree.residents.withColumn("home", F.col("cell")), 1 - tolerance)
+    near = checkpointed(_best(in_tiles(at_home, tree.residents, _peers, _PEER, tile_size)))
+    wanted = F.coalesce(F.col("similarity") + tolerance, F.lit(-1.0))
+    seekers = tree.residents.join(near.drop("peer"), "id", "left").where(wanted < 1)
+    abroad = tree.visits(seekers, F.sqrt(2 - 2 * wanted)).where("cell != home")
+    return _best(near.union(in_tiles(abroad, tree.residents, _peers, _PEER, tile_size)))
+
+
+def _on_link_tiles(
+    vectors: DataFrame, threshold: float, tile_size: int, work: TileWork, schema: str
 ) -> DataFrame:
-    nothing = to_arrow_schema(schema).empty_table()
-
-    def compare(tile: pa.Table) -> pa.Table:
-        matrix, ids = as_matrix(tile["vector"]), tile["id"].to_numpy()
-        resides = tile["resides"].to_numpy()
-        similarity = matrix[~resides] @ matrix[resides].T
-        return reduce(similarity, ids[~resides], ids[resides]) if similarity.size else nothing
-
-    tiles = _deal_tiles(placed, tile_size).groupBy("cell", "resident_part", "visitor_part")
-    return tiles.applyInArrow(compare, schema)
-
-
-def _deal_tiles(placed: DataFrame, tile_size: int) -> DataFrame:
-    """Cut each cell's residents and visitors into parts; every two parts make a tile."""
-    home, cell = F.col("home"), F.col("cell")
-    residents = placed.select("id", "vector", home.alias("cell"))
-    visits = placed.withColumn("cell", F.explode("visits")).select(
-        "id", "vector", "cell", (F.col("in_core") & (cell == home)).alias("in_core"), "home"
-    )
-    # One row per cell, so at most _MAX_CELLS.
-    cells = F.broadcast(
-        visits.groupBy("cell")
-        .agg(
-            F.ceil(F.count_if(cell == home) / tile_size).alias("resident_parts"),
-            F.ceil((F.count_if(~F.col("in_core")) + 1) / tile_size).alias("visitor_parts"),
-            F.min(F.when(F.col("in_core"), F.col("id"))).alias("delegate"),
-        )
-        .where(F.col("resident_parts") > 0)
-    )
-
-    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
-        return rows.select(
-            "id",
-            "vector",
-            "cell",
-            F.lit(own == "resident").alias("resides"),
-            F.pmod(F.xxhash64("id"), F.col(f"{own}_parts")).alias(f"{own}_part"),
-            F.explode(F.sequence(F.lit(0), F.col(f"{other}_parts") - 1)).alias(f"{other}_part"),
-        )
-
-    visitors = visits.join(cells, "cell").where("NOT in_core OR id = delegate")
-    return dealt(residents.join(cells, "cell"), "resident", "visitor").unionByName(
-        dealt(visitors, "visitor", "resident")
-    )
-
-
-def _local_roots(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The least node connected to each of a tile's nodes."""
-    root = np.arange(size)
-    while (apart := root[left] != root[right]).any():
-        left, right = left[apart], right[apart]
-        ends = root[left], root[right]
-        np.minimum.at(root, np.maximum(*ends), np.minimum(*ends))
-        while (root[root] != root).any():
-            root = root[root]
-    return root
+    """No pair is missed: where partners part, one is within half their distance of the border."""
+    tree, distance = grow_cells(vectors, tile_size), math.sqrt(2 - 2 * threshold)
+    reach = F.when(F.col("home").startswith(F.col("cell")), distance / 2).otherwise(distance)
+    visitors = _with_delegates(tree.visits(tree.residents, reach), threshold)
+    return in_tiles(visitors, tree.residents, work, schema, tile_size)
+
+
+def _with_delegates(visits: DataFrame, enough: float) -> DataFrame:
+    """Let one member of each core visit its cell. Two of a core have a similarity over `enough`."""
+    close = F.col("to_centre") >= math.cos(math.acos(enough) / 2) + SLACK
+    in_core = close & (F.col("cell") == F.col("home"))
+    delegates = first_per_key(visits.where(in_core), ["cell"], ["id"])
+    return visits.where(~in_core).union(delegates).select("cell", "id", "vector")
+
+
+def _within_bound(left: np.ndarray, right: np.ndarray, threshold: float) -> np.ndarray:
+    """Which pairs could reach `threshold` even if all their lesser directions agreed."""
+    dimensions = left.shape[1]
+    directions = np.linalg.eigh(left.T @ left + right.T @ right)[1]
+    leading = directions[:, dimensions - dimensions // _SHORTENING :]
+
+    def shortened(matrix: np.ndarray) -> np.ndarray:
+        head = matrix @ leading
+        return np.column_stack([head, np.sqrt(np.maximum(1 - (head**2).sum(axis=1), 0))])
+
+    return shortened(left) @ shortened(right).T >= threshold - SLACK
+
+
+def _peers(visitors: pa.Table, residents: pa.Table) -> pa.Table:
+    """The best peer on the other side of a tile, for the members of both."""
+    similarity = as_matrix(visitors["vector"]) @ as_matrix(residents["vector"]).T
+    left, right = visitors["id"].to_numpy(), residents["id"].to_numpy()
+    _, rows, columns = np.intersect1d(left, right, return_indices=True)
+    similarity[rows, columns] = -np.inf
+    peers = np.concatenate([right[similarity.argmax(axis=1)], left[similarity.argmax(axis=0)]])
+    found = np.concatenate([similarity.max(axis=1), similarity.max(axis=0)])
+    table = {"id": _texts(np.append(left, right)), "peer": _texts(peers), "similarity": found}
+    return pa.table(table).filter(np.isfinite(found))
+
+
+def _best(peers: DataFrame) -> DataFrame:
+    best = F.max(F.struct("similarity", "peer")).alias("best")
+    return peers.groupBy("id").agg(best).select("id", "best.peer", "best.similarity")
 
 
 def _texts(values: np.ndarray) -> pa.Array:

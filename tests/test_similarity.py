@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql.types import ArrayType
 
 from quoteloom.operators.components import connected_components
-from quoteloom.operators.similarity import closest_peers, spanning_links
+from quoteloom.operators.similarity import closest_peers, link_effort, spanning_links
 from quoteloom.schemas import DOUBLE, TEXT, layout
 from tests.brute_force import least_connected, linked_pairs
 from tests.builders import frame, rows_of
@@ -40,14 +40,29 @@ def test_links_connect_exactly_what_all_pairs_connect(spark, points, tile_size):
 
 
 @pytest.mark.parametrize("tile_size", [16, 2048])
-def test_nearly_every_peer_is_nearly_the_best(spark, points, tile_size):
+def test_every_peer_is_nearly_the_best(spark, points, tile_size):
     found = rows_of(closest_peers(as_rows(spark, points), tile_size=tile_size))
     assert [row[0] for row in found] == list(points)
     matrix = np.array(list(points.values()))
     best = (matrix @ matrix.T - 3 * np.eye(len(matrix))).max(axis=1)
     for name, peer, similarity in found:
         assert name != peer and similarity == pytest.approx(points[name] @ points[peer])
-    assert np.mean([row[2] for row in found] >= best - 0.05) >= 0.95
+    assert np.all([row[2] for row in found] >= best - 0.05 - 1e-9)
+
+
+def test_ten_times_the_sectors_cost_far_less_than_a_hundred_times_the_work(spark):
+    def effort(sectors: int) -> np.ndarray:
+        chance = np.random.default_rng(sectors)
+        matrix = np.repeat(chance.normal(size=(sectors, 64)), 40, 0)
+        matrix += chance.normal(0, 0.4, matrix.shape)
+        matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+        vectors = as_rows(spark, {f"T{number}": row for number, row in enumerate(matrix)})
+        return np.array(link_effort(vectors, 0.85, tile_size=100).first())
+
+    small, large = effort(10), effort(100)
+    copies, bounded, compared = large / small
+    assert copies < 20 and bounded < 30 and compared < 20
+    assert large[0] < 4 * 4000
 
 
 def test_a_lone_vector_has_no_peer_but_opposites_have_each_other(spark):
@@ -56,13 +71,14 @@ def test_a_lone_vector_has_no_peer_but_opposites_have_each_other(spark):
     assert rows_of(closest_peers(opposites)) == [("A", "B", -1.0), ("B", "A", -1.0)]
 
 
-def test_components_of_a_chain_a_hub_and_lone_nodes(spark):
+@pytest.mark.parametrize("links_per_hand", [25, 1000])
+def test_components_of_a_chain_a_hub_and_lone_nodes(spark, links_per_hand):
     names = [f"N{number}" for number in range(120)] + ["Ａ", "a"]
     random.Random(1).shuffle(names)
     chain, hub = list(zip(names[:60], names[1:60])), [(names[60], n) for n in names[60:110]]
     links = chain + hub + chain[:5]
     nodes = frame(spark, layout(id=TEXT), [(name,) for name in names])
-    found = connected_components(nodes, frame(spark, layout(a=TEXT, b=TEXT), links))
+    found = connected_components(nodes, frame(spark, layout(a=TEXT, b=TEXT), links), links_per_hand)
     least = least_connected(names, links)
     groups = list(least.values())
     assert rows_of(found) == sorted((n, least[n], groups.count(least[n])) for n in names)
