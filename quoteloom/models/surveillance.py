@@ -1,8 +1,9 @@
 """Scoring how unusual each symbol's trading day is.
 
-A day is described by `SIGNALS`, each measured against the symbol's own recent bars where that
-applies. They are then standardized across all symbols of that date with medians and quartiles,
-so neither a market-wide move nor the outliers themselves shift the yardstick.
+A day is described by `SIGNALS`. Prices are measured against the symbol's recent bars, and sizes
+against its other days in the same feed, so that being busy is not in itself unusual. The signals
+are then standardized across all symbols of that date with medians and quartiles, so neither a
+market-wide move nor the outliers themselves shift the yardstick.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,6 +19,12 @@ SIGNALS = ("price_move", "price_range", "volume_surge", "trade_size", "order_flo
 _SLOT_SECONDS = 300
 _USUAL_BARS = 20
 _LEAST_VOLATILITY = 0.002
+# A day is compared with up to this many of the symbol's feed days on either side.
+_NEIGHBOURING_DAYS = 10
+# Below about this many trades a day, chance moves a symbol's volume more than its news do.
+_FEW_TRADES = 20
+# The share of its volume by which even the busiest symbol leans to one side on an ordinary day.
+_USUAL_LEAN = 0.1
 # The interquartile range of a standard normal distribution.
 _NORMAL_QUARTILE_RANGE = 1.349
 
@@ -26,7 +33,8 @@ def score_trading_days(trades: DataFrame, bars: DataFrame, alert_score: float =
     """Per symbol and day: each signal's z-score, their overall `score`, and the `main_signal`.
 
     `score` is the length of the vector of z-scores, about 2 on an ordinary day; `is_unusual` marks
-    those of `alert_score` or more. Signals that need history are null for symbols without bars.
+    those of `alert_score` or more. Price signals are null for a symbol without bars, and size
+    signals for one without another day in the feed.
     """
     signals = checkpointed(day_signals(trades, bars))
     quartiles = (F.percentile_approx(name, [0.25, 0.5, 0.75]).alias(name) for name in SIGNALS)
@@ -54,29 +62,48 @@ def day_signals(trades: DataFrame, bars: DataFrame) -> DataFrame:
     """The raw `SIGNALS` of each symbol's day.
 
     - `price_move`, `price_range`: first to last, and low to high, in usual daily deviations.
-    - `volume_surge`: log of the volume over the usual daily volume.
-    - `trade_size`: log of the largest trade over the mean trade.
-    - `order_flow`: net buying in standard errors, as if each trade's side were a coin toss.
+    - `volume_surge`: log of the volume over that of other days, damped for thin trading.
+    - `trade_size`: log of the largest trade over that of other days, less what more trades alone
+      would add.
+    - `order_flow`: net buying over what coin tosses and an ordinary lean would give.
     """
-    volatility = F.col("usual.volatility")
-    return _with_usual(_trading_days(trades), bars).select(
+    volatility, trades = F.col("volatility"), F.col("trades")
+    # The largest of n log-normal sizes lies about sqrt(2 ln n) deviations above their mean.
+    by_count = _usual(F.col("size_spread")) * _above_usual(F.sqrt(2 * F.log(trades)))
+    by_chance = F.sqrt(1 + _FEW_TRADES / _usual(trades))
+    flow_variance = F.col("flow_variance") + (_USUAL_LEAN * F.col("volume")) ** 2
+    return _with_volatility(_trading_days(trades), bars).select(
         *SYMBOL_DAY,
         "trades",
         "volume",
         (F.col("net_move") / volatility).alias("price_move"),
         F.log1p(F.col("span") / volatility).alias("price_range"),
-        (F.log("volume") - F.col("usual.log_volume")).alias("volume_surge"),
-        F.log(F.col("largest") / F.col("volume") * F.col("trades")).alias("trade_size"),
-        F.try_divide("net_volume", F.sqrt("flow_variance")).alias("order_flow"),
+        (_above_usual(F.log("volume")) / by_chance).alias("volume_surge"),
+        (_above_usual(F.log("largest")) - by_count).alias("trade_size"),
+        (F.col("net_volume") / F.sqrt(flow_variance)).alias("order_flow"),
     )
 
 
+def _usual(value: Column) -> Column:
+    """The median of a value over the symbol's neighbouring feed days; null if there are none."""
+    days = Window.partitionBy("symbol").orderBy("trade_date")
+    sides = days.rowsBetween(-_NEIGHBOURING_DAYS, -1), days.rowsBetween(1, _NEIGHBOURING_DAYS)
+    others = F.sort_array(F.concat(*(F.collect_list(value).over(side) for side in sides)))
+    lower, upper = (F.get(others, F.shiftright(F.size(others) - less, 1)) for less in (1, 0))
+    return (lower + upper) / 2
+
+
+def _above_usual(value: Column) -> Column:
+    return value - _usual(value)
+
+
 def _trading_days(trades: DataFrame) -> DataFrame:
     """Daily totals. Prices come from five-minute slots, without misprints far off the median."""
     volume, side = F.col("volume").cast("double"), F.col("side")
     slot = times.slot_of(F.col("second"), _SLOT_SECONDS).alias("slot")
     price, median = F.col("price"), F.median("price").over(Window.partitionBy(*SYMBOL_DAY))
     priced_slot = F.when(price.isNotNull(), F.col("slot"))
+    mean_log, mean_square = (F.sum(n) / F.sum("trades") for n in ("log_sizes", "log_squares"))
     return (
         trades.withColumn("side", initiator())
         .groupBy(*SYMBOL_DAY, slot)
@@ -85,6 +112,8 @@ def _trading_days(trades: DataFrame) -> DataFrame:
             F.count("*").alias("trades"),
             F.sum("volume").alias("volume"),
             F.max("volume").alias("largest"),
+            F.sum(F.log(volume)).alias("log_sizes"),
+            F.sum(F.log(volume) ** 2).alias("log_squares"),
             F.sum(F.when(side == "buy", volume).when(side == "sell", -volume)).alias("net_volume"),
             prices.sum_where(side != "other", volume * volume).alias("flow_variance"),
         )
@@ -93,27 +122,25 @@ def _trading_days(trades: DataFrame) -> DataFrame:
         .agg(
             *(F.sum(n).alias(n) for n in ("trades", "volume", "net_volume", "flow_variance")),
             F.max("largest").alias("largest"),
+            F.sqrt(F.greatest(mean_square - mean_log**2, F.lit(0.0))).alias("size_spread"),
             F.log(F.max_by(price, priced_slot) / F.min_by(price, priced_slot)).alias("net_move"),
             F.log(F.max(price) / F.min(price)).alias("span"),
         )
     )
 
 
-def _with_usual(days: DataFrame, bars: DataFrame) -> DataFrame:
-    """Add `usual`: volatility and log volume as of the symbol's last bar before the day."""
+def _with_volatility(days: DataFrame, bars: DataFrame) -> DataFrame:
+    """Add the `volatility` as of the symbol's last bar before the day."""
     recent = ticker_history().rowsBetween(1 - _USUAL_BARS, 0)
     deviation = F.sqrt(F.avg(F.col("move") ** 2).over(recent) + _LEAST_VOLATILITY**2)
-    usual = F.struct(
-        deviation.alias("volatility"), F.avg(F.log("volume")).over(recent).alias("log_volume")
-    )
-    norms = with_moves(bars).select("ticker", "date_only", usual).toDF(*SYMBOL_DAY, "usual")
+    norms = with_moves(bars).select("ticker", "date_only", deviation)
     before_the_day = (
         Window.partitionBy("symbol")
         .orderBy(F.unix_date("trade_date"))
         .rangeBetween(Window.unboundedPreceding, -1)
     )
     return (
-        days.unionByName(norms, allowMissingColumns=True)
-        .withColumn("usual", F.last("usual", ignorenulls=True).over(before_the_day))
+        days.unionByName(norms.toDF(*SYMBOL_DAY, "volatility"), allowMissingColumns=True)
+        .withColumn("volatility", F.last("volatility", ignorenulls=True).over(before_the_day))
         .where(F.col("trades").isNotNull())
     )

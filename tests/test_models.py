@@ -202,6 +202,25 @@ def test_a_bought_up_symbol_stands_out_and_a_misprint_does_not(spark, planted_di
     assert not days["is_unusual"]["T08"] and days["is_unusual"].sum() <= 3
 
 
+def test_a_busy_symbol_is_unusual_only_on_its_odd_day(spark, tmp_path):
+    chance, rows, odd = np.random.default_rng(10), [], ("T00", DAYS[-2])
+    usual_trades = [10_000, 1000, *np.geomspace(200, 5, 58)]
+    for (number, usual), day in product(enumerate(usual_trades), DAYS[-5:]):
+        symbol, count = f"T{number:02}", 1 + chance.poisson(usual * chance.lognormal(0, 0.2))
+        seconds = np.sort(chance.integers(0, 3600, count))
+        prices = 10 * np.cumprod(1 + chance.normal(0, 0.01 / np.sqrt(count), count))
+        sizes = 100 * (1 + chance.lognormal(2, 1, count).astype(int))
+        sizes[:50] *= 1000 if (symbol, day) == odd else 1
+        sides = np.where(chance.random(count) < 0.55, "Buy", "Sell").tolist()
+        for no, (second, *trade) in enumerate(zip(seconds, prices, sizes, sides)):
+            clock = f"10:{second // 60:02}:{second % 60:02}"
+            rows.append((symbol, utc(f"{day} 08:00"), no, clock, *trade, str(len(rows))))
+    folder = write_tables(tmp_path, {"stored_bars": planted_bars(), "intraday_quotes": rows})
+    flagged = queries.unusual_trading_days(spark, folder).where("is_unusual")
+    flagged = rows_of(flagged, "symbol", "trade_date")
+    assert [day for day in flagged if day[0] in ("T00", "T01")] == [odd] and len(flagged) <= 6
+
+
 @pytest.mark.parametrize("copies", [1, 7])
 def test_a_market_of_copies_has_one_factor_group_and_segment(spark, tmp_path, copies):
     history = [row for row in planted_bars() if row["ticker"] == "T01"]
