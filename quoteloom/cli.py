@@ -39,7 +39,7 @@ def _parser() -> Parser:
     feeder.add_argument("--intraday-quotes", help="Parquet table of fetched trades")
     feeder.add_argument("--watchlists", help="Parquet table of the only symbols to publish")
 
-    everything = command("run", commands.run_application, _site, _rows, _as_of, _hold)
+    everything = command("run", commands.run_application, _site, _rows, _as_of, _hold, _batches)
     everything.add_argument("--drain", action="store_true", help="stop once the topics are read")
 
     _pace(command("land", commands.land, _site), LANDING_INTERVAL)
@@ -91,7 +91,14 @@ def _site(parser: Parser) -> None:
     parser.add_argument("--store-format", choices=("json", "parquet"), default="json")
 
 
+def _batches(parser: Parser) -> None:
+    parser.add_argument(
+        "--files-per-batch", type=int, help="files of a folder topic to take at once (default: all)"
+    )
+
+
 def _pace(parser: Parser, interval: str = WITHOUT_PAUSE) -> None:
+    _batches(parser)
     pace = parser.add_mutually_exclusive_group()
     pace.add_argument("--interval", default=interval, help="between batches (default: %(default)s)")
     pace.add_argument(

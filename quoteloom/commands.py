@@ -4,6 +4,8 @@ import inspect
 import os
 import uuid
 from argparse import Namespace
+from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +23,7 @@ from quoteloom.sinks.index import ClusterIndex, FolderIndex
 from quoteloom.sinks.store import BarStore
 from quoteloom.sources.text_lines import read_text_lines
 from quoteloom.sources.topics import KafkaTopic
+from quoteloom.streaming.runner import UNTIL_DRAINED, start_stream
 from quoteloom.streaming.views import start_view
 
 # Holds the search cluster's `Authorization` header, which keeps it off the command line.
@@ -47,14 +50,17 @@ def publish(options: Namespace) -> None:
 
 def run_application(options: Namespace) -> None:
     """Land bars, index ticks and run the weekly batch in one application."""
-    site = _deployment(options)
-    application.run_application(site, options.as_of, options.drain, options.hold_until_open)
-    _show(application.target_counts(site).orderBy("target", "ticker"), options)
+    site, show = _streaming_deployment(options), partial(_show_titled, options)
+    application.run_application(site, options.as_of, options.drain, options.hold_until_open, show)
+    counts = application.target_counts(site)
+    totals = counts.groupBy("target").agg(F.sum("row_count").alias("row_count"))
+    show("Rows per target", totals.orderBy("target"))
+    show("Rows per ticker", counts.dropna().orderBy("ticker", "target"))
 
 
 def land(options: Namespace) -> None:
     """Land the historical topic in the bar store."""
-    application.land_bars(_deployment(options), options.interval).awaitTermination()
+    application.land_bars(_streaming_deployment(options), options.interval).awaitTermination()
 
 
 def import_bars(options: Namespace) -> None:
@@ -70,7 +76,7 @@ def import_bars(options: Namespace) -> None:
 def index_ticks(options: Namespace) -> None:
     """Send the realtime topic to the search index."""
     stream = application.index_ticks(
-        _deployment(options),
+        _streaming_deployment(options),
         options.interval,
         distinct=options.distinct,
         hold_until_open=options.hold_until_open,
@@ -82,17 +88,15 @@ def run_weekly(options: Namespace) -> None:
     """Clean, rank and index last week's bars."""
     site = _deployment(options)
     report = weekly.run_weekly_batch(site.store, site.index, site.reports, options.as_of)
-    if report.per_ticker is None:
-        return
-    _show(report.per_ticker.orderBy("ticker"), options)
-    if options.sample:
-        ranked = weekly.ranked_documents(site.store.read(report.week), report.week)
-        _show(ranked.where(F.col("ticker") == options.sample).orderBy("time"), options)
+    application.show_report(report, partial(_show_titled, options))
+    if options.sample and report.ranked is not None:
+        sample = report.ranked.where(F.col("ticker") == options.sample).orderBy("time")
+        _show_titled(options, f"Ranked bars of {options.sample}", sample)
 
 
 def keep_view(options: Namespace) -> None:
     """Keep a live table current from the topics."""
-    start_view(_deployment(options), options.view, options.interval).awaitTermination()
+    start_view(_streaming_deployment(options), options.view, options.interval).awaitTermination()
 
 
 def reindex(options: Namespace) -> None:
@@ -131,10 +135,16 @@ def backfill(options: Namespace) -> None:
 
 
 def merge(options: Namespace) -> None:
-    """Upsert the historical topic into the table of current bars, first filled from the store."""
+    """Upsert new bar messages into the table of current bars, first filled from the store."""
     site = _deployment(options)
     table = history.current_table(site.spark, site.table("current_bars"))
-    history.keep_current(site.store.read(), site.topic(HISTORICAL).read(), table)
+    history.load_current_bars(site.store.read(), table)
+
+    def upsert(messages: DataFrame, _: str) -> None:
+        history.merge_messages(messages, table)
+
+    unread = site.topic(HISTORICAL).stream()
+    start_stream(unread, upsert, site.progress("merge"), UNTIL_DRAINED).awaitTermination()
 
 
 def refresh_serving(options: Namespace) -> None:
@@ -189,6 +199,10 @@ def _deployment(options: Namespace) -> Deployment:
     return Deployment(spark, options.home, topics, cluster, options.store_format)
 
 
+def _streaming_deployment(options: Namespace) -> Deployment:
+    return replace(_deployment(options), files_per_batch=options.files_per_batch)
+
+
 def _dates(options: Namespace) -> DateRange | None:
     return DateRange(*options.dates) if options.dates else None
 
@@ -199,3 +213,8 @@ def _read(spark: SparkSession, schema: StructType, path: str) -> DataFrame:
 
 def _show(rows: DataFrame, options: Namespace) -> None:
     rows.show(options.rows, truncate=False)
+
+
+def _show_titled(options: Namespace, title: str, rows: DataFrame) -> None:
+    print(title)
+    _show(rows, options)

@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 from quoteloom.schemas import FEEDS, REJECTED_MESSAGE, Feed
 from quoteloom.session import new_workspace
-from quoteloom.sinks.index import FolderIndex, SearchIndex
+from quoteloom.sinks.index import ClusterIndex, FolderIndex, SearchIndex
 from quoteloom.sinks.snapshot import Snapshots
 from quoteloom.sinks.store import BarStore
 from quoteloom.sinks.tables import SegmentedTable
@@ -19,17 +19,19 @@ class Deployment:
     """The places that the jobs share. Whatever is not given is kept in a folder under `home`.
 
     `topics` maps feed names to topics, such as `KafkaTopic`s; `cluster` is a search cluster.
+    `files_per_batch` limits how much of a folder topic's backlog a stream takes at a time.
     """
 
     spark: SparkSession
     home: str
     topics: Mapping[str, Topic] = field(default_factory=dict)
-    cluster: SearchIndex | None = None
+    cluster: ClusterIndex | None = None
     store_format: str = "json"
+    files_per_batch: int | None = None
 
     def topic(self, feed: Feed) -> Topic:
-        given = self.topics.get(feed.name)
-        return given or FolderTopic(self.spark, f"{self.home}/topics/{feed.topic}")
+        folder = f"{self.home}/topics/{feed.topic}"
+        return self.topics.get(feed.name) or FolderTopic(self.spark, folder, self.files_per_batch)
 
     def progress(self, job: str) -> str:
         """Where a stream saves how far it has come. Keep or drop it together with its outputs."""

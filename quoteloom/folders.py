@@ -21,10 +21,6 @@ class Folder:
     def is_file(self) -> bool:
         return self._files.isFile(self._location)
 
-    def size(self) -> int:
-        """Bytes in all files at or below this path."""
-        return self._files.getContentSummary(self._location).getLength()
-
     def names(self) -> set[str]:
         """The entries directly inside; none if the folder is missing."""
         if not self.exists():
@@ -36,6 +32,10 @@ class Folder:
         if not self._files.mkdirs(self._location):
             raise OSError(f"cannot create {self.path}")
 
+    def mark(self, name: str) -> None:
+        """Put an empty file inside, whose name records something."""
+        self._files.createNewFile((self / name)._location)
+
     def scratch(self, name: str) -> "ScratchFolder":
         """Make a new folder inside this one that the caller may discard again."""
         folder = ScratchFolder(self._spark, f"{self.path}/{name}")

@@ -105,8 +105,9 @@ def bar_instant(text: Column) -> Column:
 
 def iso_instant(text: Column) -> Column:
     """The instant of an ISO 8601 text that ends in `Z` or an offset, otherwise null."""
-    fits = text.rlike(rf"\A{_DAY_PATTERN}T{_CLOCK_PATTERN}(?:\.\d+)?(?:{_ZONE_PATTERN})\z")
-    return F.when(fits, text.try_cast("timestamp"))
+    full = F.regexp_replace(text, r"(T\d\d:\d\d)(?=[Z+-])", "$1:00")
+    fits = full.rlike(rf"\A{_DAY_PATTERN}T{_CLOCK_PATTERN}(?:\.\d+)?(?:{_ZONE_PATTERN})\z")
+    return F.when(fits, full.try_cast("timestamp"))
 
 
 def full_bar_time(text: Column) -> Column:

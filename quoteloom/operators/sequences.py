@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from quoteloom.session import checkpointed
+from quoteloom.session import checkpointed, shared_folder
 
 # Fewer rows than this are not worth cutting up.
 CROWD_ROWS = 100_000
@@ -79,6 +79,8 @@ def by_group_size(
     compute: Callable[[DataFrame, GroupOrder], DataFrame],
 ) -> DataFrame:
     """`compute` in blocks for the groups of `crowds`, and in one piece for each other group."""
+    # Blocks need the shared folder. A job without one must fail now, not once a group has grown.
+    shared_folder(rows.sparkSession)
     if not crowds.values:
         return compute(rows, sequence)
     key = F.col(crowds.column)

@@ -2,6 +2,7 @@
 
 import logging
 import threading
+from collections.abc import Callable
 from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
 from datetime import date
 
@@ -12,9 +13,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quoteloom.deployment import Deployment
 from quoteloom.folders import Folder
-from quoteloom.plans.weekly import run_weekly_batch
+from quoteloom.plans.weekly import WeeklyReport, run_weekly_batch
 from quoteloom.schemas import HISTORICAL, REALTIME
 from quoteloom.sinks.documents import RANKED_BARS, TICK_DELIVERIES
+from quoteloom.sinks.index import DocumentKind
 from quoteloom.streaming.landing import LANDING_INTERVAL, start_landing
 from quoteloom.streaming.runner import UNTIL_DRAINED, WITHOUT_PAUSE
 from quoteloom.streaming.tick_index import (
@@ -25,26 +27,35 @@ from quoteloom.streaming.tick_index import (
 
 log = logging.getLogger(__name__)
 
+STORE_SAMPLE_ROWS = 5
+
+# Presents rows under a title.
+Show = Callable[[str, DataFrame], None]
+
 
 class JobFailed(RuntimeError):
     """One of the application's jobs failed; the others have been stopped."""
 
 
 def run_application(
-    site: Deployment, as_of: date | None = None, drain: bool = False, hold_until_open: bool = False
+    site: Deployment,
+    as_of: date | None = None,
+    drain: bool = False,
+    hold_until_open: bool = False,
+    show: Show = lambda title, rows: None,
 ) -> None:
     """Run both streams side by side, and the weekly batch once landing has caught up.
 
     With `drain` the streams end after what the topics hold now; otherwise they keep running. If any
     job fails, the others are stopped and `JobFailed` is raised. A later run resumes from the saved
-    progress.
+    progress. `show` is given a sample of the store at the start, and the weekly batch's report.
     """
-    _prepare(site)
+    _prepare(site, show)
     streams = _Streams()
 
     def historical_path() -> None:
         if streams.finish(land_bars(site, UNTIL_DRAINED)):
-            run_weekly_batch(site.store, site.index, site.reports, as_of)
+            show_report(run_weekly_batch(site.store, site.index, site.reports, as_of), show)
             if not drain:
                 streams.finish(land_bars(site))
 
@@ -91,26 +102,45 @@ def index_ticks(
     return start_tick_index(topic, site.index, site.progress("ticks"), interval)
 
 
+def show_report(report: WeeklyReport, show: Show) -> None:
+    """Present the counts and the best ranks of a weekly batch that had bars to work on."""
+    if report.per_ticker is not None:
+        show("Rows before and after cleaning", report.per_ticker.orderBy("ticker"))
+        show("Ranked bars", report.ranked.orderBy("rank_in_day", "time", "ticker"))
+
+
 def target_counts(site: Deployment) -> DataFrame:
-    """The rows per ticker in the store and in both indexes of the index folder."""
+    """The rows per ticker in the store and in both indexes.
+
+    A search cluster is not read back. Each of its indexes gets one row without a ticker: the
+    documents that it has accepted from this application.
+    """
+
+    def counted(target: str, rows: DataFrame) -> DataFrame:
+        counts = rows.where(F.col("ticker").isNotNull()).groupBy("ticker").count()
+        return counts.select(F.lit(target), "*").toDF("target", "ticker", "row_count")
 
-    def tickers(target: str, rows: DataFrame) -> DataFrame:
-        return rows.select(F.lit(target).alias("target"), "ticker")
+    def indexed(kind: DocumentKind) -> DataFrame:
+        if site.cluster is None:
+            return counted(kind.index, site.index_folder.read(kind, "ticker"))
+        total = (kind.index, None, site.cluster.accepted[kind.index])
+        return site.spark.range(1).select(*map(F.lit, total))
 
-    held = tickers("store", site.store.read())
-    for kind in (RANKED_BARS, TICK_DELIVERIES):
-        held = held.union(tickers(kind.index, site.index_folder.read(kind, "ticker")))
-    counts = held.groupBy("target", "ticker").agg(F.count("ticker").alias("row_count"))
-    return counts.where(F.col("row_count") > 0)
+    held = counted("store", site.store.read())
+    return held.union(indexed(RANKED_BARS)).union(indexed(TICK_DELIVERIES))
 
 
-def _prepare(site: Deployment) -> None:
+def _prepare(site: Deployment, show: Show) -> None:
     store = site.store
     progress = (site.progress(job) for job in ("landing", "ticks"))
     for path in (store.folder.path, site.quarantine.folder.path, site.reports, *progress):
         Folder(site.spark, path).create()
-    state = "is empty" if store.read().isEmpty() else "has data"
-    log.info("the store at %s %s", store.folder.path, state)
+    sample = store.read().limit(STORE_SAMPLE_ROWS)
+    if sample.isEmpty():
+        log.info("the store at %s is empty", store.folder.path)
+    else:
+        log.info("the store at %s has data", store.folder.path)
+        show("Sample of the store", sample)
 
 
 class _Streams:

@@ -17,10 +17,10 @@ _RECORDS_OF = {HISTORICAL: quotes.bar_records, REALTIME: quotes.tick_records}
 
 
 def publish(site: Deployment, feed: Feed, fetched: DataFrame) -> None:
-    """Publish every fetch that has records, and overwrite the snapshot with each symbol's last."""
+    """Publish every fetch that has records, and bring the snapshot up to date with them."""
     with cached(encode_messages(_RECORDS_OF[feed](fetched), feed.record)) as messages:
         site.topic(feed).publish(messages)
-        site.snapshots.write(feed, last_per_key(messages, ["key"], ["kafka_ts"]))
+        site.snapshots.update(feed, last_per_key(messages, ["key"], ["kafka_ts"]))
 
 
 def publish_watched(

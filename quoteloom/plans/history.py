@@ -60,17 +60,16 @@ def current_table(spark: SparkSession, path: str) -> PartitionedTable:
 
 def keep_current(stored: DataFrame, messages: DataFrame, table: PartitionedTable) -> None:
     """Fill the current table from the store unless that is done, then merge the messages."""
-    loaded = table.folder / "_loaded"
-    if not loaded.exists():
-        load_current_bars(stored, table)
-        loaded.create()
+    load_current_bars(stored, table)
     merge_messages(messages, table)
 
 
 def load_current_bars(stored: DataFrame, table: PartitionedTable) -> None:
-    """Fill the current table from the store."""
-    bars = _by_week(current_bars(stored)).withColumn("action", F.lit("kept"))
-    table.replace_all(bars)
+    """Fill the current table from the store, unless an earlier run has."""
+    loaded = table.folder / "_loaded"
+    if not loaded.exists():
+        table.replace_all(_by_week(current_bars(stored)).withColumn("action", F.lit("kept")))
+        loaded.create()
 
 
 def merge_messages(messages: DataFrame, table: PartitionedTable) -> None:

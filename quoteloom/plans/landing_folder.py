@@ -6,7 +6,7 @@ if all of it is one valid JSON object.
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, VariantType
+from pyspark.sql.types import MapType
 
 from quoteloom.functions import json_text, times
 from quoteloom.operators.bars import BAR_KEY
@@ -15,6 +15,8 @@ from quoteloom.session import cached, checkpointed
 from quoteloom.sinks.tables import PartitionedTable
 
 _LINE = layout(BAR, kafka_ts=TEXT)
+_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+_STRING_MARK = "s"
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -47,13 +49,14 @@ def read_lines(lines: DataFrame, quarantine: PartitionedTable) -> DataFrame:
 def schema_profile(lines: DataFrame) -> DataFrame:
     """Which top-level fields the readable lines have, with which JSON types, and how often."""
     text = F.col("line_text")
-    members = json_text.parse_whole(text, MapType(TEXT, VariantType()))
-    written = F.map_values(F.from_json(text, MapType(TEXT, TEXT)))
-    described = F.zip_with(
+    # Read as text, "5" and 5 look alike, so every string and name first gets a leading mark.
+    marked = F.regexp_replace(text, _JSON_STRING, f'"{_STRING_MARK}$1"')
+    members = json_text.parse_whole(marked, MapType(TEXT, TEXT))
+    described = F.transform(
         F.map_entries("members"),
-        written,
-        lambda member, spelling: F.struct(
-            member["key"].alias("field"), _json_type(member["value"], spelling).alias("json_type")
+        lambda member: F.struct(
+            F.substr(member["key"], F.lit(2)).alias("field"),
+            _json_type(member["value"]).alias("json_type"),
         ),
     )
     # Most lines of a file have the same form, so only each file's distinct forms are taken apart.
@@ -116,11 +119,11 @@ def compaction_summary(table: PartitionedTable) -> DataFrame:
     )
 
 
-def _json_type(value: Column, spelling: Column) -> Column:
-    """The JSON type of a parsed value. Only its spelling tells 5.0 from 5."""
+def _json_type(spelling: Column) -> Column:
+    """The JSON type of a value that was read as text, with strings marked."""
     return (
         F.when(spelling.isNull(), "null")
-        .when(F.schema_of_variant(value) == "STRING", "string")
+        .when(spelling.startswith(_STRING_MARK), "string")
         .when(spelling.isin("true", "false"), "boolean")
         .when(spelling.startswith("["), "array")
         .when(spelling.startswith("{"), "object")

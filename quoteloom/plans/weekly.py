@@ -27,12 +27,13 @@ _PUBLISHED = ("published_pct_change", "published_rank")
 
 @dataclass(frozen=True)
 class WeeklyReport:
-    """Rows before and after cleaning, in total and `per_ticker`."""
+    """Rows before and after cleaning, in total and `per_ticker`, and the `ranked` bars."""
 
     week: times.DateRange
     raw_rows: int = 0
     clean_rows: int = 0
     per_ticker: DataFrame | None = None
+    ranked: DataFrame | None = None
 
 
 def ranked_documents(stored: DataFrame, dates: times.DateRange | None) -> DataFrame:
@@ -41,10 +42,14 @@ def ranked_documents(stored: DataFrame, dates: times.DateRange | None) -> DataFr
     return ranked_bars(bars).select(*RANKED_BARS.schema.names)
 
 
-def index_ranked_bars(store: BarStore, index: SearchIndex, dates: times.DateRange | None) -> None:
-    """Index the `ranked_documents` of `dates`, or of all, replacing what earlier runs indexed."""
+def index_ranked_bars(
+    store: BarStore, index: SearchIndex, dates: times.DateRange | None
+) -> DataFrame:
+    """Index and return the `ranked_documents` of `dates`, or of all, replacing earlier ones."""
     segment = "all-dates" if dates is None else f"{dates.first}-to-{dates.last}"
-    index.write(RANKED_BARS, ranked_documents(store.read(dates), dates), segment)
+    ranked = ranked_documents(store.read(dates), dates)
+    index.write(RANKED_BARS, ranked, segment)
+    return ranked
 
 
 def run_weekly_batch(
@@ -60,13 +65,13 @@ def run_weekly_batch(
     if stored.isEmpty():
         log.info("the store at %s holds no bars; nothing to index", store.folder.path)
         return WeeklyReport(week)
-    index_ranked_bars(store, index, week)
+    ranked = index_ranked_bars(store, index, week)
     counts = PartitionedTable(stored.sparkSession, reports, _COUNTS, "week", regroup=False)
     counts.replace(cleaning_counts(stored, week).withColumn("week", F.lit(week.first)))
     per_ticker = counts.read([week.first]).drop("week")
     totals = per_ticker.agg(F.sum("raw_rows"), F.sum("clean_rows")).first()
     log.info("%s to %s: %d stored rows, %d after cleaning", *week, *totals)
-    return WeeklyReport(week, *totals, per_ticker)
+    return WeeklyReport(week, *totals, per_ticker, ranked)
 
 
 def watched_week(stored: DataFrame, watchlists: DataFrame, week: times.DateRange) -> DataFrame:

@@ -41,7 +41,9 @@ INTRADAY_QUOTE = layout(_FETCH_ROW, _TRADE)
 WATCHLIST = layout(symbol=TEXT, feed=TEXT)
 
 MESSAGE = layout(msg_offset=LONG, key=TEXT, value=BinaryType(), kafka_ts=INSTANT)
-REJECTED_MESSAGE = layout(MESSAGE, reason=TEXT)
+# As read from a topic, whose offsets are unique and ordered only within a partition.
+TOPIC_MESSAGE = layout(MESSAGE, msg_partition=INT)
+REJECTED_MESSAGE = layout(TOPIC_MESSAGE, reason=TEXT)
 BAR = layout(layout(ticker=TEXT, time=TEXT), OHLCV)
 TICK = layout(layout(ticker=TEXT), _TRADE, total_minutes=INT, prev_price_change=DOUBLE)
 

@@ -26,11 +26,6 @@ _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Otherwise cached rows are written as one file per shuffle partition, however few they are.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-    # Keeps the state of streams off the heap, and saves only its changes after a batch.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

@@ -4,6 +4,7 @@ Every document has an id derived from its data, so retried tasks, replayed batch
 replace documents instead of doubling them. Executors send their own partitions.
 """
 
+from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from typing import Protocol
@@ -26,6 +27,7 @@ DOCUMENTS_PER_REQUEST = 10_000
 
 # Opens every action line. No document has such a field, and inside a text the quotes are escaped.
 _ACTION_START = '{"index":'
+_WRITE = pa.schema({SEGMENT: pa.string(), "written": pa.int64()})
 
 
 @dataclass(frozen=True)
@@ -55,9 +57,13 @@ class SearchIndex(Protocol):
 
 
 class ClusterIndex:
-    """A search cluster reached through a transport such as `bulk_client.http_transport`."""
+    """A search cluster reached through a transport such as `bulk_client.http_transport`.
+
+    `accepted` counts, by index, the documents of the writes that have succeeded.
+    """
 
     def __init__(self, transport: Transport, documents_per_request: int = DOCUMENTS_PER_REQUEST):
+        self.accepted: Counter[str] = Counter()
         self._transport = transport
         self._documents_per_request = documents_per_request
 
@@ -71,13 +77,14 @@ class ClusterIndex:
                 yield pa.record_batch({"sent": [batch.num_rows]})
 
         sent = kind.bulk_pairs(rows).mapInArrow(send, "sent long")
-        sent.write.save(format="noop", mode="append")
+        self.accepted[kind.index] += sent.select(F.sum("sent")).first()[0] or 0
 
 
 class FolderIndex:
     """Indexes kept as files: `<index>/segment=<name>/`, each file one complete bulk request.
 
-    The files can be posted to a cluster as they are. As there, the last write of an id wins.
+    The files can be posted to a cluster as they are. As there, the last write of an id wins;
+    writes are numbered in `<index>/_writes`.
     """
 
     def __init__(
@@ -92,18 +99,20 @@ class FolderIndex:
         writer = partition_writer(pairs, SEGMENT)
         writer.option("maxRecordsPerFile", self._documents_per_request)
         writer.text((self._folder / kind.index).path)
+        number = max(self._write_numbers(kind.index).values(), default=0) + 1
+        (self._folder / kind.index / "_writes").mark(f"{number:012d}-{segment}")
 
     def entries(self, index: str) -> DataFrame:
         """What an index holds: one row of `doc_id`, `index_name` and `document` text per id."""
         folder = self._folder / index
-        segments = [name for name in folder.names() if name.startswith(f"{SEGMENT}=")]
-        if not segments:
+        if not any(name.startswith(f"{SEGMENT}=") for name in folder.names()):
             return no_rows(self._spark, layout(doc_id=TEXT, index_name=TEXT, document=TEXT))
         reader = self._spark.read.schema(layout(value=TEXT, **{SEGMENT: TEXT}))
         entries = _split_pairs(reader.text(folder.path, lineSep=_ACTION_START))
-        if len(segments) > 1:
-            entries = last_per_key(entries, ["doc_id"], ["written", SEGMENT])
-        return entries.drop("written", SEGMENT)
+        numbers = self._write_numbers(index)
+        writes = pa.table([list(numbers), list(numbers.values())], schema=_WRITE)
+        numbered = entries.join(self._spark.createDataFrame(writes), SEGMENT, "left")
+        return last_per_key(numbered, ["doc_id"], ["written", SEGMENT]).drop("written", SEGMENT)
 
     def read(self, kind: DocumentKind, *columns: str) -> DataFrame:
         """An index's documents as rows, or only their `columns`. Fields left out are null."""
@@ -112,6 +121,11 @@ class FolderIndex:
         documents = self.entries(kind.index)
         return documents.select(kind.parsed(F.col("document")).alias("row")).select("row.*")
 
+    def _write_numbers(self, index: str) -> dict[str, int]:
+        """The number of each segment's last write."""
+        marks = (name.split("-", 1) for name in sorted((self._folder / index / "_writes").names()))
+        return {segment: int(number) for number, segment in marks if number.isdigit()}
+
 
 def _split_pairs(pieces: DataFrame) -> DataFrame:
     """Take apart the pieces of requests that were cut at every `_ACTION_START`."""
@@ -121,6 +135,5 @@ def _split_pairs(pieces: DataFrame) -> DataFrame:
         target["_id"].alias("doc_id"),
         target["_index"].alias("index_name"),
         lines[1].alias("document"),
-        F.col("_metadata.file_modification_time").alias("written"),
         SEGMENT,
     )

@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from quoteloom.functions import json_text
+from quoteloom.operators.dedup import last_per_key
 from quoteloom.schemas import INSTANT, TEXT, Feed, layout
 from quoteloom.sinks.tables import PartitionedTable
 
+_HEAD = layout(symbol=TEXT, kafka_ts=INSTANT)
+
 
 class Snapshots:
     """One snapshot per feed, under `feed=<name>`. A write that fails leaves the previous one."""
@@ -22,22 +25,38 @@ class Snapshots:
 
     def write(self, feed: Feed, latest: DataFrame) -> None:
         """Replace a feed's snapshot by well-formed messages, one per key."""
-        head = json_text.to_json(F.struct(F.col("key").alias("symbol"), "kafka_ts"))
-        # In valid JSON a raw line break can only stand between tokens, so dropping it is lossless.
-        records = F.regexp_replace(F.col("value").cast("string"), r"[\r\n]", "")
-        line = F.concat(
-            F.rtrim(head, F.lit("}")),
-            F.lit(',"records":'),
-            json_text.as_array_text(records),
-            F.lit("}"),
-        )
-        lines = latest.select(line.alias("value"), F.lit(feed.name).alias("feed"))
-        self._table.replace(lines, [feed.name])
+        self._table.replace(_lines(feed, latest), [feed.name])
+
+    def update(self, feed: Feed, latest: DataFrame) -> None:
+        """Take in each message that is newer than the one held for its key. Other keys stay."""
+
+        def merged(stored: DataFrame) -> DataFrame:
+            held = stored.select(F.inline(F.array(F.from_json("value", _HEAD))), "value", "feed")
+            lines = held.withColumn("held", F.lit(True)).unionByName(
+                _lines(feed, latest), allowMissingColumns=True
+            )
+            return last_per_key(lines, ["symbol"], ["kafka_ts", "held"])
+
+        self._table.rewrite([feed.name], merged)
 
     def read(self, feed: Feed) -> DataFrame:
         """A feed's snapshot as `symbol`, `kafka_ts` and an array of `records`."""
         records = ArrayType(json_text.json_layout(feed.record))
-        entry = F.from_json("value", layout(symbol=TEXT, kafka_ts=INSTANT, records=records))
+        entry = F.from_json("value", layout(_HEAD, records=records))
         entries = self._table.read([feed.name]).select(F.inline(F.array(entry)))
         by_column_name = F.array_compact("records").cast(ArrayType(feed.record))
         return entries.withColumn("records", by_column_name)
+
+
+def _lines(feed: Feed, messages: DataFrame) -> DataFrame:
+    """Each message's `symbol` and `kafka_ts`, its line as `value`, and the `feed`."""
+    head = F.col("key").alias("symbol"), F.col("kafka_ts")
+    # In valid JSON a raw line break can only stand between tokens, so dropping it is lossless.
+    records = F.regexp_replace(F.col("value").cast("string"), r"[\r\n]", "")
+    line = F.concat(
+        F.rtrim(json_text.to_json(F.struct(*head)), F.lit("}")),
+        F.lit(',"records":'),
+        json_text.as_array_text(records),
+        F.lit("}"),
+    )
+    return messages.select(*head, line.alias("value"), F.lit(feed.name).alias("feed"))

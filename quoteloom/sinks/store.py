@@ -8,16 +8,17 @@ from pyspark.sql import functions as F
 from quoteloom.functions import times
 from quoteloom.schemas import DATE, INT, STORED_BAR, layout
 from quoteloom.sinks.tables import SEGMENT, SegmentedTable
-from quoteloom.sources.tables import table_path
+from quoteloom.sources.tables import file_stream, table_path
 
-_SCHEMA = layout(STORED_BAR, record_no=INT, week=DATE)
+_SCHEMA = layout(STORED_BAR, msg_partition=INT, record_no=INT, week=DATE)
 
 
 class BarStore:
     """Every delivery of every bar, as JSON lines or Parquet, filed under the week of its date.
 
-    `line_id` and `record_no` order the copies that share a `kafka_ts`. Bars without a valid time
-    are kept under no week. A flat folder of files written elsewhere can be read as a store too.
+    `line_id` and `record_no` order the copies that share a `kafka_ts`, and with `msg_partition`
+    they name a landed row. Bars without a valid time are kept under no week. A flat folder of
+    files written elsewhere can be read as a store too.
     """
 
     def __init__(self, spark: SparkSession, path: str, file_format: str = "json"):
@@ -25,13 +26,17 @@ class BarStore:
         self.folder = self._table.folder
 
     def read(self, dates: times.DateRange | None = None) -> DataFrame:
-        """The stored rows, skipping weeks outside `dates`; none if the store is missing."""
-        rows = self._table.read()
-        if dates is not None:
-            week = F.col("week")
-            overlaps = week.between(dates.first - timedelta(days=6), dates.last)
-            rows = rows.where(overlaps | week.isNull())
-        return rows.drop("week", SEGMENT)
+        """The stored rows, without listing weeks outside `dates`; none if the store is missing."""
+        weeks = None
+        if dates is not None and (filed := self._table.partitions()):
+            monday = dates.first - timedelta(days=dates.first.weekday())
+            weeks = [week for week in filed if str(monday) <= week <= str(dates.last)]
+        return self._table.read(weeks).drop("week", SEGMENT)
+
+    def stream(self) -> DataFrame:
+        """The rows as they land. Those of a segment that is written again come again."""
+        spark, file_format = self._table.spark, self._table.file_format
+        return file_stream(spark, self.folder, file_format, STORED_BAR, ignoreMissingFiles=True)
 
     def append_records(self, records: DataFrame, segment: str) -> None:
         """Add records decoded from a topic; their message's offset becomes `line_id`."""
@@ -39,9 +44,8 @@ class BarStore:
 
     def import_history(self, stored: DataFrame, segment: str = "history") -> None:
         """Take over the rows of another store. Importing them again changes nothing."""
-        if "record_no" not in stored.columns:
-            stored = stored.withColumn("record_no", F.lit(None).cast(INT))
-        self._append(stored, segment)
+        unknown = {"msg_partition", "record_no"} - set(stored.columns)
+        self._append(stored.withColumns(dict.fromkeys(unknown, F.lit(None).cast(INT))), segment)
 
     def _append(self, rows: DataFrame, segment: str) -> None:
         week = times.week_start(times.bar_date(F.col("time")))

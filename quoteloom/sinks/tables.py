@@ -4,6 +4,7 @@ Both kinds rest on Spark's dynamic partition overwrite, so a write touches only
 it has rows for, and only once all their new files are complete. A table has one writer at a time.
 """
 
+import re
 import uuid
 from collections.abc import Callable, Collection
 
@@ -19,6 +20,12 @@ from quoteloom.sources.tables import no_rows
 
 SEGMENT = "segment"
 
+# One column, whose partitions are named by values, or several, whose partitions are tuples.
+Partitioning = str | tuple[str, ...]
+
+# Spark gives all files of one write the same id.
+_WRITE_ID = re.compile(r"part-\d+-([0-9a-f-]{36})")
+
 
 def partition_writer(rows: DataFrame, *partitions: str) -> DataFrameWriter:
     """A writer that replaces the partitions occurring in `rows` and leaves all others."""
@@ -26,13 +33,18 @@ def partition_writer(rows: DataFrame, *partitions: str) -> DataFrameWriter:
     return writer.partitionBy(*partitions)
 
 
-def partition_values(rows: DataFrame, partition: str) -> list:
-    """The distinct values of a partition column: dates or shard numbers, so never many."""
-    return [row[0] for row in rows.select(partition).distinct().collect()]
+def partition_values(rows: DataFrame, partition: Partitioning) -> list:
+    """The partitions that occur in `rows`: dates and shard numbers, so never many."""
+    found = rows.select(*_as_tuple(partition)).distinct().collect()
+    return [tuple(row) if isinstance(partition, tuple) else row[0] for row in found]
+
+
+def _as_tuple(value: object) -> tuple:
+    return value if isinstance(value, tuple) else (value,)
 
 
 class Table:
-    """A folder of files with a declared schema, stored by the column `partition` if one is given.
+    """A folder of files with a declared schema, stored by `partition` if that is given.
 
     With `regroup`, rows are shuffled to their partitions first. That keeps files few, while a
     large partition is still written by many tasks. A table of very few partitions can do without.
@@ -43,7 +55,7 @@ class Table:
         spark: SparkSession,
         path: str,
         schema: StructType,
-        partition: str | None,
+        partition: Partitioning | None,
         file_format: str = "parquet",
         regroup: bool = True,
     ):
@@ -52,6 +64,7 @@ class Table:
         self.schema = schema
         self.partition = partition
         self.file_format = file_format
+        self._levels = _as_tuple(partition) if partition else ()
         self._regroup = regroup
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
@@ -67,24 +80,29 @@ class Table:
         return rows.select(*self.schema.names)
 
     def partitions(self) -> set[str]:
-        """The values of the partitions written so far, as text."""
-        prefix = f"{self.partition}="
+        """The values of the first partition column that have been written so far, as text."""
+        prefix = f"{self._levels[0]}="
         return {name[len(prefix) :] for name in self.folder.names() if name.startswith(prefix)}
 
     def stored(self, partitions: Collection) -> list:
         """Those of `partitions` that have been written."""
-        written = self.partitions()
-        return [value for value in set(partitions) if str(value) in written]
+        places = {value: self._partition_path(value).rsplit("/", 1) for value in partitions}
+        parents = {parent for parent, _ in places.values()}
+        written = {parent: Folder(self.spark, parent).names() for parent in parents}
+        return [value for value, (parent, name) in places.items() if name in written[parent]]
 
     def _partition_path(self, value: object) -> str:
-        return f"{self.folder.path}/{self.partition}={value}"
+        steps = (f"{level}={each}" for level, each in zip(self._levels, _as_tuple(value)))
+        return "/".join([self.folder.path, *steps])
 
-    def _write(self, rows: DataFrame, *partitions: str) -> None:
+    def _arranged(self, rows: DataFrame) -> DataFrame:
         rows = rows.select(*self.schema.names)
-        if self.partition and self._regroup:
-            rows = rows.hint("rebalance", self.partition)
+        return rows.hint("rebalance", *self._levels) if self._levels and self._regroup else rows
+
+    def _write(self, rows: DataFrame, *finer: str) -> None:
         options = WRITE_OPTIONS if self.file_format == "json" else {}
-        partition_writer(rows, *partitions).save(self.folder.path, self.file_format, **options)
+        writer = partition_writer(self._arranged(rows), *self._levels, *finer)
+        writer.save(self.folder.path, self.file_format, **options)
 
 
 class SegmentedTable(Table):
@@ -101,8 +119,7 @@ class SegmentedTable(Table):
         super().__init__(spark, path, layout(schema, **{SEGMENT: TEXT}), partition, file_format)
 
     def append(self, rows: DataFrame, segment: str) -> None:
-        levels = [self.partition, SEGMENT] if self.partition else [SEGMENT]
-        self._write(rows.withColumn(SEGMENT, F.lit(segment)), *levels)
+        self._write(rows.withColumn(SEGMENT, F.lit(segment)), SEGMENT)
 
 
 class PartitionedTable(Table):
@@ -111,13 +128,13 @@ class PartitionedTable(Table):
     def replace(self, rows: DataFrame, partitions: Collection = ()) -> None:
         """Replace the partitions that occur in `rows`, and empty the other `partitions`.
 
-        `rows` must not be read from this table; `rewrite` is for that.
+        `rows` must not be read from those partitions; `rewrite` is for that.
         """
         self.recover()
         self._replace(rows, partitions)
 
     def replace_all(self, rows: DataFrame) -> None:
-        """Make `rows` the table's only rows."""
+        """Make `rows` the only rows of a table that is stored by one column."""
         self.recover()
         self._replace(rows, self.partitions())
 
@@ -137,7 +154,7 @@ class PartitionedTable(Table):
         stage = (self.folder / "_staging").scratch(uuid.uuid4().hex)
         changed.write.parquet((stage / "rows").path)
         for value in stored:
-            (stage / f"partitions/{value}").create()
+            (stage / "partitions" / ",".join(map(str, _as_tuple(value)))).create()
         ready = stage.scratch("ready")
         self._swap_in(stage)
         ready.discard()
@@ -152,6 +169,16 @@ class PartitionedTable(Table):
             if touched:
                 self.rewrite(touched, lambda stored: combine(stored, updates))
 
+    def add(self, rows: DataFrame) -> None:
+        """Put files of `rows` beside the stored ones. A stop halfway can leave rows doubled."""
+        self._arranged(rows).write.save(
+            self.folder.path, self.file_format, "append", list(self._levels)
+        )
+
+    def writes_in(self, partition: object) -> int:
+        """From how many writes a partition's files stem."""
+        return len(set(_WRITE_ID.findall(" ".join(self._entries(partition)))))
+
     def recover(self) -> None:
         """Finish a swap that an earlier run began."""
         staging = self.folder / "_staging"
@@ -162,7 +189,7 @@ class PartitionedTable(Table):
 
     def _replace(self, rows: DataFrame, partitions: Collection) -> None:
         files_before = {value: self._entries(value) for value in self.stored(partitions)}
-        self._write(rows, self.partition)
+        self._write(rows)
         for value, files in files_before.items():
             if self._entries(value) == files:
                 nothing = no_rows(self.spark, self.schema).drop(self.partition)
@@ -170,7 +197,7 @@ class PartitionedTable(Table):
 
     def _swap_in(self, stage: Folder) -> None:
         rows = self.spark.read.schema(self.schema).parquet((stage / "rows").path)
-        self._replace(rows, (stage / "partitions").names())
+        self._replace(rows, [tuple(name.split(",")) for name in (stage / "partitions").names()])
 
     def _entries(self, value: object) -> set[str]:
         return Folder(self.spark, self._partition_path(value)).names()

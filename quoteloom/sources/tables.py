@@ -22,9 +22,6 @@ TABLES = {
 # The "today" of queries over a data folder unless they are given another.
 DEFAULT_AS_OF = date(2024, 1, 31)
 
-# Spark does not split files more finely than this by default.
-_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
-
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -41,12 +38,15 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*nulls).limit(0)
 
 
-def spread_if_small(rows: DataFrame, source: Folder, *row_key: str) -> DataFrame:
-    """Deal the rows of a source that is too small to split out to all cores.
-
-    A few megabytes of compressed JSON take seconds to parse. Larger sources are left unshuffled.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if source.size() >= cores * _SMALLEST_SPLIT_BYTES:
-        return rows
-    return rows.repartition(cores, *row_key)
+def file_stream(
+    spark: SparkSession, folder: Folder, file_format: str, schema: StructType, **options: object
+) -> DataFrame:
+    """The files at or below a path as a stream, oldest first. A missing folder is made."""
+    path = folder.path
+    if not folder.exists():
+        folder.create()
+    elif folder.is_file():
+        # File streams accept folders and patterns, but not the name of a single file.
+        parent, slash, name = path.rpartition("/")
+        path = f"{parent}{slash}{{{name}}}"
+    return spark.readStream.load(path, file_format, schema, recursiveFileLookup=True, **options)

@@ -1,24 +1,28 @@
 """Landing folders as numbered lines of text (`schemas.TEXT_LINE`)."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quoteloom.folders import Folder
-from quoteloom.sources.tables import read_table, spread_if_small, table_path
+from quoteloom.sources.tables import read_table
 
 
 def read_text_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of a folder of small files. Numbering them takes each file in one piece."""
-    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
-    lines = F.split(F.regexp_replace("value", r"\r?\n\z", ""), r"\r?\n")
-    return files.select(
+    """The lines of a folder's files. A large file is read and numbered split by split."""
+    split = ["file_name", "split_start"]
+    lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("file_name"),
-        F.posexplode(lines).alias("line_no", "line_text"),
-    ).withColumn("line_no", F.col("line_no") + 1)
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.monotonically_increasing_id().alias("as_read"),
+        F.regexp_replace("value", r"\r\z", "").alias("line_text"),
+    )
+    through = F.sum("count").over(Window.partitionBy("file_name").orderBy("split_start"))
+    before = lines.groupBy(*split).count().withColumn("before", through - F.col("count"))
+    in_split = F.row_number().over(Window.partitionBy(*split).orderBy("as_read"))
+    return lines.join(before, split).select(
+        "file_name", (F.col("before") + in_split).cast("int").alias("line_no"), "line_text"
+    )
 
 
 def captured_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landing folder captured in a data folder."""
-    source = Folder(spark, table_path(data_dir, "bar_file_lines"))
-    lines = read_table(spark, data_dir, "bar_file_lines")
-    return spread_if_small(lines, source, "file_name", "line_no")
+    return read_table(spark, data_dir, "bar_file_lines")

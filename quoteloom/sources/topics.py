@@ -1,20 +1,25 @@
 """Topics of keyed messages, held by Kafka or by a folder."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from datetime import date
+from itertools import groupby
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quoteloom.folders import Folder
-from quoteloom.schemas import FEEDS, HISTORICAL, MESSAGE, REALTIME, Feed
-from quoteloom.sources.tables import no_rows, spread_if_small, table_path
+from quoteloom.functions.times import local_date
+from quoteloom.schemas import FEEDS, HISTORICAL, MESSAGE, REALTIME, TOPIC_MESSAGE, Feed
+from quoteloom.sources.tables import file_stream, no_rows, table_path
 
 _CAPTURED_TOPICS = {HISTORICAL.name: "bar_messages", REALTIME.name: "tick_messages"}
+# The Kafka header that holds a message's own time, as the digits of its epoch microseconds.
+_TIME_HEADER = "fetched_at_micros"
 
 
 class Topic(Protocol):
-    """Messages with the columns of `schemas.MESSAGE`."""
+    """Messages with the columns of `schemas.TOPIC_MESSAGE`."""
 
     def read(self) -> DataFrame:
         """All messages held now."""
@@ -45,6 +50,7 @@ class KafkaTopic:
             "subscribe": self._name,
             "startingOffsets": "earliest",
             "failOnDataLoss": "true",
+            "includeHeaders": "true",
             # A busy symbol fills one Kafka partition; this splits its offsets over many tasks.
             "minPartitions": str(self._spark.sparkContext.defaultParallelism),
             **self._options,
@@ -57,65 +63,94 @@ class KafkaTopic:
         return from_kafka(self._spark.readStream.load(format="kafka", **self.read_options()))
 
     def publish(self, messages: DataFrame) -> None:
-        """Send each message at least once. Kafka stamps it with the time of sending."""
+        """Send each message at least once."""
         writer = to_kafka(messages).write
         writer.save(format="kafka", mode="append", topic=self._name, **self._options)
 
 
 def to_kafka(messages: DataFrame) -> DataFrame:
-    """Messages as the Kafka connector's rows, each key's from one task and oldest first.
+    """Messages as the Kafka connector's rows, each key's day from one task and oldest first.
 
-    Readers let the last sent copy of a bar win, so the order of sending must be that of fetching.
+    Kafka stamps a record with the time of sending, so the message's own goes into a header.
     """
-    return messages.repartition("key").sortWithinPartitions("kafka_ts").select("key", "value")
+    time = F.col("kafka_ts")
+    micros = F.unix_micros(time).cast("string").cast("binary")
+    header = F.struct(F.lit(_TIME_HEADER).alias("key"), micros.alias("value"))
+    return (
+        messages.repartition("key", local_date(time))
+        .sortWithinPartitions(time)
+        .select("key", "value", F.array(header).alias("headers"))
+    )
 
 
 def from_kafka(records: DataFrame) -> DataFrame:
-    """The Kafka connector's rows as messages."""
+    """The Kafka connector's rows as messages. One without a time of its own takes Kafka's."""
+    header = F.get(F.filter("headers", lambda each: each["key"] == _TIME_HEADER), 0)
+    own_time = F.timestamp_micros(header["value"].cast("string").try_cast("long"))
     return records.select(
         F.col("offset").alias("msg_offset"),
         F.col("key").cast("string"),
         "value",
-        F.col("timestamp").alias("kafka_ts"),
+        F.coalesce(own_time, "timestamp").alias("kafka_ts"),
+        F.col("partition").alias("msg_partition"),
     )
 
 
 class FolderTopic:
-    """A topic kept as Parquet. Streams take files oldest first, `files_per_batch` at a time."""
+    """A topic of one partition, kept as Parquet and filed by local date. It has one publisher.
+
+    Streams take files oldest first, `files_per_batch` at a time, and so meet each key's messages
+    in the order of their offsets.
+    """
 
     def __init__(self, spark: SparkSession, path: str, files_per_batch: int | None = None):
         self._spark = spark
         self._folder = Folder(spark, path)
-        self._files_per_batch = files_per_batch
+        self._pace = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
 
     def read(self) -> DataFrame:
         if not self._folder.exists():
-            return no_rows(self._spark, MESSAGE)
-        messages = self._spark.read.schema(MESSAGE).parquet(self._folder.path)
-        return spread_if_small(messages, self._folder, "msg_offset")
+            return no_rows(self._spark, TOPIC_MESSAGE)
+        return self._read_files(self._folder.path).withColumn("msg_partition", F.lit(0))
 
     def stream(self) -> DataFrame:
-        path = self._folder.path
-        if not self._folder.exists():
-            self._folder.create()
-        elif self._folder.is_file():
-            # File streams accept folders and patterns, but not the name of a single file.
-            parent, slash, name = path.rpartition("/")
-            path = f"{parent}{slash}{{{name}}}"
-        reader = self._spark.readStream.schema(MESSAGE)
-        if self._files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self._files_per_batch)
-        return spread_if_small(reader.parquet(path), self._folder, "msg_offset")
+        messages = file_stream(self._spark, self._folder, "parquet", MESSAGE, **self._pace)
+        return messages.withColumn("msg_partition", F.lit(0))
 
     def publish(self, messages: DataFrame) -> None:
-        """Append the messages whose key and time the topic does not hold yet.
+        """Append the messages whose key and time the topic does not hold yet, week by week.
 
-        With no broker to number them, a message's offset is its time in microseconds, which is
-        unique and rising for each key.
+        Their offsets are unique, lie above all earlier ones, and rise with time for each key.
         """
-        new = messages.join(self.read(), ["key", "kafka_ts"], "left_anti")
-        numbered = new.withColumn("msg_offset", F.unix_micros("kafka_ts"))
-        numbered.select(*MESSAGE.names).write.mode("append").parquet(self._folder.path)
+        dated = messages.withColumn("day", local_date(F.col("kafka_ts")))
+        per_day = sorted(dated.groupBy("day").count().collect())
+        for _, week in groupby(per_day, lambda row: row.day.isocalendar()[:2]):
+            days, counts = zip(*week)
+            self._append(self._unpublished(dated, days), sum(counts))
+
+    def _read_files(self, *paths: str) -> DataFrame:
+        return self._spark.read.schema(MESSAGE).parquet(*paths, recursiveFileLookup=True)
+
+    def _unpublished(self, dated: DataFrame, days: Sequence[date]) -> DataFrame:
+        messages = dated.where(F.col("day").isin(*days))
+        if filed := self._folder.names() & {f"day={day}" for day in days}:
+            held = self._read_files(*(f"{self._folder.path}/{name}" for name in filed))
+            return messages.join(held, ["key", "kafka_ts"], "left_anti")
+        return messages
+
+    def _append(self, dated: DataFrame, most: int) -> None:
+        """Keys are dealt into lanes, which take turns in a range of offsets reserved for them."""
+        lanes = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
+        reserved = self._folder / "_offsets"
+        first = max(map(int, filter(str.isdigit, reserved.names())), default=0)
+        reserved.mark(str(first + most * lanes))
+        turn = F.row_number().over(Window.partitionBy("lane").orderBy("kafka_ts", "key"))
+        (
+            dated.withColumn("lane", F.pmod(F.xxhash64("key"), F.lit(lanes)))
+            .withColumn("msg_offset", first + (turn.cast("long") - 1) * lanes + F.col("lane"))
+            .select(*MESSAGE.names, "day")
+            .write.parquet(self._folder.path, "append", partitionBy="day")
+        )
 
 
 def captured_topic(spark: SparkSession, data_dir: str, feed: Feed) -> FolderTopic:

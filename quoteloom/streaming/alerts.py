@@ -1,23 +1,26 @@
 """Alerts on live prices that have moved far from the previous daily close."""
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quoteloom.operators.bars import daily_bars, ticker_history
+from quoteloom.functions.times import DateRange
+from quoteloom.operators.bars import daily_bars, dated_bars, ticker_history
 from quoteloom.operators.dedup import first_per_key
-from quoteloom.schemas import DATE, DOUBLE, INSTANT, TEXT, layout
+from quoteloom.schemas import DATE, DOUBLE, INSTANT, INT, TEXT, layout
 from quoteloom.sinks.store import BarStore
-from quoteloom.sinks.tables import PartitionedTable
+from quoteloom.sinks.tables import PartitionedTable, partition_values
 from quoteloom.sources.topics import Topic
-from quoteloom.streaming.runner import WITHOUT_PAUSE
-from quoteloom.streaming.tick_views import start_day_view
+from quoteloom.streaming.buckets import Buckets, Shard, in_shards
+from quoteloom.streaming.ledger import DAY_SHARD, TickLedger
+from quoteloom.streaming.runner import WITHOUT_PAUSE, start_stream
 
 ALERT_PERCENT = 3
 
-_PREVIOUS_CLOSE = layout(ticker=TEXT, trade_date=DATE, prev_close=DOUBLE)
+_PREVIOUS_CLOSE = layout(ticker=TEXT, trade_date=DATE, prev_close=DOUBLE, bucket=INT)
 ALERT = layout(
     ticker=TEXT, trade_date=DATE, direction=TEXT, event_ts=INSTANT, price=DOUBLE, prev_close=DOUBLE
 )
@@ -55,7 +58,7 @@ def price_alerts(ticks: DataFrame, closes: DataFrame, percent: float = ALERT_PER
 
 
 def alert_table(spark: SparkSession, path: str) -> PartitionedTable:
-    return PartitionedTable(spark, path, ALERT, "trade_date")
+    return PartitionedTable(spark, path, layout(ALERT, bucket=INT), DAY_SHARD)
 
 
 def start_price_alerts(
@@ -68,16 +71,71 @@ def start_price_alerts(
 ) -> StreamingQuery:
     """Keep live `price_alerts`.
 
-    The store is read when a run first meets a trading day, not in every batch; that day's previous
-    closes are then kept beside the stream's progress.
+    The stream follows the store as well as the topic. A bar that lands late corrects the alerts of
+    the days after it, so the table depends only on what both hold, never on stops or batches.
     """
-    closes = PartitionedTable(output.spark, f"{progress}/closes", _PREVIOUS_CLOSE, "trade_date")
-    prepared: set[date] = set()
+    ledger = TickLedger(output.spark, progress)
+    closes = _PreviousCloses(output.spark, f"{progress}/closes", store, ledger.buckets)
 
-    def derive(ticks: DataFrame, days: list[date]) -> DataFrame:
-        if new_days := sorted(set(days) - prepared):
-            closes.replace(previous_closes(daily_bars(store.read()), new_days), new_days)
-            prepared.update(new_days)
-        return price_alerts(ticks, closes.read(days), percent)
+    def refresh(arrivals: DataFrame, batch: str) -> None:
+        new_ticks = ledger.admit_messages(arrivals.where("bar IS NULL"), batch)
+        with_new_ticks = partition_values(new_ticks, DAY_SHARD)
+        with_new_closes = closes.revise(arrivals.select("bar.*"))
+        closes.prepare({day for day, _ in with_new_ticks})
+        if shards := ledger.stored(with_new_ticks + with_new_closes):
+            alerts = price_alerts(ledger.read(shards), closes.read(shards), percent)
+            output.replace(ledger.buckets.assign(alerts), shards)
 
-    return start_day_view(topic, derive, output, progress, interval)
+    landed = store.stream().select(F.struct("ticker", "time").alias("bar"))
+    both = topic.stream().unionByName(landed, allowMissingColumns=True)
+    return start_stream(both, refresh, progress, interval)
+
+
+class _PreviousCloses:
+    """The `previous_closes` of every day that has had ticks.
+
+    A day's closes are carried forward from the last such day before it, so only the first day
+    reads more of the store than the weeks in between.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, store: BarStore, buckets: Buckets):
+        self._table = PartitionedTable(spark, path, _PREVIOUS_CLOSE, DAY_SHARD)
+        self._complete = self._table.folder / "_days"
+        self._store, self._buckets = store, buckets
+
+    def read(self, shards: Collection[Shard]) -> DataFrame:
+        return self._table.read(shards).drop("bucket")
+
+    def prepare(self, days: set[date]) -> None:
+        """Find the closes of those days that have none yet."""
+        new_days = days - self._days()
+        self._compute(self._buckets.shards(new_days))
+        for day in new_days:
+            (self._complete / str(day)).create()
+
+    def revise(self, landed: DataFrame) -> list[Shard]:
+        """Find again, and return, the shards whose closes these bars may have changed."""
+        if not (days := self._days()):
+            return []
+        oldest = self._buckets.assign(dated_bars(landed)).groupBy("bucket").agg(F.min("date_only"))
+        stale = [(day, bucket) for bucket, first in oldest.collect() for day in days if day > first]
+        self._compute(stale)
+        return stale
+
+    def _days(self) -> set[date]:
+        return set(map(date.fromisoformat, self._complete.names()))
+
+    def _compute(self, shards: list[Shard]) -> None:
+        if not shards:
+            return
+        days, buckets = (sorted(set(values)) for values in zip(*shards))
+        start = max((day for day in self._days() if day < days[0]), default=date.min)
+        carried = self.read([(start, bucket) for bucket in buckets]).select(
+            "ticker", F.date_sub("trade_date", 1), "prev_close"
+        )
+        since = DateRange(start, days[-1])
+        stored = self._buckets.assign(self._store.read(since)).where(
+            F.col("bucket").isin(buckets) & since.holds_text(F.col("time"))
+        )
+        closes = self._buckets.assign(previous_closes(daily_bars(stored).union(carried), days))
+        self._table.replace(closes.where(in_shards("trade_date", shards)), shards)

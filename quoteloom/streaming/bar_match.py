@@ -9,14 +9,16 @@ from pyspark.sql.streaming import StreamingQuery
 from quoteloom.functions import times
 from quoteloom.operators.bars import dated_bars
 from quoteloom.operators.messages import decode_messages
-from quoteloom.schemas import BAR, DATE, DOUBLE, LONG, TEXT, layout
-from quoteloom.sinks.tables import PartitionedTable, SegmentedTable, partition_values
+from quoteloom.schemas import BAR, DATE, DOUBLE, INT, LONG, TEXT, layout
+from quoteloom.sinks.tables import PartitionedTable, partition_values
 from quoteloom.sources.topics import Topic
-from quoteloom.streaming.ledger import Ledger, TickLedger
+from quoteloom.streaming.buckets import in_shards
+from quoteloom.streaming.ledger import DAY_SHARD, Ledger, TickLedger
 from quoteloom.streaming.runner import WITHOUT_PAUSE, start_stream
 
 _RANGE = layout(ticker=TEXT, date_only=DATE, low=DOUBLE, high=DOUBLE)
 MATCH = layout(_RANGE, ticks=LONG, ticks_outside=LONG)
+_SHARD = ("date_only", "bucket")
 
 # Sort order at one price, which leaves ticks on a bound inside the range.
 _LOW_BOUND, _TICKS, _HIGH_BOUND = range(3)
@@ -53,7 +55,7 @@ def ticks_against_ranges(ticks: DataFrame, ranges: DataFrame) -> DataFrame:
 
 
 def match_table(spark: SparkSession, path: str) -> PartitionedTable:
-    return PartitionedTable(spark, path, MATCH, "date_only")
+    return PartitionedTable(spark, path, layout(MATCH, bucket=INT), _SHARD)
 
 
 def start_tick_bar_match(
@@ -68,17 +70,18 @@ def start_tick_bar_match(
     Each side is remembered in a ledger, and a revised bar counts as another range.
     """
     ticks = TickLedger(output.spark, progress)
-    by_week = SegmentedTable(output.spark, f"{progress}/ranges", layout(_RANGE, week=DATE), "week")
-    ranges = Ledger(by_week, _RANGE.names)
+    by_week = layout(_RANGE, week=DATE)
+    ranges = Ledger(output.spark, f"{progress}/ranges", by_week, "week", _RANGE.names)
 
     def refresh(messages: DataFrame, batch: str) -> None:
         new_ticks = ticks.admit_messages(messages.where("has_ticks"), batch)
         new_ranges = ranges.admit(_delivered_ranges(messages.where("NOT has_ticks")), batch)
-        changed = new_ranges.select("date_only").union(new_ticks.select("trade_date"))
-        if days := ticks.stored(partition_values(changed, "date_only")):
-            weeks = {day - timedelta(days=day.weekday()) for day in days}
-            day_ranges = ranges.read(weeks).where(F.col("date_only").isin(days))
-            output.replace(ticks_against_ranges(ticks.read(days), day_ranges))
+        changed = ticks.buckets.assign(new_ranges).select(*_SHARD)
+        changed = changed.union(new_ticks.select(*DAY_SHARD))
+        if shards := ticks.stored(partition_values(changed, _SHARD)):
+            weeks = {day - timedelta(days=day.weekday()) for day, _ in shards}
+            bounds = ticks.buckets.assign(ranges.read(weeks)).where(in_shards("date_only", shards))
+            output.replace(ticks.buckets.assign(ticks_against_ranges(ticks.read(shards), bounds)))
 
     tick_messages = tick_topic.stream().withColumn("has_ticks", F.lit(True))
     bar_messages = bar_topic.stream().withColumn("has_ticks", F.lit(False))

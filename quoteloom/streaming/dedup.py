@@ -11,7 +11,7 @@ from quoteloom.operators.ticks import timed_deliveries
 from quoteloom.schemas import DOUBLE, INSTANT, LONG, TEXT, layout
 from quoteloom.sinks.tables import SegmentedTable
 from quoteloom.sources.topics import Topic
-from quoteloom.streaming.runner import WITHOUT_PAUSE, start_stream
+from quoteloom.streaming.runner import WITHOUT_PAUSE, batch_number, start_stream
 
 DISTINCT_TICK = layout(
     ticker=TEXT,
@@ -32,14 +32,13 @@ def earliest_copies(deliveries: DataFrame, order: Sequence[str]) -> DataFrame:
     time. `is_new` is false when the copy displaces one from an earlier batch.
 
     `dropDuplicates` would keep an arbitrary copy of a batch, so this is a streaming aggregate. Its
-    state has one entry per tick and no watermark: a copy may come back after any delay. Inside a
-    stream `current_timestamp` is the batch's logged start, the same again when it is replayed.
+    state has one entry per tick and no watermark: a copy may come back after any delay.
     """
     others = [name for name in deliveries.columns if name not in {"ticker", "id", *order}]
     copy = F.struct(*order, "batch", *others)
     time_without_id = F.when(F.col("id").isNull(), F.col("event_ts")).alias("time_without_id")
     return (
-        deliveries.withColumn("batch", F.current_timestamp())
+        deliveries.withColumn("batch", batch_number())
         .groupBy("ticker", "id", time_without_id)
         .agg(
             F.min(copy).alias("earliest"),

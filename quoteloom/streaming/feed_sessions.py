@@ -1,16 +1,18 @@
 """Monitoring the realtime feed: each symbol's spells of uninterrupted delivery."""
 
-from datetime import date, timedelta
+from datetime import timedelta
+from itertools import chain, product
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quoteloom.functions import times
-from quoteloom.schemas import DATE, DOUBLE, INSTANT, LONG, TEXT, layout
+from quoteloom.schemas import DATE, DOUBLE, INSTANT, INT, LONG, TEXT, layout
 from quoteloom.session import cached
 from quoteloom.sinks.tables import PartitionedTable
 from quoteloom.sources.topics import Topic
+from quoteloom.streaming.buckets import Buckets
 from quoteloom.streaming.runner import WITHOUT_PAUSE, start_stream
 
 # The longest pause between two messages of one session.
@@ -22,11 +24,14 @@ FEED_SESSION = layout(
 
 # `batch_messages` of a session's messages came with `batch`. A replay of that batch takes them
 # out before it adds them again.
-_STORED = layout(FEED_SESSION, previous_end=INSTANT, batch=TEXT, batch_messages=LONG, end_date=DATE)
+_STORED = layout(
+    FEED_SESSION, previous_end=INSTANT, batch=TEXT, batch_messages=LONG, end_date=DATE, bucket=INT
+)
+_LAST_END = layout(symbol=TEXT, session_end=INSTANT, bucket=INT)
 
 
 def session_table(spark: SparkSession, path: str) -> PartitionedTable:
-    return PartitionedTable(spark, path, _STORED, "end_date")
+    return PartitionedTable(spark, path, _STORED, ("end_date", "bucket"))
 
 
 def start_feed_sessions(
@@ -40,28 +45,34 @@ def start_feed_sessions(
 
     Any keyed message counts, whatever its value, and a late one can join two sessions. Spark's
     `session_window` would have to drop late messages or emit all history with every batch. Here a
-    batch rewrites only the sessions that ended on or after the day of its oldest message.
+    batch rewrites, in each bucket of symbols that it has messages for, only the sessions that
+    ended on or after the day of the oldest. Earlier days are never read: the first session of a
+    symbol among those knows when the one before it ended, and a table of last ends does if there
+    is none.
     """
+    buckets = Buckets(output.spark, progress, "symbol")
+    last_ends = PartitionedTable(output.spark, f"{progress}/last_ends", _LAST_END, "bucket")
 
     def extend(messages: DataFrame, batch: str) -> None:
-        with cached(_arrival_spans(messages, gap_seconds)) as arrived:
+        with cached(buckets.assign(_arrival_spans(messages, gap_seconds))) as arrived:
             reach = F.min("session_start") - timedelta(seconds=gap_seconds)
-            first_day = arrived.select(times.local_date(reach)).first()[0]
-            if first_day is None:
+            first_days = dict(arrived.groupBy("bucket").agg(times.local_date(reach)).collect())
+            if not first_days:
                 return
+            first_day = F.create_map(*map(F.lit, chain(*first_days.items())))[F.col("bucket")]
             output.recover()
-            days = output.partitions()
-            closed_days = {day for day in days if date.fromisoformat(day) < first_day}
+            last_ends.recover()
+            ended = last_ends.read(first_days).select("symbol", "session_end")
+            linked = arrived.join(ended.toDF("symbol", "previous_end"), "symbol", "left")
 
             def merge(stored: DataFrame) -> DataFrame:
-                spans = _stored_spans(stored, batch, first_day).unionByName(
-                    arrived, allowMissingColumns=True
-                )
-                if closed_days:
-                    spans = _linked_to_history(spans, output, closed_days)
-                return _join_spans(spans, gap_seconds).withColumn("batch", F.lit(batch))
+                spans = _with_closed_end(_without(stored, batch).unionByName(linked), first_day)
+                sessions = buckets.assign(_join_spans(spans, gap_seconds))
+                return sessions.withColumn("batch", F.lit(batch))
 
-            output.rewrite(days - closed_days, merge)
+            days = product(output.partitions(), first_days)
+            output.rewrite([(day, b) for day, b in days if day >= str(first_days[b])], merge)
+            last_ends.rewrite(first_days, lambda stored: _last_ends(stored, arrived))
 
     keyed = topic.stream().select("key", "kafka_ts").where(F.col("key").isNotNull())
     return start_stream(keyed, extend, progress, interval)
@@ -85,28 +96,22 @@ def _arrival_spans(messages: DataFrame, gap_seconds: int) -> DataFrame:
     )
 
 
-def _stored_spans(stored: DataFrame, batch: str, first_day: date) -> DataFrame:
-    """Stored sessions without this batch's messages, keeping only links to closed days."""
+def _without(stored: DataFrame, batch: str) -> DataFrame:
+    """Stored sessions as spans, less the messages that this batch has added before."""
     replayed = F.when(F.col("batch") == batch, F.col("batch_messages")).otherwise(0)
-    previous_end = F.col("previous_end")
-    return stored.select(
-        "symbol",
-        "session_start",
-        "session_end",
-        (F.col("messages") - replayed).alias("messages"),
-        F.lit(0).alias("batch_messages"),
-        F.when(times.local_date(previous_end) < first_day, previous_end).alias("closed_end"),
-    )
+    counts = {"messages": F.col("messages") - replayed, "batch_messages": F.lit(0)}
+    return stored.withColumns(counts).drop("silence_seconds", "batch", "end_date")
+
+
+def _with_closed_end(spans: DataFrame, first_day: Column) -> DataFrame:
+    """Add `closed_end`: the `previous_end` of a span if it lies before the days being rewritten."""
+    end = F.col("previous_end")
+    return spans.withColumn("closed_end", F.when(times.local_date(end) < first_day, end))
 
 
-def _linked_to_history(spans: DataFrame, table: PartitionedTable, closed_days: set) -> DataFrame:
-    """Look up the last closed session of symbols that have no link to it yet."""
-    unlinked = spans.groupBy("symbol").agg(F.count("closed_end").alias("links")).where("links = 0")
-    if unlinked.isEmpty():
-        return spans
-    closed = table.read(closed_days)
-    last_ends = closed.groupBy("symbol").agg(F.max("session_end").alias("closed_end"))
-    return spans.drop("closed_end").join(last_ends, "symbol", "left")
+def _last_ends(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    ends = stored.union(arrived.select(*_LAST_END.names))
+    return ends.groupBy("symbol", "bucket").agg(F.max("session_end").alias("session_end"))
 
 
 def _join_spans(spans: DataFrame, gap_seconds: int) -> DataFrame:

@@ -29,7 +29,7 @@ def start_landing(
 
     def land(messages: DataFrame, batch: str) -> None:
         with cached(parse_messages(messages, BAR)) as parsed:
-            store.append_records(unpack_records(parsed, BAR), batch)
+            store.append_records(unpack_records(parsed, BAR, "msg_partition"), batch)
             quarantine.append(rejected_messages(parsed).hint("rebalance"), batch)
 
     return start_stream(topic.stream(), land, progress, interval)

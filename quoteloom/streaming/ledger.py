@@ -1,64 +1,90 @@
 """Dated ledgers: the memory of live views that must count messages of any age.
 
 Late messages rule out a watermark, and without one Spark's state store would carry all history
-for ever. A ledger keeps that history in a dated table instead. A batch reads only the dates it has
-rows for, and since every realtime message repeats its whole day, that costs about as much as
-reading the batch itself.
+for ever. A ledger keeps that history in a partitioned table instead. A batch reads only the
+partitions that it has rows for, adds what is new to them, and now and then compacts them.
 """
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quoteloom.functions import times
 from quoteloom.operators.dedup import first_per_key
 from quoteloom.operators.messages import DELIVERY_ORDER
 from quoteloom.operators.ticks import TICK_KEY, live_deliveries
-from quoteloom.schemas import DATE, DOUBLE, INSTANT, LONG, TEXT, layout
+from quoteloom.schemas import DATE, DOUBLE, INSTANT, INT, LONG, TEXT, layout
 from quoteloom.session import cached
-from quoteloom.sinks.tables import SEGMENT, SegmentedTable, partition_values
+from quoteloom.sinks.tables import PartitionedTable, Partitioning, partition_values
+from quoteloom.streaming.buckets import Buckets
+
+DAY_SHARD = ("trade_date", "bucket")
+# A partition is compacted once it holds the files of more writes than this.
+MOST_WRITES = 16
 
 _LIVE_TICK = layout(
-    ticker=TEXT, id=TEXT, event_ts=INSTANT, price=DOUBLE, volume=LONG, trade_date=DATE
+    ticker=TEXT, id=TEXT, event_ts=INSTANT, price=DOUBLE, volume=LONG, trade_date=DATE, bucket=INT
 )
 
 
 class Ledger:
-    """The first delivery of every key. Keys must determine the table's partition."""
+    """The delivery with the least offset of every key, whichever batch brings it.
+
+    Keys must determine the partition.
+    """
 
-    def __init__(self, table: SegmentedTable, keys: Sequence[str]):
-        self._table = table
-        self._keys = [*keys, table.partition]
-        self._columns = [name for name in table.schema.names if name != SEGMENT]
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        partition: Partitioning,
+        keys: Sequence[str],
+    ):
+        stored = layout(schema, msg_offset=LONG, record_no=INT, batch=TEXT)
+        self._table = PartitionedTable(spark, path, stored, partition)
+        self._columns, self._keys = schema.names, keys
 
     def admit(self, deliveries: DataFrame, batch: str) -> DataFrame:
-        """Record the keys that no earlier batch had and return their rows, alike on a replay."""
-        needed = deliveries.select(*self._columns, *DELIVERY_ORDER)
-        with cached(first_per_key(needed, self._keys, DELIVERY_ORDER)) as firsts:
-            touched = partition_values(firsts, self._table.partition)
-            earlier = self._table.read(touched).where(F.col(SEGMENT) != batch)
-            same = [firsts[name].eqNullSafe(earlier[name]) for name in self._keys]
-            self._table.append(firsts.join(earlier, same, "left_anti"), batch)
-        return self._table.read(touched).where(F.col(SEGMENT) == batch).drop(SEGMENT)
+        """Record and return the deliveries that are the first of their key, alike on a replay."""
+        table = self._table
+        table.recover()
+        with cached(self._firsts(deliveries.select(*self._columns, *DELIVERY_ORDER))) as arrived:
+            touched = partition_values(arrived, table.partition)
+            known = table.read(touched)
+            settled = [arrived[name].eqNullSafe(known[name]) for name in self._keys]
+            settled.append(_position(known) <= _position(arrived))
+            table.add(arrived.join(known, settled, "left_anti").withColumn("batch", F.lit(batch)))
+        if scattered := [value for value in touched if table.writes_in(value) > MOST_WRITES]:
+            table.rewrite(scattered, self._firsts)
+        return table.read(touched).where(F.col("batch") == batch).select(*self._columns)
 
     def read(self, partitions: Collection) -> DataFrame:
-        return self._table.read(partitions).drop(SEGMENT)
+        return self._firsts(self._table.read(partitions).drop("batch")).select(*self._columns)
 
     def stored(self, partitions: Collection) -> list:
         """Those of `partitions` that hold rows."""
         return self._table.stored(partitions)
 
+    def _firsts(self, deliveries: DataFrame) -> DataFrame:
+        return first_per_key(deliveries, self._keys, DELIVERY_ORDER)
+
 
 class TickLedger(Ledger):
-    """The distinct ticks behind the live views, by `trade_date`."""
+    """The distinct ticks behind the live views, by `trade_date` and `bucket` of tickers."""
 
     def __init__(self, spark: SparkSession, progress: str):
-        table = SegmentedTable(spark, f"{progress}/ticks", _LIVE_TICK, "trade_date")
-        super().__init__(table, TICK_KEY)
+        super().__init__(spark, f"{progress}/ticks", _LIVE_TICK, DAY_SHARD, TICK_KEY)
+        self.buckets = Buckets(spark, progress)
 
     def admit_messages(self, messages: DataFrame, batch: str) -> DataFrame:
         """Record a batch of realtime messages and return the ticks that are new."""
         trade_date = times.local_date(F.col("event_ts"))
-        deliveries = live_deliveries(messages, "id", "volume")
-        return self.admit(deliveries.withColumn("trade_date", trade_date), batch)
+        deliveries = live_deliveries(messages, "id", "volume").withColumn("trade_date", trade_date)
+        return self.admit(self.buckets.assign(deliveries), batch)
+
+
+def _position(deliveries: DataFrame) -> Column:
+    return F.struct(*(deliveries[name] for name in DELIVERY_ORDER))

@@ -4,17 +4,33 @@ Every stream saves its progress and hands each micro-batch to a function. After
 delivers the unfinished batch again under the same name, so those functions are idempotent.
 """
 
+import threading
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from quoteloom.session import using_settings
+
 # Batch intervals with a meaning of their own; any other is a text such as "30 seconds".
 WITHOUT_PAUSE = "0 seconds"
 UNTIL_DRAINED = None
 
 BatchHandler = Callable[[DataFrame, str], None]
 
+# Keeps the state of streams off the heap, and saves only its changes after a batch.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+# A stream copies the session's settings as it starts.
+_STARTING = threading.Lock()
+
 
 def start_stream(
     stream: DataFrame, handle: BatchHandler, progress: str, interval: str | None
@@ -23,6 +39,7 @@ def start_stream(
 
     Later batches have names that sort later. A name includes the id saved in `progress`, so a
     stream that starts afresh never overwrites what an earlier one wrote under the same number.
+    State is kept in RocksDB unless the session names another store.
     """
 
     def named(rows: DataFrame, number: int) -> None:
@@ -30,10 +47,19 @@ def start_stream(
         handle(rows, f"batch-{number:012d}-{stream_id}")
 
     trigger = {"availableNow": True} if interval is UNTIL_DRAINED else {"processingTime": interval}
-    return (
-        stream.writeStream.outputMode("update")
-        .foreachBatch(named)
-        .option("checkpointLocation", f"{progress}/stream")
-        .trigger(**trigger)
-        .start()
-    )
+    writer = stream.writeStream.outputMode("update").foreachBatch(named).trigger(**trigger)
+    spark = stream.sparkSession
+    with _STARTING:
+        settings = {name: spark.conf.get(name, value) for name, value in _STATE_DEFAULTS.items()}
+        with using_settings(spark, settings):
+            return writer.start(checkpointLocation=f"{progress}/stream")
+
+
+def batch_number() -> Column:
+    """Within a stream, the number of the batch that a row comes in; the same on a replay."""
+
+    def numbered(rows: pa.Array) -> pa.Array:
+        number = TaskContext.get().getLocalProperty("streaming.sql.batchId")
+        return pa.repeat(int(number), len(rows))
+
+    return F.arrow_udf(numbered, "long")(F.lit(True))

@@ -1,12 +1,12 @@
 """Live tables over the distinct ticks of the realtime topic.
 
-Each view is a plain function of a day's ticks. After a batch, the days that gained ticks are
-derived again from the ledger and replaced, so a late tick corrects everything it affects and the
-split into batches never shows in the result.
+Each view is a plain function of a ticker's ticks of a day. After a batch, the shards (one day of
+one bucket of tickers) that gained ticks are derived again from the ledger and replaced. So a late
+tick corrects everything it affects, and the split into batches never shows in the result.
 """
 
 from collections.abc import Callable
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,10 +14,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quoteloom.functions import prices, times
 from quoteloom.operators.trades import turnover
-from quoteloom.schemas import DATE, DOUBLE, INSTANT, LONG, OHLCV, TEXT, layout
+from quoteloom.schemas import DATE, DOUBLE, INSTANT, INT, LONG, OHLCV, TEXT, layout
 from quoteloom.sinks.tables import PartitionedTable, partition_values
 from quoteloom.sources.topics import Topic
-from quoteloom.streaming.ledger import TickLedger
+from quoteloom.streaming.buckets import in_shards
+from quoteloom.streaming.ledger import DAY_SHARD, TickLedger
 from quoteloom.streaming.runner import WITHOUT_PAUSE, start_stream
 
 CANDLE_WIDTH = "5 minutes"
@@ -37,21 +38,23 @@ TURNOVER = layout(
     window_start=INSTANT, window_end=INSTANT, ticks=LONG, tickers=LONG, volume=LONG, turnover=DOUBLE
 )
 
+_SHARD = layout(trade_date=DATE, bucket=INT)
+_WINDOW = ("window_start", "window_end", "trade_date")
+
 
 def start_day_view(
     topic: Topic,
-    derive: Callable[[DataFrame, list[date]], DataFrame],
+    derive: Callable[[DataFrame], DataFrame],
     output: PartitionedTable,
     progress: str,
     interval: str | None = WITHOUT_PAUSE,
 ) -> StreamingQuery:
-    """Keep `derive(ticks of some days, those days)` current in a table stored by `trade_date`."""
+    """Keep what `derive` makes of each ticker's day current, in a table stored by shard."""
     ledger = TickLedger(output.spark, progress)
 
     def refresh(messages: DataFrame, batch: str) -> None:
-        days = partition_values(ledger.admit_messages(messages, batch), "trade_date")
-        if days:
-            output.replace(derive(ledger.read(days), days), days)
+        if shards := partition_values(ledger.admit_messages(messages, batch), DAY_SHARD):
+            output.replace(ledger.buckets.assign(derive(ledger.read(shards))))
 
     return start_stream(topic.stream(), refresh, progress, interval)
 
@@ -75,14 +78,14 @@ def tick_candles(ticks: DataFrame) -> DataFrame:
 
 
 def candle_table(spark: SparkSession, path: str) -> PartitionedTable:
-    return PartitionedTable(spark, path, layout(CANDLE, trade_date=DATE), "trade_date")
+    return PartitionedTable(spark, path, layout(CANDLE, _SHARD), DAY_SHARD)
 
 
 def start_tick_candles(
     topic: Topic, output: PartitionedTable, progress: str, interval: str | None = WITHOUT_PAUSE
 ) -> StreamingQuery:
     """Keep live `tick_candles`, counting no resent tick twice."""
-    return start_day_view(topic, lambda ticks, _: tick_candles(ticks), output, progress, interval)
+    return start_day_view(topic, tick_candles, output, progress, interval)
 
 
 def tick_changes(ticks: DataFrame) -> DataFrame:
@@ -106,25 +109,25 @@ def tick_changes(ticks: DataFrame) -> DataFrame:
 
 
 def change_table(spark: SparkSession, path: str) -> PartitionedTable:
-    return PartitionedTable(spark, path, layout(CHANGE, trade_date=DATE), "trade_date")
+    return PartitionedTable(spark, path, layout(CHANGE, _SHARD), DAY_SHARD)
 
 
 def start_tick_changes(
     topic: Topic, output: PartitionedTable, progress: str, interval: str | None = WITHOUT_PAUSE
 ) -> StreamingQuery:
     """Keep live `tick_changes`; a late tick also corrects the rows after it."""
-    return start_day_view(topic, lambda ticks, _: tick_changes(ticks), output, progress, interval)
+    return start_day_view(topic, tick_changes, output, progress, interval)
 
 
-def sliding_turnover(ticks: DataFrame) -> DataFrame:
-    """Market-wide activity in fifteen-minute windows that start every five minutes.
+def sliding_turnover(ticks: DataFrame, *by: str) -> DataFrame:
+    """Activity in fifteen-minute windows that start every five minutes, in all or `by` columns.
 
     Ticks are summed per ticker and step first, so only those sums are copied into three windows.
     A window's `trade_date` is that of its start.
     """
     traded = F.col("volume") > 0
     steps = (
-        ticks.groupBy("ticker", F.window("event_ts", TURNOVER_STEP))
+        ticks.groupBy(*by, "ticker", F.window("event_ts", TURNOVER_STEP))
         .agg(
             F.count("*").alias("ticks"),
             prices.sum_where(traded, F.col("volume")).alias("volume"),
@@ -135,7 +138,7 @@ def sliding_turnover(ticks: DataFrame) -> DataFrame:
     )
     return (
         _in_turnover_windows(steps)
-        .groupBy("window_start", "window_end", "trade_date")
+        .groupBy(*by, *_WINDOW)
         .agg(
             F.count_distinct("ticker").alias("tickers"),
             *(F.sum(name).alias(name) for name in ("ticks", "volume", "turnover")),
@@ -150,15 +153,22 @@ def turnover_table(spark: SparkSession, path: str) -> PartitionedTable:
 def start_sliding_turnover(
     topic: Topic, output: PartitionedTable, progress: str, interval: str | None = WITHOUT_PAUSE
 ) -> StreamingQuery:
-    """Keep live `sliding_turnover`, including the windows that reach across midnight."""
-    ledger = TickLedger(output.spark, progress)
+    """Keep live `sliding_turnover`, including the windows that reach across midnight.
+
+    No ticker is in two buckets, so the market's figures are sums of those kept for each bucket.
+    """
+    spark, ledger = output.spark, TickLedger(output.spark, progress)
+    per_bucket = PartitionedTable(spark, f"{progress}/sums", layout(TURNOVER, _SHARD), DAY_SHARD)
+    figures = [F.sum(name).alias(name) for name in TURNOVER.names if name not in _WINDOW]
 
     def refresh(messages: DataFrame, batch: str) -> None:
         new_ticks = ledger.admit_messages(messages, batch)
-        days = partition_values(_in_turnover_windows(new_ticks), "trade_date")
-        if days:
-            ticks = ledger.read({*days, *(day + timedelta(days=1) for day in days)})
-            output.replace(sliding_turnover(ticks).where(F.col("trade_date").isin(days)))
+        if shards := partition_values(_in_turnover_windows(new_ticks), DAY_SHARD):
+            following = [(day + timedelta(days=1), bucket) for day, bucket in shards]
+            sums = sliding_turnover(ledger.read(shards + following), "bucket")
+            per_bucket.replace(sums.where(in_shards("trade_date", shards)))
+            days = per_bucket.read(ledger.buckets.shards({day for day, _ in shards}))
+            output.replace(days.groupBy(*_WINDOW).agg(*figures))
 
     return start_stream(topic.stream(), refresh, progress, interval)
 

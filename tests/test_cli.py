@@ -5,11 +5,14 @@ from pathlib import Path
 
 import pytest
 
+from quoteloom import commands
 from quoteloom.catalog import QUERIES
 from quoteloom.cli import main
+from quoteloom.schemas import HISTORICAL, REALTIME, STORED_BAR
 from quoteloom.sinks.documents import RANKED_BARS
-from tests.builders import bar, rows_of, utc
+from tests.builders import bar, frame, message, rows_of, stored, tick, utc
 from tests.comparison import assert_matches_sql
+from tests.faults import deliver
 
 
 def test_the_commands_work_together(spark, site, dirty_dir, capsys):
@@ -56,6 +59,23 @@ def test_the_application_starts_on_an_empty_home(site):
     assert Path(site.home, "store").is_dir()
 
 
+def test_the_application_reports_what_a_search_cluster_accepted(spark, site, monkeypatch, capsys):
+    def accept_all(body: bytes) -> tuple[int, bytes]:
+        items = [{"index": {"status": 201}}] * (body.count(b"\n") // 2)
+        return 200, json.dumps({"items": items}).encode()
+
+    monkeypatch.setattr(commands, "http_transport", lambda *_: accept_all)
+    old = stored(1, "2024-01-29", bar("OLD", "2024-01-22", 1.0, 2.0))
+    site.store.import_history(frame(spark, STORED_BAR, [old]))
+    deliver(site, HISTORICAL, [message(1, "A", "2024-01-29", [bar("A", "2024-01-22", 1.0, 3.0)])])
+    deliver(site, REALTIME, [message(1, "A", "2024-01-29", [tick("A", "07:00:00", 1.0, "1")] * 3)])
+    target = ["--home", site.home, "--index-url", "https://search.invalid"]
+    main(["run", *target, "--drain", "--as-of", "2024-01-31"])
+    shown = capsys.readouterr().out
+    assert all(part in shown for part in ("Sample of the store", "clean_rows", "rank_in_day"))
+    assert "|stock_historical|2|\n|stock_realtime|3|\n|store|2|" in shown.replace(" ", "")
+
+
 def test_every_query_is_listed(capsys):
     main(["list"])
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == sorted(QUERIES)

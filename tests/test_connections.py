@@ -4,7 +4,8 @@ from types import SimpleNamespace
 
 import pytest
 
-from quoteloom.schemas import MESSAGE
+from quoteloom.operators.sequences import Crowds, GroupOrder, by_group_size
+from quoteloom.schemas import MESSAGE, TOPIC_MESSAGE
 from quoteloom.session import SHARED_FOLDER_SETTING, new_workspace, shared_folder
 from quoteloom.sources.topics import KafkaTopic, from_kafka, to_kafka
 from tests.builders import frame, message, rows_of, utc
@@ -16,8 +17,12 @@ def test_workspaces_lie_in_the_shared_folder(spark):
 
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    cluster = SimpleNamespace(sparkContext=context, conf={})
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
-        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+        shared_folder(cluster)
+    uncrowded = SimpleNamespace(sparkSession=cluster), GroupOrder(["key"], []), Crowds("key", [])
+    with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
+        by_group_size(*uncrowded, lambda rows, _: rows)
 
 
 def test_kafka_is_read_from_the_start_unless_told_otherwise(spark):
@@ -29,9 +34,20 @@ def test_kafka_is_read_from_the_start_unless_told_otherwise(spark):
 
 def test_kafka_records_become_messages(spark):
     columns = "key binary, value binary, partition int, offset long, timestamp timestamp"
+    columns += ", headers array<struct<key: string, value: binary>>"
     sent = utc("2024-01-22 03:00:00")
-    messages = from_kafka(spark.createDataFrame([("Ａ".encode(), b"[]", 3, 7, sent)], columns))
-    assert messages.schema == MESSAGE and rows_of(messages) == [(7, "Ａ", b"[]", sent)]
+    records = spark.createDataFrame([("Ａ".encode(), b"[]", 3, 7, sent, None)], columns)
+    messages = from_kafka(records)
+    assert messages.schema == TOPIC_MESSAGE and rows_of(messages) == [(7, "Ａ", b"[]", sent, 3)]
+
+
+def test_the_fetch_time_survives_a_later_sending(spark):
+    fetched = utc("2024-01-22 03:00:00.000001")
+    records = to_kafka(frame(spark, MESSAGE, [message(0, "A", fetched, "[]")])).selectExpr(
+        "*", "2 AS partition", "5L AS offset", "current_timestamp() AS timestamp"
+    )
+    assert rows_of(from_kafka(records)) == [(5, "A", b"[]", fetched, 2)]
+    assert KafkaTopic(spark, "broker.invalid", "bars").read_options()["includeHeaders"] == "true"
 
 
 def test_each_symbols_messages_go_to_kafka_oldest_first(spark):

@@ -2,6 +2,7 @@
 
 import io
 import json
+import os
 import urllib.error
 import urllib.request
 import uuid
@@ -98,6 +99,7 @@ def test_executors_send_whole_pairs_without_null_fields(spark, tmp_path):
     index = ClusterIndex(recording(tmp_path), documents_per_request=2)
     index.write(PLAIN_BARS, frame(spark, LANDED_BAR, BARS).repartition(2), "any")
     assert_whole_requests(tmp_path.iterdir(), 2)
+    assert index.accepted == {"stock_historical": len(BARS)}
 
 
 def test_no_rows_send_no_request(spark, tmp_path):
@@ -125,7 +127,17 @@ def test_the_last_write_of_an_id_wins(spark, tmp_path):
     index, rows = FolderIndex(spark, str(tmp_path)), frame(spark, LANDED_BAR, BARS[:2])
     index.write(PLAIN_BARS, rows, "z")
     index.write(PLAIN_BARS, frame(spark, LANDED_BAR, [{**BARS[0], "close": 2.5}]), "a")
+    for path in tmp_path.glob("*/segment=a/*"):
+        os.utime(path, (1, 1))
     assert rows_of(index.read(PLAIN_BARS, "ticker", "close")) == [("A", 2.5), ("Ａ", 1.5)]
+    index.write(PLAIN_BARS, rows, "z")
+    assert rows_of(index.read(PLAIN_BARS, "close")) == [(1.5,), (1.5,)]
+
+
+def test_an_id_that_one_write_repeats_is_one_document(spark, tmp_path):
+    index = FolderIndex(spark, str(tmp_path))
+    index.write(PLAIN_BARS, frame(spark, LANDED_BAR, BARS[:1] * 2), "only")
+    assert index.read(PLAIN_BARS).count() == 1
 
 
 def test_null_fields_can_be_written_out(spark):

@@ -22,6 +22,7 @@ from quoteloom.schemas import (
     REALTIME,
     STORED_BAR,
 )
+from quoteloom.session import using_settings
 from quoteloom.sinks.documents import DISTINCT_TICKS, RANKED_BARS
 from quoteloom.sinks.index import FolderIndex
 from quoteloom.sinks.tables import PartitionedTable
@@ -200,6 +201,14 @@ def test_unreadable_lines_are_quarantined_with_their_place(spark, tmp_path, land
     assert (file_name.endswith("a.json"), line_no, len(text)) == (True, 3, 30)
 
 
+def test_a_large_file_is_numbered_across_its_splits(spark, tmp_path):
+    (tmp_path / "large.json").write_text("".join(f"line {n}\n" for n in range(1, 2001)))
+    with using_settings(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
+        assert spark.read.text(str(tmp_path)).select(F.spark_partition_id()).distinct().count() > 5
+        lines = rows_of(read_text_lines(spark, str(tmp_path)), "line_no", "line_text")
+    assert lines == [(n, f"line {n}") for n in range(1, 2001)]
+
+
 def test_compacting_again_replaces_the_table(spark, tmp_path, landed_lines):
     table = landing_folder.compacted_table(spark, str(tmp_path / "bars"))
     quarantine = landing_folder.line_quarantine(spark, str(tmp_path / "quarantine"))

@@ -35,9 +35,10 @@ def test_the_week_reaches_the_file_scan(spark, dirty_dir, plan_of):
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(time,2024-01-22", plan)
 
 
-def test_the_week_skips_other_folders_of_the_store(spark, site, dirty_dir, plan_of):
+def test_the_week_lists_no_other_folder_of_the_store(spark, site, dirty_dir):
     site.store.import_history(read_table(spark, dirty_dir, "stored_bars"))
-    assert re.search(r"PartitionFilters: .*week.* <= 2024-01-27", plan_of(site.store.read(WEEK)))
+    listed = site.store.read(WEEK).inputFiles()
+    assert listed and all("/week=2024-01-22/" in path for path in listed)
 
 
 def test_trading_hours_reach_the_file_scan(spark, dirty_dir, plan_of):

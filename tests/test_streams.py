@@ -28,7 +28,7 @@ LAST_WRITE = {
     "latest_quotes": (PartitionedTable, "rewrite"),
     "feed_sessions": (PartitionedTable, "rewrite"),
     "daily_ranks": (PartitionedTable, "rewrite"),
-    "tick_changes": (SegmentedTable, "append"),
+    "tick_changes": (PartitionedTable, "add"),
 }
 
 
@@ -117,6 +117,8 @@ def test_one_run_can_take_a_topic_file_by_file(spark, site, dirty_tables, dirty_
     stream = dedup.start_tick_dedup(topic, table, site.progress("ticks"), UNTIL_DRAINED)
     stream.awaitTermination()
     assert stream.lastProgress["batchId"] == 2
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+    assert "rocksdbSstFileSize" in stream.lastProgress["stateOperators"][0]["customMetrics"]
     ticks = table.read().select(*dedup.DISTINCT_TICK.names)
     assert_matches_sql(ticks, QUERIES["stream_tick_dedup"], dirty_dir)
 
