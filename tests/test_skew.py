@@ -2,12 +2,13 @@
 
 import random
 import statistics
+from functools import partial
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from quoteloom.analytics import intraday, tape
+from quoteloom.analytics import intraday, queries, tape
 from quoteloom.catalog import QUERIES
 from quoteloom.operators import quotes, sequences
 from quoteloom.operators.dedup import first_per_key, last_per_key
@@ -17,6 +18,7 @@ from quoteloom.quality.bar_checks import revision_history
 from quoteloom.quality.message_checks import lateness_profile
 from quoteloom.quality.trade_checks import misprinted_prices
 from quoteloom.schemas import DOUBLE, INT, INTRADAY_QUOTE, LONG, TEXT, layout
+from quoteloom.session import using_settings
 from quoteloom.sources.tables import read_table
 from quoteloom.sources.topics import captured_messages
 from tests.builders import frame, rows_of, utc
@@ -119,6 +121,14 @@ def test_crowded_symbols_get_the_same_figures(spark, dirty_dir, name, operator,
     assert_matches_sql(result, QUERIES[name], dirty_dir)
 
 
+def test_a_query_finds_its_crowds_and_cuts_them_into_blocks(spark, dirty_dir, monkeypatch):
+    monkeypatch.setattr(queries, "find_crowds", partial(sequences.find_crowds, crowd_rows=10))
+    with using_settings(spark, {"spark.sql.shuffle.partitions": "5"}):
+        result = queries.running_vwap(spark, dirty_dir)
+    assert any("/checkpoint-" in path for path in result.inputFiles())
+    assert_matches_sql(result, queries.running_vwap, dirty_dir)
+
+
 def test_a_crowded_fetch_gives_the_same_records(spark, dirty_dir):
     fetched = read_table(spark, dirty_dir, "intraday_quotes")
     whole, cut = quotes.tick_records(fetched), quotes.tick_records(fetched, crowds("symbol"))
