@@ -12,6 +12,7 @@ is null, zero, or has a null or non-finite component. Shorter vectors are padded
 rows that share an id only the least vector counts.
 """
 
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import islice
@@ -26,6 +27,8 @@ from quoteloom.llm.batches import bounded_slices, ranges, run_starts
 from quoteloom.llm.kmeans_tree import KMeansTree
 from quoteloom.session import checkpointed, send_to_executors
 
+log = logging.getLogger(__name__)
+
 _MATCHES = "query_id long, vec_id long, leaf int, score double"
 _MATCH_SCHEMA = pa.schema(
     {"query_id": pa.int64(), "vec_id": pa.int64(), "leaf": pa.int32(), "score": pa.float64()}
@@ -56,9 +59,11 @@ class Calibration:
 def nearest_neighbours(
     vectors: DataFrame, queries: DataFrame, k: int = 20, target_recall: float = 0.95
 ) -> DataFrame:
-    """Index `vectors`, calibrate, and `search` them."""
+    """Index `vectors`, calibrate, log the recall that was measured, and `search` them."""
     index, queries = build_index(vectors), checkpointed(queries.select("vec_id", "embedding"))
-    return search(index, queries, k, calibrate(index, queries, k, target_recall).visits)
+    calibration = calibrate(index, queries, k, target_recall)
+    log.info("searching %d leaves with %s", len(index.leaf_sizes), calibration)
+    return search(index, queries, k, calibration.visits)
 
 
 def build_index(
