@@ -12,7 +12,7 @@ whole text without added special tokens, truncation or padding.
 import json
 import os
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from pathlib import Path
 
 import numpy as np
@@ -35,6 +35,7 @@ from quoteloom.session import send_to_executors
 LEAF_CHARS = 1 << 15
 
 _IDS = pa.list_(pa.int32())
+_OUTPUT_TYPES = {"ids": "array<int>", "packed": "binary", "decoded": "string"}
 _FIRST_REACH = 128
 # More tokens than a special token or a look-ahead of the splitting pattern can span.
 _AGREEING_TOKENS = 16
@@ -44,22 +45,33 @@ _REMEMBERED_BYTES = 1 << 24
 _SPACING_PROBE = " It's  a\tb,\n\n12 3 \u00e9 \u0301x .\r\n'll \x0b\x0cZ "
 
 
-def encode(docs: DataFrame, tokenizer_file: str, leaf_chars: int = LEAF_CHARS) -> DataFrame:
-    """One row per row of `docs`: its `doc_id`, null or not, and the token `ids` of its text.
+def encode(
+    docs: DataFrame,
+    tokenizer_file: str,
+    outputs: Sequence[str] = ("ids",),
+    leaf_chars: int = LEAF_CHARS,
+) -> DataFrame:
+    """One row per row of `docs`: its `doc_id`, null or not, and the `outputs` for its text.
 
-    A null or empty text has no tokens. Only texts longer than `leaf_chars` are shuffled.
+    These can be the token `ids`, the same `packed` as little-endian unsigned 32-bit integers, and
+    the text that they are `decoded` to; one worker makes them all. A null or empty text has no
+    tokens. Only texts longer than `leaf_chars` are shuffled.
     """
-    if leaf_chars < 1:
-        raise ValueError("leaf_chars must be positive")
+    if leaf_chars < 1 or not set(outputs) <= _OUTPUT_TYPES.keys():
+        raise ValueError(f"leaf_chars must be positive, and outputs among {list(_OUTPUT_TYPES)}")
     codec = send_to_executors(docs.sparkSession, Codec.from_file(tokenizer_file))
 
+    def finished(doc_id: pa.Array, ids: pa.ListArray) -> pa.RecordBatch:
+        makers = {"ids": lambda same: same, "packed": _packed, "decoded": codec.value.decode}
+        return pa.record_batch({"doc_id": doc_id} | {name: makers[name](ids) for name in outputs})
+
     def encode_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in text_slices(batch["text"], _BYTES_PER_LOOKUP):
                 yield batch[rows].append_column("ids", codec.value.encode(batch["text"][rows]))
 
     def encode_whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (batch.drop_columns("text") for batch in encode_rows(batches))
+        return (finished(batch["doc_id"], batch["ids"]) for batch in encode_rows(batches))
 
     def halve(texts: pa.Array) -> pa.Array:
         leaves = [_leaves(text, leaf_chars) for text in texts.to_pylist()]
@@ -72,11 +84,12 @@ def encode(docs: DataFrame, tokenizer_file: str, leaf_chars: int = LEAF_CHARS) -
                 ids = [each.values.to_numpy() for each in ids]
                 _, joined = codec.value.join(texts.to_pylist(), ids)
                 ids = pa.ListArray.from_arrays([0, len(joined)], joined)
-                result = pa.record_batch({"doc_id": batch["doc_id"][row : row + 1], "ids": ids})
+                result = finished(batch["doc_id"][row : row + 1], ids)
                 yield from [result] * batch["copies"][row].as_py()
 
     texts = docs.select("doc_id", text_or_empty().alias("text"))
     key = f"doc_id {texts.schema['doc_id'].dataType.simpleString()}"
+    columns = ", ".join([key, *(f"{name} {_OUTPUT_TYPES[name]}" for name in outputs)])
     is_long = (F.octet_length("text") > leaf_chars) & (F.length("text") > leaf_chars)
     leaves = F.posexplode(map_texts(halve, "array<string>")).alias("leaf", "text")
     trees = (
@@ -90,9 +103,9 @@ def encode(docs: DataFrame, tokenizer_file: str, leaf_chars: int = LEAF_CHARS) -
             F.sort_array(F.collect_set(F.struct("leaf", "text", "ids"))).alias("leaves"),
             F.count_if(F.col("leaf") == 0).alias("copies"),
         )
-        .mapInArrow(join_leaves, f"{key}, ids array<int>")
+        .mapInArrow(join_leaves, columns)
     )
-    return texts.where(~is_long).mapInArrow(encode_whole, trees.schema).union(trees)
+    return texts.where(~is_long).mapInArrow(encode_whole, columns).union(trees)
 
 
 def decoded(encoded: DataFrame, tokenizer_file: str) -> Column:
@@ -209,6 +222,12 @@ class Codec:
         return ids.take(place)
 
 
+def _packed(ids: pa.ListArray) -> pa.Array:
+    bounds = 4 * offsets_of(ids.value_lengths().to_numpy())
+    buffers = bounds.astype(np.int32), ids.flatten().to_numpy().astype("<u4")
+    return pa.Array.from_buffers(pa.binary(), len(ids), [None, *map(pa.py_buffer, buffers)])
+
+
 def _leaves(text: str, leaf_chars: int) -> list[str]:
     middle = _clear_of_marks(text, len(text) // 2)
     if len(text) <= leaf_chars or middle == len(text):

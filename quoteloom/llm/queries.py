@@ -1,8 +1,5 @@
 """Each operator applied to the whole of its table in a corpus folder."""
 
-import hashlib
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,17 +68,12 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests of their ids and of the text they decode to."""
-
-    def digests(lists: pa.Array) -> pa.Array:
-        packed = (ids.values.to_numpy().astype("<u4") for ids in lists)
-        return pa.array([hashlib.sha256(ids).hexdigest() for ids in packed], pa.string())
-
-    encoded = bpe.encode(read_table(spark, data_dir, "documents"), tokenizer_file())
-    return encoded.select(
+    docs = read_table(spark, data_dir, "documents")
+    return bpe.encode(docs, tokenizer_file(), ("packed", "decoded")).select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.arrow_udf(digests, "string")("ids").alias("ids_sha256"),
-        F.sha2(bpe.decoded(encoded, tokenizer_file()), 256).alias("decoded_sha256"),
+        (F.octet_length("packed") / 4).cast("long").alias("n_tokens"),
+        F.sha2("packed", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -42,7 +42,5 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Each document's `doc_id`, token `ids`, `n_tokens`, and the text they are `decoded` to."""
-    encoded = bpe.encode(docs, tokenizer_file())
-    return encoded.withColumns(
-        {"n_tokens": F.size("ids").cast("long"), "decoded": bpe.decoded(encoded, tokenizer_file())}
-    )
+    encoded = bpe.encode(docs, tokenizer_file(), ("ids", "decoded"))
+    return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
