@@ -57,7 +57,7 @@ def market_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
 def unusual_trading_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's trading days, scored by how unusual their prices, sizes and order flow are."""
     trades = priced_trades(read_table(spark, data_dir, "intraday_quotes"), "match_type")
-    return surveillance.score_trading_days(trades, _bars(spark, data_dir, "volume"))
+    return surveillance.score_trading_days(trades, _bars(spark, data_dir))
 
 
 def _bars(spark: SparkSession, data_dir: str, *values: str) -> DataFrame:

@@ -67,10 +67,10 @@ def day_signals(trades: DataFrame, bars: DataFrame) -> DataFrame:
       would add.
     - `order_flow`: net buying over what coin tosses and an ordinary lean would give.
     """
-    volatility, trades = F.col("volatility"), F.col("trades")
+    volatility, count = F.col("volatility"), F.col("trades")
     # The largest of n log-normal sizes lies about sqrt(2 ln n) deviations above their mean.
-    by_count = _usual(F.col("size_spread")) * _above_usual(F.sqrt(2 * F.log(trades)))
-    by_chance = F.sqrt(1 + _FEW_TRADES / _usual(trades))
+    by_count = _usual(F.col("size_spread")) * _above_usual(F.sqrt(2 * F.log(count)))
+    by_chance = F.sqrt(1 + _FEW_TRADES / _usual(count))
     flow_variance = F.col("flow_variance") + (_USUAL_LEAN * F.col("volume")) ** 2
     return _with_volatility(_trading_days(trades), bars).select(
         *SYMBOL_DAY,
