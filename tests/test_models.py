@@ -208,7 +208,8 @@ def test_a_busy_symbol_is_unusual_only_on_its_odd_day(spark, tmp_path):
     for (number, usual), day in product(enumerate(usual_trades), DAYS[-5:]):
         symbol, count = f"T{number:02}", 1 + chance.poisson(usual * chance.lognormal(0, 0.2))
         seconds = np.sort(chance.integers(0, 3600, count))
-        prices = 10 * np.cumprod(1 + chance.normal(0, 0.01 / np.sqrt(count), count))
+        usual_move = np.hypot(0.01, 0.002 + number / 3000)
+        prices = 10 * (1 + np.linspace(0, usual_move * chance.uniform(-1, 1), count))
         sizes = 100 * (1 + chance.lognormal(2, 1, count).astype(int))
         sizes[:50] *= 1000 if (symbol, day) == odd else 1
         sides = np.where(chance.random(count) < 0.55, "Buy", "Sell").tolist()
