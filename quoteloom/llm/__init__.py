@@ -1,8 +1,9 @@
 """Preparing text for training language models: filtering, deduplication, search and encoding.
 
-Operators take tables with the columns `doc_id` and `text` unless they say otherwise. Those that
-add columns keep all others and replace any of the same name. Nothing else in the library imports
-this package.
+Operators take tables with the columns `doc_id` and `text` unless they say otherwise. All read
+whole texts, however long, and give no rows for an empty table. Those that add columns keep all
+others and replace any of the same name; the rest ignore other columns. Nothing else in the library
+imports this package.
 """
 
 from quoteloom.session import ship_with_tasks

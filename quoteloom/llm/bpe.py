@@ -55,7 +55,8 @@ def encode(
 
     These can be the token `ids`, the same `packed` as little-endian unsigned 32-bit integers, and
     the text that they are `decoded` to; one worker makes them all. A null or empty text has no
-    tokens. Only texts longer than `leaf_chars` are shuffled.
+    tokens, other columns are ignored, and an empty table gives no rows. Only texts longer than
+    `leaf_chars` are shuffled.
     """
     if leaf_chars < 1 or not set(outputs) <= _OUTPUT_TYPES.keys():
         raise ValueError(f"leaf_chars must be positive, and outputs among {list(_OUTPUT_TYPES)}")

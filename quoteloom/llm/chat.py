@@ -63,7 +63,8 @@ def format_chats(
     that the template leaves out has an empty span.
 
     A null text or role is empty. Rows are ordered by turn, null last, then by role and text, and
-    repeated rows are repeated turns. Rows without a `conv_id` are left out.
+    repeated rows are repeated turns. Rows without a `conv_id` are left out, other columns are
+    ignored, and an empty table gives no rows.
     """
     if not 0 < context_turns <= turns_per_part:
         raise ValueError("context_turns must be from 1 to turns_per_part")

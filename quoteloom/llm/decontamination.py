@@ -74,8 +74,10 @@ def with_leaks(
     Each leak has its `item_id`, best `bm25` score, `question_overlap` and `answer_overlap`; they
     are ordered by id. A null or empty text has none. A question or answer without words has a null
     overlap and need not be found. Items without any words are ignored, and repeated ones count
-    once. Only about `words_per_index` words are broadcast at a time; a larger benchmark takes
-    several passes over the documents, with the same result.
+    once. Every row stays, repeated or not, and an existing `leaks` is replaced.
+
+    Only about `words_per_index` words are broadcast at a time; a larger benchmark takes several
+    passes over the documents, with the same result. An empty one has no leaks.
     """
     items = _tokenized(items)
     word_count = items.select(F.sum(F.size("words"))).first()[0] or 0

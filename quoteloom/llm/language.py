@@ -98,7 +98,8 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add `lang_pred` and its `score` from 0 to 1, judging every row by its whole text alone.
 
     A text that is null or has no letter is `und` with score 0, as is any text if the model knows
-    no language. Ties go to the first language by name.
+    no language. Ties go to the first language by name. Repeated rows stay, existing columns of
+    these names are replaced, and an empty table gives no rows.
     """
     shared = send_to_executors(docs.sparkSession, model)
     verdict = map_texts(lambda texts: shared.value.predict(texts), "lang_pred string, score double")

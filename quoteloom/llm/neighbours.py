@@ -9,7 +9,7 @@ Shards and their lanes of queries have a bounded size, also where many vectors a
 
 Tables have the columns `vec_id` and `embedding`. Rows take no part if the id is null, or the vector
 is null, zero, or has a null or non-finite component. Shorter vectors are padded with zeros, and of
-rows that share an id only the least vector counts.
+rows that share an id only the least vector counts. Other columns are ignored.
 """
 
 import logging

@@ -49,7 +49,9 @@ def pseudonymize(docs: DataFrame, key: bytes) -> DataFrame:
     """Replace the personal data in `text`, and add where it was as `pii` (`kind`, `start`, `end`).
 
     Spans count code points from 0, and hold for the old text and the new. Each row is treated by
-    itself. A null text stays null and a text without valid values as it is, both without spans.
+    itself and whole, repeated or not. A null text stays null, and an empty one or one without
+    valid values stays as it is; these have no spans. An existing `pii` is replaced, and an empty
+    table gives no rows.
     """
     text, spans = _permuted(Permutation(key))
     return docs.withColumns({"text": text, "pii": spans})

@@ -104,7 +104,8 @@ def fit_quality(
 def with_quality(docs: DataFrame, model: RuleModel) -> DataFrame:
     """Add each row's `statistics` and its `score`, the probability of good quality.
 
-    A null text scores as an empty one.
+    A null text scores as an empty one. Repeated rows stay, existing columns of these names are
+    replaced, and an empty table gives no rows.
     """
     return with_statistics(docs).withColumn("score", F.expr(model.sql()))
 

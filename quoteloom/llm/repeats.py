@@ -13,7 +13,8 @@ No task holds more than `crowd` different contexts of an anchor. Those of a more
 cut into single windows, whose intervals a shuffled aggregate finds.
 
 Texts are UTF-8 bytes, null is empty, and no repeat crosses documents. Rows without a `doc_id` are
-left out, and rows that share one are one document, with the least of their texts.
+left out, and rows that share one are one document, with the least of their texts. Other columns
+are ignored, and an empty table gives no rows.
 """
 
 from collections.abc import Iterator

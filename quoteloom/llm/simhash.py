@@ -59,7 +59,8 @@ def near_duplicate_classes(
 
     That is the least id reachable through fingerprints at most `max_distance` bits apart. Texts
     without words form a class like any other. Rows with a null or repeated id take part with
-    their own texts; a class without any id has a null `component_id`.
+    their own texts; a class without any id has a null `component_id`. Other columns are ignored,
+    and an empty table gives no rows.
     """
     prints = docs.select("doc_id", fingerprint(shingle_words).alias("fingerprint"))
     return fingerprint_classes(checkpointed(prints), max_distance, cell_size)

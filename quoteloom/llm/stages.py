@@ -1,8 +1,8 @@
 """The steps from raw documents to training tokens.
 
 Each takes the session, the documents that the step before has kept, and the corpus folder. All but
-the last return the columns that they were given. Nulls, repeated rows and empty tables have the
-results that the operators state.
+the last return the columns that they were given, whatever their names. Texts are read whole,
+however long, and an empty table gives no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +15,9 @@ from quoteloom.llm.tables import read_table, tokenizer_file
 def keep_recognised_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Learn the languages that `lang` names, and drop texts that are not mostly in one of them.
 
-    Texts without a letter go. If no document names a language, no other text can be rejected.
+    Null and empty texts go, as do all without a letter. A null `lang` or `doc_id` does not count
+    against a row, and repeated rows stay or go together. If no document names a language, every
+    text with a letter stays.
     """
     model = language.fit_languages(docs)
     if not model.languages:
@@ -25,22 +27,35 @@ def keep_recognised_languages(spark: SparkSession, docs: DataFrame, data_dir: st
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the least id of each class of near duplicates."""
+    """Keep the document with the least id of each class of near duplicates.
+
+    Null, empty and blank texts are one class. Repeated rows become one, and rows without an id go.
+    """
     return simhash.drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that give away an item of the folder's benchmark."""
+    """Drop documents that give away an item of the folder's benchmark.
+
+    Each row is judged by its text alone, repeated or not. Null and empty texts stay, and so does
+    everything if the benchmark is empty.
+    """
     items = decontamination.as_completion_items(read_table(spark, data_dir, "benchmark"))
     return decontamination.drop_contaminated(docs, items)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Put pseudonyms under the session's key in place of personal data. Lengths do not change."""
+    """Put pseudonyms under the session's key in place of personal data.
+
+    Every row stays. Lengths do not change, and neither do null and empty texts.
+    """
     return docs.withColumn("text", pseudonyms.pseudonymized_text(pseudonyms.session_key(spark)))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Each document's `doc_id`, token `ids`, `n_tokens`, and the text they are `decoded` to."""
+    """Each row's `doc_id`, its token `ids`, the text they are `decoded` to, and `n_tokens`.
+
+    A null or empty text has no tokens. Repeated rows and rows without an id stay.
+    """
     encoded = bpe.encode(docs, tokenizer_file(), ("ids", "decoded"))
     return encoded.withColumn("n_tokens", F.size("ids").cast("long"))

@@ -35,7 +35,8 @@ def with_verdicts(
     The host runs from the first `://` to `/`, `?`, `#` or the end, with A-Z lower-cased, and the
     path from there to `?`, `#` or the end. Both are empty for a URL that is null or has no `://`.
     The longest rule wins, then the one that blocks, then that with the longer host. Where none
-    fits, `rule` is null and the verdict is `default`. Every row is kept, repeated or not.
+    fits, `rule` is null and the verdict is `default`. Every row is kept, repeated or not, and
+    existing columns of these names are replaced. An empty table gives no rows.
 
     `rules` has the columns `verdict`, `host` and `path`, and may be of any size. A null path is
     empty; a rule without a host or a known verdict is ignored; overlong ones raise ValueError.

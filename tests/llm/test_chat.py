@@ -6,9 +6,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from quoteloom.llm import chat, chat_template
+from quoteloom.llm import chat, chat_template, queries
 from quoteloom.llm.chat import format_chats, read_back
-from quoteloom.llm.tables import TABLES
+from quoteloom.llm.tables import TABLES, read_table
 from quoteloom.operators.sequences import Crowds
 from tests.builders import rows_of
 from tests.llm.corpus import by_id, table
@@ -83,3 +83,10 @@ def test_a_template_that_rewrites_history_is_noticed(spark):
     assert spanned_texts(found[2]) == ["user", "hm|yes"]
     assert spanned_texts(found[4]) == ["user", "yes", "sure?", "so|no"]
     assert [span["loss"] for span in found[4]["spans"]] == [False, True, False, True]
+
+
+def test_the_spans_of_the_sample_hold_its_texts(spark, sample_dir):
+    parts = queries.formatted_conversations(spark, sample_dir).orderBy("conv_id", "part")
+    found = [text for part in parts.toArrow().to_pylist() for text in spanned_texts(part)]
+    turns = rows_of(read_table(spark, sample_dir, "conversations"))
+    assert list(map(chat_template.unescape, found)) == [turn[-1] for turn in turns]

@@ -82,6 +82,7 @@ def test_dropping_keeps_clean_rows_as_they_are(spark):
     kept = drop_contaminated(docs, table(spark, ITEM_COLUMNS, ITEMS))
     assert rows_of(kept) == [(*row, "leaks", "row") for row in clean]
     assert drop_contaminated(docs, table(spark, ITEM_COLUMNS, [])).count() == 4
+    assert drop_contaminated(docs.limit(0), table(spark, ITEM_COLUMNS, ITEMS)).count() == 0
 
 
 def test_the_last_quarter_of_a_text_is_its_answer(spark):

@@ -70,6 +70,10 @@ def test_one_document_of_each_class_stays_with_its_columns(spark):
     assert rows_of(kept, "doc_id", "copy") == [(4, "copy"), (6, "copy"), (7, "copy")]
 
 
+def test_an_empty_table_gives_no_rows(spark):
+    assert rows_of(drop_near_duplicates(documents(spark, []))) == []
+
+
 def test_classes_of_the_sample(spark, sample_dir):
     texts = rows_of(read_table(spark, sample_dir, "documents"), "doc_id", "text")
     prints = {doc_id: plain_fingerprint(text) for doc_id, text in texts}
