@@ -89,7 +89,9 @@ def in_tiles(
         residents.withColumn("side", F.lit("resident")), allowMissingColumns=True
     )
     counts = (F.ceil(F.count_if(F.col("side") == side) / tile_size).alias(side) for side in sides)
-    rows = rows.join(rows.groupBy("cell").agg(*counts).where(F.least(*sides) > 0), "cell")
+    # Joined with a stored table, the rows of one large cell can be split over many tasks.
+    parts = checkpointed(rows.groupBy("cell").agg(*counts).where(F.least(*sides) > 0))
+    rows = rows.join(parts, "cell")
     for side in sides:
         own, every = F.array(F.pmod(F.xxhash64("id"), side)), F.sequence(F.lit(0), F.col(side) - 1)
         rows = rows.withColumn(side, F.explode(F.when(F.col("side") == side, own).otherwise(every)))
