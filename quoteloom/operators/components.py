@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quoteloom.operators.totals import totals_by
 from quoteloom.session import checkpointed, ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -29,10 +30,8 @@ def connected_components(
     """
     members = nodes.select("id", F.col("id").alias("into"))
     members = _renamed(members, "into", representatives(links, links_per_hand))
-    components = members.groupBy("into").agg(
-        F.min("id").alias("component"), F.count("*").alias("size")
-    )
-    return members.join(components, "into").drop("into")
+    figures = F.min("id").alias("component"), F.count("*").alias("size")
+    return members.join(totals_by(members, ["into"], *figures), "into").drop("into")
 
 
 def representatives(links: DataFrame, links_per_hand: int = LINKS_PER_HAND) -> DataFrame:

@@ -1,6 +1,8 @@
 """Comparing results as unordered rows, and running SQL over a data folder."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -8,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from quoteloom.catalog import Query, equivalent_sql
+from quoteloom.session import using_settings
 from quoteloom.sources.tables import TABLES, table_path
 
 
@@ -41,6 +44,21 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
             assert _close(*pair), (name, *(t.slice(at, 1).to_pylist() for t in (actual, expected)))
 
 
+def splits_a_hot_key(result: DataFrame) -> bool:
+    """Whether a join of the plan is split when Spark treats kilobytes as it would gigabytes."""
+    scaled_down = {
+        "spark.sql.shuffle.partitions": "20",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+    }
+    with using_settings(result.sparkSession, scaled_down), redirect_stdout(io.StringIO()) as plan:
+        result.collect()
+        result.explain()
+    return "skew=true" in plan.getvalue()
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type)) for field in table.schema]
 

@@ -13,6 +13,7 @@ from quoteloom.catalog import QUERIES
 from quoteloom.operators import quotes, sequences
 from quoteloom.operators.dedup import first_per_key, last_per_key
 from quoteloom.operators.ranking import exact_median, with_rank
+from quoteloom.operators.totals import totals_by
 from quoteloom.operators.trades import distinct_trades, priced_trades
 from quoteloom.quality.bar_checks import revision_history
 from quoteloom.quality.message_checks import lateness_profile
@@ -22,7 +23,7 @@ from quoteloom.session import using_settings
 from quoteloom.sources.tables import read_table
 from quoteloom.sources.topics import captured_messages
 from tests.builders import frame, rows_of, utc
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, splits_a_hot_key
 
 ROW = layout(key=TEXT, at=INT, value=DOUBLE)
 
@@ -82,6 +83,13 @@ def test_a_crowd_is_large_both_in_itself_and_as_a_share(spark, values):
     assert sequences.find_crowds(rows, "at", crowd_rows=0).values == []
 
 
+def test_a_hot_key_is_split_when_its_totals_are_joined_back(spark):
+    rows = spark.range(9000, numPartitions=4).selectExpr("IF(id % 3 = 0, 0, id) AS key", "id")
+    plain, own = rows.groupBy("key").agg(F.max("id")), totals_by(rows, ["key"], F.max("id"))
+    assert rows_of(own) == rows_of(plain)
+    assert splits_a_hot_key(rows.join(own, "key")) and not splits_a_hot_key(rows.join(plain, "key"))
+
+
 def test_ranks_from_value_counts_equal_a_window_rank(spark, values):
     rows = frame(spark, ROW, values)
     plain = F.rank().over(Window.partitionBy("key").orderBy(F.desc_nulls_last("value")))
