@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from quoteloom.llm.batches import flat_bytes, run_starts, text_or_empty, text_slices
 from quoteloom.llm.suffix_array import Occurrences, maximal_repeats, substring_hashes
+from quoteloom.operators.totals import totals_by
 from quoteloom.session import checkpointed, using_settings
 
 MIN_LENGTH = 100
@@ -289,11 +290,8 @@ def _repeated_windows(contexts: DataFrame, min_length: int) -> DataFrame:
     place = F.struct(
         F.col("doc_id").alias("first_doc"), (F.col("start") + offset).alias("first_start")
     )
-    groups = (
-        windows.groupBy("anchor", "window")
-        .agg(F.min(place).alias("first"), F.sum("copies").alias("occurrences"))
-        .where("occurrences > 1")
-    )
+    figures = F.min(place).alias("first"), F.sum("copies").alias("occurrences")
+    groups = totals_by(windows, ["anchor", "window"], *figures).where("occurrences > 1")
     repeat = F.struct(offset, F.lit(min_length).alias("length"), "first.*", "occurrences")
     return windows.join(groups, ["anchor", "window"]).select(
         *_CONTEXT, "doc_id", "start", F.array(repeat).alias("repeats")

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from quoteloom.llm.batches import bounded_slices, map_texts, offsets_of, ranges
 from quoteloom.operators.components import least_connected, representatives
+from quoteloom.operators.totals import totals_by
 from quoteloom.session import checkpointed
 
 SHINGLE_WORDS = 3
@@ -96,7 +97,7 @@ def fingerprint_classes(
     cells = _small_cells(candidates, max_distance, cell_size)
     links = cells.mapInArrow(partial(_spanning_links, max_distance=max_distance), "a long, b long")
     linked = distinct.join(representatives(links).toDF("fingerprint", "into"), "fingerprint")
-    leaders = linked.groupBy("into").agg(F.min("least").alias("leader"))
+    leaders = totals_by(linked, ["into"], F.min("least").alias("leader"))
     classes = distinct.join(linked.join(leaders, "into").drop("least"), "fingerprint", "left")
     classes = classes.select("fingerprint", F.coalesce("leader", "least").alias("component_id"))
     # Between two stored tables, Spark can split the copies of one fingerprint over many tasks.
@@ -140,9 +141,8 @@ def _candidate_cells(distinct: DataFrame, max_distance: int, cell_size: int) ->
     )
     cells = alone.unionByName(_cells_of_neighbours(segments))
     # A segment is in one cell per bit and one of its own at most.
-    cells = cells.groupBy(*segment).agg(
-        F.max("holders").alias("holders"), F.collect_list(F.struct("cell", "size")).alias("cells")
-    )
+    listed = F.collect_list(F.struct("cell", "size")).alias("cells")
+    cells = totals_by(cells, segment, F.max("holders").alias("holders"), listed)
     bundle = F.pmod(F.xxhash64("fingerprint"), F.ceil(F.col("holders") / cell_size))
     return (
         holders.join(cells, segment)
@@ -207,7 +207,7 @@ def _split(cells: DataFrame, max_distance: int) -> DataFrame:
             F.array("member").alias("members"),
         )
     )
-    sizes = members.groupBy("cell").agg(F.count("*").alias("size")).where("size > 1")
+    sizes = totals_by(members, ["cell"], F.count("*").alias("size")).where("size > 1")
     size = F.when(F.bit_count(free) >= count, F.col("size")).otherwise(0)
     return members.join(sizes, "cell").withColumn("size", size)
 

@@ -11,6 +11,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quoteloom.operators.totals import totals_by
+
 # Limits on a rule: those of a domain name, and the path length that browsers commonly accept.
 MAX_HOST_CHARS = 253
 MAX_PATH_CHARS = 2048
@@ -65,16 +67,14 @@ def with_verdicts(
         listed = F.broadcast(listed)
     located = pages.drop("rule", "verdict").withColumns(_host_and_path())
     confirmed = F.filter("candidates", lambda rule: rule["listed"] == F.col("digest"))
-    decisions = (
+    fitting = (
         _expressions(located.select("host", "path").distinct(), [shape[:2] for shape in shapes])
         .withColumn("prefix", F.substring("digest", 1, prefix_bytes))
         .join(listed, "prefix")
         .select("host", "path", F.inline(confirmed))
-        # With a key of its own, this leaves Spark free to split a common URL in the next join.
-        .groupBy(F.struct("host", "path").alias("address"))
-        .agg(F.max("precedence").alias("best"))
-        .select("address.*", "best.rule", "best.verdict")
     )
+    best = totals_by(fitting, ["host", "path"], F.max("precedence").alias("best"))
+    decisions = best.select("host", "path", "best.rule", "best.verdict")
     return located.join(decisions, ["host", "path"], "left").withColumn(
         "verdict", F.coalesce("verdict", F.lit(default))
     )

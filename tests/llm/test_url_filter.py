@@ -9,7 +9,7 @@ from quoteloom.catalog import equivalent_sql
 from quoteloom.llm import queries
 from quoteloom.llm.url_filter import rule_table, with_verdicts
 from tests.builders import rows_of
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, splits_a_hot_key
 from tests.llm.corpus import table
 
 PAGES = "page_id long, url string"
@@ -65,6 +65,12 @@ def test_colliding_hash_prefixes_decide_nothing(spark):
     assert found == [plain_verdict(*each) for each in addresses]
 
 
+def test_a_url_that_a_third_of_all_pages_have_is_split_over_tasks(spark):
+    url = "CONCAT('http://a.org/', IF(id % 3 = 0, 0, id)) AS url"
+    pages = spark.range(9000, numPartitions=4).selectExpr("id AS page_id", url)
+    assert splits_a_hot_key(with_verdicts(pages, rule_table(spark, queries.URL_RULES)))
+
+
 def test_empty_tables_and_overlong_rules(spark):
     page = table(spark, PAGES, [(1, "http://a/")])
     assert rows_of(with_verdicts(page, rule_table(spark, [])), "verdict") == [("allow",)]
