@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quoteloom.llm.batches import folded_characters, map_texts, sorted_distinct, text_slices
-from quoteloom.session import checkpointed, send_to_executors, using_settings
+from quoteloom.session import checkpointed, send_to_executors
 
 UNDETERMINED = "und"
 
@@ -118,24 +118,21 @@ def is_recognised(min_score: float = 0.5, languages: Collection[str] | None = No
 
 
 def _examples(labelled: DataFrame, count: int) -> DataFrame:
-    """The drawn documents and their `turn`. The draw shuffles only a few ids from each task."""
+    """The drawn documents and their `turn`. Little more than `count` ids a language are sorted."""
     rows = labelled.select("doc_id", "lang", "text").where(has_letter()).dropna()
-    turn = F.dense_rank().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id")))
+    ids = checkpointed(rows.drop("text"))
+    sizes = checkpointed(ids.groupBy("lang").agg(F.approx_count_distinct("doc_id").alias("size")))
+    lot = F.xxhash64("doc_id", F.lit("example")) / 2.0**64 + 0.5
     drawn = (
-        rows.select("doc_id", "lang", turn.alias("turn"))
-        .where(F.col("turn") <= count)
+        ids.join(sizes, "lang")
+        .where(lot * F.col("size") <= 1.25 * count + 100)
         .distinct()
+        .withColumn("turn", F.row_number().over(Window.partitionBy("lang").orderBy(lot, "doc_id")))
         .orderBy("turn", "lang")
         .limit(count)
     )
-    examples = (
-        rows.join(F.broadcast(drawn), ["doc_id", "lang"])
-        .groupBy("turn", "lang")
-        .agg(F.min("text").alias("text"))
-    )
-    early_cut = {"spark.sql.optimizer.windowGroupLimitThreshold": str(count)}
-    with using_settings(labelled.sparkSession, early_cut):
-        return checkpointed(examples)
+    examples = rows.join(F.broadcast(drawn), ["doc_id", "lang"])
+    return checkpointed(examples.groupBy("turn", "lang").agg(F.min("text").alias("text")))
 
 
 def _landmarks(examples: DataFrame, count: int, longest_gram: int) -> tuple[np.ndarray, np.ndarray]:
