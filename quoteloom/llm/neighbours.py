@@ -154,10 +154,12 @@ def search(
     def compare(askers: pa.Table, rows: pa.Table) -> pa.Table:
         return pa.Table.from_batches(_best_matches(askers, rows, dimensions, k), _MATCH_SCHEMA)
 
+    # A walk of the tree costs far more than a query's size suggests, so tasks must not be merged.
+    tasks = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     routed = checkpointed(
-        _usable(queries).mapInArrow(
-            route, "vec_id long, vector array<double>, shard long, leaves array<int>"
-        )
+        _usable(queries)
+        .repartition(tasks, F.xxhash64("vec_id"))
+        .mapInArrow(route, "vec_id long, vector array<double>, shard long, leaves array<int>")
     )
     lanes = routed.groupBy("shard").agg(F.ceil(F.count("*") / lane_queries).alias("lanes"))
     lot = F.xxhash64("vec_id")
