@@ -95,6 +95,7 @@ def read_back(parts: DataFrame) -> DataFrame:
     Per `conv_id`: `n_turns` and `turns_sha256` of the parsed turns (role, newline, text, newline),
     `loss_chars` and `loss_sha256` of the unescaped text under the loss mask, `formatted_chars` and
     `rewritten`. A digest is sequential, so a conversation's parts stream through it one by one.
+    A gap or a repeat among them fails the job.
     """
 
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -191,7 +192,9 @@ def _digest(conv_id: int, parts: Iterator[dict]) -> dict:
     turns, loss = hashlib.sha256(), hashlib.sha256()
     n_turns = loss_chars = formatted_chars = 0
     rewritten = False
-    for part in parts:
+    for place, part in enumerate(parts):
+        if part["part"] != place:
+            raise ValueError(f"conversation {conv_id} lacks or repeats a part")
         formatted = part["formatted"]
         for role, text in chat_template.parse(formatted):
             turns.update(f"{role}\n{text}\n".encode())

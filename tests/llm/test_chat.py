@@ -62,7 +62,11 @@ def test_the_parts_of_a_crowded_conversation_add_up_to_the_whole(spark, monkeypa
     monkeypatch.setattr(chat, "find_crowds", lambda _, column: Crowds(column, [1], block_rows=30))
     said = [(("user", "assistant")[turn % 2], f"turn {turn} [INST]") for turn in range(200)]
     turns = table(spark, TURNS, [(1, 3 * turn, *each) for turn, each in enumerate(said)])
-    parts = by_id(format_chats(turns, turns_per_part=8), "part")
+    formatted = format_chats(turns, turns_per_part=8)
+    assert rows_of(read_back(formatted)) == [(1, *digests(said), False)]
+    with pytest.raises(Exception, match="lacks or repeats"):
+        read_back(formatted.where("part != 3")).collect()
+    parts = by_id(formatted, "part")
     parts = [parts[number] for number in range(len(parts))]
     assert "".join(part["formatted"] for part in parts) == chat_template.render(said)
     texts = [chat_template.unescape(text) for part in parts for text in spanned_texts(part)]
