@@ -13,6 +13,10 @@ from quoteloom.functions.times import local_date
 from quoteloom.schemas import FEEDS, HISTORICAL, MESSAGE, REALTIME, TOPIC_MESSAGE, Feed
 from quoteloom.sources.tables import file_stream, no_rows, table_path
 
+# Like Kafka's `minPartitions`: deals a folder topic's messages out to this many tasks. Worth its
+# shuffle where a batch is a few small, highly compressed files. Unset, files are read as they lie.
+DECODING_TASKS_SETTING = "spark.quoteloom.topics.decodingTasks"
+
 _CAPTURED_TOPICS = {HISTORICAL.name: "bar_messages", REALTIME.name: "tick_messages"}
 # The Kafka header that holds a message's own time, as the digits of its epoch microseconds.
 _TIME_HEADER = "fetched_at_micros"
@@ -111,11 +115,11 @@ class FolderTopic:
     def read(self) -> DataFrame:
         if not self._folder.exists():
             return no_rows(self._spark, TOPIC_MESSAGE)
-        return self._read_files(self._folder.path).withColumn("msg_partition", F.lit(0))
+        return self._delivered(self._read_files(self._folder.path))
 
     def stream(self) -> DataFrame:
         messages = file_stream(self._spark, self._folder, "parquet", MESSAGE, **self._pace)
-        return messages.withColumn("msg_partition", F.lit(0))
+        return self._delivered(messages)
 
     def publish(self, messages: DataFrame) -> None:
         """Append the messages whose key and time the topic does not hold yet, week by week.
@@ -128,6 +132,11 @@ class FolderTopic:
             days, counts = zip(*week)
             self._append(self._unpublished(dated, days), sum(counts))
 
+    def _delivered(self, messages: DataFrame) -> DataFrame:
+        if tasks := self._spark.conf.get(DECODING_TASKS_SETTING, None):
+            messages = messages.repartition(int(tasks), "msg_offset")
+        return messages.withColumn("msg_partition", F.lit(0))
+
     def _read_files(self, *paths: str) -> DataFrame:
         return self._spark.read.schema(MESSAGE).parquet(*paths, recursiveFileLookup=True)
 

@@ -6,6 +6,8 @@ from pathlib import Path
 from quoteloom.cli import main
 from quoteloom.plans import feeds
 from quoteloom.schemas import INTRADAY_QUOTE, REALTIME
+from quoteloom.session import using_settings
+from quoteloom.sources.topics import DECODING_TASKS_SETTING
 from quoteloom.streaming.runner import UNTIL_DRAINED
 from quoteloom.streaming.views import read_view, start_view
 from tests.builders import frame, rows_of, utc
@@ -59,3 +61,12 @@ def test_a_stream_plans_alike_on_an_empty_and_a_full_topic(site, capsys):
     publish(site, ("A", "22 04:00", 1.0))
     site.topic(REALTIME).stream().explain()
     assert "Exchange" not in capsys.readouterr().out
+
+
+def test_messages_are_dealt_out_on_request(site, capsys):
+    publish(site, ("A", "22 04:00", 1.0), ("B", "22 04:00", 1.0))
+    with using_settings(site.spark, {DECODING_TASKS_SETTING: "5"}):
+        dealt = site.topic(REALTIME).read()
+    dealt.explain()
+    assert ", 5), REPARTITION" in capsys.readouterr().out
+    assert rows_of(dealt) == rows_of(site.topic(REALTIME).read())
