@@ -2,7 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quoteloom.analytics import basket, feed_size, indicators, intraday, market, series, tape
+from quoteloom.analytics import (
+    basket,
+    feed_size,
+    indicators,
+    intraday,
+    market,
+    portfolios,
+    series,
+    tape,
+)
 from quoteloom.operators.bars import daily_bars
 from quoteloom.operators.quotes import in_trading_hours, only_watched
 from quoteloom.operators.sequences import find_crowds
@@ -71,6 +80,16 @@ def relative_strength_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return indicators.relative_strength(_bars(spark, data_dir))
 
 
+def backtest_weekly_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly returns of holding the previous week's best-ranked tenth, beside the market's."""
+    return portfolios.weekly_leaders(_bars(spark, data_dir, "open"))
+
+
+def tail_risk_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ticker's 95% value at risk, expected shortfall and part in the market's worst days."""
+    return portfolios.tail_risk(_bars(spark, data_dir))
+
+
 def watchlist_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """An equal-weighted daily index of the historical watchlist."""
     return basket.equal_weighted_index(_member_bars(spark, data_dir))

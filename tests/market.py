@@ -121,7 +121,7 @@ class Market:
 
     def _stored_bars(self) -> list[dict]:
         rows = []
-        for day in [*weekdays(date(2023, 12, 1), 42), date(2024, 1, 27), date(2024, 1, 28)]:
+        for day in [*weekdays(date(2023, 10, 6), 82), date(2024, 1, 27), date(2024, 1, 28)]:
             for ticker in self._chance.sample(SYMBOLS, 7):
                 monday = utc(f"{day + timedelta(days=7 - day.weekday())} 00:30:00")
                 landed = monday + timedelta(minutes=self._mostly(0, [30, 20_000], 0.3))
