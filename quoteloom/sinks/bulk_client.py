@@ -15,6 +15,7 @@ Transport = Callable[[bytes], tuple[int, bytes]]
 
 # Statuses with which a search cluster asks to be tried again later.
 _BUSY = {429, 502, 503, 504}
+_ALREADY_GONE = ("delete", 404)
 
 
 def http_transport(url: str, headers: Mapping[str, str], timeout: float = 120) -> Transport:
@@ -36,7 +37,7 @@ def http_transport(url: str, headers: Mapping[str, str], timeout: float = 120) -
 def send_bulk(
     transport: Transport, pairs: Sequence[str], attempts: int = 5, pause_seconds: float = 0.5
 ) -> None:
-    """Send action-and-document pairs until all are accepted.
+    """Send action-and-document pairs, or lone delete actions, until all are accepted.
 
     Pairs that a busy cluster turns away or a broken connection loses are sent again after a growing
     pause. Any other refusal raises, which fails the task and in the end the job.
@@ -63,9 +64,9 @@ def _turned_away(transport: Transport, pairs: Sequence[str]) -> Sequence[str]:
         raise RuntimeError(f"bulk request failed with {status}: {body.decode(errors='replace')}")
     again = []
     for pair, item in zip(pairs, json.loads(body)["items"], strict=True):
-        outcome = item["index"]
+        [(action, outcome)] = item.items()
         if outcome["status"] in _BUSY:
             again.append(pair)
-        elif outcome["status"] >= 300:
+        elif outcome["status"] >= 300 and (action, outcome["status"]) != _ALREADY_GONE:
             raise RuntimeError(f"the index refused a document: {outcome}")
     return again

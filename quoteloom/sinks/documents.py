@@ -43,9 +43,16 @@ def _tick_id() -> Column:
     return F.concat(F.url_encode("ticker"), F.coalesce(by_id, by_time))
 
 
+def _dated_tick_id() -> Column:
+    by_id = F.concat(F.lit("|"), F.url_encode("id"))
+    return F.concat_ws("", F.url_encode("ticker"), by_id, F.lit("@"), F.unix_seconds("event_ts"))
+
+
 # One document per ticker and time.
 PLAIN_BARS = DocumentKind(HISTORICAL.index, LANDED_BAR, _bar_id)
 RANKED_BARS = DocumentKind(HISTORICAL.index, _RANKED_BAR, _bar_id)
 # One document per delivered record, or one per tick however often it was delivered.
 TICK_DELIVERIES = DocumentKind(REALTIME.index, _TIMED_TICK, _delivery_id)
 DISTINCT_TICKS = DocumentKind(REALTIME.index, _TIMED_TICK, _tick_id)
+# One document per ticker, id and event time.
+DATED_TICKS = DocumentKind(REALTIME.index, _TIMED_TICK, _dated_tick_id)

@@ -25,8 +25,8 @@ from quoteloom.sources.tables import no_rows
 # A few megabytes per request.
 DOCUMENTS_PER_REQUEST = 10_000
 
-# Opens every action line. No document has such a field, and inside a text the quotes are escaped.
-_ACTION_START = '{"index":'
+# Opens every action's target. No document has such a field, and in a text the quotes are escaped.
+_TARGET_START = '{"_index":'
 _WRITE = pa.schema({SEGMENT: pa.string(), "written": pa.int64()})
 
 
@@ -41,20 +41,29 @@ class DocumentKind:
 
     def bulk_pairs(self, rows: DataFrame) -> DataFrame:
         """One `pair` per row: the action line, a line break and the document line."""
-        target = F.struct(F.lit(self.index).alias("_index"), self.document_id().alias("_id"))
-        action = F.to_json(F.struct(target.alias("index")))
         document = json_text.to_json(json_text.json_record(self.schema.names), self.keep_nulls)
-        return rows.select(F.concat(action, F.lit("\n"), document).alias("pair"))
+        return rows.select(F.concat(self._action("index"), F.lit("\n"), document).alias("pair"))
+
+    def bulk_deletions(self, rows: DataFrame) -> DataFrame:
+        """One `action` line per row, which deletes that row's document."""
+        return rows.select(self._action("delete").alias("action"))
 
     def parsed(self, document: Column) -> Column:
         """A document's text as a struct with this kind's columns."""
         return F.from_json(document, json_text.json_layout(self.schema)).cast(self.schema)
 
+    def _action(self, verb: str) -> Column:
+        target = F.struct(F.lit(self.index).alias("_index"), self.document_id().alias("_id"))
+        return F.to_json(F.struct(target.alias(verb)))
+
 
 class SearchIndex(Protocol):
     def write(self, kind: DocumentKind, rows: DataFrame, segment: str) -> None:
         """Index one document per row. `segment` names this write and stays the same on a rerun."""
 
+    def delete(self, kind: DocumentKind, rows: DataFrame, segment: str) -> None:
+        """Delete each row's document, if the index holds it."""
+
 
 class ClusterIndex:
     """A search cluster reached through a transport such as `bulk_client.http_transport`.
@@ -68,23 +77,28 @@ class ClusterIndex:
         self._documents_per_request = documents_per_request
 
     def write(self, kind: DocumentKind, rows: DataFrame, segment: str) -> None:
+        self.accepted[kind.index] += self._send(kind.bulk_pairs(rows))
+
+    def delete(self, kind: DocumentKind, rows: DataFrame, segment: str) -> None:
+        self._send(kind.bulk_deletions(rows))
+
+    def _send(self, actions: DataFrame) -> int:
         transport, size = self._transport, self._documents_per_request
 
         def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for start in range(0, batch.num_rows, size):
-                    send_bulk(transport, batch["pair"].slice(start, size).to_pylist())
+                    send_bulk(transport, batch.column(0).slice(start, size).to_pylist())
                 yield pa.record_batch({"sent": [batch.num_rows]})
 
-        sent = kind.bulk_pairs(rows).mapInArrow(send, "sent long")
-        self.accepted[kind.index] += sent.select(F.sum("sent")).first()[0] or 0
+        return actions.mapInArrow(send, "sent long").select(F.sum("sent")).first()[0] or 0
 
 
 class FolderIndex:
     """Indexes kept as files: `<index>/segment=<name>/`, each file one complete bulk request.
 
-    The files can be posted to a cluster as they are. As there, the last write of an id wins;
-    writes are numbered in `<index>/_writes`.
+    The files can be posted to a cluster as they are. As there, the last write or deletion of an
+    id wins; they are numbered in `<index>/_writes`.
     """
 
     def __init__(
@@ -95,12 +109,10 @@ class FolderIndex:
         self._documents_per_request = documents_per_request
 
     def write(self, kind: DocumentKind, rows: DataFrame, segment: str) -> None:
-        pairs = kind.bulk_pairs(rows).withColumn(SEGMENT, F.lit(segment))
-        writer = partition_writer(pairs, SEGMENT)
-        writer.option("maxRecordsPerFile", self._documents_per_request)
-        writer.text((self._folder / kind.index).path)
-        number = max(self._write_numbers(kind.index).values(), default=0) + 1
-        (self._folder / kind.index / "_writes").mark(f"{number:012d}-{segment}")
+        self._file(kind.index, kind.bulk_pairs(rows), segment)
+
+    def delete(self, kind: DocumentKind, rows: DataFrame, segment: str) -> None:
+        self._file(kind.index, kind.bulk_deletions(rows), segment)
 
     def entries(self, index: str) -> DataFrame:
         """What an index holds: one row of `doc_id`, `index_name` and `document` text per id."""
@@ -108,18 +120,30 @@ class FolderIndex:
         if not any(name.startswith(f"{SEGMENT}=") for name in folder.names()):
             return no_rows(self._spark, layout(doc_id=TEXT, index_name=TEXT, document=TEXT))
         reader = self._spark.read.schema(layout(value=TEXT, **{SEGMENT: TEXT}))
-        entries = _split_pairs(reader.text(folder.path, lineSep=_ACTION_START))
+        entries = _split_actions(reader.text(folder.path, lineSep=_TARGET_START))
         numbers = self._write_numbers(index)
         writes = pa.table([list(numbers), list(numbers.values())], schema=_WRITE)
         numbered = entries.join(self._spark.createDataFrame(writes), SEGMENT, "left")
-        return last_per_key(numbered, ["doc_id"], ["written", SEGMENT]).drop("written", SEGMENT)
+        latest = last_per_key(numbered, ["doc_id"], ["written", SEGMENT])
+        return latest.where(F.col("document").isNotNull()).drop("written", SEGMENT)
+
+    def documents(self, kind: DocumentKind) -> DataFrame:
+        """An index's documents as rows, each with its `doc_id`. Fields left out are null."""
+        row = kind.parsed(F.col("document")).alias("row")
+        return self.entries(kind.index).select("doc_id", row).select("doc_id", "row.*")
 
     def read(self, kind: DocumentKind, *columns: str) -> DataFrame:
-        """An index's documents as rows, or only their `columns`. Fields left out are null."""
+        """An index's `documents` without their ids, or only their `columns`."""
         if columns:
             kind = replace(kind, schema=StructType([kind.schema[name] for name in columns]))
-        documents = self.entries(kind.index)
-        return documents.select(kind.parsed(F.col("document")).alias("row")).select("row.*")
+        return self.documents(kind).drop("doc_id")
+
+    def _file(self, index: str, actions: DataFrame, segment: str) -> None:
+        writer = partition_writer(actions.withColumn(SEGMENT, F.lit(segment)), SEGMENT)
+        writer.option("maxRecordsPerFile", self._documents_per_request)
+        writer.text((self._folder / index).path)
+        number = max(self._write_numbers(index).values(), default=0) + 1
+        (self._folder / index / "_writes").mark(f"{number:012d}-{segment}")
 
     def _write_numbers(self, index: str) -> dict[str, int]:
         """The number of each segment's last write."""
@@ -127,13 +151,16 @@ class FolderIndex:
         return {segment: int(number) for number, segment in marks if number.isdigit()}
 
 
-def _split_pairs(pieces: DataFrame) -> DataFrame:
-    """Take apart the pieces of requests that were cut at every `_ACTION_START`."""
+def _split_actions(pieces: DataFrame) -> DataFrame:
+    """Take apart requests that were cut at every `_TARGET_START`. A deletion has no `document`.
+
+    A piece's last line is the beginning of the next action, or empty at the end of a file.
+    """
     lines = F.split("value", "\n")
-    target = F.from_json(lines[0], "_index string, _id string")
-    return pieces.where(F.col("value") != "").select(
+    target = F.from_json(F.concat(F.lit(_TARGET_START), lines[0]), "_index string, _id string")
+    return pieces.where(F.col("value").contains("\n")).select(
         target["_id"].alias("doc_id"),
         target["_index"].alias("index_name"),
-        lines[1].alias("document"),
+        F.when(F.size(lines) > 2, lines[1]).alias("document"),
         SEGMENT,
     )
