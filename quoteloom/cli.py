@@ -59,6 +59,8 @@ def _parser() -> Parser:
     _pace(view, VIEW_INTERVAL)
 
     command("reindex", commands.reindex, _site, _dates)
+    command("recover", commands.recover, _site, _rows)
+    command("repair-ticks", commands.repair_ticks, _site, _rows)
     command("export", commands.export, _site)
     command("snapshot", commands.rebuild_snapshots, _site)
     command("validate", commands.validate, _site, _rows)

@@ -14,11 +14,12 @@ from pyspark.sql.types import StructType
 from quoteloom.catalog import QUERIES
 from quoteloom.deployment import Deployment
 from quoteloom.functions.times import DateRange
-from quoteloom.plans import application, feeds, history, landing_folder, weekly
+from quoteloom.plans import application, feeds, history, landing_folder, previews, repairs, weekly
 from quoteloom.quality import bar_checks
 from quoteloom.schemas import DAILY_QUOTE, FEEDS, HISTORICAL, INTRADAY_QUOTE, REALTIME, WATCHLIST
 from quoteloom.session import build_session
 from quoteloom.sinks.bulk_client import http_transport
+from quoteloom.sinks.documents import DATED_TICKS
 from quoteloom.sinks.index import ClusterIndex, FolderIndex
 from quoteloom.sinks.store import BarStore
 from quoteloom.sources.text_lines import read_text_lines
@@ -87,8 +88,8 @@ def index_ticks(options: Namespace) -> None:
 def run_weekly(options: Namespace) -> None:
     """Clean, rank and index last week's bars."""
     site = _deployment(options)
-    report = weekly.run_weekly_batch(site.store, site.index, site.reports, options.as_of)
-    application.show_report(report, partial(_show_titled, options))
+    preview = partial(previews.show_report, show=partial(_show_titled, options))
+    report = weekly.run_weekly_batch(site.store, site.index, site.reports, options.as_of, preview)
     if options.sample and report.ranked is not None:
         sample = report.ranked.where(F.col("ticker") == options.sample).orderBy("time")
         _show_titled(options, f"Ranked bars of {options.sample}", sample)
@@ -105,6 +106,22 @@ def reindex(options: Namespace) -> None:
     weekly.index_ranked_bars(site.store, site.index, _dates(options))
 
 
+def recover(options: Namespace) -> None:
+    """Land the complete bars of cut-off messages that no intact message brought."""
+    site = _deployment(options)
+    recovered = repairs.recover_bars(site.topic(HISTORICAL).read(), site.store)
+    _show(recovered.groupBy("status").count().orderBy("status"), options)
+
+
+def repair_ticks(options: Namespace) -> None:
+    """Move indexed ticks that arrived after midnight or on a weekend to their trading day."""
+    if options.index_url:
+        raise SystemExit("a search cluster is not read back; only a folder index can be repaired")
+    index = _deployment(options).index_folder
+    changes = repairs.repair_ticks(index.documents(DATED_TICKS), index)
+    _show(changes.groupBy("action").count().orderBy("action"), options)
+
+
 def export(options: Namespace) -> None:
     """Write the current copy of every stored bar as files of bulk index requests."""
     site = _deployment(options)
@@ -216,5 +233,4 @@ def _show(rows: DataFrame, options: Namespace) -> None:
 
 
 def _show_titled(options: Namespace, title: str, rows: DataFrame) -> None:
-    print(title)
-    _show(rows, options)
+    previews.print_rows(title, rows, options.rows)

@@ -146,6 +146,11 @@ def is_weekday(day: Column) -> Column:
     return F.weekday(day) <= _FRIDAY
 
 
+def latest_weekday(day: Column) -> Column:
+    """The Monday to Friday on or before a date."""
+    return F.date_sub(day, F.greatest(F.weekday(day) - _FRIDAY, F.lit(0)))
+
+
 def trading_session(clock_time: Column) -> Column:
     """The session that a valid `HH:mm:ss` text falls in, or null."""
     return F.coalesce(*(F.when(clock_time.between(*span), name) for name, span in SESSIONS.items()))

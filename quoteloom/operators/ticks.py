@@ -20,10 +20,23 @@ def with_event_time(ticks: DataFrame, trade_date: Column | None = None) -> DataF
     Ticks carry no date. Unless `trade_date` gives one, it is the local date of `kafka_ts`, which
     puts a tick that is sent after midnight a day ahead.
     """
-    day = times.local_date(F.col("kafka_ts")) if trade_date is None else trade_date
-    time = F.col("time")
-    instant = times.local_instant(day, times.second_of_day(time))
-    return ticks.withColumn("event_ts", F.when(times.is_clock_time(time), instant))
+    instant = delivered_time() if trade_date is None else _time_on(trade_date)
+    return ticks.withColumn("event_ts", instant)
+
+
+def delivered_time() -> Column:
+    """The instant of a tick's `time` on the local date of its `kafka_ts`."""
+    return _time_on(times.local_date(F.col("kafka_ts")))
+
+
+def trading_time() -> Column:
+    """The latest instant, not after its `kafka_ts`, with a tick's `time` on a Monday to Friday.
+
+    Holidays and trading hours are not considered.
+    """
+    sent = F.col("kafka_ts")
+    days_back = (delivered_time() > sent).cast("int")
+    return _time_on(times.latest_weekday(F.date_sub(times.local_date(sent), days_back)))
 
 
 def tick_deliveries(messages: DataFrame, *fields: str) -> DataFrame:
@@ -46,3 +59,8 @@ def live_deliveries(messages: DataFrame, *fields: str) -> DataFrame:
     return tick_deliveries(messages, "price", *fields).where(
         (F.col("price") > 0) & (F.col("event_ts") <= F.col("kafka_ts"))
     )
+
+
+def _time_on(day: Column) -> Column:
+    time = F.col("time")
+    return F.when(times.is_clock_time(time), times.local_instant(day, times.second_of_day(time)))

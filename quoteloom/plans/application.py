@@ -1,10 +1,9 @@
 """The market application: landing, tick indexing and the weekly batch in one Spark session."""
 
-import logging
 import threading
-from collections.abc import Callable
 from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
 from datetime import date
+from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
@@ -13,7 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quoteloom.deployment import Deployment
 from quoteloom.folders import Folder
-from quoteloom.plans.weekly import WeeklyReport, run_weekly_batch
+from quoteloom.plans.previews import Show, show_report, show_store
+from quoteloom.plans.weekly import run_weekly_batch
 from quoteloom.schemas import HISTORICAL, REALTIME
 from quoteloom.sinks.documents import RANKED_BARS, TICK_DELIVERIES
 from quoteloom.sinks.index import DocumentKind
@@ -25,13 +25,6 @@ from quoteloom.streaming.tick_index import (
     wait_for_trading_hours,
 )
 
-log = logging.getLogger(__name__)
-
-STORE_SAMPLE_ROWS = 5
-
-# Presents rows under a title.
-Show = Callable[[str, DataFrame], None]
-
 
 class JobFailed(RuntimeError):
     """One of the application's jobs failed; the others have been stopped."""
@@ -48,14 +41,17 @@ def run_application(
 
     With `drain` the streams end after what the topics hold now; otherwise they keep running. If any
     job fails, the others are stopped and `JobFailed` is raised. A later run resumes from the saved
-    progress. `show` is given a sample of the store at the start, and the weekly batch's report.
+    progress. `show` is given a sample of the store at the start, and the weekly batch's counts and
+    ranked bars before they are indexed.
     """
-    _prepare(site, show)
+    _prepare(site)
+    show_store(site.store, show)
     streams = _Streams()
 
     def historical_path() -> None:
         if streams.finish(land_bars(site, UNTIL_DRAINED)):
-            show_report(run_weekly_batch(site.store, site.index, site.reports, as_of), show)
+            preview = partial(show_report, show=show)
+            run_weekly_batch(site.store, site.index, site.reports, as_of, preview)
             if not drain:
                 streams.finish(land_bars(site))
 
@@ -102,13 +98,6 @@ def index_ticks(
     return start_tick_index(topic, site.index, site.progress("ticks"), interval)
 
 
-def show_report(report: WeeklyReport, show: Show) -> None:
-    """Present the counts and the best ranks of a weekly batch that had bars to work on."""
-    if report.per_ticker is not None:
-        show("Rows before and after cleaning", report.per_ticker.orderBy("ticker"))
-        show("Ranked bars", report.ranked.orderBy("rank_in_day", "time", "ticker"))
-
-
 def target_counts(site: Deployment) -> DataFrame:
     """The rows per ticker in the store and in both indexes.
 
@@ -130,17 +119,11 @@ def target_counts(site: Deployment) -> DataFrame:
     return held.union(indexed(RANKED_BARS)).union(indexed(TICK_DELIVERIES))
 
 
-def _prepare(site: Deployment, show: Show) -> None:
+def _prepare(site: Deployment) -> None:
     store = site.store
     progress = (site.progress(job) for job in ("landing", "ticks"))
     for path in (store.folder.path, site.quarantine.folder.path, site.reports, *progress):
         Folder(site.spark, path).create()
-    sample = store.read().limit(STORE_SAMPLE_ROWS)
-    if sample.isEmpty():
-        log.info("the store at %s is empty", store.folder.path)
-    else:
-        log.info("the store at %s has data", store.folder.path)
-        show("Sample of the store", sample)
 
 
 class _Streams:

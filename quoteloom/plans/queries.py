@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from quoteloom.deployment import captured_deployment, new_deployment
 from quoteloom.functions.times import last_week
 from quoteloom.operators.messages import decode_messages
-from quoteloom.plans import application, feeds, history, landing_folder, weekly
-from quoteloom.schemas import FEEDS, HISTORICAL, REALTIME, Feed
+from quoteloom.plans import application, feeds, history, landing_folder, previews, repairs, weekly
+from quoteloom.schemas import FEEDS, HISTORICAL, LANDED_BAR, REALTIME, Feed
 from quoteloom.session import new_workspace
-from quoteloom.sinks.documents import DISTINCT_TICKS, PLAIN_BARS, RANKED_BARS
+from quoteloom.sinks.documents import DATED_TICKS, DISTINCT_TICKS, PLAIN_BARS, RANKED_BARS
 from quoteloom.sinks.index import FolderIndex
 from quoteloom.sinks.store import captured_store
 from quoteloom.sources.tables import DEFAULT_AS_OF, read_table
@@ -88,6 +88,32 @@ def run_market_application(
     return application.target_counts(site)
 
 
+def application_previews(
+    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
+    """The five stored and twenty ranked rows that the operator is shown around a weekly batch."""
+    site, store = new_deployment(spark), captured_store(spark, data_dir)
+    previews.show_store(store)
+    weekly.run_weekly_batch(store, site.index, site.reports, as_of, previews.show_report)
+    return previews.preview_rows(store, last_week(as_of))
+
+
+def recover_cut_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The complete bars of cut-off messages; those that no intact message brought are landed."""
+    site = captured_deployment(spark, data_dir)
+    recovered = repairs.recover_bars(site.topic(HISTORICAL).read(), site.store)
+    return recovered.select("msg_offset", "record_no", *LANDED_BAR.names, "status")
+
+
+def repair_tick_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The misdated ticks that a repair of the index moved to their trading day or deleted."""
+    site = captured_deployment(spark, data_dir)
+    repairs.index_dated_ticks(site.topic(REALTIME).read(), site.index)
+    return repairs.repair_ticks(site.index_folder.documents(DATED_TICKS), site.index).select(
+        "ticker", "id", "event_ts", "true_ts", "price", "volume", "kafka_ts", "action"
+    )
+
+
 def daily_quotes_to_index(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:

@@ -1,6 +1,7 @@
 """The weekly batch: last week's bars, cleaned, ranked within each day and indexed."""
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 
@@ -46,32 +47,38 @@ def index_ranked_bars(
     store: BarStore, index: SearchIndex, dates: times.DateRange | None
 ) -> DataFrame:
     """Index and return the `ranked_documents` of `dates`, or of all, replacing earlier ones."""
-    segment = "all-dates" if dates is None else f"{dates.first}-to-{dates.last}"
     ranked = ranked_documents(store.read(dates), dates)
-    index.write(RANKED_BARS, ranked, segment)
+    index.write(RANKED_BARS, ranked, _segment(dates))
     return ranked
 
 
 def run_weekly_batch(
-    store: BarStore, index: SearchIndex, reports: str, as_of: date | None = None
+    store: BarStore,
+    index: SearchIndex,
+    reports: str,
+    as_of: date | None = None,
+    preview: Callable[[WeeklyReport], None] = lambda report: None,
 ) -> WeeklyReport:
     """Index the week before that of `as_of` (default today).
 
-    The counts per ticker go to `<reports>/week=<Monday>`; the totals are logged and returned. An
-    empty or missing store ends the job without writing anything.
+    The counts per ticker go to `<reports>/week=<Monday>`; the totals are logged and returned.
+    `preview` is given the report before anything is indexed. An empty or missing store ends the
+    job without a preview and without writing anything.
     """
     week = times.last_week(as_of)
     stored = store.read()
     if stored.isEmpty():
         log.info("the store at %s holds no bars; nothing to index", store.folder.path)
         return WeeklyReport(week)
-    ranked = index_ranked_bars(store, index, week)
     counts = PartitionedTable(stored.sparkSession, reports, _COUNTS, "week", regroup=False)
     counts.replace(cleaning_counts(stored, week).withColumn("week", F.lit(week.first)))
     per_ticker = counts.read([week.first]).drop("week")
     totals = per_ticker.agg(F.sum("raw_rows"), F.sum("clean_rows")).first()
     log.info("%s to %s: %d stored rows, %d after cleaning", *week, *totals)
-    return WeeklyReport(week, *totals, per_ticker, ranked)
+    report = WeeklyReport(week, *totals, per_ticker, ranked_documents(store.read(week), week))
+    preview(report)
+    index.write(RANKED_BARS, report.ranked, _segment(week))
+    return report
 
 
 def watched_week(stored: DataFrame, watchlists: DataFrame, week: times.DateRange) -> DataFrame:
@@ -121,6 +128,10 @@ def outdated_ranks(stored: DataFrame) -> DataFrame:
     )
 
 
+def _segment(dates: times.DateRange | None) -> str:
+    return "all-dates" if dates is None else f"{dates.first}-to-{dates.last}"
+
+
 def _due_in_a_run(stored: DataFrame) -> DataFrame:
     bars = dated_bars(stored.drop("high", "low", "volume"))
     return bars.where(F.weekday("date_only") != _SUNDAY)
