@@ -7,14 +7,16 @@ start with the one before, the template has rewritten history. That is reported,
 then located in the final output instead.
 
 A conversation is rendered in parts of `turns_per_part` turns, so one of any length is spread over
-the cluster. A later part is rendered after the `context_turns` before it, and holds only what its
-own turns add. The parts thus add up to the whole for every template that looks no further back.
+the cluster. A part is rendered between the `context_turns` before and after it, and holds only what
+its own turns add. The parts thus add up to the whole for every template that looks and rewrites no
+further back. Each seam is tested for that from both sides.
 """
 
 import hashlib
 from collections.abc import Callable, Collection, Iterator, Sequence
 from itertools import groupby, islice
 from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -38,9 +40,13 @@ _SPAN = pa.struct(
     {"position": pa.int64(), "role": pa.string(), "loss": pa.bool_()}
     | dict.fromkeys(("start", "text_start", "text_end", "end"), pa.int32())
 )
-_RENDERED = pa.struct({"formatted": pa.string(), "spans": pa.list_(_SPAN), "rewritten": pa.bool_()})
+_RENDERED = pa.struct(
+    {"formatted": pa.string(), "spans": pa.list_(_SPAN)}
+    | dict.fromkeys(("rewritten", "seamless"), pa.bool_())
+)
 _RENDERED_TYPE = """formatted string, spans array<struct<position: long, role: string,
-    loss: boolean, start: int, text_start: int, text_end: int, end: int>>, rewritten boolean"""
+    loss: boolean, start: int, text_start: int, text_end: int, end: int>>, rewritten boolean,
+    seamless boolean"""
 _DIGESTS = """conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string,
     formatted_chars long, rewritten boolean"""
 # Two texts that differ at both ends, and that no template should need to escape.
@@ -48,6 +54,18 @@ _STAND_INS = ("0", "1")
 _ROWS_PER_BATCH = 256
 
 
+class _Rendering(NamedTuple):
+    """An output and each turn's start, text start, text end and end in it."""
+
+    output: str
+    places: list[tuple[int, int, int, int]]
+    rewritten: bool
+
+    def cut_before(self, turn: int) -> tuple[str, str]:
+        start = self.places[turn][0]
+        return self.output[:start], self.output[start:]
+
+
 def format_chats(
     turns: DataFrame,
     template: Template = chat_template.render,
@@ -60,7 +78,9 @@ def format_chats(
     It has the `formatted` string, whether the template has `rewritten` history, and `spans`: each
     turn's `position` from 0, `role`, `start` and `end`, and its `text_start` and `text_end`, which
     are under the loss mask if `loss` is set. Offsets count code points within the part. A text
-    that the template leaves out has an empty span.
+    that the template leaves out has an empty span. `seamless` is false if the template reached
+    beyond the context, as one that numbers the turns does: the parts of that conversation do not
+    add up to the whole, and it needs a greater `context_turns` or `turns_per_part`.
 
     A null text or role is empty. Rows are ordered by turn, null last, then by role and text, and
     repeated rows are repeated turns. Rows without a `conv_id` are left out, other columns are
@@ -73,14 +93,18 @@ def format_chats(
         for parts in batches:
             for begin in range(0, len(parts), _ROWS_PER_BATCH):
                 some = parts.slice(begin, _ROWS_PER_BATCH).to_pylist()
-                yield pa.array([_render(part, template, loss_roles) for part in some], _RENDERED)
+                done = [_render_part(part, template, loss_roles, context_turns) for part in some]
+                yield pa.array(done, _RENDERED)
 
     position = F.col("position")
-    own, lent = (F.floor((position + ahead) / turns_per_part) for ahead in (0, context_turns))
+    first, own, last = (
+        F.floor(F.greatest(position + step, F.lit(0)) / turns_per_part)
+        for step in (-context_turns, 0, context_turns)
+    )
     turn = F.struct(position, (F.col("part") == own).alias("own"), "role", "text")
     return (
         _with_positions(turns)
-        .withColumn("part", F.explode(F.sequence(own, lent)))
+        .withColumn("part", F.explode(F.sequence(first, last)))
         .groupBy("conv_id", "part")
         .agg(F.sort_array(F.collect_list(turn)).alias("turns"))
         .where(F.array_contains("turns.own", True))
@@ -130,43 +154,63 @@ def _with_positions(turns: DataFrame) -> DataFrame:
     return counted.select("conv_id", (F.col("through") - 1).alias("position"), "role", "text")
 
 
-def _render(rows: list[dict], template: Template, loss_roles: Collection[str]) -> dict:
+def _render_part(
+    rows: list[dict], template: Template, loss_roles: Collection[str], context_turns: int
+) -> dict:
     turns = [(row["role"], row["text"]) for row in rows]
-    context = sum(not row["own"] for row in rows)
-    formatted, places = _render_incrementally(turns, template)
-    rewritten = places is None
-    if rewritten:
-        places = _places_in_final_output(turns, template, formatted)
-    shift = places[context][0]
+    own = [number for number, row in enumerate(rows) if row["own"]]
+    first, stop, whole = own[0], own[-1] + 1, _render(turns, template)
+
+    def as_both_parts_see(seam: int) -> tuple[str, str]:
+        around = turns[seam - context_turns : seam + context_turns]
+        return _render(around, template).cut_before(context_turns)
+
+    fits_previous = first == 0 or as_both_parts_see(first)[0] == whole.cut_before(first)[0]
+    fits_next = stop == len(rows) or as_both_parts_see(stop)[1] == whole.cut_before(stop)[1]
+    shift = whole.places[first][0]
     spans = [
         (row["position"], row["role"], row["role"] in loss_roles, *(at - shift for at in place))
-        for row, place in zip(rows[context:], places[context:])
+        for row, place in zip(rows[first:stop], whole.places[first:stop])
     ]
-    return {"formatted": formatted[shift:], "spans": spans, "rewritten": rewritten}
+    return {
+        "formatted": whole.output[shift : whole.places[stop - 1][-1]],
+        "spans": spans,
+        "rewritten": whole.rewritten,
+        "seamless": fits_previous and fits_next,
+    }
 
 
-def _render_incrementally(turns: list[Turn], template: Template) -> tuple[str, list[tuple] | None]:
-    """The output, and the four offsets of each turn unless a later turn has changed them."""
+def _render(turns: list[Turn], template: Template) -> _Rendering:
+    """Render ever more turns, until they are all there or one changes what came before."""
     before, places = "", []
     for count in range(1, len(turns) + 1):
         output = template(turns[:count])
         if not output.startswith(before):
-            return template(turns), None
+            return _render_rewritten(turns, template)
         text = _locate_text(turns[:count], count - 1, template, output)
         places.append((len(before), *(text or (len(output), len(output))), len(output)))
         before = output
-    return before, places
+    return _Rendering(before, places, rewritten=False)
 
 
-def _places_in_final_output(turns: list[Turn], template: Template, output: str) -> list[tuple]:
-    """Offsets under a template that rewrites history: all but the last turn end with their text."""
-    start, places = 0, []
-    for number in range(len(turns)):
-        text = _locate_text(turns, number, template, output) or (start, start)
-        end = max(start, text[1]) if number < len(turns) - 1 else len(output)
+def _render_rewritten(turns: list[Turn], template: Template) -> _Rendering:
+    """Find the texts in the final output. A turn keeps what closed it when it was the last one."""
+    output, start, places = template(turns), 0, []
+    texts = [_locate_text(turns, number, template, output) for number in range(len(turns))]
+    for count, text in enumerate(texts, 1):
+        text = text or (start, start)
+        end = max(start, text[1]) if count < len(turns) else len(output)
+        next_text = next((later[0] for later in texts[count:] if later), len(output))
+        so_far = template(turns[:count])
+        if as_last := _locate_text(turns[:count], count - 1, template, so_far):
+            end += common_prefix(_points(so_far[as_last[1] :]), _points(output[end:next_text]))
         places.append((start, *text, end))
         start = end
-    return places
+    return _Rendering(output, places, rewritten=True)
+
+
+def _points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), np.uint32)
 
 
 def _locate_text(
@@ -179,7 +223,7 @@ def _locate_text(
     )
     if first == second:
         return None
-    one, other = (np.frombuffer(each.encode("utf-32-le"), np.uint32) for each in (first, second))
+    one, other = _points(first), _points(second)
     same_start = common_prefix(one, other)
     same_end = common_prefix(one[same_start:][::-1], other[same_start:][::-1])
     before, after = first[:same_start], first[len(first) - same_end :]

@@ -73,15 +73,45 @@ def test_the_parts_of_a_crowded_conversation_add_up_to_the_whole(spark, monkeypa
     assert len(parts) == 25 and texts == [text for _, text in said]
 
 
-def test_a_template_that_rewrites_history_is_noticed(spark):
-    def forgetful(turns) -> str:
-        """Shows only the last turn's reasoning, which ends at a bar."""
-        shown = [(role, text.rpartition("|")[2]) for role, text in turns[:-1]] + [turns[-1]]
+def forgetting(kept: int):
+    """A template that shows only the last turns' reasoning, which ends at a bar."""
+
+    def template(turns) -> str:
+        shown = [(role, text.rpartition("|")[2]) for role, text in turns[:-kept]] + turns[-kept:]
         return "".join(f"<{role}>{text}</{role}>" for role, text in shown)
 
+    return template
+
+
+def parts_of(spark, said: list[tuple[str, str]], template) -> list[dict]:
+    turns = table(spark, TURNS, [(1, turn, *each) for turn, each in enumerate(said)])
+    return format_chats(turns, template, turns_per_part=4).orderBy("part").toArrow().to_pylist()
+
+
+def test_parts_add_up_to_the_whole_where_history_is_rewritten_across_a_seam(spark):
+    answers = ["hm|a", "so|b", *"cdefg", "oh|h"]
+    said = [turn for answer in answers for turn in (("user", "?"), ("assistant", answer))]
+    parts = parts_of(spark, [*said, ("user", "!")], forgetting(1))
+    assert "".join(part["formatted"] for part in parts) == forgetting(1)([*said, ("user", "!")])
+    assert [part["rewritten"] for part in parts] == [True, True, False, True, True]
+    assert all(part["seamless"] and part["formatted"].startswith("<user>") for part in parts)
+    assert "".join(text for part in parts for text in spanned_texts(part)) == "?a?b?c?d?e?f?g?h!"
+
+
+def test_a_template_that_reaches_beyond_the_context_is_reported(spark):
+    def numbering(turns) -> str:
+        return "".join(f"{number}. {text}\n" for number, (_, text) in enumerate(turns))
+
+    said = [("assistant", "hm|yes")] * 8
+    assert [part["seamless"] for part in parts_of(spark, said, numbering)] == [False, True]
+    assert [part["seamless"] for part in parts_of(spark, said, forgetting(3))] == [True, False]
+    assert [part["seamless"] for part in parts_of(spark, said[:4], numbering)] == [True]
+
+
+def test_a_template_that_rewrites_history_is_noticed(spark):
     said = [("user", "user"), ("assistant", "hm|yes"), ("user", "sure?"), ("assistant", "so|no")]
     rows = [(size, turn, *said[turn]) for size in (2, 4) for turn in range(size)]
-    found = by_id(format_chats(table(spark, TURNS, rows), forgetful), "conv_id")
+    found = by_id(format_chats(table(spark, TURNS, rows), forgetting(1)), "conv_id")
     assert (found[2]["rewritten"], found[4]["rewritten"]) == (False, True)
     assert [(span["start"], span["end"]) for span in found[2]["spans"]] == [(0, 17), (17, 46)]
     assert spanned_texts(found[2]) == ["user", "hm|yes"]
