@@ -13,15 +13,22 @@ table of values is kept and nothing is shuffled; the key alone restores the orig
 | `ssn` | area, group and serial can be issued | that |
 | `phone` | 8 to 15 digits after a plus, or North American | the zone digit after the plus |
 | `ipv4` | all four numbers are at most 255 | their numbers of digits |
-| `date` | y-m-d, y/m/d, d.m.y or m/d/y names a day of 1900 to 2099 | that |
+| `ipv6` | it parses, with three groups or more and a digit | its zeros, and where letters stand |
+| `mac` | it has six pairs of hex digits, not all letters | where letters and digits stand |
+| `date` | a layout of `written_dates` names a day of 1900 to 2099 | that |
 | `email` | it has a dotted domain | the domain, and where letters and digits stand |
 | `secret` | 32 to 128 hex digits are assigned to a token, key, secret or password | the same |
+
+Dates are linked across the layouts that write every day at one length. In the others, such as
+"5 May 1990" or "25/12/1990", they are linked within the layout.
 """
 
+import logging
 import re
 import string
 from collections.abc import Callable, Iterable
 from datetime import date
+from ipaddress import IPv6Address
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +38,9 @@ from pyspark.sql import functions as F
 
 from quoteloom.llm.batches import map_texts
 from quoteloom.llm.feistel import Permutation
+from quoteloom.llm.written_dates import DATE_PATTERN, read_date, write_date
+
+log = logging.getLogger(__name__)
 
 # Spark hides settings with "secret" in their names from its logs.
 KEY_SETTING = "spark.quoteloom.pseudonyms.secret"
@@ -38,11 +48,11 @@ KEY_SETTING = "spark.quoteloom.pseudonyms.secret"
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()}))
 _RESULT = "text string, spans array<struct<kind: string, start: int, end: int>>"
 _DAYS = range(date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal())
-_DATE_LAYOUTS = ("%Y-%m-%d", "%Y/%m/%d", "%d.%m.%Y", "%m/%d/%Y")
 _OCTETS_BY_WIDTH = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 _SSN_PARTS = ([area for area in range(1, 900) if area != 666], range(1, 100), range(1, 10_000))
 _ALPHANUMERIC = (string.digits, string.ascii_lowercase)
 _HEXADECIMAL = (string.digits, "abcdef")
+_HEXADECIMAL_BUT_ZERO = ("123456789", "abcdef")
 
 
 def pseudonymize(docs: DataFrame, key: bytes) -> DataFrame:
@@ -70,9 +80,13 @@ def restored_text(key: bytes) -> Column:
 def session_key(spark: SparkSession) -> bytes:
     """The key that the session sets under `KEY_SETTING`.
 
-    Without one, a published key is used. It is for trying things out: anyone can undo it.
+    Without one, a published key is used, with a warning: anyone can undo its pseudonyms.
     """
-    return spark.conf.get(KEY_SETTING, "published key, not for real data").encode()
+    key = spark.conf.get(KEY_SETTING, None)
+    if key is None:
+        log.warning("%s is not set, so anyone can undo these pseudonyms", KEY_SETTING)
+        key = "published key, not for real data"
+    return key.encode()
 
 
 def _permuted(permutation: Permutation) -> tuple[Column, Column]:
@@ -183,12 +197,30 @@ def _ipv4(value: str, permutation: Permutation) -> str:
     return ".".join(map(str, permutation.choices(list(map(int, octets)), domains, tweak)))
 
 
+def _ipv6(value: str, permutation: Permutation) -> str:
+    """Zeros stay, so that an address has one pseudonym however many of them are left out."""
+    if not _digits(value):
+        raise ValueError("more likely a name in program text")
+    figures = re.sub("[0:]", "", value)
+    tweak = f"ipv6:{re.sub('[^0:]', '1', IPv6Address(value).exploded)}"
+    return _refilled(value, _scrambled(figures, _HEXADECIMAL_BUT_ZERO, permutation, tweak), "[^0:]")
+
+
+def _mac(value: str, permutation: Permutation) -> str:
+    if not _digits(value):
+        raise ValueError("a placeholder or the broadcast address")
+    figures = re.sub("[:-]", "", value)
+    return _refilled(value, _scrambled(figures, _HEXADECIMAL, permutation, "mac"), "[^:-]")
+
+
 def _date(value: str, permutation: Permutation) -> str:
-    shape = re.sub("[0-9]", "1", value)
-    layout = next(each for each in _DATE_LAYOUTS if date(1111, 11, 11).strftime(each) == shape)
-    parts = dict(zip(layout[1::3], map(int, re.split("[-/.]", value))))
-    day = date(parts["Y"], parts["m"], parts["d"]).toordinal()
-    return date.fromordinal(*permutation.choices([day], [_DAYS], "date")).strftime(layout)
+    """The next day in the secret order that is as long in this layout, and is read by it again."""
+    day, layout = read_date(value)
+    while True:
+        day = date.fromordinal(*permutation.choices([day.toordinal()], [_DAYS], "date"))
+        pseudonym = write_date(day, layout)
+        if len(pseudonym) == len(value) and read_date(pseudonym) == (day, layout):
+            return pseudonym
 
 
 def _email(value: str, permutation: Permutation) -> str:
@@ -214,33 +246,43 @@ def _secret(value: str, permutation: Permutation) -> str:
     return _scrambled(value, _HEXADECIMAL, permutation, "secret")
 
 
+# Thai, Lao, Chinese, Japanese and Korean, whose words may touch a value without being part of it.
+_UNSPACED = r"\u0e00-\u0eff\u2e80-\ud7ff"
+_JOINING = rf"[^\W_{_UNSPACED}]"
+_END = f"(?!{_JOINING})"
+_HEX = "[0-9a-fA-F]"
+
 # For each kind: its pattern, and what makes its pseudonym or raises ValueError. The first that
 # matches at a place wins. All repetition is bounded, so the search is linear in the text.
 _FORMATS: dict[str, tuple[str, Callable[[str, Permutation], str]]] = {
-    "email": (r"(?P<email>\w[\w.%+-]{0,63}@(?:[\w-]{1,63}\.){1,8}[^\W\d_]{2,24})", _email),
+    "email": (
+        r"(?=\w[\w.%+-]{0,63}@)"
+        rf"(?P<email>(?:(?:{_JOINING}|[_.%+-]){{1,64}}|[\w.%+-]{{0,63}}[{_UNSPACED}])"
+        r"@(?:[\w-]{1,63}\.){1,8}(?:[a-zA-Z]{2,24}|[^\W\d_]{2,24}))",
+        _email,
+    ),
     "secret": (
-        r"(?i:\w{0,32}?(?:token|key|secret|password))[\"']? ?[=:] ?[\"']?"
-        r"(?P<secret>[0-9a-fA-F]{32,128})(?!\w)",
+        r"(?i:[a-z0-9]{0,32}?(?:token|key|secret|password))[\"']? ?[=:] ?[\"']?"
+        rf"(?P<secret>{_HEX}{{32,128}}){_END}",
         _secret,
     ),
-    "iban": (r"(?P<iban>[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)(?!\w)", _iban),
-    "ipv4": (r"(?<![0-9]\.)(?P<ipv4>[0-9]{1,3}(?:\.[0-9]{1,3}){3})(?!\w|\.[0-9])", _ipv4),
-    "date": (
-        r"(?P<date>[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{4}/[0-9]{2}/[0-9]{2}"
-        r"|[0-9]{2}\.[0-9]{2}\.[0-9]{4}|[0-9]{2}/[0-9]{2}/[0-9]{4})(?![0-9])",
-        _date,
-    ),
-    "ssn": (r"(?P<ssn>[0-9]{3}-[0-9]{2}-[0-9]{4})(?!\w)", _ssn),
+    "iban": (r"(?P<iban>[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)" + _END, _iban),
+    "ipv4": (r"(?<![0-9]\.)(?P<ipv4>[0-9]{1,3}(?:\.[0-9]{1,3}){3})(?!\.[0-9])" + _END, _ipv4),
+    "mac": (rf"(?P<mac>{_HEX}{{2}}(?:[:-]{_HEX}{{2}}){{5}})(?!:{_HEX}){_END}", _mac),
+    "ipv6": (rf"(?P<ipv6>{_HEX}{{1,4}}(?:::?{_HEX}{{1,4}}){{2,7}})(?!\.[0-9]){_END}", _ipv6),
+    "date": (f"(?P<date>{DATE_PATTERN})(?![0-9])", _date),
+    "ssn": (r"(?P<ssn>[0-9]{3}-[0-9]{2}-[0-9]{4})" + _END, _ssn),
     "card": (
         r"(?<![0-9]\.)(?P<card>[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}"
-        r"|[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5})(?!\w)",
+        r"|[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5})" + _END,
         _card,
     ),
     "phone": (
         r"(?P<phone>(?:\+1[ .-]?|1[.-])?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}"
-        r"|\+[1-9](?:[ .-]?\(?[0-9]\)?){6,13}[0-9](?![.-][0-9]))(?!\w)",
+        r"|\+[1-9](?:[ .-]?\(?[0-9]\)?){6,13}[0-9](?![.-][0-9]))"
+        rf"(?:{_END}|(?=x[0-9]))",
         _phone,
     ),
 }
-_CANDIDATE = re.compile(r"(?<!\w)(?:" + "|".join(each[0] for each in _FORMATS.values()) + ")")
+_CANDIDATE = re.compile(f"(?<!{_JOINING})(?:{'|'.join(each[0] for each in _FORMATS.values())})")
 _WORTH_A_LOOK = "[0-9@]|[a-fA-F]{32}"

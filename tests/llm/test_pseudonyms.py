@@ -1,7 +1,7 @@
 """Pseudonyms keep formats and links. All keys, numbers and addresses are made up for the tests."""
 
 import re
-from datetime import datetime
+from datetime import date, datetime, timedelta
 from ipaddress import ip_address
 
 import pytest
@@ -10,6 +10,7 @@ from quoteloom.llm import queries
 from quoteloom.llm.feistel import Permutation
 from quoteloom.llm.pseudonyms import KEY_SETTING, pseudonymize, restored_text, session_key
 from quoteloom.llm.tables import read_table
+from quoteloom.llm.written_dates import LAYOUTS, read_date, write_date
 from quoteloom.session import using_settings
 from tests.builders import rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, prose
@@ -27,12 +28,22 @@ VALUES = {
     "192.0.2.17": "ipv4",
     "2000-02-29": "date",
     "29.02.2000": "date",
+    "25/12/1990": "date",
+    "1.2.1990": "date",
+    "5 Mar 1990": "date",
+    "May 5, 1990": "date",
+    "2001:db8::8a2e:370:7334": "ipv6",
+    "2001:0DB8:0:0:0:8A2E:0370:7334": "ipv6",
+    "00:00:5e:00:53:af": "mac",
+    "00-00-5E-00-53-AF": "mac",
     "Ann.Example7@mail.example.org": "email",
     "İñés@example.org": "email",
 }
 SECRET = 'token = "' + "0123456789abcdef" * 2 + '"'
 INVALID = ["2001-02-29", "000-45-6789", "192.0.2.256", "1.2.3.4.5", "GB00 WEST 1234 5698 7654 32"]
-CLEAN = [*ODD_TEXTS, *INVALID, "version 4.0 of 2019", "3.14159265358979323", "7" * 5000]
+LOOK_ALIKES = ["13/13/1990", "June 31, 1990", "10.1.2.1990", "10:15:00", "a::b::c", "dead:bee::f"]
+NUMBERS = ["version 4.0 of 2019", "3.14159265358979323", "7" * 5000]
+CLEAN = [*ODD_TEXTS, *INVALID, *LOOK_ALIKES, *NUMBERS]
 LONG = f"{prose(1, 60_000)} 4111111111111111"
 
 
@@ -87,6 +98,37 @@ def test_equal_values_stay_linked_however_they_are_written(results):
     assert f"{day:%Y-%m-%d}" == results["2000-02-29"]["text"]
 
 
+def test_network_addresses_stay_linked_however_they_are_written(results):
+    short, full = (results[value]["text"] for value, kind in VALUES.items() if kind == "ipv6")
+    assert ip_address(short) == ip_address(full)
+    colons, dashes = (results[value]["text"] for value, kind in VALUES.items() if kind == "mac")
+    assert colons.upper().replace(":", "-") == dashes
+
+
+def test_values_are_found_where_no_space_sets_them_apart(spark, results):
+    frames = ["请联系{}谢谢", "record_{}_old", "번호는{}입니다"]
+    pairs = [(around, value) for around in frames for value in VALUES]
+    pairs = [pair for pair in pairs if "_" not in pair[0] or VALUES[pair[1]] != "email"]
+    pairs.append(("{}x12", "212.555.0123"))
+    docs = documents(spark, enumerate(around.format(value) for around, value in pairs))
+    expected = [around.format(results[value]["text"]) for around, value in pairs]
+    assert rows_of(pseudonymize(docs, KEY), "doc_id", "text") == list(enumerate(expected))
+
+
+def test_dates_of_every_layout_stay_dates_and_can_be_restored(spark):
+    days = [date(1999, 1, 1) + timedelta(days=n) for n in range(0, 730, 7)]
+    dates = sorted({write_date(day, layout) for day in days for layout in LAYOUTS})
+    replaced = pseudonymize(documents(spark, [(1, "; ".join(dates))]), KEY)
+    text, restored = replaced.select("text", restored_text(KEY)).first()
+    assert restored == "; ".join(dates)
+    for old, new in zip(dates, text.split("; "), strict=True):
+        assert new != old and (len(new), read_date(new)[1]) == (len(old), read_date(old)[1])
+
+
+def test_the_published_key_is_used_with_a_warning(spark, caplog):
+    assert session_key(spark) and KEY_SETTING in caplog.text
+
+
 def test_invalid_values_and_odd_texts_are_left_alone(results):
     assert [(results[text]["text"], results[text]["pii"]) for text in CLEAN] == [
         (text, []) for text in CLEAN
