@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quoteloom.llm.batches import flat_bytes, run_starts, text_or_empty, text_slices
+from quoteloom.llm.repeat_widening import GROUP, widened
 from quoteloom.llm.suffix_array import Occurrences, maximal_repeats, substring_hashes
 from quoteloom.operators.totals import totals_by
 from quoteloom.session import checkpointed, using_settings
@@ -62,14 +63,18 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, crowd: int = C
 
 
 def repeat_groups(docs: DataFrame, min_length: int = MIN_LENGTH, crowd: int = CROWD) -> DataFrame:
-    """One row per occurrence (`doc_id`, `start`) of each maximal repeat of `min_length` or more.
+    """One row per occurrence (`doc_id`, `start`) of the maximal repeats of `min_length` or more.
 
     A group is named by its earliest occurrence (`first_doc`, `first_start`) and its `length`, and
-    lists all its `occurrences`. Pieces from neighbouring contexts are joined while they occur in
-    the same places. So where a long stretch inside a repeat has further occurrences, the repeat
-    comes as overlapping groups: that stretch, and what lies on either side.
+    lists all its `occurrences`; a byte more on either side would lose one of them. The repeats of
+    neighbouring contexts are joined where they occur in the same places, and then widened.
+
+    Every repeated string of `min_length` bytes lies in a group with exactly its occurrences. A
+    repeat may be left out only if all such strings in it also occur elsewhere: near copies have
+    quadratically many of those, and the more frequent groups cover them.
     """
-    places, scanned = _scan(_texts_by_id(docs), min_length, crowd)
+    texts = _texts_by_id(docs)
+    places, scanned = _scan(texts, min_length, crowd)
     step = F.col("size") - min_length + 1
     starts = F.sequence("start", F.col("start") + (F.col("run") - 1) * step, step)
     members = checkpointed(
@@ -78,14 +83,13 @@ def repeat_groups(docs: DataFrame, min_length: int = MIN_LENGTH, crowd: int = CR
         .withColumn("start", F.col("start") + F.col("offset"))
         .drop(*_CONTEXT, "offset")
     )
-    piece = ["first_doc", "first_start", "length"]
     layout = F.bit_xor(F.xxhash64("doc_id", F.col("start") - F.col("first_start")))
     alike = Window.partitionBy("first_doc", "layout").orderBy("first_start", "length")
     end = F.col("first_start") + F.col("length")
     reached = F.max(end).over(alike.rowsBetween(Window.unboundedPreceding, -1))
-    opening = F.when(F.col("first_start") > F.coalesce(reached, F.lit(-1)), F.struct(*piece))
+    opening = F.when(F.col("first_start") > F.coalesce(reached, F.lit(-1)), F.struct(*GROUP))
     chains = (
-        members.groupBy(*piece)
+        members.groupBy(*GROUP)
         .agg(layout.alias("layout"))
         .withColumn("opening", opening)
         .withColumn("opening", F.last("opening", ignorenulls=True).over(alike))
@@ -93,11 +97,12 @@ def repeat_groups(docs: DataFrame, min_length: int = MIN_LENGTH, crowd: int = CR
         .agg(F.max(end).alias("end"))
         .select("opening.*", "end")
     )
-    return (
-        members.join(chains, piece)
+    chained = (
+        members.join(chains, GROUP)
         .withColumn("length", F.col("end") - F.col("first_start"))
-        .select(*piece, "occurrences", "doc_id", "start")
+        .select(*GROUP, "occurrences", "doc_id", "start")
     )
+    return widened(chained, texts)
 
 
 def _texts_by_id(docs: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import hashlib
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -104,6 +104,39 @@ def test_a_group_lists_every_occurrence_of_a_passage(spark):
     ]
 
 
+def test_a_repeat_around_a_more_frequent_passage_is_one_group(spark):
+    passage = prose(5, 80)
+    copied = f"{passage}{prose(6, 900)}[{passage}]{prose(7, 40)}"
+    groups = repeat_groups(documents(spark, [(1, copied), (2, f"A{copied}B"), (3, passage)]))
+    assert rows_of(groups.drop("doc_id", "start").distinct()) == [
+        (1, 0, len(passage), 5),
+        (1, 0, len(copied), 2),
+    ]
+
+
+@pytest.mark.parametrize("crowd", [4, 1000])
+def test_groups_are_maximal_and_only_those_that_others_cover_are_left_out(spark, crowd):
+    chance, length = random.Random(8), 7
+    phrases = ["".join(chance.choices("abc", k=chance.randint(3, 20))) for _ in range(7)]
+    texts = ["".join(chance.choices(phrases, k=chance.randint(0, 7))) for _ in range(12)]
+    texts += [*texts[:2], "a" * 30, "ab" * 20]
+    found = defaultdict(list)
+    for row in rows_of(repeat_groups(documents(spark, enumerate(texts)), length, crowd)):
+        found[row[:4]].append(row[4:])
+    assert all((group[:2], group[3]) == (at[0], len(at)) for group, at in found.items())
+    groups = {(group[2], frozenset(places)) for group, places in found.items()}
+    maximal = repeats_by_brute_force([text.encode() for text in texts], [1] * len(texts), length)
+    assert groups <= maximal
+
+    def windows(text: str) -> list[str]:
+        return [text[at : at + length] for at in range(len(text) - length + 1)]
+
+    counts = Counter(window for text in texts for window in windows(text))
+    for size, places in maximal - groups:
+        number, start = min(places)
+        assert min(map(counts.get, windows(texts[number][start : start + size]))) > len(places)
+
+
 def test_rows_that_share_an_id_are_one_document_and_those_without_one_are_none(spark):
     rows = [(1, "abcdef"), (1, "abcdef"), (1, "zzzzzz"), (None, "uvwxyz"), (2, "uvwxyz-abcdef")]
     kept = rows_of(remove_repeats(documents(spark, rows), 6), "doc_id", "kept")
@@ -112,3 +145,4 @@ def test_rows_that_share_an_id_are_one_document_and_those_without_one_are_none(s
 
 def test_an_empty_table_gives_no_rows(spark):
     assert rows_of(remove_repeats(documents(spark, []))) == []
+    assert rows_of(repeat_groups(documents(spark, []))) == []
