@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quoteloom.llm.batches import bounded_slices, ranges, run_starts, sorted_distinct
+from quoteloom.operators.totals import totals_by
 
 _ENTRIES_PER_BLOCK = 8
 _BOUNDS_PER_STEP = 1 << 20
@@ -34,7 +35,7 @@ def postings(entries: DataFrame, k1: float = 1.2, b: float = 0.75) -> DataFrame:
         .groupBy("entry", "size", "term")
         .agg(F.count("*").alias("frequency"))
     )
-    holders = frequencies.groupBy("term").agg(F.count("*").alias("holders"))
+    holders = totals_by(frequencies, ["term"], F.count("*").alias("holders"))
     rarity = F.log1p((count - F.col("holders") + 0.5) / (F.col("holders") + 0.5))
     damping = k1 * (1 - b + b * F.col("size") / (mean_size or 1))
     score = rarity * F.col("frequency") * (k1 + 1) / (F.col("frequency") + damping)
