@@ -1,81 +1,71 @@
 """A hierarchical k-means tree, searched best bin first (Muja and Lowe, 2009)."""
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 from heapq import heappop, heappush
-from itertools import count
 
 import numpy as np
 
 _LLOYD_STEPS = 10
 
 
-@dataclass(frozen=True)
-class _Node:
-    """The `children` of an inner node are nodes or the numbers of leaves.
-
-    A child's `promise` is how far above its centre the best of its vectors can be expected to lie
-    in any one direction.
-    """
-
-    centres: np.ndarray
-    promise: np.ndarray
-    children: list["_Node | int"]
-
-
 class KMeansTree:
     """Splits a sample into `branching` clusters, again and again, down to `leaf_size` vectors.
 
-    Leaves are numbered depth first, so leaves with close numbers lie close together.
+    Nodes and leaves are numbered depth first, so leaves with close numbers lie close together. A
+    node's *promise* is how far above its centre the best of its vectors can be expected to lie in
+    any one direction.
     """
 
     def __init__(self, sample: np.ndarray, branching: int, leaf_size: int):
-        self.leaf_count = 0
-        self._branching, self._leaf_size = branching, leaf_size
-        self._root = self._grow(np.unique(sample, axis=0), np.random.default_rng(0))
+        random, centres, promises = np.random.default_rng(0), [], []
+        self._children: list[list[int]] = []
+
+        def grow(vectors: np.ndarray) -> int:
+            node, wanted = len(centres), min(branching, -(-len(vectors) // leaf_size))
+            centres.append(vectors.mean(axis=0))
+            promises.append(np.sqrt(2 * np.log(len(vectors)) * vectors.var(axis=0).mean()))
+            self._children.append([])
+            if wanted > 1 and len(clusters := _k_means(vectors, wanted, random)) > 1:
+                self._children[node] = [grow(cluster) for cluster in clusters]
+            return node
+
+        grow(np.unique(sample, axis=0) if len(sample) else np.zeros((1, sample.shape[1])))
+        self._centres, self._promises = np.array(centres), np.array(promises)
+        childless = (node for node, children in enumerate(self._children) if not children)
+        self._leaf_of = {node: leaf for leaf, node in enumerate(childless)}
+        self.leaf_count = len(self._leaf_of)
 
     def leaves_of(self, vectors: np.ndarray) -> np.ndarray:
         """The leaf that each vector reaches by always taking the nearest centre."""
         leaves = np.zeros(len(vectors), np.int32)
-        pending = [(self._root, np.arange(len(vectors)))]
+        pending = [(0, np.arange(len(vectors)))]
         while pending:
             node, rows = pending.pop()
-            if isinstance(node, int):
-                leaves[rows] = node
+            if children := self._children[node]:
+                nearest = _nearest_centre(vectors[rows], self._centres[children])
+                pending += [(children[at], rows[nearest == at]) for at in np.unique(nearest)]
             else:
-                nearest = _nearest_centre(vectors[rows], node.centres)
-                pending += [(node.children[at], rows[nearest == at]) for at in np.unique(nearest)]
+                leaves[rows] = self._leaf_of[node]
         return leaves
 
     def best_bins(self, query: np.ndarray) -> Iterator[int]:
         """All leaves, those first that promise the largest inner product with `query`.
 
-        Every branch that is passed over waits in a priority queue until none is better.
+        Every branch that is passed over waits in a priority queue until none is better. The sample
+        bounds the nodes, so one product ranks them all, and the queue holds just their ranks.
         """
         direction = query / np.abs(query).max()
         direction /= np.linalg.norm(direction)
-        arrival = count()
-        queue = [(0.0, next(arrival), self._root)]
+        best_first = np.argsort(-(self._centres @ direction + self._promises), kind="stable")
+        nodes, ranks = best_first.tolist(), np.argsort(best_first).tolist()
+        queue = [ranks[0]]
         while queue:
-            node = heappop(queue)[2]
-            if isinstance(node, int):
-                yield node
-                continue
-            prospects = node.centres @ direction + node.promise
-            for prospect, child in zip(prospects.tolist(), node.children):
-                heappush(queue, (-prospect, next(arrival), child))
-
-    def _grow(self, vectors: np.ndarray, random: np.random.Generator) -> "_Node | int":
-        wanted = min(self._branching, -(-len(vectors) // self._leaf_size))
-        clusters = _k_means(vectors, wanted, random) if wanted > 1 else []
-        if len(clusters) < 2:
-            self.leaf_count += 1
-            return self.leaf_count - 1
-        return _Node(
-            np.array([cluster.mean(axis=0) for cluster in clusters]),
-            np.sqrt([2 * np.log(len(each)) * each.var(axis=0).mean() for each in clusters]),
-            [self._grow(cluster, random) for cluster in clusters],
-        )
+            node = nodes[heappop(queue)]
+            if children := self._children[node]:
+                for child in children:
+                    heappush(queue, ranks[child])
+            else:
+                yield self._leaf_of[node]
 
 
 def _k_means(vectors: np.ndarray, k: int, random: np.random.Generator) -> list[np.ndarray]:
