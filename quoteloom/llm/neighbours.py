@@ -156,18 +156,19 @@ def search(
 
     # A walk of the tree costs far more than a query's size suggests, so tasks must not be merged.
     tasks = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    routed = checkpointed(
-        _usable(queries)
-        .repartition(tasks, F.xxhash64("vec_id"))
-        .mapInArrow(route, "vec_id long, vector array<double>, shard long, leaves array<int>")
+    queries = _usable(queries).repartition(tasks, F.xxhash64("vec_id"))
+    columns = f"{queries.schema.toDDL()}, shard long, leaves array<int>"
+    routed = checkpointed(queries.mapInArrow(route, columns))
+    lanes = checkpointed(
+        routed.groupBy("shard").agg(F.ceil(F.count("*") / lane_queries).alias("lanes"))
     )
-    lanes = routed.groupBy("shard").agg(F.ceil(F.count("*") / lane_queries).alias("lanes"))
     lot = F.xxhash64("vec_id")
-    askers = routed.join(lanes, "shard").withColumn("lane", F.pmod(lot, "lanes"))
+    askers = routed.join(lanes, "shard").withColumn("lane", F.pmod(lot, "lanes")).drop("lanes")
     shards = (
         index.rows.withColumn("shard", F.arrow_udf(shard_of, "long")("leaf", lot))
-        .join(checkpointed(lanes), "shard")
+        .join(lanes, "shard")
         .withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
+        .drop("lanes")
     )
     tiles = askers.groupBy("shard", "lane").cogroup(shards.groupBy("shard", "lane"))
     matches = _ranked(tiles.applyInArrow(compare, _MATCHES), k)
@@ -175,12 +176,14 @@ def search(
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    vector = F.col("embedding").cast("array<double>")
+    """Single-precision vectors stay so until a task computes with them, which halves shuffles."""
+    single = dict(vectors.dtypes)["embedding"] == "array<float>"
+    vector = F.col("embedding").cast("array<float>" if single else "array<double>")
     finite = F.forall(vector, lambda value: F.abs(value) < float("inf"))
     return (
         vectors.where(F.col("vec_id").isNotNull() & finite & F.exists(vector, lambda x: x != 0))
         .groupBy(F.col("vec_id").cast("long").alias("vec_id"))
-        .agg(F.min("embedding").cast("array<double>").alias("vector"))
+        .agg(F.min(vector).alias("vector"))
     )
 
 

@@ -8,7 +8,7 @@ from quoteloom.llm.chat import format_chats
 from quoteloom.llm.neighbours import nearest_neighbours
 from quoteloom.llm.repeats import remove_repeats
 from quoteloom.llm.simhash import near_duplicate_classes
-from quoteloom.llm.tables import read_table, tokenizer_file
+from quoteloom.llm.tables import read_embeddings, read_table, tokenizer_file
 
 # The crawl policy, as (verdict, host, path).
 URL_RULES = (
@@ -62,7 +62,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every vector whose id is divisible by 20, the 20 nearest found among all others."""
-    vectors = read_table(spark, data_dir, "embeddings")
+    vectors = read_embeddings(spark, data_dir)
     return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20)
 
 

@@ -10,7 +10,6 @@ TABLES = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
     "labels": "doc_id long, quality long, toxic long",
     "benchmark": "item_id long, text string",
-    "embeddings": "vec_id long, embedding array<double>",
     "pages": "page_id long, url string, html string",
     "conversations": "conv_id long, turn long, role string, text string",
 }
@@ -21,6 +20,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
+def read_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table `embeddings`: each `vec_id` and its `embedding`, in the precision it is stored."""
+    return spark.read.parquet(table_path(data_dir, "embeddings")).select("vec_id", "embedding")
+
+
 def tokenizer_file(name: str = "word_bpe_49k.json", folder: str | None = None) -> str:
     """The path of a vocabulary in `folder`, or else in the one that TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)

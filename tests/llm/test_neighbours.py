@@ -6,7 +6,7 @@ import pytest
 from quoteloom.llm import queries
 from quoteloom.llm.kmeans_tree import KMeansTree
 from quoteloom.llm.neighbours import build_index, calibrate, nearest_neighbours, search
-from quoteloom.llm.tables import read_table
+from quoteloom.llm.tables import read_embeddings
 from tests.builders import rows_of
 from tests.llm.corpus import table
 
@@ -68,10 +68,11 @@ def test_visiting_all_leaves_in_small_shards_is_brute_force_with_ties(indexed, c
     assert rows_of(found) == brute_force(clustered, 20, 10)
 
 
-def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
+@pytest.mark.parametrize("precision", ["float", "double"])
+def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark, precision):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]
     rows = [(1, [1.0, 2.0]), (1, [1.0, 2.0]), (2, [3.0]), (3, [-1.0, 0.0]), (None, [1.0, 1.0])]
-    vectors = table(spark, COLUMNS, [*rows, *enumerate(unusable, 10)])
+    vectors = table(spark, COLUMNS.replace("double", precision), [*rows, *enumerate(unusable, 10)])
     vectors = vectors.selectExpr("*", "'a' AS vector", "'b' AS leaf", "'c' AS score")
     assert rows_of(nearest_neighbours(vectors, vectors.where("vec_id != 3"))) == [
         *((1, 1, 2, 3.0), (1, 2, 3, -1.0)),
@@ -85,7 +86,7 @@ def test_an_empty_table_gives_no_rows(spark):
 
 
 def test_recall_on_the_sample(spark, sample_dir):
-    truth = brute_force(dict(rows_of(read_table(spark, sample_dir, "embeddings"))), 20, 20)
+    truth = brute_force(dict(rows_of(read_embeddings(spark, sample_dir))), 20, 20)
     found = rows_of(queries.embedding_neighbours(spark, sample_dir))
     assert [row[:2] for row in found] == [row[:2] for row in truth]
     assert recall(found, truth) >= 0.95
