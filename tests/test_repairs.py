@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from datetime import datetime
 
 import pytest
 
@@ -13,6 +14,7 @@ from quoteloom.schemas import HISTORICAL, MESSAGE
 from quoteloom.sinks.documents import DATED_TICKS
 from quoteloom.sinks.index import ClusterIndex, FolderIndex
 from quoteloom.sinks.store import BarStore
+from quoteloom.sources.tables import read_table
 from tests.builders import bar, frame, message, rows_of, tick, utc
 from tests.faults import crashing, deliver
 
@@ -74,10 +76,38 @@ def test_the_last_cut_copy_of_an_unknown_bar_lands_once(site):
     ]
 
 
-def test_the_sample_topic_has_one_restored_copy_per_missing_bar(spark, sample_dir):
-    rows = rows_of(QUERIES["recover_cut_messages"](spark, sample_dir), "ticker", "time", "status")
-    restored = [row[:2] for row in rows if row[2] == "restored"]
-    assert restored and restored == sorted({row[:2] for row in rows if row[2] != "known"})
+def test_recovery_on_the_sample_equals_closing_each_value_at_its_last_brace(spark, sample_dir):
+    def numbered_bars(value: bytes) -> list[tuple]:
+        try:
+            records = json.loads(value)
+        except ValueError:
+            return []
+        return [
+            (number, record["ticker"], record["time"])
+            for number, record in enumerate(records if isinstance(records, list) else [records], 1)
+            if isinstance(record, dict) and record.get("ticker") and is_valid(record.get("time"))
+        ]
+
+    def is_valid(time: str | None) -> bool:
+        try:
+            return f"{datetime.fromisoformat(time or ''):%Y-%m-%d %H:%M:%S}" == time
+        except ValueError:
+            return False
+
+    known, copies = set(), []
+    for offset, _, value, sent in rows_of(read_table(spark, sample_dir, "bar_messages")):
+        known.update(each[1:] for each in numbered_bars(value or b""))
+        if value and b"]" not in value:
+            closed = value[: value.rfind(b"}") + 1] + b"]"
+            copies += [(sent, offset, *each) for each in numbered_bars(closed)]
+    restored = set({copy[3:]: copy for copy in sorted(copies)}.values())
+    expected = [
+        (*copy, "known" if copy[3:] in known else "restored" if copy in restored else "repeat")
+        for copy in sorted(copies)
+    ]
+    columns = "kafka_ts", "msg_offset", "record_no", "ticker", "time", "status"
+    recovered = QUERIES["recover_cut_messages"](spark, sample_dir)
+    assert expected and rows_of(recovered, *columns) == expected
 
 
 FRIDAY_TEN = utc("2024-01-19 03:00:00")
