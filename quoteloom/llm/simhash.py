@@ -79,7 +79,7 @@ def drop_near_duplicates(
     copy = F.row_number().over(Window.partitionBy("doc_id").orderBy("row.text"))
     return (
         docs.select("doc_id", F.struct("*").alias("row"))
-        .join(leaders, "doc_id", "left_semi")
+        .join(leaders.hint("merge"), "doc_id", "left_semi")
         .withColumn("copy", copy)
         .where("copy = 1")
         .select("row.*")
@@ -168,7 +168,8 @@ def _cells_of_neighbours(segments: DataFrame) -> DataFrame:
         F.struct(rest.bitwiseOR(wildcard).alias("value"), F.col("with_1").alias("holders")),
     )
     size = F.col("with_0") + F.col("with_1")
-    return with_0.join(with_1, variant).select(
+    # Spark sizes the variants like the segments they are exploded from, and would broadcast them.
+    return with_0.join(with_1.hint("merge"), variant).select(
         "mask", F.inline(both), F.xxhash64(*variant).alias("cell"), size.alias("size")
     )
 

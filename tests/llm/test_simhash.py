@@ -7,9 +7,10 @@ import numpy as np
 import pytest
 import xxhash
 
-from quoteloom.llm import queries
+from quoteloom.llm import queries, simhash
 from quoteloom.llm.simhash import drop_near_duplicates, fingerprint, fingerprint_classes
 from quoteloom.llm.tables import read_table
+from quoteloom.session import checkpointed
 from tests.brute_force import least_connected
 from tests.builders import rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, prose, table
@@ -70,6 +71,14 @@ def test_one_document_of_each_class_stays_with_its_columns(spark):
     assert rows_of(kept, "doc_id", "copy") == [(4, "copy"), (6, "copy"), (7, "copy")]
 
 
+def test_wildcard_variants_are_never_broadcast(spark, capsys):
+    segments = table(spark, "mask long, value long, holders long", [(15, 2, 1), (15, 3, 4)])
+    cells = simhash._cells_of_neighbours(checkpointed(segments))
+    assert rows_of(cells, "value", "size") == [(2, 5), (3, 5)]
+    cells.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert rows_of(drop_near_duplicates(documents(spark, []))) == []
 
