@@ -8,6 +8,9 @@ two segments at most, and no key of that join is hot.
 The fingerprints behind a segment, or behind two that met, form a *cell*. Its bit distances are
 verified in one task, which emits a spanning forest instead of the pairs. A cell of more than
 `cell_size` fingerprints is first split on its other bits, in a way that parts no near pair.
+
+Both sides of every join grow with the corpus, and take far more room as a hash table than in the
+files by which Spark sizes them. So all are merge joins, and nothing is broadcast.
 """
 
 from collections.abc import Iterator
@@ -96,12 +99,14 @@ def fingerprint_classes(
     candidates = _candidate_cells(distinct, max_distance, cell_size)
     cells = _small_cells(candidates, max_distance, cell_size)
     links = cells.mapInArrow(partial(_spanning_links, max_distance=max_distance), "a long, b long")
-    linked = distinct.join(representatives(links).toDF("fingerprint", "into"), "fingerprint")
+    merged = representatives(links).toDF("fingerprint", "into")
+    linked = distinct.join(merged.hint("merge"), "fingerprint")
     leaders = totals_by(linked, ["into"], F.min("least").alias("leader"))
-    classes = distinct.join(linked.join(leaders, "into").drop("least"), "fingerprint", "left")
+    led = linked.join(leaders.hint("merge"), "into").drop("least")
+    classes = distinct.join(led.hint("merge"), "fingerprint", "left")
     classes = classes.select("fingerprint", F.coalesce("leader", "least").alias("component_id"))
     # Between two stored tables, Spark can split the copies of one fingerprint over many tasks.
-    members = prints.join(checkpointed(classes), "fingerprint")
+    members = prints.join(checkpointed(classes).hint("merge"), "fingerprint")
     return members.select("doc_id", "fingerprint", "component_id")
 
 
@@ -145,7 +150,7 @@ def _candidate_cells(distinct: DataFrame, max_distance: int, cell_size: int) ->
     cells = totals_by(cells, segment, F.max("holders").alias("holders"), listed)
     bundle = F.pmod(F.xxhash64("fingerprint"), F.ceil(F.col("holders") / cell_size))
     return (
-        holders.join(cells, segment)
+        holders.join(cells.hint("merge"), segment)
         .groupBy(F.struct(*segment, bundle).alias("bundle"))
         .agg(F.first("cells").alias("cells"), F.collect_list("fingerprint").alias("members"))
         .select(F.inline("cells"), F.bitwise_not("bundle.mask").alias("free"), "members")
@@ -210,7 +215,7 @@ def _split(cells: DataFrame, max_distance: int) -> DataFrame:
     )
     sizes = totals_by(members, ["cell"], F.count("*").alias("size")).where("size > 1")
     size = F.when(F.bit_count(free) >= count, F.col("size")).otherwise(0)
-    return members.join(sizes, "cell").withColumn("size", size)
+    return members.join(sizes.hint("merge"), "cell").withColumn("size", size)
 
 
 def _spanning_links(

@@ -107,7 +107,7 @@ def _composed(merges: list[DataFrame]) -> DataFrame:
 
 def _renamed(rows: DataFrame, column: str, merge: DataFrame) -> DataFrame:
     return (
-        rows.join(merge.toDF(column, "_into"), column, "left")
+        rows.join(merge.toDF(column, "_into").hint("merge"), column, "left")
         .withColumn(column, F.coalesce("_into", column))
         .select(*rows.columns)
     )

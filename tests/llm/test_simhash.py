@@ -79,6 +79,18 @@ def test_wildcard_variants_are_never_broadcast(spark, capsys):
     assert "Broadcast" not in capsys.readouterr().out
 
 
+def test_no_table_that_grows_with_the_corpus_is_broadcast(spark, monkeypatch, capsys):
+    def explained(rows):
+        rows.explain()
+        return checkpointed(rows)
+
+    monkeypatch.setattr(simhash, "checkpointed", explained)
+    prints = table(spark, "doc_id long, fingerprint long", [(1, 0), (2, 7), (3, 7), (4, -1)])
+    classes = explained(fingerprint_classes(checkpointed(prints)))
+    assert rows_of(classes, "doc_id", "component_id") == [(1, 1), (2, 1), (3, 1), (4, 4)]
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert rows_of(drop_near_duplicates(documents(spark, []))) == []
 
