@@ -3,15 +3,22 @@
 All vectors start in one cell. A cell with more of them than fit a tile is split by k-means over
 all its members, and so on down, so the tree grows with the data. Centres are rows of a table like
 the vectors themselves; nothing is sampled, collected or broadcast. A cell is named by its path.
+
+A vector that has few tiles to search is copied to each. One that has many, as most do where the
+data does not cluster, *roams*: all vectors are stored once in blocks, and tasks read the pairs of
+blocks that must meet. So disk and shuffles grow with the vectors, however little is pruned.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from quoteloom.operators.vectors import as_lists, as_matrix
@@ -27,9 +34,14 @@ _CHILDREN_PER_SPLIT = 256
 _TRAINING_STEPS = 2
 # A child that keeps more of its parent's members than this is a mass of copies, and stays whole.
 _INDIVISIBLE_SHARE = 0.75
+# If vectors would be copied to more tiles than this on average, those above it roam instead.
+_MOST_COPIES = 8
+# Stands for all cells at once, and sorts after every path.
+_EVERYWHERE = "~"
+_BLOCKS_PER_FILE = 4
 _PLACED = "id string, vector array<double>, cell string, to_centre double"
 
-# Makes rows of some visitors and some residents of one cell.
+# Makes rows of some visitors and some residents.
 TileWork = Callable[[pa.Table, pa.Table], pa.Table]
 
 
@@ -48,7 +60,8 @@ class CellTree:
         """One row per seeker and `cell` that may hold a vector within `reach` of it.
 
         `seekers` are residents, whose own cell becomes `home`. A child is passed over only if the
-        plane between its centre and the seeker's nearest lies beyond reach.
+        plane between its centre and the seeker's nearest lies beyond reach. Where a seeker reaches
+        too many children, one row that stands for all cells takes their place.
         """
         visitors = seekers.withColumns({"home": F.col("cell"), "cell": F.lit("")})
         for centres in self.levels:
@@ -58,6 +71,58 @@ class CellTree:
             visitors = checkpointed(moved.drop("reach").unionByName(arrived))
         return visitors
 
+    def compare(self, visits: DataFrame, work: TileWork, schema: str) -> DataFrame:
+        """`work` on tiles in which each visitor meets all residents of the cells that it visits.
+
+        Both sides have the residents' columns. A visitor may stand on either, and may meet the
+        residents of other cells too.
+        """
+        sizes = self.residents.groupBy("cell").count()
+        tiles = F.coalesce(F.ceil(F.col("count") / self.tile_size), F.lit(_MOST_COPIES + 1))
+        span = F.min("cell").alias("first"), F.max("cell").alias("last")
+        costs = checkpointed(
+            visits.join(sizes, "cell", "left").groupBy("id").agg(F.sum(tiles).alias("tiles"), *span)
+        )
+        costly = F.least("tiles", costs.select(F.avg("tiles")).scalar()) > _MOST_COPIES
+        everywhere = F.col("last") == _EVERYWHERE
+        first = F.when(everywhere, "").otherwise(F.col("first"))
+        roamers = costs.where(everywhere | costly).withColumn("first", first)
+        copied = visits.join(roamers, "id", "left_anti").select(*self.residents.columns)
+        met = in_tiles(copied, self.residents, work, schema, self.tile_size)
+        if roamers.isEmpty():
+            return met
+        return met.union(_in_block_pairs(self._blocks(roamers), work, schema))
+
+    def _blocks(self, roamers: DataFrame) -> DataFrame:
+        """The residents in numbered blocks of at most a tile, the `rows` of each as Arrow bytes.
+
+        A block holds cells from `least` to `greatest`. Roamers have blocks of their own, which
+        search cells from `first` to `last`.
+        """
+        size, columns = self.tile_size, self.residents.columns
+        bounds = ("least", "greatest", "first", "last")
+        shape = pa.schema({**dict.fromkeys(bounds, pa.string()), "rows": pa.binary()})
+
+        def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                roaming = len(batch) - batch["last"].null_count
+                cuts = *range(0, roaming, size), *range(roaming, len(batch), size), len(batch)
+                for block in (batch[start:stop] for start, stop in pairwise(cuts)):
+                    held = pc.min(block["cell"]), pc.max(block["cell"])
+                    sought = pc.min(block["first"]), pc.max(block["last"])
+                    values = *held, *sought, _to_bytes(block.select(columns))
+                    yield pa.record_batch([[value] for value in values], shape)
+
+        files = -(-self.residents.count() // (size * _BLOCKS_PER_FILE))
+        order = F.col("last").isNull(), "cell", "id"
+        return checkpointed(
+            self.residents.join(roamers, "id", "left")
+            .repartitionByRange(files, *order)
+            .sortWithinPartitions(*order)
+            .mapInArrow(packed, from_arrow_schema(shape))
+            .withColumn("number", F.monotonically_increasing_id())
+        )
+
 
 def grow_cells(vectors: DataFrame, tile_size: int = TILE_SIZE) -> CellTree:
     """Split cells until each fits a tile or cannot be divided."""
@@ -106,6 +171,32 @@ def in_tiles(
     return rows.groupBy("cell", *sides).applyInArrow(on_tile, schema)
 
 
+def _in_block_pairs(blocks: DataFrame, work: TileWork, schema: str) -> DataFrame:
+    """`work` once on every two blocks of which one searches a cell that the other holds."""
+
+    def on_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for pair in zip(*batch.columns):
+                sides = (pa.ipc.open_stream(rows.as_buffer()).read_all() for rows in pair)
+                yield from work(*sides).to_batches()
+
+    def searches(one: str, other: str) -> Column:
+        return F.expr(f"{one}.first <= {other}.greatest AND {one}.last >= {other}.least")
+
+    meet = F.expr("a.number <= b.number") & (searches("a", "b") | searches("b", "a"))
+    # This join reads the files of both sides in its tasks, without a shuffle or a broadcast.
+    pairs = blocks.alias("a").join(blocks.hint("shuffle_replicate_nl").alias("b"), meet)
+    both = F.col("a.rows").alias("visitors"), F.col("b.rows").alias("residents")
+    return pairs.select(*both).mapInArrow(on_pairs, schema)
+
+
+def _to_bytes(rows: pa.RecordBatch) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, rows.schema) as stream:
+        stream.write_batch(rows)
+    return sink.getvalue().to_pybytes()
+
+
 def _train_centres(members: DataFrame, tile_size: int) -> DataFrame:
     """Spherical k-means within each cell, with two centres for each tile's worth of members."""
     turn = F.row_number().over(Window.partitionBy("cell").orderBy(F.xxhash64("id", "cell"), "id"))
@@ -163,6 +254,10 @@ def _to_cells_in_reach(visitors: pa.Table, centres: pa.Table) -> pa.Table:
     centres, matrix, similarity = _against_centres(visitors, centres)
     apart = np.sqrt(np.maximum(2 - 2 * matrix @ matrix.T, 0))[similarity.argmax(axis=1)]
     behind = similarity.max(axis=1, keepdims=True) - similarity
-    visitor, child = np.nonzero(behind <= visitors["reach"].to_numpy()[:, None] * apart + SLACK)
+    reached = behind <= visitors["reach"].to_numpy()[:, None] * apart + SLACK
+    copies = reached.sum(axis=1, keepdims=True)
+    roams = np.minimum(copies, copies.mean()) > _MOST_COPIES
+    visitor, child = np.nonzero(np.hstack([reached & ~roams, roams]))
+    cells = pa.array([*centres["id"].to_pylist(), _EVERYWHERE]).take(child)
     moved = visitors.take(visitor)
-    return moved.set_column(moved.column_names.index("cell"), "cell", centres["id"].take(child))
+    return moved.set_column(moved.column_names.index("cell"), "cell", cells)

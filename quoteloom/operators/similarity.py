@@ -9,9 +9,11 @@ without comparing them. One of them visits the cell for all, so a mass of copies
 """
 
 import math
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -74,11 +76,12 @@ def closest_peers(
     """
     tree = grow_cells(vectors, tile_size)
     at_home = _with_delegates(tree.residents.withColumn("home", F.col("cell")), 1 - tolerance)
-    near = checkpointed(_best(in_tiles(at_home, tree.residents, _peers, _PEER, tile_size)))
+    near = checkpointed(_best(tree.compare(at_home, _peers, _PEER)))
+    tree = replace(tree, residents=tree.residents.join(near.drop("peer"), "id", "left"))
     wanted = F.coalesce(F.col("similarity") + tolerance, F.lit(-1.0))
-    seekers = tree.residents.join(near.drop("peer"), "id", "left").where(wanted < 1)
+    seekers = tree.residents.where(wanted < 1)
     abroad = tree.visits(seekers, F.sqrt(2 - 2 * wanted)).where("cell != home")
-    return _best(near.union(in_tiles(abroad, tree.residents, _peers, _PEER, tile_size)))
+    return _best(near.union(tree.compare(abroad, _peers, _PEER)))
 
 
 def _on_link_tiles(
@@ -115,13 +118,19 @@ def _within_bound(left: np.ndarray, right: np.ndarray, threshold: float) -> np.n
 def _peers(visitors: pa.Table, residents: pa.Table) -> pa.Table:
     """The best peer on the other side of a tile, for the members of both."""
     similarity = as_matrix(visitors["vector"]) @ as_matrix(residents["vector"]).T
-    left, right = visitors["id"].to_numpy(), residents["id"].to_numpy()
-    _, rows, columns = np.intersect1d(left, right, return_indices=True)
-    similarity[rows, columns] = -np.inf
-    peers = np.concatenate([right[similarity.argmax(axis=1)], left[similarity.argmax(axis=0)]])
-    found = np.concatenate([similarity.max(axis=1), similarity.max(axis=0)])
-    table = {"id": _texts(np.append(left, right)), "peer": _texts(peers), "similarity": found}
-    return pa.table(table).filter(np.isfinite(found))
+    itself = pc.index_in(visitors["id"], residents["id"])
+    similarity[itself.is_valid().to_numpy(), itself.drop_null().to_numpy()] = -np.inf
+    sides = (visitors, residents, similarity), (residents, visitors, similarity.T)
+    return pa.concat_tables(_best_of_rows(*side) for side in sides)
+
+
+def _best_of_rows(members: pa.Table, others: pa.Table, similarity: np.ndarray) -> pa.Table:
+    """Each member's best of the others, unless it brings a greater `similarity` with it."""
+    found = similarity.max(axis=1)
+    known = members["similarity"].to_numpy() if "similarity" in members.column_names else np.nan
+    rows = np.flatnonzero(np.isfinite(found) & ~(found < known))
+    peers = others["id"].take(similarity[rows].argmax(axis=1))
+    return pa.table({"id": members["id"].take(rows), "peer": peers, "similarity": found[rows]})
 
 
 def _best(peers: DataFrame) -> DataFrame:

@@ -1,14 +1,17 @@
 """Similarity search and connected components against all pairs."""
 
 import random
+from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.types import ArrayType
 
 from quoteloom.operators.components import connected_components
 from quoteloom.operators.similarity import closest_peers, link_effort, spanning_links
 from quoteloom.schemas import DOUBLE, TEXT, layout
+from quoteloom.session import shared_folder
 from tests.brute_force import least_connected, linked_pairs
 from tests.builders import frame, rows_of
 
@@ -31,6 +34,19 @@ def as_rows(spark, points: dict):
     return frame(spark, layout(id=TEXT, vector=ArrayType(DOUBLE)), rows)
 
 
+def scattered(count: int) -> dict[str, np.ndarray]:
+    """Vectors without clusters, so that nearly every cell lies within reach of each."""
+    matrix = np.random.default_rng(count).normal(size=(count, 128))
+    matrix[-20:] = matrix[:20] + 0.6 * matrix[-20:]
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    return {f"T{number:04}": vector for number, vector in enumerate(matrix)}
+
+
+def stored_rows(spark) -> int:
+    files = Path(shared_folder(spark)).glob("checkpoint-*/part-*")
+    return sum(pq.read_metadata(path).num_rows for path in files)
+
+
 @pytest.mark.parametrize("tile_size", [16, 2048])
 def test_links_connect_exactly_what_all_pairs_connect(spark, points, tile_size):
     links = rows_of(spanning_links(as_rows(spark, points), 0.85, tile_size))
@@ -50,6 +66,16 @@ def test_every_peer_is_nearly_the_best(spark, points, tile_size):
     assert np.all([row[2] for row in found] >= best - 0.05 - 1e-9)
 
 
+def test_peers_of_scattered_vectors_need_no_stored_copy_per_cell(spark):
+    points, before = scattered(1500), stored_rows(spark)
+    found = rows_of(closest_peers(as_rows(spark, points), tolerance=0.0, tile_size=64))
+    assert stored_rows(spark) - before < 8 * len(points)
+    names, matrix = np.array(list(points)), np.array(list(points.values()))
+    similarity = matrix @ matrix.T - 3 * np.eye(len(matrix))
+    assert [row[:2] for row in found] == list(zip(names, names[similarity.argmax(axis=1)]))
+    assert [row[2] for row in found] == pytest.approx(similarity.max(axis=1))
+
+
 def test_ten_times_the_sectors_cost_far_less_than_a_hundred_times_the_work(spark):
     def effort(sectors: int) -> np.ndarray:
         chance = np.random.default_rng(sectors)
