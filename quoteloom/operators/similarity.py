@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quoteloom.operators.cells import SLACK, TILE_SIZE, TileWork, grow_cells, in_tiles
+from quoteloom.operators.cells import SLACK, TILE_SIZE, TileWork, grow_cells
 from quoteloom.operators.components import least_connected
 from quoteloom.operators.dedup import first_per_key
 from quoteloom.operators.vectors import as_matrix
@@ -91,7 +91,7 @@ def _on_link_tiles(
     tree, distance = grow_cells(vectors, tile_size), math.sqrt(2 - 2 * threshold)
     reach = F.when(F.col("home").startswith(F.col("cell")), distance / 2).otherwise(distance)
     visitors = _with_delegates(tree.visits(tree.residents, reach), threshold)
-    return in_tiles(visitors, tree.residents, work, schema, tile_size)
+    return tree.compare(visitors, work, schema)
 
 
 def _with_delegates(visits: DataFrame, enough: float) -> DataFrame:
@@ -99,7 +99,7 @@ def _with_delegates(visits: DataFrame, enough: float) -> DataFrame:
     close = F.col("to_centre") >= math.cos(math.acos(enough) / 2) + SLACK
     in_core = close & (F.col("cell") == F.col("home"))
     delegates = first_per_key(visits.where(in_core), ["cell"], ["id"])
-    return visits.where(~in_core).union(delegates).select("cell", "id", "vector")
+    return visits.where(~in_core).union(delegates)
 
 
 def _within_bound(left: np.ndarray, right: np.ndarray, threshold: float) -> np.ndarray:

@@ -76,6 +76,14 @@ def test_peers_of_scattered_vectors_need_no_stored_copy_per_cell(spark):
     assert [row[2] for row in found] == pytest.approx(similarity.max(axis=1))
 
 
+def test_links_of_scattered_vectors_need_no_stored_copy_per_cell(spark):
+    points, before = scattered(1500), stored_rows(spark)
+    links = rows_of(spanning_links(as_rows(spark, points), 0.85, tile_size=64))
+    assert stored_rows(spark) - before < 8 * len(points)
+    assert links
+    assert least_connected(points, links) == least_connected(points, linked_pairs(points, 0.85))
+
+
 def test_ten_times_the_sectors_cost_far_less_than_a_hundred_times_the_work(spark):
     def effort(sectors: int) -> np.ndarray:
         chance = np.random.default_rng(sectors)
