@@ -59,7 +59,7 @@ class Deployment:
 
     @property
     def index_folder(self) -> FolderIndex:
-        return FolderIndex(self.spark, f"{self.home}/index")
+        return FolderIndex(self.spark, f"{self.home}/index", compression="gzip")
 
     @property
     def index(self) -> SearchIndex:

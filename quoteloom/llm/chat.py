@@ -148,7 +148,8 @@ def _with_positions(turns: DataFrame) -> DataFrame:
     counted = by_group_size(
         rows,
         GroupOrder(["conv_id"], ["unnumbered", "turn", "role", "text"]),
-        find_crowds(rows, "conv_id"),
+        # Texts vary in length, so tasks are better sized by bytes than by rows.
+        find_crowds(rows, "conv_id")._replace(tasks=None),
         lambda some, order: with_running(some, order, through=running_sum(F.lit(1))),
     )
     return counted.select("conv_id", (F.col("through") - 1).alias("position"), "role", "text")

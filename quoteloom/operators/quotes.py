@@ -4,6 +4,8 @@ A fetch is the rows sharing `symbol` and `fetched_at`; `row_no` is a row's posit
 equal in these three are copies of one another and count once.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
@@ -36,11 +38,18 @@ def bar_records(daily_quotes: DataFrame) -> DataFrame:
     )
 
 
-def tick_records(intraday_quotes: DataFrame, crowds: sequences.Crowds | None = None) -> DataFrame:
+def tick_records(
+    intraday_quotes: DataFrame,
+    crowds: sequences.Crowds | None = None,
+    per_fetch: Callable[[DataFrame], DataFrame] = lambda records: records,
+) -> DataFrame:
     """The first trade of every minute of each fetch, so at most 1,440 records per message.
 
     `prev_price_change` is taken against the fetch's preceding trade before the minutes are
     thinned out. Rows without a valid time are dropped first.
+
+    `per_fetch` is a further step that treats each fetch on its own. It is applied while the records
+    of ordinary fetches still lie together, which saves shuffling them again.
     """
     fetch, price, row_no = ["symbol", "fetched_at"], F.col("price"), F.col("row_no")
 
@@ -54,20 +63,20 @@ def tick_records(intraday_quotes: DataFrame, crowds: sequences.Crowds | None = N
         # Copies of one row would be sorted by one task, so in a crowd they are collapsed first.
         trades = trades if order.block_rows is None else trades.distinct()
         compared = sequences.with_neighbours(trades, order, 1, preceding).where("NOT is_copy")
-        return first_per_key(compared.drop("is_copy"), [*fetch, "total_minutes"], ["row_no"])
-
-    minutes = times.minutes_since_open(times.second_of_day(F.col("time")))
-    timed = intraday_quotes.where(times.is_clock_time(F.col("time"))).withColumns(
-        {"price": prices.in_units(price), "total_minutes": minutes}
-    )
+        minutes = times.minutes_since_open(times.second_of_day(F.col("time")))
+        compared = compared.drop("is_copy").withColumn("total_minutes", minutes)
+        change = prices.rounded(prices.change_or_zero(F.col("previous_price"), price))
+        return per_fetch(
+            first_per_key(compared, [*fetch, "total_minutes"], ["row_no"])
+            .withColumns({"price": prices.rounded(price), "prev_price_change": change})
+            .drop("previous_price")
+            .withColumnsRenamed(_MESSAGE_NAMES)
+        )
+
+    timed = intraday_quotes.where(times.is_clock_time(F.col("time")))
+    timed = timed.withColumn("price", prices.in_units(price))
     crowds = crowds or sequences.find_crowds(intraday_quotes, "symbol")
-    change = prices.change_or_zero(F.col("previous_price"), price)
-    return (
-        sequences.by_group_size(timed, sequences.GroupOrder(fetch, ["row_no"]), crowds, thinned)
-        .withColumns({"price": prices.rounded(price), "prev_price_change": prices.rounded(change)})
-        .drop("previous_price")
-        .withColumnsRenamed(_MESSAGE_NAMES)
-    )
+    return sequences.by_group_size(timed, sequences.GroupOrder(fetch, ["row_no"]), crowds, thinned)
 
 
 def in_trading_hours(intraday_quotes: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from quoteloom.operators.spread import spread, tasks_for
 from quoteloom.session import checkpointed, shared_folder
 
 # Fewer rows than this are not worth cutting up.
@@ -32,11 +33,15 @@ class GroupOrder:
 
 
 class Crowds(NamedTuple):
-    """The `values` of a `column` whose groups are to be cut into blocks of `block_rows`."""
+    """The `values` of a `column` whose groups are to be cut into blocks of `block_rows`.
+
+    `tasks` is how many the whole table needs; None leaves that to Spark.
+    """
 
     column: str
     values: Collection
     block_rows: int = CROWD_ROWS // 10
+    tasks: int | None = None
 
 
 class Running(NamedTuple):
@@ -63,13 +68,14 @@ def find_crowds(rows: DataFrame, column: str, crowd_rows: int = CROWD_ROWS) -> C
     """The values of `column` whose rows would overload a task; reads that column only.
 
     Those have more than `crowd_rows` rows and more than an even share of a shuffle, so there are
-    fewer of them than shuffle partitions.
+    fewer of them than it has partitions.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = tasks_for(rows)
+    partitions = max(tasks, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     counts = rows.where(F.col(column).isNotNull()).groupBy(column).count()
     even_share = counts.select(F.sum("count") / partitions).scalar()
     crowded = counts.where(F.col("count") > F.greatest(even_share, F.lit(crowd_rows)))
-    return Crowds(column, [row[column] for row in crowded.collect()])
+    return Crowds(column, [row[column] for row in crowded.collect()], tasks=tasks)
 
 
 def by_group_size(
@@ -82,10 +88,11 @@ def by_group_size(
     # Blocks need the shared folder. A job without one must fail now, not once a group has grown.
     shared_folder(rows.sparkSession)
     if not crowds.values:
-        return compute(rows, sequence)
+        return compute(spread(rows, crowds.tasks, crowds.column), sequence)
     key = F.col(crowds.column)
     is_crowded = key.isin(list(crowds.values))
-    ordinary = compute(rows.where(key.isNull() | ~is_crowded), sequence)
+    others = spread(rows.where(key.isNull() | ~is_crowded), crowds.tasks, crowds.column)
+    ordinary = compute(others, sequence)
     crowded = compute(rows.where(is_crowded), replace(sequence, block_rows=crowds.block_rows))
     return ordinary.unionByName(crowded)
 

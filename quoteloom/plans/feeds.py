@@ -1,7 +1,7 @@
 """The feeder: fetched quotes go out as one keyed message per fetch."""
 
 from collections.abc import Mapping
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,15 +10,21 @@ from quoteloom.deployment import Deployment
 from quoteloom.operators import quotes
 from quoteloom.operators.dedup import last_per_key
 from quoteloom.operators.messages import encode_messages, latest_messages
-from quoteloom.schemas import HISTORICAL, REALTIME, Feed
+from quoteloom.schemas import REALTIME, Feed
 from quoteloom.session import cached, checkpointed
 
-_RECORDS_OF = {HISTORICAL: quotes.bar_records, REALTIME: quotes.tick_records}
+
+def fetch_messages(feed: Feed, fetched: DataFrame) -> DataFrame:
+    """One message for every fetch that has records."""
+    encode = partial(encode_messages, record=feed.record)
+    if feed == REALTIME:
+        return quotes.tick_records(fetched, per_fetch=encode)
+    return encode(quotes.bar_records(fetched))
 
 
 def publish(site: Deployment, feed: Feed, fetched: DataFrame) -> None:
     """Publish every fetch that has records, and bring the snapshot up to date with them."""
-    with cached(encode_messages(_RECORDS_OF[feed](fetched), feed.record)) as messages:
+    with cached(fetch_messages(feed, fetched)) as messages:
         site.topic(feed).publish(messages)
         site.snapshots.update(feed, last_per_key(messages, ["key"], ["kafka_ts"]))
 

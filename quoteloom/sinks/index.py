@@ -98,15 +98,21 @@ class FolderIndex:
     """Indexes kept as files: `<index>/segment=<name>/`, each file one complete bulk request.
 
     The files can be posted to a cluster as they are. As there, the last write or deletion of an
-    id wins; they are numbered in `<index>/_writes`.
+    id wins; they are numbered in `<index>/_writes`. With `compression` "gzip" the files are far
+    smaller, and are posted with `Content-Encoding: gzip`. An index may hold files of both kinds.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, documents_per_request: int = DOCUMENTS_PER_REQUEST
+        self,
+        spark: SparkSession,
+        path: str,
+        documents_per_request: int = DOCUMENTS_PER_REQUEST,
+        compression: str = "none",
     ):
         self._spark = spark
         self._folder = Folder(spark, path)
         self._documents_per_request = documents_per_request
+        self._compression = compression
 
     def write(self, kind: DocumentKind, rows: DataFrame, segment: str) -> None:
         self._file(kind.index, kind.bulk_pairs(rows), segment)
@@ -141,7 +147,7 @@ class FolderIndex:
     def _file(self, index: str, actions: DataFrame, segment: str) -> None:
         writer = partition_writer(actions.withColumn(SEGMENT, F.lit(segment)), SEGMENT)
         writer.option("maxRecordsPerFile", self._documents_per_request)
-        writer.text((self._folder / index).path)
+        writer.text((self._folder / index).path, self._compression)
         number = max(self._write_numbers(index).values(), default=0) + 1
         (self._folder / index / "_writes").mark(f"{number:012d}-{segment}")
 
