@@ -14,11 +14,11 @@ _SCHEMA = layout(STORED_BAR, msg_partition=INT, record_no=INT, week=DATE)
 
 
 class BarStore:
-    """Every delivery of every bar, as JSON lines or Parquet, filed under the week of its date.
+    """Every delivery of every bar, as gzipped JSON lines or Parquet, filed by its date's week.
 
     `line_id` and `record_no` order the copies that share a `kafka_ts`, and with `msg_partition`
     they name a landed row. Bars without a valid time are kept under no week. A flat folder of
-    files written elsewhere can be read as a store too.
+    files written elsewhere, compressed or not, can be read as a store too.
     """
 
     def __init__(self, spark: SparkSession, path: str, file_format: str = "json"):

@@ -7,7 +7,7 @@ from pathlib import Path
 
 from quoteloom.operators import sequences
 from quoteloom.plans import feeds
-from quoteloom.schemas import INTRADAY_QUOTE, LANDED_BAR, REALTIME
+from quoteloom.schemas import INTRADAY_QUOTE, LANDED_BAR, REALTIME, STORED_BAR
 from quoteloom.sinks.documents import PLAIN_BARS
 from quoteloom.sinks.index import FolderIndex
 from tests.builders import bar, frame, rows_of, stored, utc
@@ -45,3 +45,12 @@ def test_ordinary_fetches_are_encoded_before_they_join_the_crowded(spark, monkey
     after_the_union, union, _ = capsys.readouterr().out.partition("Union")
     assert union and "Exchange" not in after_the_union
     assert rows_of(messages) == whole
+
+
+def test_the_store_keeps_compressed_json_lines(spark, site):
+    bars = frame(spark, STORED_BAR, BARS)
+    site.store.import_history(bars)
+    files = Path(site.home, "store").rglob("part-*")
+    lines = b"".join(gzip.decompress(path.read_bytes()) for path in files).splitlines()
+    assert sorted(json.loads(line)["line_id"] for line in lines) == list(range(len(BARS)))
+    assert rows_of(site.store.read(), *STORED_BAR.names) == rows_of(bars)
