@@ -18,6 +18,7 @@ from quoteloom.folders import Folder
 from quoteloom.functions import json_text
 from quoteloom.operators.dedup import last_per_key
 from quoteloom.schemas import TEXT, layout
+from quoteloom.session import checkpointed
 from quoteloom.sinks.bulk_client import Transport, send_bulk
 from quoteloom.sinks.tables import SEGMENT, partition_writer
 from quoteloom.sources.tables import no_rows
@@ -121,17 +122,22 @@ class FolderIndex:
         self._file(kind.index, kind.bulk_deletions(rows), segment)
 
     def entries(self, index: str) -> DataFrame:
-        """What an index holds: one row of `doc_id`, `index_name` and `document` text per id."""
+        """What an index holds: one row of `doc_id`, `index_name` and `document` text per id.
+
+        Most ids are written once. The others are found by shuffling hashes of the ids, and only
+        their documents are compared. Ids that merely share a hash are told apart there.
+        """
         folder = self._folder / index
         if not any(name.startswith(f"{SEGMENT}=") for name in folder.names()):
             return no_rows(self._spark, layout(doc_id=TEXT, index_name=TEXT, document=TEXT))
         reader = self._spark.read.schema(layout(value=TEXT, **{SEGMENT: TEXT}))
         entries = _split_actions(reader.text(folder.path, lineSep=_TARGET_START))
-        numbers = self._write_numbers(index)
-        writes = pa.table([list(numbers), list(numbers.values())], schema=_WRITE)
-        numbered = entries.join(self._spark.createDataFrame(writes), SEGMENT, "left")
-        latest = last_per_key(numbered, ["doc_id"], ["written", SEGMENT])
-        return latest.where(F.col("document").isNotNull()).drop("written", SEGMENT)
+        entries = entries.withColumn("id_hash", F.xxhash64("doc_id"))
+        repeated = checkpointed(entries.groupBy("id_hash").count().where("count > 1").drop("count"))
+        if not repeated.isEmpty():
+            latest = self._last_written(index, entries.join(repeated, "id_hash", "left_semi"))
+            entries = entries.join(repeated, "id_hash", "left_anti").unionByName(latest)
+        return entries.where(F.col("document").isNotNull()).drop("id_hash", SEGMENT)
 
     def documents(self, kind: DocumentKind) -> DataFrame:
         """An index's documents as rows, each with its `doc_id`. Fields left out are null."""
@@ -151,6 +157,12 @@ class FolderIndex:
         number = max(self._write_numbers(index).values(), default=0) + 1
         (self._folder / index / "_writes").mark(f"{number:012d}-{segment}")
 
+    def _last_written(self, index: str, entries: DataFrame) -> DataFrame:
+        numbers = self._write_numbers(index)
+        writes = pa.table([list(numbers), list(numbers.values())], schema=_WRITE)
+        numbered = entries.join(self._spark.createDataFrame(writes), SEGMENT, "left")
+        return last_per_key(numbered, ["doc_id"], ["written", SEGMENT]).drop("written")
+
     def _write_numbers(self, index: str) -> dict[str, int]:
         """The number of each segment's last write."""
         marks = (name.split("-", 1) for name in sorted((self._folder / index / "_writes").names()))

@@ -54,3 +54,12 @@ def test_the_store_keeps_compressed_json_lines(spark, site):
     lines = b"".join(gzip.decompress(path.read_bytes()) for path in files).splitlines()
     assert sorted(json.loads(line)["line_id"] for line in lines) == list(range(len(BARS)))
     assert rows_of(site.store.read(), *STORED_BAR.names) == rows_of(bars)
+
+
+def test_documents_written_once_are_read_back_without_a_shuffle(spark, site, capsys):
+    site.index.write(PLAIN_BARS, frame(spark, LANDED_BAR, BARS[:3]), "first")
+    assert shuffled_columns(site.index_folder.read(PLAIN_BARS), capsys) == []
+    site.index.write(PLAIN_BARS, frame(spark, LANDED_BAR, [{**BARS[0], "close": 2.5}]), "second")
+    site.index.delete(PLAIN_BARS, frame(spark, LANDED_BAR, BARS[2:4]), "third")
+    held = site.index_folder.read(PLAIN_BARS, "ticker", "close")
+    assert rows_of(held) == [("T0", 2.5), ("T1", 1.5)]
