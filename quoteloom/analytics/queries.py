@@ -15,7 +15,7 @@ from quoteloom.analytics import (
 from quoteloom.operators.bars import daily_bars
 from quoteloom.operators.quotes import in_trading_hours, only_watched
 from quoteloom.operators.sequences import find_crowds
-from quoteloom.operators.trades import distinct_trades, priced_trades
+from quoteloom.operators.trades import by_trade, distinct_trades, priced_trades
 from quoteloom.schemas import BAR_VALUES, HISTORICAL
 from quoteloom.sources.tables import read_table
 
@@ -109,7 +109,7 @@ def trading_session_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 def trade_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct trade's minutes since the open and change from the trade before."""
     quotes = _quotes(spark, data_dir)
-    return tape.price_changes(distinct_trades(quotes), find_crowds(quotes, "symbol"))
+    return tape.price_changes(distinct_trades(by_trade(quotes)), find_crowds(quotes, "symbol"))
 
 
 def first_trade_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,13 +120,13 @@ def first_trade_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
 def running_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The day's cumulative volume, average price, high and low at every trade."""
     quotes = _quotes(spark, data_dir)
-    return tape.running_day_figures(priced_trades(quotes), find_crowds(quotes, "symbol"))
+    return tape.running_day_figures(priced_trades(by_trade(quotes)), find_crowds(quotes, "symbol"))
 
 
 def trade_markouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prices that prevailed one and five minutes after every trade."""
     quotes = _quotes(spark, data_dir)
-    return tape.markouts(priced_trades(quotes), find_crowds(quotes, "symbol"))
+    return tape.markouts(priced_trades(by_trade(quotes)), find_crowds(quotes, "symbol"))
 
 
 def block_trade_context(spark: SparkSession, data_dir: str) -> DataFrame:

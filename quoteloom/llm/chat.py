@@ -149,7 +149,7 @@ def _with_positions(turns: DataFrame) -> DataFrame:
         rows,
         GroupOrder(["conv_id"], ["unnumbered", "turn", "role", "text"]),
         # Texts vary in length, so tasks are better sized by bytes than by rows.
-        find_crowds(rows, "conv_id")._replace(tasks=None),
+        find_crowds(rows, "conv_id")._replace(tasks=None, block_tasks=None),
         lambda some, order: with_running(some, order, through=running_sum(F.lit(1))),
     )
     return counted.select("conv_id", (F.col("through") - 1).alias("position"), "role", "text")

@@ -22,11 +22,15 @@ CROWD_ROWS = 100_000
 
 @dataclass(frozen=True)
 class GroupOrder:
-    """Rows grouped by `keys` and totally ordered by `order`, cut up if `block_rows` is given."""
+    """Rows grouped by `keys` and totally ordered by `order`, cut up if `block_rows` is given.
+
+    The blocks are spread over `tasks`; None leaves their number to Spark.
+    """
 
     keys: Sequence[str]
     order: Sequence[str]
     block_rows: int | None = None
+    tasks: int | None = None
 
     def window(self, *finer: str) -> WindowSpec:
         return Window.partitionBy(*self.keys, *finer).orderBy(*self.order)
@@ -35,13 +39,14 @@ class GroupOrder:
 class Crowds(NamedTuple):
     """The `values` of a `column` whose groups are to be cut into blocks of `block_rows`.
 
-    `tasks` is how many the whole table needs; None leaves that to Spark.
+    The whole table needs `tasks`, and these groups `block_tasks`; None leaves that to Spark.
     """
 
     column: str
     values: Collection
     block_rows: int = CROWD_ROWS // 10
     tasks: int | None = None
+    block_tasks: int | None = None
 
 
 class Running(NamedTuple):
@@ -74,8 +79,9 @@ def find_crowds(rows: DataFrame, column: str, crowd_rows: int = CROWD_ROWS) -> C
     partitions = max(tasks, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     counts = rows.where(F.col(column).isNotNull()).groupBy(column).count()
     even_share = counts.select(F.sum("count") / partitions).scalar()
-    crowded = counts.where(F.col("count") > F.greatest(even_share, F.lit(crowd_rows)))
-    return Crowds(column, [row[column] for row in crowded.collect()], tasks=tasks)
+    crowded = counts.where(F.col("count") > F.greatest(even_share, F.lit(crowd_rows))).collect()
+    block_tasks = tasks_for(rows, sum(row["count"] for row in crowded))
+    return Crowds(column, [row[column] for row in crowded], tasks=tasks, block_tasks=block_tasks)
 
 
 def by_group_size(
@@ -93,7 +99,8 @@ def by_group_size(
     is_crowded = key.isin(list(crowds.values))
     others = spread(rows.where(key.isNull() | ~is_crowded), crowds.tasks, crowds.column)
     ordinary = compute(others, sequence)
-    crowded = compute(rows.where(is_crowded), replace(sequence, block_rows=crowds.block_rows))
+    in_blocks = replace(sequence, block_rows=crowds.block_rows, tasks=crowds.block_tasks)
+    crowded = compute(rows.where(is_crowded), in_blocks)
     return ordinary.unionByName(crowded)
 
 
@@ -121,7 +128,8 @@ def with_running(rows: DataFrame, sequence: GroupOrder, **totals: Running) -> Da
     )
     in_block = so_far(Window.partitionBy("_place").orderBy("_row"))
     results = {n: total.combine(F.col("_before")[n], in_block[n]) for n, total in totals.items()}
-    return placed.join(carried, "_place").withColumns(results).drop("_row", "_place", "_before")
+    blocks = spread(placed, sequence.tasks, "_place").join(carried, "_place")
+    return blocks.withColumns(results).drop("_row", "_place", "_before")
 
 
 def with_neighbours(
@@ -137,9 +145,9 @@ def with_neighbours(
     if sequence.block_rows is None:
         return rows.withColumns(dict(columns(sequence.window())))
     first, own, last = (_block_of(F.col("_row") + step, sequence) for step in (-reach, 0, reach))
+    lent = _numbered(rows, sequence).withColumn("_block", F.explode(F.sequence(first, last)))
     return (
-        _numbered(rows, sequence)
-        .withColumn("_block", F.explode(F.sequence(first, last)))
+        spread(lent, sequence.tasks, *sequence.keys, "_block")
         .withColumns(dict(columns(sequence.window("_block"))))
         .where(F.col("_block") == own)
         .drop("_row", "_block")
@@ -157,8 +165,9 @@ def _numbered(rows: DataFrame, sequence: GroupOrder) -> DataFrame:
     every reader see the same ranges.
     """
     columns = [*sequence.keys, *sequence.order]
+    tasks = [sequence.tasks] if sequence.tasks else []
     ranged = checkpointed(
-        rows.repartitionByRange(*columns)
+        rows.repartitionByRange(*tasks, *columns)
         .sortWithinPartitions(*columns)
         .withColumns({"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
     )

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame
 ROWS_PER_TASK = 500_000
 
 
-def tasks_for(rows: DataFrame) -> int:
-    """Enough tasks for all cores and for `ROWS_PER_TASK` each. Counts `rows`, so pass a table."""
+def tasks_for(rows: DataFrame, count: int | None = None) -> int:
+    """Enough tasks for all cores and for `ROWS_PER_TASK` each. Counts `rows` unless told."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return max(cores, -(-rows.count() // ROWS_PER_TASK))
+    return max(cores, -(-(rows.count() if count is None else count) // ROWS_PER_TASK))
 
 
 def spread(rows: DataFrame, tasks: int | None, *keys: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from quoteloom.functions import times
 from quoteloom.operators.dedup import first_per_key
 from quoteloom.operators.sequences import GroupOrder
+from quoteloom.operators.spread import spread, tasks_for
 
 SYMBOL_DAY = ("symbol", "trade_date")
 # Many trades share a second; their ids, compared as text, settle the order.
@@ -13,6 +14,14 @@ TRADE_ORDER = ("second", "id")
 TRADING_DAY = GroupOrder(SYMBOL_DAY, TRADE_ORDER)
 
 
+def by_trade(intraday_quotes: DataFrame) -> DataFrame:
+    """The fetched rows in tasks of bounded size, with the copies of each trade together.
+
+    `distinct_trades` then sorts these tasks' rows, and not all that a task reads from the files.
+    """
+    return spread(intraday_quotes, tasks_for(intraday_quotes), "symbol", "id")
+
+
 def distinct_trades(intraday_quotes: DataFrame, *values: str) -> DataFrame:
     """Each symbol's trades as first fetched, unless that copy lacks a valid time.
 

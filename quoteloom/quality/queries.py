@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quoteloom.functions.times import last_week
 from quoteloom.operators.bars import daily_bars
 from quoteloom.operators.sequences import find_crowds
-from quoteloom.operators.trades import priced_trades
+from quoteloom.operators.trades import by_trade, priced_trades
 from quoteloom.quality import bar_checks, counts, message_checks, trade_checks
 from quoteloom.schemas import REALTIME
 from quoteloom.session import new_workspace
@@ -62,7 +62,8 @@ def tick_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def bad_trade_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trades whose price stands far from the trades around them."""
     quotes = read_table(spark, data_dir, "intraday_quotes")
-    return trade_checks.misprinted_prices(priced_trades(quotes), find_crowds(quotes, "symbol"))
+    trades = priced_trades(by_trade(quotes))
+    return trade_checks.misprinted_prices(trades, find_crowds(quotes, "symbol"))
 
 
 def reconcile_trades_with_bars(spark: SparkSession, data_dir: str) -> DataFrame:

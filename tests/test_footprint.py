@@ -5,12 +5,16 @@ import json
 import re
 from pathlib import Path
 
-from quoteloom.operators import sequences
+import pytest
+from pyspark.sql import functions as F
+
+from quoteloom.analytics import queries as analytics
+from quoteloom.operators import sequences, spread
 from quoteloom.plans import feeds
 from quoteloom.schemas import INTRADAY_QUOTE, LANDED_BAR, REALTIME, STORED_BAR
 from quoteloom.sinks.documents import PLAIN_BARS
 from quoteloom.sinks.index import FolderIndex
-from tests.builders import bar, frame, rows_of, stored, utc
+from tests.builders import bar, frame, rows_of, stored, utc, write_file
 
 BARS = [stored(n, "2024-01-29 00:00:00", bar(f"T{n}", "2024-01-22", 1.0, 1.5)) for n in range(2000)]
 QUOTES = [
@@ -19,6 +23,17 @@ QUOTES = [
 ]
 
 
+@pytest.fixture
+def small_tasks(monkeypatch) -> int:
+    monkeypatch.setattr(spread, "ROWS_PER_TASK", 100)
+    return spread.ROWS_PER_TASK
+
+
+def fullest_task(rows) -> int:
+    tasks = [task for (task,) in rows_of(rows.withColumn("task", F.spark_partition_id()), "task")]
+    return max(map(tasks.count, set(tasks)))
+
+
 def shuffled_columns(rows, capsys) -> list[str]:
     """For each shuffle of the plan, the columns that it carries."""
     rows.explain("formatted")
@@ -63,3 +78,21 @@ def test_documents_written_once_are_read_back_without_a_shuffle(spark, site, cap
     site.index.delete(PLAIN_BARS, frame(spark, LANDED_BAR, BARS[2:4]), "third")
     held = site.index_folder.read(PLAIN_BARS, "ticker", "close")
     assert rows_of(held) == [("T0", 2.5), ("T1", 1.5)]
+
+
+def test_running_figures_are_computed_in_tasks_of_bounded_size(spark, tmp_path, small_tasks):
+    write_file(tmp_path / "intraday_quotes.parquet", INTRADAY_QUOTE, QUOTES)
+    running = analytics.running_vwap(spark, str(tmp_path))
+    assert fullest_task(running.where("cum_volume > 0")) < 2 * small_tasks
+    assert rows_of(running, "cum_volume") == sorted([(10,), (20,), (30,), (40,)] * 500)
+
+
+def test_the_blocks_of_a_crowd_go_to_tasks_of_bounded_size(spark, small_tasks):
+    def counted(rows, order):
+        return sequences.with_running(rows, order, seen=sequences.running_sum(F.lit(1)))
+
+    rows = spark.range(2000).withColumn("key", F.lit("hot"))
+    crowds = sequences.find_crowds(rows, "key", crowd_rows=10)._replace(block_rows=4)
+    running = sequences.by_group_size(rows, sequences.GroupOrder(["key"], ["id"]), crowds, counted)
+    assert fullest_task(running.where("seen > 0")) < 2 * small_tasks
+    assert rows_of(running, "id", "seen") == [(n, n + 1) for n in range(2000)]
