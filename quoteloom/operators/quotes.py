@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from quoteloom.functions import prices, times
 from quoteloom.operators import sequences
 from quoteloom.operators.dedup import first_per_key
+from quoteloom.operators.spread import spread, tasks_for
 from quoteloom.schemas import BAR_PRICES
 
 _MESSAGE_NAMES = {"symbol": "ticker", "fetched_at": "kafka_ts"}
@@ -87,4 +88,6 @@ def in_trading_hours(intraday_quotes: DataFrame) -> DataFrame:
         "event_ts": times.local_instant(day, times.second_of_day(time)),
         "session": times.trading_session(time),
     }
-    return intraday_quotes.where(times.in_session(day, time)).distinct().withColumns(added)
+    passing = intraday_quotes.where(times.in_session(day, time))
+    copies = spread(passing, tasks_for(intraday_quotes), "symbol", "fetched_at", "row_no")
+    return copies.distinct().withColumns(added)

@@ -96,3 +96,10 @@ def test_the_blocks_of_a_crowd_go_to_tasks_of_bounded_size(spark, small_tasks):
     running = sequences.by_group_size(rows, sequences.GroupOrder(["key"], ["id"]), crowds, counted)
     assert fullest_task(running.where("seen > 0")) < 2 * small_tasks
     assert rows_of(running, "id", "seen") == [(n, n + 1) for n in range(2000)]
+
+
+def test_session_quotes_lose_their_copies_in_tasks_of_bounded_size(spark, tmp_path, small_tasks):
+    write_file(tmp_path / "intraday_quotes.parquet", INTRADAY_QUOTE, QUOTES + QUOTES[:50])
+    kept = analytics.trading_session_quotes(spark, str(tmp_path))
+    assert fullest_task(kept) < 2 * small_tasks
+    assert rows_of(kept, "row_no") == [(n,) for n in range(len(QUOTES))]
