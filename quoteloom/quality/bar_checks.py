@@ -14,6 +14,7 @@ from quoteloom.operators.bars import (
     on_market_days,
 )
 from quoteloom.operators.dedup import last_per_key
+from quoteloom.operators.spread import spread, tasks_for
 from quoteloom.schemas import BAR_PRICES, BAR_VALUES, STORED_BAR, TEXT, layout
 from quoteloom.sinks.tables import PartitionedTable
 
@@ -87,6 +88,7 @@ def revision_history(stored: DataFrame, crowds: sequences.Crowds | None = None)
     followed in blocks, so a bar redelivered without end fills no one task.
     """
     order, landed = landing_order(stored), F.col("kafka_ts")
+    crowds = crowds or sequences.find_crowds(stored, "ticker")
 
     def comparison(window: WindowSpec) -> dict[str, Column]:
         return {
@@ -97,7 +99,7 @@ def revision_history(stored: DataFrame, crowds: sequences.Crowds | None = None)
     def versions(copies: DataFrame, sequence: sequences.GroupOrder) -> DataFrame:
         if sequence.block_rows is None:
             # No bar is crowded here, so one shuffle can serve all the steps.
-            copies = copies.repartition(*BAR_KEY)
+            copies = spread(copies, crowds.tasks or tasks_for(stored), *BAR_KEY)
         deliveries = last_per_key(copies, [*BAR_KEY, "kafka_ts"], order[1:])
         compared = sequences.with_neighbours(deliveries, sequence, 1, comparison)
         changes = sequences.running_sum(F.col("differs").cast("int"))
@@ -114,7 +116,7 @@ def revision_history(stored: DataFrame, crowds: sequences.Crowds | None = None)
     history = sequences.by_group_size(
         dated_bars(stored).select(*BAR_KEY, *order, F.struct(*BAR_VALUES).alias("values")),
         sequences.GroupOrder(BAR_KEY, ["kafka_ts"]),
-        crowds or sequences.find_crowds(stored, "ticker"),
+        crowds,
         versions,
     )
     version = F.col("version").cast("int")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from quoteloom.analytics import queries as analytics
 from quoteloom.operators import sequences, spread
 from quoteloom.plans import feeds
+from quoteloom.quality.bar_checks import revision_history
 from quoteloom.schemas import INTRADAY_QUOTE, LANDED_BAR, REALTIME, STORED_BAR
 from quoteloom.sinks.documents import PLAIN_BARS
 from quoteloom.sinks.index import FolderIndex
@@ -103,3 +104,10 @@ def test_session_quotes_lose_their_copies_in_tasks_of_bounded_size(spark, tmp_pa
     kept = analytics.trading_session_quotes(spark, str(tmp_path))
     assert fullest_task(kept) < 2 * small_tasks
     assert rows_of(kept, "row_no") == [(n,) for n in range(len(QUOTES))]
+
+
+def test_revisions_are_followed_in_tasks_of_bounded_size(spark, small_tasks, capsys):
+    history = revision_history(frame(spark, STORED_BAR, BARS))
+    assert len(shuffled_columns(history, capsys)) == 1
+    assert fullest_task(history) < 2 * small_tasks
+    assert rows_of(history, "version", "deliveries") == [(1, 1)] * len(BARS)
